@@ -1,0 +1,41 @@
+"""Tumbling event-time windows over log records, kept in Spark's state store behind a watermark."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+
+from tallyhouse.sources.app_log import ALLOWED_DISORDER_MS, is_late
+from tallyhouse.storage.tables import UpsertTable
+from tallyhouse.streaming.job import JobContext, MicroBatch
+
+
+def tumbling(records: DataFrame, width_ms: int, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Aggregate the records that are not late by `keys` and `window_start` (epoch milliseconds).
+
+    One phone whose clock runs ahead would push a watermark on `ts` into the future and have everyone else
+    dropped. The watermark therefore follows the lesser of `ts` and the arrival time. A record from the future
+    is counted for its own window but in the `pane` in which it arrived; readers add up a window's panes.
+    """
+    clocked = records.where(~is_late()).selectExpr(
+        "*", "least(timestamp_millis(ts), arrived_at) AS clock", f"ts - ts % {width_ms} AS window_start"
+    )
+    return (
+        clocked.withWatermark("clock", f"{ALLOWED_DISORDER_MS} milliseconds")
+        .groupBy(F.window("clock", f"{width_ms} milliseconds"), "window_start", *keys)
+        .agg(*aggregates)
+        .withColumn("pane", F.unix_millis("window.start"))
+        .drop("window")
+    )
+
+
+def upserting_windows(context: JobContext, windows: DataFrame, table: UpsertTable) -> DataStreamWriter:
+    """Upsert each window whenever it changes, so the newest ones are stored without waiting to close."""
+
+    def step(batch: MicroBatch) -> None:
+        if not batch.upsert(table, batch.rows):
+            # A repeated batch is already in the table, but the state store only commits what is computed.
+            batch.rows.write.format("noop").mode("append").save()
+
+    return context.each_batch(windows, step).outputMode("update")
