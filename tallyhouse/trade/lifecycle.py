@@ -88,7 +88,7 @@ def _watch_events(changes: DataFrame) -> DataFrame:
     places, settles = is_insert("order_info"), is_payment() | cancels
     placement = F.struct(
         "msg_id",
-        "data.user_id",
+        *data_fields("user_id"),
         as_amount("data.total_amount").alias("total_amount"),
         F.expr(f"ts + {PAYMENT_JOIN_SECONDS} AS deadline_ts"),
     )

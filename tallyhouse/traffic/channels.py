@@ -24,8 +24,8 @@ def channel_traffic(records: DataFrame) -> DataFrame:
         "arrived_at",
         "mid",
         "ts",
-        F.struct("common.uid", "common.channel", "common.version", "common.is_new").alias("common"),
-        F.struct("page.last_page_id").alias("page"),
+        F.struct(*(F.col("common")[name].alias(name) for name in ("uid", *_GROUP[1:]))).alias("common"),
+        F.expr("struct(page.last_page_id AS last_page_id) AS page"),
         is_page_view().alias("is_view"),
     )
     records = staged(needed, "channel-records")
