@@ -1,9 +1,10 @@
-"""Checks on the change stream: lost changes, drifting fields and the status changes that really occur."""
+"""Checks on the change stream: lost and late changes, drifting fields and the status changes that occur."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tallyhouse.functions.local_time import DAY_SECONDS, HOUR_SECONDS, day_of_seconds
 from tallyhouse.operators.keyed import without_redeliveries
 from tallyhouse.operators.timeline import Timeline
 from tallyhouse.sources.changes import read_changes, versions
@@ -11,6 +12,8 @@ from tallyhouse.storage.tables import UpsertTable
 from tallyhouse.streaming.job import JobContext, job
 from tallyhouse.streaming.runner import result_of
 
+_LAG_MARKS = {"over_a_minute": 60, "over_an_hour": HOUR_SECONDS, "over_a_day": DAY_SECONDS}
+
 STATUS_TRANSITIONS = UpsertTable(
     "ads_order_status_transition",
     "type string, new_status string, old_status string",
@@ -60,6 +63,23 @@ def cdc_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def cdc_delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and source table, how long changes took from commit to arrival, redeliveries included.
+
+    The greatest lag tells how many days of history the joins and the de-duplication have to keep.
+    """
+    return (
+        read_changes(spark, data_dir)
+        .withColumn("lag", F.expr("unix_seconds(arrived_at) - ts"))
+        .groupBy(day_of_seconds("ts").alias("commit_date"), "source_table")
+        .agg(
+            F.expr("count(*) AS changes"),
+            *(F.expr(f"count_if(lag > {seconds}) AS {name}") for name, seconds in _LAG_MARKS.items()),
+            F.expr("max(lag) AS max_lag_seconds"),
+        )
+    )
+
+
 @job("order_status_transitions", writes=[STATUS_TRANSITIONS])
 def status_transition_job(context: JobContext) -> DataStreamWriter:
     """Collect the combinations of change type, new and old order status that occur."""

@@ -6,11 +6,12 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.functions.json_text import FIELDS
 from tallyhouse.operators.keyed import keep_latest, payload_digest, union_all
+from tallyhouse.session import cached
 from tallyhouse.sources.changes import VERSION_ORDER, classify_changes, parse_changes, versions
 from tallyhouse.sources.messages import CHANGE_CAPTURE
 from tallyhouse.storage.tables import AppendTable, UpsertTable
 from tallyhouse.streaming.history import first_arrivals
-from tallyhouse.streaming.job import JobContext, MicroBatch, cached, job
+from tallyhouse.streaming.job import JobContext, MicroBatch, job
 from tallyhouse.streaming.runner import process_all, result_of
 
 _CHANGE = f"msg_id bigint, arrived_at timestamp, source_table string, type string, ts bigint, data {FIELDS}"
@@ -67,7 +68,7 @@ def dedup_job(context: JobContext) -> DataStreamWriter:
     """
 
     def step(batch: MicroBatch) -> None:
-        with first_arrivals(batch, batch.rows, ["digest"], time="ts") as first_copies:
+        with first_arrivals(batch, ["digest"], time="ts") as first_copies:
             batch.append(CLEAN_CHANGES, first_copies)
 
     changes = parse_changes(context.messages(CHANGE_CAPTURE), database=context.warehouse.database)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.local_time import day_of_millis, day_of_seconds
 from tallyhouse.functions.values import as_amount, sum_or_zero
 from tallyhouse.operators.keyed import payload_digest, union_all
-from tallyhouse.sources.app_log import read_page_views, viewed_sku
+from tallyhouse.sources.app_log import read_page_views, read_product_views
 from tallyhouse.sources.changes import first_inserts, is_insert, read_changes, read_source_tables
 from tallyhouse.storage.tables import replace_days
 from tallyhouse.trade.payments import is_payment
@@ -26,7 +26,7 @@ _FUNNEL_STAGES = ("viewed", "carted", "ordered", "paid")
 def user_activity_daily(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write one row per user and day with their page views and transactions, one folder per day."""
     views = (
-        read_page_views(spark, data_dir)
+        read_page_views(spark, data_dir, "common.uid")
         .select(F.expr("common.uid AS user_id"), day_of_millis("ts").alias("activity_date"), payload_digest())
         .where("user_id IS NOT NULL")
         .distinct()
@@ -51,12 +51,12 @@ def user_activity_daily(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def conversion_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, the users who view a product, then add to their cart, then order and then pay."""
-    views = read_page_views(spark, data_dir).where(viewed_sku().isNotNull())
+    views = read_product_views(spark, data_dir)
     stage = F.when(is_insert("cart_info"), "carted").when(is_insert("order_info"), "ordered").when(is_payment(), "paid")
     changes = read_changes(spark, data_dir, "cart_info", "order_info", "payment_info")
     events = union_all(
         [
-            views.selectExpr("common.uid AS user_id", "ts div 1000 AS ts", "'viewed' AS stage"),
+            views.selectExpr("uid AS user_id", "ts div 1000 AS ts", "'viewed' AS stage"),
             changes.select("data.user_id", "ts", stage.alias("stage")),
         ]
     )
@@ -79,12 +79,14 @@ def user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     [users] = read_source_tables(spark, data_dir, user_info=[])
     cohorts = first_inserts(users).select(F.expr("id AS uid"), day_of_seconds("ts").alias("cohort_date"))
     sizes = cohorts.groupBy("cohort_date").agg(F.expr("count(*) AS cohort_size"))
-    visits = read_page_views(spark, data_dir).select("common.uid", day_of_millis("ts").alias("day")).distinct()
+    views = read_page_views(spark, data_dir, "common.uid")
+    visits = views.select("common.uid", day_of_millis("ts").alias("day")).distinct()
     return (
         visits.join(cohorts, "uid")
         .where("day >= cohort_date")
         .groupBy("cohort_date", F.datediff("day", "cohort_date").alias("day_offset"))
         .agg(F.expr("count(*) AS active_users"))
         .join(sizes, "cohort_date")
-        .selectExpr("cohort_date", "day_offset", "cohort_size", "active_users", "active_users / cohort_size AS retention")
+        .select("cohort_date", "day_offset", "cohort_size", "active_users")
+        .withColumn("retention", F.expr("active_users / cohort_size"))
     )

@@ -6,11 +6,12 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.operators.joins import join_as_of
 from tallyhouse.operators.keyed import first_by_key, union_all
+from tallyhouse.session import cached
 from tallyhouse.sources.changes import VERSION_ORDER, VERSION_TYPES, first_inserts, is_of, read_changes
 from tallyhouse.sources.dictionary import DICTIONARY_TABLE, read_dictionary, with_name
-from tallyhouse.storage.folder import staged
+from tallyhouse.storage.scratch import staged
 from tallyhouse.storage.tables import AppendTable, UpsertTable
-from tallyhouse.streaming.job import JobContext, MicroBatch, cached, job
+from tallyhouse.streaming.job import JobContext, MicroBatch, job
 from tallyhouse.streaming.runner import result_of
 
 # The fields that the fact jobs look up in the dictionary, by source table.
@@ -80,7 +81,8 @@ def dictionary_lookup_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     renames = both.where(is_of(DICTIONARY_TABLE)).selectExpr(
         "source_type_code", "1 - ts AS countdown", "-msg_id AS tie", "old_name", "true AS renamed_since"
     )
-    return join_as_of(lines.selectExpr("*", "-ts AS countdown"), renames, "source_type_code", "countdown", "tie").selectExpr(
+    lines = lines.selectExpr("*", "-ts AS countdown")
+    return join_as_of(lines, renames, "source_type_code", time="countdown", tie="tie").selectExpr(
         "id", "source_type_code", "if(renamed_since, old_name, name_now) AS name_then", "name_now", "ts"
     )
 
@@ -104,9 +106,10 @@ def name_codes(codes: DataFrame, edits: DataFrame, dictionary: DataFrame) -> Dat
     a code that no edit speaks of, the 'dictionary' as it is now.
     """
     before_first_edit = first_by_key(edits, ["code"], VERSION_ORDER).where("renames")
+    kind_of_edit = "if(type = 'delete', 'deleted', 'edit')"
     states = union_all(
         [
-            edits.selectExpr("code", "ts", "msg_id AS tie", "name", "if(type = 'delete', 'deleted', 'edit') AS named_by"),
+            edits.selectExpr("code", "ts", "msg_id AS tie", "name", f"{kind_of_edit} AS named_by"),
             before_first_edit.selectExpr("code", "-1L AS ts", "old_name AS name", "'later_edit' AS named_by"),
         ]
     )

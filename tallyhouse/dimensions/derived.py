@@ -3,12 +3,13 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.functions.values import as_amount
 from tallyhouse.operators.joins import broadcast_if_small
 from tallyhouse.operators.keyed import latest_by_key
 from tallyhouse.operators.timeline import Timeline
-from tallyhouse.sources.changes import current_rows, data_fields, read_changes, read_source_tables, versions
+from tallyhouse.sources.changes import current_rows, read_source_table, read_source_tables, versions
 from tallyhouse.storage.tables import replace_table
 
 TRACKED_USER_FIELDS = ("nick_name", "email", "user_level")
@@ -37,8 +38,7 @@ def validity_periods(history: DataFrame, tracked: Sequence[str]) -> DataFrame:
 
 def dim_user_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the history of users' nickname, email and level as validity periods."""
-    users = read_changes(spark, data_dir, "user_info")
-    history = users.select("msg_id", "type", "ts", *data_fields("id", *TRACKED_USER_FIELDS))
+    history = read_source_table(spark, data_dir, "user_info", *TRACKED_USER_FIELDS)
     periods = validity_periods(history, TRACKED_USER_FIELDS).withColumnRenamed("id", "user_id")
     return replace_table(periods, output_dir, "dim_user_history")
 
@@ -60,8 +60,15 @@ def dim_sku_wide(spark: SparkSession, data_dir: str, output_dir: str | None = No
     wide = (
         skus.join(broadcast_if_small(trademarks.selectExpr("id AS tm_id", "tm_name")), "tm_id", "left")
         .join(broadcast_if_small(shelves.join(parents, "parent_id", "left")), "category_id", "left")
-        .withColumn("price", as_amount("price"))
-        .withColumnRenamed("id", "sku_id")
-        .select("sku_id", "sku_name", "price", "tm_id", "tm_name", "category_id", "category_name", "parent_category_name")
+        .select(
+            F.col("id").alias("sku_id"),
+            "sku_name",
+            as_amount("price").alias("price"),
+            "tm_id",
+            "tm_name",
+            "category_id",
+            "category_name",
+            "parent_category_name",
+        )
     )
     return replace_table(wide, output_dir, "dim_sku_wide")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.json_text import FIELDS, with_object
-from tallyhouse.operators.joins import broadcast_if_small
+from tallyhouse.operators.joins import BROADCAST_ROW_LIMIT
 from tallyhouse.sources.changes import UPSERT_TYPES
 from tallyhouse.sources.messages import ROUTING_RULES, MessageSource
 
@@ -20,14 +20,6 @@ DEFAULT_KEY = "id"
 MAX_DISTINCT_RULES = 10_000
 
 
-@dataclass(frozen=True)
-class Layout:
-    """What a set of rules touches: its source tables, and the columns of each sink table in order."""
-
-    source_tables: list[str]
-    sink_columns: dict[str, list[str]]
-
-
 def rule_periods(messages: DataFrame) -> DataFrame:
     """Each usable rule with the period of arrival time, `valid_from` up to `valid_to`, in which it is in force."""
     edits = with_object(messages, "body", "payload", f"before {FIELDS}, after {FIELDS}").selectExpr(
@@ -39,7 +31,8 @@ def rule_periods(messages: DataFrame) -> DataFrame:
         "msg_id AS rule_id",
         "arrived_at AS valid_from",
     )
-    later_edits = Window.partitionBy("source_table").orderBy(F.desc("rule_id")).rowsBetween(Window.unboundedPreceding, -1)
+    newest_first = Window.partitionBy("source_table").orderBy(F.desc("rule_id"))
+    later_edits = newest_first.rowsBetween(Window.unboundedPreceding, -1)
     return (
         edits.where("source_table IS NOT NULL")
         .withColumn("valid_to", F.min("valid_from").over(later_edits))
@@ -58,28 +51,40 @@ def final_rules(rules: DataFrame) -> DataFrame:
     return rules.where("valid_to IS NULL").withColumn("valid_from", F.expr("cast(NULL AS timestamp)"))
 
 
-def layout_of(rules: DataFrame) -> Layout:
-    """The tables and columns that the rules name. A sink table gets every column that any rule gave it."""
-    distinct = rules.groupBy("source_table", "sink_table", "sink_columns").agg(F.min("rule_id").alias("rule_id"))
-    listed = distinct.orderBy("rule_id").take(MAX_DISTINCT_RULES + 1)
-    if len(listed) > MAX_DISTINCT_RULES:
-        raise ValueError(f"{ROUTING_RULES.name} holds more than {MAX_DISTINCT_RULES} different rules")
-    sink_columns: dict[str, list[str]] = {}
-    for rule in listed:
-        known = sink_columns.get(rule.sink_table, [])
-        sink_columns[rule.sink_table] = list(dict.fromkeys(known + rule.sink_columns))
-    return Layout(sorted({rule.source_table for rule in listed}), sink_columns)
-
+@dataclass(frozen=True)
+class Router:
+    """A set of rules with what it touches: its source tables, and the columns of each sink table in order."""
 
-def route(changes: DataFrame, rules: DataFrame) -> DataFrame:
-    """The inserts and updates that meet a rule on arrival, with that rule and their key `pk`.
+    rules: DataFrame
+    source_tables: list[str]
+    sink_columns: dict[str, list[str]]
 
-    `pk` joins the values of the key columns with '|' and is null if one of them is.
-    """
-    key_values = "transform(key_columns, name -> data[name])"
-    return (
-        changes.where(f"type IN {UPSERT_TYPES}")
-        .join(broadcast_if_small(rules), "source_table")
-        .where("(valid_from IS NULL OR arrived_at >= valid_from) AND (valid_to IS NULL OR arrived_at < valid_to)")
-        .selectExpr("*", f"if(forall({key_values}, v -> v IS NOT NULL), array_join({key_values}, '|'), NULL) AS pk")
-    )
+    @classmethod
+    def of(cls, rules: DataFrame) -> "Router":
+        """A sink table gets every column that any of the rules gives it."""
+        distinct = rules.groupBy("source_table", "sink_table", "sink_columns").agg(
+            F.expr("min(rule_id) AS rule_id"), F.expr("count(*) AS periods")
+        )
+        listed = distinct.orderBy("rule_id").take(MAX_DISTINCT_RULES + 1)
+        if len(listed) > MAX_DISTINCT_RULES:
+            raise ValueError(f"{ROUTING_RULES.name} holds more than {MAX_DISTINCT_RULES} different rules")
+        sink_columns: dict[str, list[str]] = {}
+        for rule in listed:
+            known = sink_columns.get(rule.sink_table, [])
+            sink_columns[rule.sink_table] = list(dict.fromkeys(known + rule.sink_columns))
+        if sum(rule.periods for rule in listed) <= BROADCAST_ROW_LIMIT:
+            rules = F.broadcast(rules)
+        return cls(rules, sorted({rule.source_table for rule in listed}), sink_columns)
+
+    def route(self, changes: DataFrame) -> DataFrame:
+        """The inserts and updates that meet a rule on arrival, with that rule and their key `pk`.
+
+        `pk` joins the values of the key columns with '|' and is null if one of them is.
+        """
+        values = "transform(key_columns, name -> data[name])"
+        return (
+            changes.where(f"type IN {UPSERT_TYPES}")
+            .join(self.rules, "source_table")
+            .where("(valid_from IS NULL OR arrived_at >= valid_from) AND (valid_to IS NULL OR arrived_at < valid_to)")
+            .selectExpr("*", f"if(forall({values}, v -> v IS NOT NULL), array_join({values}, '|'), NULL) AS pk")
+        )

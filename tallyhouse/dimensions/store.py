@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.keyed import union_all
+from tallyhouse.session import concurrently
 from tallyhouse.storage.folder import Folder
 from tallyhouse.storage.tables import UpsertTable, current_version, no_rows
-from tallyhouse.streaming.job import concurrently
 
 _HOME = "dim"
 _LONG_FORM = "sink_table string, pk string, column_name string, column_value string"
@@ -35,6 +35,8 @@ def configured_name(stored: str) -> str:
 
 @dataclass(frozen=True)
 class Dimension:
+    """One dimension table, under the name and with the columns that the rules give it."""
+
     name: str
     columns: Sequence[str]
 
@@ -54,45 +56,55 @@ class Dimension:
     @property
     def table(self) -> UpsertTable:
         fields = [f"{column} string" for column in self._quoted] + ["_pk string", "_written map<string,bigint>"]
-        return UpsertTable(f"{_HOME}/{stored_name(self.name)}", ", ".join(fields), merge=self._merge)
+        return UpsertTable(
+            f"{_HOME}/{stored_name(self.name)}",
+            ", ".join(fields),
+            merge=self._merge,
+            view=lambda rows: rows.drop("_pk", "_written"),
+        )
 
     def rows_from(self, routed: DataFrame) -> DataFrame:
         """This table's share of the routed changes, each pruned to the columns of its own rule."""
-        listed = F.expr("map_filter(data, (name, _) -> array_contains(sink_columns, name))")
-        pruned = routed.where((F.col("sink_table") == self.name) & F.isnotnull("pk")).withColumn("data", listed)
-        return pruned.select(
-            *(F.try_element_at("data", F.lit(name)).alias(stored_name(name)) for name in self.columns),
-            F.expr("pk AS _pk"),
-            F.expr("map_from_arrays(sink_columns, array_repeat(msg_id, size(sink_columns))) AS _written"),
+        cells = (
+            f"if(array_contains(sink_columns, _names[{place}]), data[_names[{place}]], NULL) AS {column}"
+            for place, column in enumerate(self._quoted)
+        )
+        own = routed.where(F.col("sink_table") == self.name).where("pk IS NOT NULL")
+        return self._with_names(own).selectExpr(
+            *cells, "pk AS _pk", "map_from_arrays(sink_columns, array_repeat(msg_id, size(sink_columns))) AS _written"
         )
 
-    def long_form(self, root: Folder) -> DataFrame:
+    def cells(self, root: Folder) -> DataFrame:
         """One row per key and column that was written for it."""
-        cells = F.map_from_arrays(F.lit(list(self.columns)), F.expr(f"array({', '.join(self._quoted)})"))
+        by_name = f"map_from_arrays(_names, array({', '.join(self._quoted)}))"
         return (
-            self.table.read(root)
-            .select("_pk", "_written", F.explode(cells).alias("column_name", "column_value"))
+            self._with_names(self.table.stored(root))
+            .selectExpr("_pk AS pk", "_written", f"explode({by_name}) AS (column_name, column_value)")
             .where("_written[column_name] IS NOT NULL")
-            .select(F.lit(self.name).alias("sink_table"), F.expr("_pk AS pk"), "column_name", "column_value")
+            .withColumn("sink_table", F.lit(self.name))
+            .drop("_written")
         )
 
     @property
     def _quoted(self) -> list[str]:
         return [f"`{stored_name(name)}`" for name in self.columns]
 
+    def _with_names(self, rows: DataFrame) -> DataFrame:
+        """Configured names can hold any character, so they enter expressions as data and never as SQL text."""
+        return rows.withColumn("_names", F.split(F.lit(",".join(self.columns)), ","))
+
     def _merge(self, rows: DataFrame) -> DataFrame:
         """Per key and column, the value from the highest `msg_id` that wrote the column."""
-        names = F.lit(list(self.columns))
-        places = range(len(self.columns))
-        last_writes = F.expr(f"array({', '.join(f'max(_by[{place}])' for place in places)})")
-        return (
-            rows.withColumn("_by", F.transform(names, lambda name: F.try_element_at("_written", name)))
-            .groupBy("_pk")
-            .agg(
-                *(F.expr(f"max_by({column}, _by[{place}]) AS {column}") for place, column in zip(places, self._quoted)),
-                F.map_from_arrays(names, last_writes).alias("_written"),
-            )
-        )
+        writers = [f"_written[_names[{place}]]" for place in range(len(self.columns))]
+        values = ", ".join(f"max_by({column}, {by}) AS {column}" for column, by in zip(self._quoted, writers))
+        last_writers = ", ".join(f"max({by})" for by in writers)
+        merged = F.expr(f"struct({values}, map_from_arrays(_names, array({last_writers})) AS _written) AS _merged")
+        return self._with_names(rows).groupBy("_pk", "_names").agg(merged).selectExpr("_pk", "_merged.*")
+
+
+def long_form(root: Folder, dimensions: Sequence[Dimension]) -> DataFrame:
+    """The given tables together, one row per `sink_table`, `pk` and `column_name`."""
+    return union_all([no_rows(root.spark, _LONG_FORM), *(dimension.cells(root) for dimension in dimensions)])
 
 
 class AllDimensions:
@@ -101,10 +113,14 @@ class AllDimensions:
     name = _HOME
 
     def read(self, root: Folder) -> DataFrame:
-        names = [configured_name(child) for child in (root / _HOME).children()]
-        opened = concurrently(root.spark, lambda name: Dimension.open(root, name), names)
-        long_forms = [dimension.long_form(root) for dimension in opened if dimension.columns]
-        return union_all([no_rows(root.spark, _LONG_FORM), *long_forms])
+        return long_form(root, concurrently(root.spark, lambda name: Dimension.open(root, name), self.names(root)))
+
+    def was_streamed_to(self, root: Folder) -> bool:
+        return any(Dimension(name, columns=()).table.was_streamed_to(root) for name in self.names(root))
+
+    def names(self, root: Folder) -> list[str]:
+        listed = map(configured_name, (root / _HOME).children())
+        return [name for name in listed if Dimension.exists(root, name)]
 
 
 DIMENSIONS = AllDimensions()

@@ -4,31 +4,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyhouse.dimensions.rules import final_rules, layout_of, read_rules, route
-from tallyhouse.dimensions.store import DIMENSIONS, Dimension
+from tallyhouse.dimensions.rules import Router, final_rules, read_rules
+from tallyhouse.dimensions.store import DIMENSIONS, Dimension, long_form
 from tallyhouse.operators.keyed import latest_by_key
+from tallyhouse.session import cached, concurrently
 from tallyhouse.sources.changes import VERSION_ORDER, parse_changes, read_changes
 from tallyhouse.sources.messages import CHANGE_CAPTURE, Landing
-from tallyhouse.storage.folder import folder_or_scratch
-from tallyhouse.streaming.job import JobContext, MicroBatch, cached, concurrently, job
+from tallyhouse.storage.scratch import folder_or_scratch, staged
+from tallyhouse.streaming.job import JobContext, MicroBatch, job
 from tallyhouse.streaming.runner import result_of
 
 _ROUTED = ("sink_table", "pk", "sink_columns", "data", "ts", "msg_id")
 
 
 def _sync(batch: MicroBatch) -> None:
-    with cached(read_rules(batch.spark, batch.warehouse.messages)) as rules:
-        layout = layout_of(rules)
-        changes = parse_changes(batch.rows, layout.source_tables, batch.warehouse.database)
-        with cached(route(changes, rules).select(*_ROUTED)) as routed:
-            changed = {row.sink_table for row in routed.select("sink_table").distinct().collect()}
-
-            def upsert(name: str) -> None:
-                dimension = Dimension.open(batch.output, name, layout.sink_columns[name])
+    router = Router.of(read_rules(batch.spark, batch.warehouse.messages))
+    changes = parse_changes(batch.rows, router.source_tables, batch.warehouse.database)
+    with cached(router.route(changes).select(*_ROUTED)) as routed:
+        # At most one name per rule.
+        changed = {row.sink_table for row in routed.select("sink_table").distinct().collect()}
+
+        def upsert(name: str) -> None:
+            if name in changed or not Dimension.exists(batch.output, name):
+                dimension = Dimension.open(batch.output, name, router.sink_columns[name])
                 batch.upsert(dimension.table, dimension.rows_from(routed))
 
-            due = [name for name in layout.sink_columns if name in changed or not Dimension.exists(batch.output, name)]
-            concurrently(batch.spark, upsert, due)
+        concurrently(batch.spark, upsert, router.sink_columns)
 
 
 @job("dim_sync", writes=[DIMENSIONS])
@@ -51,20 +52,19 @@ def dim_rebuild(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     Unlike in the stream, the latest commit wins. Readers see each table's old version until the new is whole.
     """
     root = folder_or_scratch(spark, output_dir, "dimensions")
-    rules = final_rules(read_rules(spark, Landing(data_dir)))
-    layout = layout_of(rules)
-    routed = route(read_changes(spark, data_dir, *layout.source_tables), rules).where("pk IS NOT NULL")
-    with cached(latest_by_key(routed.select(*_ROUTED), ["sink_table", "pk"], VERSION_ORDER)) as winners:
-        dimensions = [Dimension(name, columns) for name, columns in layout.sink_columns.items()]
-        concurrently(spark, lambda dimension: dimension.table.replace(root, dimension.rows_from(winners)), dimensions)
-    return DIMENSIONS.read(root)
+    router = Router.of(final_rules(read_rules(spark, Landing(data_dir))))
+    routed = router.route(read_changes(spark, data_dir, *router.source_tables)).where("pk IS NOT NULL")
+    winners = staged(latest_by_key(routed.select(*_ROUTED), ["sink_table", "pk"], VERSION_ORDER), "dimension-rows")
+    dimensions = [Dimension(name, columns) for name, columns in router.sink_columns.items()]
+    concurrently(spark, lambda dimension: dimension.table.replace(root, dimension.rows_from(winners)), dimensions)
+    return long_form(root, dimensions)
 
 
 def dim_table_definitions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Create the dimension tables that today's rules call for, if missing, and list their columns and keys."""
     root = folder_or_scratch(spark, output_dir, "dimensions")
     rules = final_rules(read_rules(spark, Landing(data_dir)))
-    wanted = [Dimension(name, columns).table for name, columns in layout_of(rules).sink_columns.items()]
+    wanted = [Dimension(name, columns).table for name, columns in Router.of(rules).sink_columns.items()]
     missing = [table for table in wanted if not table.exists(root)]
     concurrently(spark, lambda table: table.replace(root, table.empty(root)), missing)
     return rules.select("*", F.posexplode("sink_columns").alias("place", "column_name")).selectExpr(
@@ -78,8 +78,8 @@ def dim_table_definitions(spark: SparkSession, data_dir: str, output_dir: str |
 
 def dim_route_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the dimension job: where each change is sent, and which of its fields survive pruning."""
-    rules = read_rules(spark, Landing(data_dir))
-    return route(read_changes(spark, data_dir, *layout_of(rules).source_tables), rules).selectExpr(
+    router = Router.of(read_rules(spark, Landing(data_dir)))
+    return router.route(read_changes(spark, data_dir, *router.source_tables)).selectExpr(
         "msg_id",
         "sink_table",
         "if(type = 'bootstrap-insert', 'insert', type) AS ods_db_type",
@@ -87,3 +87,19 @@ def dim_route_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         "array_join(sort_array(array_intersect(map_keys(data), sink_columns)), ',') AS kept_fields",
         "size(array_except(map_keys(data), sink_columns)) AS dropped_fields",
     )
+
+
+def dim_stale_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dimension rows in which a late or redelivered change overwrote a newer one, until `dim_rebuild` runs."""
+    router = Router.of(read_rules(spark, Landing(data_dir)))
+    return (
+        router.route(read_changes(spark, data_dir, *router.source_tables))
+        .where("pk IS NOT NULL")
+        .groupBy("sink_table", "pk")
+        .agg(
+            F.expr("max(msg_id) AS stored_msg_id"),
+            F.expr("max_by(ts, msg_id) AS stored_ts"),
+            F.expr("max(ts) AS newest_ts"),
+        )
+        .where("stored_ts < newest_ts")
+    )

@@ -54,7 +54,7 @@ def people_job(context: JobContext) -> DataStreamWriter:
     """Keep each person's latest name, with the latest age that arrived within ten seconds of it."""
 
     def step(batch: MicroBatch) -> None:
-        with join_inputs(batch, batch.rows, FEED_JOIN_SECONDS) as lines:
+        with join_inputs(batch, FEED_JOIN_SECONDS) as lines:
             names = lines.where("named_at IS NOT NULL").select("id", "name", "named_at")
             ages = lines.where("aged_at IS NOT NULL").select("id", "age", "aged_at")
             batch.upsert(PEOPLE, person_versions(names, ages))

@@ -1,8 +1,6 @@
 """Strict JSON parsing that stays in the JVM and parses each message once."""
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,8 +49,8 @@ def may_mention(text: str, words: Sequence[str]) -> Column:
     """
     if not all(word.isascii() and word.isidentifier() for word in words):
         return F.lit(True)
-    needles = [f'{word}"' for word in words] + ["\\u00"]
-    return reduce(or_, (F.contains(text, F.lit(needle)) for needle in needles))
+    spelled_out = (f"""contains({text}, '{word}"')""" for word in words)
+    return F.expr(" OR ".join([*spelled_out, rf"contains({text}, r'\u00')"]))
 
 
 def has_member(text: str, name: str) -> Column:
@@ -67,11 +65,7 @@ def members_except(text: str, excluded: Column) -> Column:
     return F.when(has_others, others)
 
 
-def overlay(base: Column | str, top: Column | str) -> Column:
+def overlay(base: str, top: str) -> Column:
     """Merge two field maps. `top` wins wherever it has the key, even with a null; a null map is empty."""
-    empty = F.expr(f"cast(map() AS {FIELDS})")
-    return F.map_zip_with(
-        F.coalesce(base, empty),
-        F.coalesce(top, empty),
-        lambda key, below, above: F.when(F.map_contains_key(top, key), above).otherwise(below),
-    )
+    uncovered = f"map_filter({base}, (key, _) -> NOT map_contains_key({top}, key))"
+    return F.expr(f"coalesce(map_concat({uncovered}, {top}), {top}, {base})")

@@ -1,28 +1,39 @@
-"""Epoch times as the shop's wall clock shows them, whatever time zone the session has."""
+"""Epoch times as the shop's wall clock shows them, whatever time zone the session has.
+
+Spark's `to_date`, `hour` and `date_format` read an instant in the session's zone, so these functions count
+from the epoch instead.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SHOP_ZONE = "Asia/Shanghai"
+HOUR_SECONDS = 3600
+DAY_SECONDS = 86_400
 
 
 def day_of_seconds(epoch_seconds: Column | str, zone: str = SHOP_ZONE) -> Column:
-    return _wall_clock("SECOND", epoch_seconds, zone).cast("date")
+    return _day(_wall_clock_seconds(F.timestamp_seconds(epoch_seconds), zone))
 
 
 def day_of_millis(epoch_millis: Column | str, zone: str = SHOP_ZONE) -> Column:
-    return _wall_clock("MILLISECOND", epoch_millis, zone).cast("date")
+    return _day(_wall_clock_seconds(F.timestamp_millis(epoch_millis), zone))
 
 
 def hour_of_seconds(epoch_seconds: Column | str, zone: str = SHOP_ZONE) -> Column:
-    return F.hour(_wall_clock("SECOND", epoch_seconds, zone))
+    since_midnight = F.pmod(_wall_clock_seconds(F.timestamp_seconds(epoch_seconds), zone), DAY_SECONDS)
+    return (since_midnight / HOUR_SECONDS).cast("int")
 
 
 def time_text_of_millis(epoch_millis: Column | str, zone: str = SHOP_ZONE) -> Column:
-    """`yyyy-MM-dd HH:mm:ss`. A cast is used because `date_format` passes through the session's zone."""
-    return F.substring_index(_wall_clock("MILLISECOND", epoch_millis, zone).cast("string"), ".", 1)
+    """`yyyy-MM-dd HH:mm:ss`."""
+    seconds = _wall_clock_seconds(F.timestamp_millis(epoch_millis), zone)
+    return F.timestamp_add("SECOND", seconds, F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")).cast("string")
+
+
+def _wall_clock_seconds(instant: Column, zone: str) -> Column:
+    return F.unix_seconds(F.from_utc_timestamp(instant, zone))
 
 
-def _wall_clock(unit: str, since_epoch: Column | str, zone: str) -> Column:
-    utc = F.timestamp_add(unit, since_epoch, F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"))
-    return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
+def _day(wall_clock_seconds: Column) -> Column:
+    return F.date_from_unix_date(F.floor(wall_clock_seconds / DAY_SECONDS).cast("int"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.local_time import day_of_seconds
 from tallyhouse.operators.keyed import without_redeliveries
 from tallyhouse.sources.app_log import read_log
-from tallyhouse.storage.folder import staged
+from tallyhouse.storage.scratch import staged
 from tallyhouse.traffic.sessions import DEVICE_TIMELINE, SESSION_GAP_MS
 
 SUSPECT_FROM_SCORE = 0.5
@@ -91,4 +91,4 @@ def scored_devices(behaviour: DataFrame) -> DataFrame:
 
 def automated_traffic_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every device for signs of a script or a shared id, to keep suspects out of visitor figures."""
-    return scored_devices(device_behaviour(read_log(spark, data_dir)))
+    return scored_devices(device_behaviour(read_log(spark, data_dir, "common.uid", "common.model")))

@@ -11,7 +11,7 @@ from tallyhouse.functions.local_time import day_of_seconds, hour_of_seconds
 from tallyhouse.functions.values import as_amount
 from tallyhouse.models.holdout import first_held_out_day
 from tallyhouse.sources.changes import first_inserts, read_source_tables
-from tallyhouse.storage.folder import folder_or_scratch, staged
+from tallyhouse.storage.scratch import folder_or_scratch, staged
 from tallyhouse.storage.tables import current_version, publishing_version
 from tallyhouse.trade.codes import ORDER_CANCELLED
 
@@ -27,7 +27,8 @@ def order_features(headers: DataFrame, coupons: DataFrame) -> DataFrame:
     A coupon only counts if it was committed by the time of the order, so nothing later leaks in.
     """
     cancellations = headers.where(f"type = 'update' AND order_status = '{ORDER_CANCELLED}'")
-    first_coupons = coupons.where("type = 'insert'").groupBy(F.expr("order_id AS id")).agg(F.expr("min(ts) AS coupon_ts"))
+    coupons = coupons.where("type = 'insert'")
+    first_coupons = coupons.groupBy(F.expr("order_id AS id")).agg(F.expr("min(ts) AS coupon_ts"))
     return (
         first_inserts(headers)
         .join(cancellations.selectExpr("id", "true AS cancelled").distinct(), "id", "left")

@@ -13,8 +13,8 @@ from tallyhouse.functions.local_time import day_of_millis
 from tallyhouse.models.holdout import first_held_out_day
 from tallyhouse.operators.joins import salted_join
 from tallyhouse.operators.keyed import union_all
-from tallyhouse.sources.app_log import read_page_views, viewed_sku
-from tallyhouse.storage.folder import staged
+from tallyhouse.sources.app_log import read_product_views
+from tallyhouse.storage.scratch import staged
 from tallyhouse.storage.tables import replace_table
 
 RECOMMENDATIONS_PER_USER = 10
@@ -30,8 +30,7 @@ _POPULARITY_BUCKETS = 64
 
 def first_product_views(views: DataFrame) -> DataFrame:
     """When each user first (`ts`) and last saw each sku."""
-    seen = views.select("common.uid", viewed_sku().alias("sku_id"), "ts").dropna()
-    return seen.groupBy("uid", "sku_id").agg(F.min("ts").alias("ts"), F.max("ts").alias("last_ts"))
+    return views.groupBy("uid", "sku_id").agg(F.min("ts").alias("ts"), F.max("ts").alias("last_ts"))
 
 
 def recommend(discoveries: DataFrame, per_user: int = RECOMMENDATIONS_PER_USER) -> DataFrame:
@@ -62,7 +61,7 @@ def recommend(discoveries: DataFrame, per_user: int = RECOMMENDATIONS_PER_USER)
 
 def sku_recommendations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write ten unseen skus for each user, learned from the product views before the last three days."""
-    discoveries = staged(first_product_views(read_page_views(spark, data_dir)), "discoveries")
+    discoveries = staged(first_product_views(read_product_views(spark, data_dir)), "discoveries")
     earlier = discoveries.where(day_of_millis("ts") < first_held_out_day(discoveries, day_of_millis("last_ts")))
     return replace_table(recommend(earlier.drop("last_ts")), output_dir, "ads_sku_recommendation")
 

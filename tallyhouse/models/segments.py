@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.local_time import day_of_seconds
 from tallyhouse.functions.values import as_amount, sum_or_zero
 from tallyhouse.operators.joins import has_at_most
-from tallyhouse.sources.changes import first_inserts, read_changes
-from tallyhouse.storage.folder import staged
-from tallyhouse.streaming.job import concurrently
+from tallyhouse.session import concurrently
+from tallyhouse.sources.changes import first_inserts, read_source_table
+from tallyhouse.storage.scratch import staged
 
 SEGMENTS = 5
 _MEASURES = ("recency_days", "orders", "amount")
@@ -28,7 +28,8 @@ def buyer_profiles(orders: DataFrame) -> DataFrame:
     )
     totals = staged(totals, "buyers")
     today = totals.agg(F.max("last_day")).first()[0] or 0
-    return totals.where("user_id IS NOT NULL").selectExpr("user_id", f"{today} - last_day AS recency_days", "orders", "amount")
+    buyers = totals.where("user_id IS NOT NULL")
+    return buyers.selectExpr("user_id", f"{today} - last_day AS recency_days", "orders", "amount")
 
 
 def with_segments(buyers: DataFrame, segments: int = SEGMENTS) -> DataFrame:
@@ -49,8 +50,7 @@ def with_segments(buyers: DataFrame, segments: int = SEGMENTS) -> DataFrame:
 
 def buyer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster buyers into five segments by how recently, how often and for how much they order."""
-    headers = read_changes(spark, data_dir, "order_info")
-    orders = first_inserts(headers.select("msg_id", "type", "ts", "data.id", "data.user_id", "data.total_amount"))
+    orders = first_inserts(read_source_table(spark, data_dir, "order_info", "user_id", "total_amount"))
     return with_segments(buyer_profiles(orders))
 
 

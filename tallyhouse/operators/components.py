@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import salted_join
-from tallyhouse.storage.folder import staged
+from tallyhouse.storage.scratch import staged
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -19,8 +19,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     pointing_down = edges.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
     links = staged(pointing_down.distinct(), "component-links")
     while not _forms_stars(links):
-        links = staged(_large_star(links), "component-links")
-        links = staged(_small_star(links), "component-links")
+        # A large-star step gives no node more lesser neighbours, so the earlier links tell which are hot.
+        links = staged(_small_star(_large_star(links), sized_by=links), "component-links")
     return links
 
 
@@ -31,10 +31,10 @@ def _large_star(links: DataFrame) -> DataFrame:
     return handed_over.selectExpr("node", "coalesce(least, root) AS root").distinct()
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, sized_by: DataFrame) -> DataFrame:
     """Every node links itself and its lesser neighbours to the least of them."""
     least = links.groupBy("node").agg(F.min("root").alias("least"))
-    relinked = salted_join(links, least, "node", spread_by="root")
+    relinked = salted_join(links, least, "node", spread_by="root", sized_by=sized_by)
     return relinked.selectExpr("if(root = least, node, root) AS node", "least AS root").distinct()
 
 

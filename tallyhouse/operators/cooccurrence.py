@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import salted_join
-from tallyhouse.storage.folder import staged
+from tallyhouse.storage.scratch import staged
 
 _ITEMS_PER_BLOCK = 256
 

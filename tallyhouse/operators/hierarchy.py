@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.storage.folder import staged
+from tallyhouse.storage.scratch import staged
 
 
 def ancestors(nodes: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Joins that Spark has no single call for: bounded in time, as of a time, and salted where needed."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -8,9 +9,11 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.timeline import Timeline
 
 BROADCAST_ROW_LIMIT = 200_000
+BROADCAST_KEY_LIMIT = 1_000_000
 BROADCAST_STATE_LIMIT = 256
 ROWS_PER_LANE = 20_000
-MAX_HOT_KEYS = 10_000
+MAX_HOT_KEYS = 2000
+_LANES_PER_PARTITION = 4
 _LIMITS_PER_BAND = 4
 
 
@@ -24,6 +27,11 @@ def broadcast_if_small(rows: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) ->
     return F.broadcast(rows) if has_at_most(rows, row_limit) else rows
 
 
+def semi_join(rows: DataFrame, keys: DataFrame, key_limit: int = BROADCAST_KEY_LIMIT) -> DataFrame:
+    """The `rows` that agree with a row of `keys`. Up to `key_limit` keys, `rows` are filtered where they lie."""
+    return rows.join(broadcast_if_small(keys.distinct(), key_limit), keys.columns, "left_semi")
+
+
 def join_within(
     left: DataFrame,
     right: DataFrame,
@@ -62,12 +70,13 @@ def join_as_of(
 
     Among states of the same time the greatest `tie` wins. A handful of states is broadcast as periods. More
     are merged with the rows into one timeline, so a key with many of both costs their sum, not their product.
+    A `broadcast_limit` of 0 saves counting states that are known to be many.
     """
     attributes = [name for name in states.columns if name not in (key, time, tie)]
     states = states.where(F.isnotnull(key)).select(
         key, time, F.col(tie).alias("_tie"), F.struct(*attributes).alias("_state")
     )
-    if has_at_most(states, broadcast_limit):
+    if broadcast_limit and has_at_most(states, broadcast_limit):
         until = F.lead(time).over(Window.partitionBy(key).orderBy(time, "_tie"))
         periods = states.withColumn("_until", until).withColumnsRenamed({key: "_key", time: "_since"})
         holds = F.expr(f"{key} = _key AND {time} >= _since AND (_until IS NULL OR {time} < _until)")
@@ -91,16 +100,18 @@ def salted_join(
     """Join many `rows` per key to a `lookup`, dealing the rows of hot keys out to several lanes.
 
     `spread_by` names a column that varies within a key; its hash picks the lane, so a retried task picks the
-    same one. Only the `MAX_HOT_KEYS` busiest keys are split, which bounds the broadcast; any other key holds
-    less than that fraction of the rows. Keys are counted in a second pass over `rows`, which should be staged
-    or cached, or over `sized_by` if a cheaper table has about the same keys.
+    same one. The `MAX_HOT_KEYS` busiest keys are split; any other holds less than that fraction of the rows
+    and is joined whole. Keys are counted in a pass of their own over `rows`, which should be staged or cached,
+    or over `sized_by` if a cheaper table has about the same keys.
     """
-    lanes_needed = F.expr(f"cast(ceil(count(*) / {rows_per_lane}) AS int) AS _lanes")
-    hot = (rows if sized_by is None else sized_by).groupBy(key).agg(lanes_needed).where("_lanes > 1")
-    hot = F.broadcast(hot.orderBy(F.desc("_lanes"), key).limit(MAX_HOT_KEYS))
-    # Null keys match nothing, so their rows may go anywhere.
-    lane = f"if({key} IS NULL, hash({spread_by}), pmod(hash({spread_by}), coalesce(_lanes, 1)))"
-    dealt = rows.join(hot, key, "left").withColumn("_lane", F.expr(lane))
-    every_lane = F.expr("explode(sequence(0, coalesce(_lanes, 1) - 1))")
-    copied = lookup.join(hot, key, "left").withColumn("_lane", every_lane)
-    return dealt.drop("_lanes").join(copied.drop("_lanes"), [key, "_lane"], how).drop("_lane")
+    sizes = (rows if sized_by is None else sized_by).groupBy(key).count()
+    hot = dict(sizes.where(f"count > {rows_per_lane}").orderBy(F.desc("count"), key).take(MAX_HOT_KEYS))
+    if not hot:
+        return rows.join(lookup, key, how)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most_lanes = min(math.ceil(max(hot.values()) / rows_per_lane), _LANES_PER_PARTITION * partitions)
+    # Null keys match nothing, but an outer join keeps their rows, and they can be many.
+    lanes = F.when(F.isnull(key) | F.col(key).isin(*hot), most_lanes).otherwise(1)
+    dealt = rows.withColumn("_lane", F.pmod(F.hash(spread_by), lanes))
+    copied = lookup.where(F.isnotnull(key)).withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+    return dealt.join(copied, [key, "_lane"], how).drop("_lane")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.keyed import union_all
-from tallyhouse.storage.folder import staged
+from tallyhouse.storage.scratch import staged
 
 _STEPS_PER_STAGE = 8
 _EDGES_PER_LANE = 100_000
@@ -37,27 +37,29 @@ def pagerank(
     loops = nodes.selectExpr("node", "0 AS lane", "node AS target", "0D AS share", "lanes AS own_lanes")
     links = staged(union_all([moves, loops]), "pagerank-links")
 
-    scores = links.where("own_lanes IS NOT NULL").selectExpr("node", "own_lanes AS lanes", "1D AS score", "0D AS before")
+    scores = links.where("own_lanes IS NOT NULL").selectExpr("node", "own_lanes AS lanes", "1D AS score", "0D AS was")
     while True:
         count, mass, stranded, change = scores.selectExpr(
-            "count(*)", "sum(score)", "sum(if(lanes = 0, score, 0))", "sum(abs(score - before))"
+            "count(*)", "sum(score)", "sum(if(lanes = 0, score, 0))", "sum(abs(score - was))"
         ).first()
         if count == 0 or 2 * damping / (1 - damping) * change <= tolerance * mass:
             return scores.select("node", (F.col("score") / (mass or 1.0)).alias("score"))
         jump = ((1 - damping) * mass + damping * stranded) / count
+        scores = scores.withColumn("score", F.col("score") / jump)
         for _ in range(_STEPS_PER_STAGE):
-            scores = _step(scores, links, jump)
+            scores = _step(scores, links)
         scores = staged(scores, "pagerank-scores")
 
 
-def _step(scores: DataFrame, links: DataFrame, jump: float) -> DataFrame:
+def _step(scores: DataFrame, links: DataFrame) -> DataFrame:
+    """One step of the walk, with scores scaled so that each node receives a jumping mass of 1."""
     per_lane = scores.selectExpr("node", "score", "explode(sequence(0, greatest(lanes - 1, 0))) AS lane")
     return (
         links.join(per_lane, ["node", "lane"])
         .groupBy(F.expr("target AS node"))
         .agg(
             F.expr("max(own_lanes) AS lanes"),
-            F.expr(f"{jump!r}D + sum(share * score) AS score"),
-            F.expr("max(if(own_lanes IS NULL, NULL, score)) AS before"),
+            F.expr("1D + sum(share * score) AS score"),
+            F.expr("max(if(own_lanes IS NULL, NULL, score)) AS was"),
         )
     )

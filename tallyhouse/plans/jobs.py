@@ -10,7 +10,9 @@ from tallyhouse.customers import facts
 from tallyhouse.dimensions import code_names, sync
 from tallyhouse.feeds import codes, people, profiles
 from tallyhouse.operators.keyed import union_all
+from tallyhouse.storage.tables import AppendTable
 from tallyhouse.streaming.job import Job, Output, Warehouse
+from tallyhouse.streaming.publish import publish_to_files, publish_to_kafka
 from tallyhouse.streaming.runner import catch_up
 from tallyhouse.trade import carts, coupons, lifecycle, orders, payments, provinces, refunds
 from tallyhouse.traffic import bounces, quality, split, visits, windowed
@@ -85,6 +87,14 @@ def select_jobs(names: Sequence[str] = (), with_upstream: bool = True) -> list[J
     return list(dict.fromkeys(needed for job in chosen for needed in with_its_upstream(job)))
 
 
+def publishers(jobs: Sequence[Job], brokers: str | None = None) -> list[Job]:
+    """Jobs that hand on the facts that `jobs` write: to the Kafka `brokers`, or without any as JSON files."""
+    tables = [table for job in jobs for table in job.writes if isinstance(table, AppendTable)]
+    if brokers is None:
+        return [publish_to_files(table) for table in tables]
+    return [publish_to_kafka(table, brokers, ["id"] if table is orders.ORDER_LOG else ()) for table in tables]
+
+
 def row_counts(warehouse: Warehouse, jobs: Sequence[Job]) -> DataFrame:
     """How many rows each job's stored output holds."""
     return union_all(

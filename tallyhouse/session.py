@@ -1,20 +1,72 @@
-"""The Spark session that the command line runs in."""
+"""Building a Spark session, and sharing one: scoped settings, scoped caching and actions side by side."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from typing import TypeVar
 
-from pyspark import SparkConf, SparkContext
-from pyspark.sql import SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
 
-# Defaults only: `spark-submit --conf` and the cluster's own settings take precedence.
-SESSION_DEFAULTS = {
+_SESSION_SETTINGS = {
     "spark.app.name": "tallyhouse",
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording a Python call site for every column expression slows down the planning of each micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_CONCURRENT_ACTIONS = 8
+
+Item = TypeVar("Item")
+Result = TypeVar("Result")
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    builder = SparkSession.builder.config(map=SESSION_DEFAULTS | dict(settings or {}))
-    return builder.getOrCreate()
+    """A session with the settings that suit the warehouse, overridden by `settings`."""
+    return SparkSession.builder.config(map=_SESSION_SETTINGS | dict(settings or {})).getOrCreate()
+
+
+@contextmanager
+def settings_applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change the session's settings for the length of the block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+@contextmanager
+def cached(rows: DataFrame, worthwhile: bool = True) -> Iterator[DataFrame]:
+    """Keep `rows` while the block uses them several times. Lost blocks are simply recomputed."""
+    if not worthwhile:
+        yield rows
+        return
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
+def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """Run independent Spark actions side by side, so that small tables do not queue behind large ones."""
+    with ThreadPoolExecutor(_CONCURRENT_ACTIONS) as pool:
+        # Wrapped per item: each wrapper holds one copy of the caller's job properties, which Spark mutates.
+        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        return [future.result() for future in futures]
+
+
+@contextmanager
+def meanwhile(spark: SparkSession, action: Callable[[], object]) -> Iterator[None]:
+    """Run a Spark action beside the block. The block ends when both are done, and fails if either does."""
+    with ThreadPoolExecutor(1) as pool:
+        future = pool.submit(inheritable_thread_target(spark)(action))
+        yield
+        future.result()

@@ -3,72 +3,91 @@
 A *log record* is a JSON object with a device id (`common.mid`) and a time (`ts`, epoch milliseconds). A
 *page view* is a record that is no app start and has a `page` object. An *entry* is a page view that names
 no previous page.
+
+Parsing is most of the cost of any job over the log, so each one names the `parts` that it needs: a member
+such as "page", which becomes a map of all its fields, or a single field such as "page.item". The parser skips
+the rest.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.json_text import FIELDS, has_member, members_except, with_object
+from tallyhouse.functions.json_text import FIELDS, has_member, may_mention, members_except, with_object
 from tallyhouse.functions.values import as_epoch
-from tallyhouse.operators.keyed import without_redeliveries
 from tallyhouse.sources.messages import APP_LOG, Landing, spread
 
 # Sent by every phone that withholds its real device id.
 PLACEHOLDER_DEVICE = "0000000000"
 ALLOWED_DISORDER_MS = 5000
 
-MEMBER_TYPES = {
-    "common": FIELDS,
-    "start": FIELDS,
-    "page": FIELDS,
-    "err": FIELDS,
-    "displays": f"array<{FIELDS}>",
-    "actions": f"array<{FIELDS}>",
-}
+MEMBERS = ("common", "start", "page", "err", "displays", "actions")
+_ARRAY_MEMBERS = ("displays", "actions")
+# The parts that `is_entry` and `viewed_sku` read.
+ENTRY_PARTS = ("page.last_page_id",)
+ITEM_PARTS = ("page.item_type", "page.item")
 
 
 def record_schema(*members: str) -> str:
     """DDL of a stored log record with the given members. `other` keeps whatever has no typed column."""
-    typed = ", ".join(f"{member} {MEMBER_TYPES[member]}" for member in members)
+    typed = ", ".join(f"{member} {_member_type(member, FIELDS)}" for member in members)
     return f"msg_id bigint, arrived_at timestamp, mid string, ts bigint, {typed}, other {FIELDS}"
 
 
-def classify_log(messages: DataFrame) -> DataFrame:
+def classify_log(messages: DataFrame, parts: Sequence[str] = MEMBERS) -> DataFrame:
     """Parse every message and add the `reason` why it is no log record, which is null if it is one."""
-    members = ", ".join(f"{name} {data_type}" for name, data_type in MEMBER_TYPES.items())
-    filled = ", ".join(f"if(body.{name} IS NOT NULL, '{name}', 'ts')" for name in MEMBER_TYPES)
-    parsed = with_object(messages, "body", "payload", f"ts string, {members}").select(
+    types = _member_types(["common.mid", *parts])
+
+    def has_key(member: str) -> Column:
+        in_text = has_member("payload", member)
+        return F.isnotnull(f"body.{member}") | in_text if member in types else in_text
+
+    # A wanted member that is null or misshapen has no value in its column, so it is kept in `other`.
+    accounted_for = (f"if(body.{name} IS NULL, 'ts', '{name}')" if name in types else f"'{name}'" for name in MEMBERS)
+    schema = ", ".join(f"{member} {data_type}" for member, data_type in types.items())
+    parsed = with_object(messages, "body", "payload", f"ts string, {schema}").select(
         "*",
         "body.common.mid",
         as_epoch("body.ts", max_digits=13).alias("ts"),
-        *(f"body.{name}" for name in MEMBER_TYPES),
-        (F.isnotnull("body.start") | has_member("payload", "start")).alias("is_start"),
-        (F.isnotnull("body.err") | has_member("payload", "err")).alias("has_err"),
-        members_except("payload", F.expr(f"array('ts', {filled})")).alias("other"),
+        *(f"body.{member}" for member in types),
+        has_key("start").alias("is_start"),
+        has_key("err").alias("has_err"),
+        members_except("payload", F.expr(f"array('ts', {', '.join(accounted_for)})")).alias("other"),
     )
     reason = """CASE WHEN payload IS NULL THEN 'null'
                      WHEN body IS NULL THEN 'not_object'
                      WHEN mid IS NULL THEN 'no_mid'
                      WHEN ts IS NULL THEN 'bad_ts' END"""
-    return parsed.withColumn("reason", F.expr(reason)).drop("body")
+    return parsed.selectExpr("* EXCEPT (body)", f"{reason} AS reason")
 
 
-def parse_log(messages: DataFrame) -> DataFrame:
+def parse_log(messages: DataFrame, parts: Sequence[str] = MEMBERS) -> DataFrame:
     """The log records among the messages."""
-    return classify_log(messages).where("reason IS NULL").drop("reason")
+    return classify_log(messages, parts).where("reason IS NULL").drop("reason")
+
 
+def parse_page_views(messages: DataFrame, parts: Sequence[str], mentioning: str = "page") -> DataFrame:
+    """The page views among the messages. Those without the word `mentioning` may be skipped unparsed."""
+    candidates = messages.where(may_mention("payload", [mentioning]))
+    return parse_log(candidates, ["page.page_id", *parts]).where(is_page_view())
 
-def read_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_log(spread(Landing(data_dir).read(spark, APP_LOG)))
 
+def read_log(spark: SparkSession, data_dir: str, *parts: str) -> DataFrame:
+    """All landed log records, with `mid`, `ts` and the given parts."""
+    return parse_log(spread(Landing(data_dir).read(spark, APP_LOG)), parts)
 
-def read_page_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_log(spark, data_dir).where(is_page_view())
 
+def read_page_views(spark: SparkSession, data_dir: str, *parts: str) -> DataFrame:
+    """All landed page views, with `mid`, `ts`, `page.page_id` and the given parts."""
+    return parse_page_views(spread(Landing(data_dir).read(spark, APP_LOG)), parts)
 
-def read_distinct_views(spark: SparkSession, data_dir: str, *columns: Column | str) -> DataFrame:
-    """`msg_id`, `mid`, `ts` and the given columns of every page view, redeliveries counted once."""
-    return without_redeliveries(read_page_views(spark, data_dir), "mid", "ts", *columns)
+
+def read_product_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`uid`, `sku_id` and `ts` of all landed views of a product by a logged-in user."""
+    messages = spread(Landing(data_dir).read(spark, APP_LOG))
+    views = parse_page_views(messages, ["common.uid", *ITEM_PARTS], mentioning="sku_id")
+    return views.select("common.uid", viewed_sku().alias("sku_id"), "ts").dropna()
 
 
 def is_page_view() -> Column:
@@ -87,3 +106,20 @@ def is_late() -> Column:
 def viewed_sku() -> Column:
     """The sku that a page view shows, null on other pages."""
     return F.expr("if(page['item_type'] = 'sku_id', page['item'], NULL)")
+
+
+def _member_types(parts: Sequence[str]) -> dict[str, str]:
+    if unknown := [part for part in parts if part.partition(".")[0] not in MEMBERS]:
+        raise ValueError(f"log records have no {', '.join(unknown)}")
+    types = {}
+    for member in MEMBERS:
+        fields = dict.fromkeys(part.partition(".")[2] for part in parts if part.startswith(f"{member}."))
+        if member in parts:
+            types[member] = _member_type(member, FIELDS)
+        elif fields:
+            types[member] = _member_type(member, f"struct<{', '.join(f'{name} string' for name in fields)}>")
+    return types
+
+
+def _member_type(member: str, object_type: str) -> str:
+    return f"array<{object_type}>" if member in _ARRAY_MEMBERS else object_type

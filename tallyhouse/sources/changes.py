@@ -13,7 +13,7 @@ from tallyhouse.functions.json_text import FIELDS, may_mention, with_object
 from tallyhouse.functions.values import as_epoch
 from tallyhouse.operators.keyed import first_by_key, latest_by_key
 from tallyhouse.sources.messages import CHANGE_CAPTURE, Landing, spread
-from tallyhouse.storage.folder import staged
+from tallyhouse.storage.scratch import staged
 
 SHOP_DATABASE = "shop"
 UPSERT_TYPES = ("insert", "bootstrap-insert", "update")
@@ -57,8 +57,13 @@ def read_changes(spark: SparkSession, data_dir: str, *tables: str) -> DataFrame:
     return parse_changes(spread(Landing(data_dir).read(spark, CHANGE_CAPTURE)), tables)
 
 
+def read_source_table(spark: SparkSession, data_dir: str, table: str, *fields: str) -> DataFrame:
+    """The flat history of one source table: `msg_id`, `type`, `ts`, `id` and the given fields."""
+    return read_changes(spark, data_dir, table).select("msg_id", "type", "ts", *data_fields("id", *fields))
+
+
 def read_source_tables(spark: SparkSession, data_dir: str, **fields: Sequence[str]) -> list[DataFrame]:
-    """One flat history per named source table: `msg_id`, `type`, `ts`, `id` and the listed fields.
+    """The flat histories of several source tables, each with the fields listed for it.
 
     The stream is scanned and parsed once, however many tables are asked for and however often each is used.
     """

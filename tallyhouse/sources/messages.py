@@ -37,6 +37,14 @@ PROFILE_CHANGELOG = Topic("profile_changelog", ("msg_id", "arrived_at", "msg_key
 NAME_FEED = Topic("name_feed", ("arrived_at", "payload"))
 AGE_FEED = Topic("age_feed", ("arrived_at", "payload"))
 CODE_FEED = Topic("code_feed", ("arrived_at", "payload"))
+TOPICS = {
+    topic.name: topic
+    for topic in (APP_LOG, CHANGE_CAPTURE, ROUTING_RULES, PROFILE_CHANGELOG, NAME_FEED, AGE_FEED, CODE_FEED)
+}
+
+
+def landed_name(name: str) -> str:
+    return f"{name}.parquet"
 
 
 class MessageSource(Protocol):
@@ -62,7 +70,7 @@ class Landing:
     max_files_per_batch: int | None = None
 
     def location(self, name: str) -> str:
-        return f"{self.path.rstrip('/')}/{name}.parquet"
+        return f"{self.path.rstrip('/')}/{landed_name(name)}"
 
     def read(self, spark: SparkSession, topic: Topic) -> DataFrame:
         return spark.read.schema(topic.schema).parquet(self.location(topic.name)).select(*topic.columns)

@@ -1,13 +1,12 @@
-"""Folders on any Hadoop file system, and scratch space in the cluster's shared checkpoint folder."""
+"""Folders on any Hadoop file system that renames atomically."""
 
-import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 
 @dataclass(frozen=True)
@@ -38,13 +37,30 @@ class Folder:
         prefix = f"{label}="
         return sorted(int(name.removeprefix(prefix)) for name in self.children() if name.startswith(prefix))
 
+    def move_to(self, target: "Folder") -> None:
+        """Rename the folder to `target`, which must not exist."""
+        self._file_system.mkdirs(target._hadoop_path.getParent())
+        if target.exists() or not self._file_system.rename(self._hadoop_path, target._hadoop_path):
+            raise OSError(f"could not publish {target.path}; is another process writing the same table?")
+
+    @contextmanager
+    def temporary(self, label: str = "_draft") -> Iterator["Folder"]:
+        """Yield a subfolder of a new, unique name, and remove what is left of it when the block ends.
+
+        This is the only place where the library deletes anything.
+        """
+        folder = self / f"{label}-{uuid.uuid4().hex}"
+        try:
+            yield folder
+        finally:
+            self._file_system.delete(folder._hadoop_path, True)
+
     @contextmanager
     def publishing(self, name: str) -> Iterator["Folder"]:
         """Yield a hidden folder to fill, then rename it to `name`, so readers see all of it or nothing."""
-        draft, target = self / f"_draft-{uuid.uuid4().hex}", self / name
-        yield draft
-        if target.exists() or not self._file_system.rename(draft._hadoop_path, target._hadoop_path):
-            raise OSError(f"could not publish {target.path}; is another process writing the same table?")
+        with self.temporary() as draft:
+            yield draft
+            draft.move_to(self / name)
 
     @cached_property
     def _hadoop_path(self):
@@ -53,30 +69,3 @@ class Folder:
     @cached_property
     def _file_system(self):
         return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
-
-
-def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
-    """A new folder under `spark.checkpoint.dir`, which every executor reaches and none takes with it."""
-    context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not shared:
-        if not context.master.startswith("local"):
-            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
-        shared = context.getCheckpointDir()
-    return Folder(spark, shared) / f"{purpose}-{uuid.uuid4().hex}"
-
-
-def folder_or_scratch(spark: SparkSession, path: str | None, purpose: str) -> Folder:
-    """The folder that the caller named, or else a new scratch folder."""
-    return Folder(spark, path) if path else scratch_folder(spark, purpose)
-
-
-def staged(rows: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Compute `rows` once into a scratch table and continue from there.
-
-    This cuts the lineage, survives lost executors and gives the planner true sizes to choose joins by.
-    """
-    folder = scratch_folder(rows.sparkSession, purpose)
-    rows.write.parquet(folder.path, partitionBy=list(partition_by))
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path).select(rows.columns)

@@ -3,8 +3,11 @@
 A table object is only a declaration. Its methods take the folder that holds it, so the same declaration
 serves any warehouse. Every streaming write carries the id of its micro-batch and is skipped when that
 batch is already stored, which turns Spark's replay after a failure into exactly-once output.
+
+Nothing that was published is ever changed or deleted, so a running reader never loses its files.
 """
 
+import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from contextlib import AbstractContextManager
@@ -15,7 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import LongType, StructField, StructType
 
-from tallyhouse.storage.folder import Folder, folder_or_scratch
+from tallyhouse.operators.joins import semi_join
+from tallyhouse.storage.folder import Folder
+from tallyhouse.storage.scratch import folder_or_scratch
+
+REPLACED_DAYS = "_replaced"
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -42,6 +49,10 @@ class Table(ABC):
     def stored(self, root: Folder) -> DataFrame:
         """The rows with all their bookkeeping columns; none if the table was never written."""
 
+    @abstractmethod
+    def was_streamed_to(self, root: Folder) -> bool:
+        """Whether a streaming job has stored a micro-batch here."""
+
     def read(self, root: Folder) -> DataFrame:
         rows = self.stored(root)
         return self.view(rows) if self.view else rows
@@ -49,11 +60,15 @@ class Table(ABC):
     def empty(self, root: Folder) -> DataFrame:
         return no_rows(root.spark, self.schema)
 
+    def conformed(self, rows: DataFrame) -> DataFrame:
+        """The table's columns of `rows`, in order."""
+        return rows.selectExpr(*(f"`{name}`" for name in self.columns))
+
     def _write(self, rows: DataFrame, folder: Folder) -> None:
-        rows.select(self.columns).write.parquet(folder.path, partitionBy=list(self.partition_by))
+        self.conformed(rows).write.parquet(folder.path, partitionBy=list(self.partition_by))
 
     def _scan(self, folder: Folder) -> DataFrame:
-        return folder.spark.read.schema(self._schema_on_disk).parquet(folder.path).select(self.columns)
+        return self.conformed(folder.spark.read.schema(self._schema_on_disk).parquet(folder.path))
 
     @property
     def _schema_on_disk(self) -> StructType:
@@ -69,7 +84,7 @@ class AppendTable(Table):
 
     def sink(self, root: Folder, stream: DataFrame) -> DataStreamWriter:
         """Write a stream through Spark's own exactly-once file sink."""
-        writer = stream.select(self.columns).writeStream.format("parquet")
+        writer = self.conformed(stream).writeStream.format("parquet")
         return writer.partitionBy(*self.partition_by).option("path", (root / self.name).path)
 
     def append(self, root: Folder, rows: DataFrame, batch_id: int) -> None:
@@ -91,11 +106,14 @@ class AppendTable(Table):
         folder = root / self.name
         return self._scan(folder) if folder.exists() else self.empty(root)
 
+    def was_streamed_to(self, root: Folder) -> bool:
+        return bool((root / self.name).children())
+
     def follow(self, root: Folder) -> DataFrame:
         """The stored rows as a stream, from the first one on."""
         folder = root / self.name
         folder.create()
-        return root.spark.readStream.schema(self._schema_on_disk).parquet(folder.path).select(self.columns)
+        return self.conformed(root.spark.readStream.schema(self._schema_on_disk).parquet(folder.path))
 
 
 @dataclass(frozen=True)
@@ -107,16 +125,22 @@ class VersionedTable(Table):
 
     def replace(self, root: Folder, rows: DataFrame) -> None:
         """Publish `rows` as the next version. A streaming job that feeds the table carries on from it."""
-        current = self._current(root)
-        self._publish_version(root, rows, current.numbered("batch")[-1] if current else -1)
+        self._publish_version(root, rows, self._last_batch(root))
 
     def stored(self, root: Folder) -> DataFrame:
         current = self._current(root)
         return self._scan(current) if current else self.empty(root)
 
+    def was_streamed_to(self, root: Folder) -> bool:
+        return self._last_batch(root) >= 0
+
     def _current(self, root: Folder) -> Folder | None:
         return current_version(root / self.name)
 
+    def _last_batch(self, root: Folder) -> int:
+        current = self._current(root)
+        return current.numbered("batch")[-1] if current else -1
+
     def _publish_version(self, root: Folder, rows: DataFrame, batch_id: int) -> None:
         with publishing_version(root / self.name) as draft:
             self._write(rows, draft / f"batch={batch_id}")
@@ -133,22 +157,27 @@ class UpsertTable(VersionedTable):
     merge: Transform
     batches_per_version: int = 64
 
-    def upsert(self, root: Folder, rows: DataFrame, batch_id: int) -> bool:
-        """Merge one micro-batch into the table. False if it was stored before, and nothing was done."""
+    def upsert(self, root: Folder, rows: DataFrame, batch_id: int, one_per_key: bool = False) -> bool:
+        """Merge one micro-batch into the table. False if it was stored before, and nothing was done.
+
+        Rows that are `one_per_key` already are written without a shuffle.
+        """
         current = self._current(root)
         batches = current.numbered("batch") if current else []
         if batches and batches[-1] > batch_id:
             raise ValueError(f"{current.path} is ahead of the job: its progress folder was lost or replaced")
         if batch_id in batches:
             return False
-        rows = rows.select(self.columns)
-        if current is None:
-            self._publish_version(root, self.merge(rows), batch_id)
-        elif len(batches) >= self.batches_per_version:
+        rows = self.conformed(rows)
+        if len(batches) >= self.batches_per_version:
             self._publish_version(root, self.merge(rows.unionByName(self._scan(current))), batch_id)
+            return True
+        changed = rows if one_per_key else self.merge(rows)
+        if current is None:
+            self._publish_version(root, changed, batch_id)
         else:
             with current.publishing(f"batch={batch_id}") as draft:
-                self._write(self.merge(rows), draft)
+                self._write(changed, draft)
         return True
 
     def stored(self, root: Folder, keys: DataFrame | None = None) -> DataFrame:
@@ -158,9 +187,9 @@ class UpsertTable(VersionedTable):
             return self.empty(root)
         rows = self._scan(current)
         if keys is not None:
-            rows = rows.join(keys.distinct(), keys.columns, "left_semi")
+            rows = semi_join(rows, keys)
         is_merged = len(current.numbered("batch")) == 1
-        return (rows if is_merged else self.merge(rows)).select(self.columns)
+        return self.conformed(rows if is_merged else self.merge(rows))
 
     def unmerged(self, root: Folder) -> DataFrame:
         """The rows as written, perhaps several per key, so that filters on any column reach the files."""
@@ -184,15 +213,23 @@ def publishing_version(table_folder: Folder) -> AbstractContextManager[Folder]:
 
 def replace_table(rows: DataFrame, output_dir: str | None, name: str) -> DataFrame:
     """Store a batch result as the next version of table `name`, and return it as stored."""
-    root = folder_or_scratch(rows.sparkSession, output_dir, name)
-    table = VersionedTable(name, rows.schema.toNullable().toDDL())
-    table.replace(root, rows)
-    return table.read(root)
+    folder = folder_or_scratch(rows.sparkSession, output_dir, name) / name
+    with publishing_version(folder) as draft:
+        rows.write.parquet(draft.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(current_version(folder).path)
 
 
 def replace_days(rows: DataFrame, output_dir: str | None, name: str, day: str) -> DataFrame:
-    """Store a batch result in one folder per `day`, replacing only the days it has; return the table."""
-    folder = folder_or_scratch(rows.sparkSession, output_dir, name) / name
-    writer = rows.hint("rebalance", day).write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(folder.path, mode="overwrite", partitionBy=day)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path).select(rows.columns)
+    """Store a batch result in one folder per `day`, replacing only the days it has; return the table.
+
+    The days that it replaces are set aside under `_replaced`, so that a bad rerun can be undone.
+    """
+    table = folder_or_scratch(rows.sparkSession, output_dir, name) / name
+    set_aside = table / REPLACED_DAYS / uuid.uuid4().hex
+    with table.temporary() as draft:
+        rows.hint("rebalance", day).write.parquet(draft.path, partitionBy=day)
+        for day_folder in draft.children():
+            if (table / day_folder).exists():
+                (table / day_folder).move_to(set_aside / day_folder)
+            (draft / day_folder).move_to(table / day_folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(table.path).selectExpr(*rows.columns)

@@ -13,11 +13,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.local_time import DAY_SECONDS
+from tallyhouse.operators.joins import semi_join
 from tallyhouse.operators.keyed import first_by_key
+from tallyhouse.session import cached, meanwhile
 from tallyhouse.storage.folder import Folder
-from tallyhouse.streaming.job import MicroBatch, cached
+from tallyhouse.streaming.job import MicroBatch
 
-_DAY_SECONDS = 86_400
+HISTORY = "history"
 _MAX_SPANS = 128
 
 Span = tuple[int, int]
@@ -32,14 +35,17 @@ class History:
 
     @property
     def _folder(self) -> Folder:
-        return self.batch.state / "history"
+        return self.batch.state / HISTORY
 
     def record(self, rows: DataFrame) -> None:
-        """File this batch's rows. A repeated batch overwrites its own folders and no others."""
-        filed = rows.selectExpr("*", f"{self.time} div {_DAY_SECONDS} AS day", f"{self.batch.id}L AS batch")
-        ordered = filed.hint("rebalance", "day").sortWithinPartitions("day", "batch", self.time)
-        writer = ordered.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self._folder.path, mode="overwrite", partitionBy=["day", "batch"])
+        """File this batch's rows. A repeated batch only adds the days that its failed attempt did not reach."""
+        by_day = rows.selectExpr("*", f"{self.time} div {DAY_SECONDS} AS day").hint("rebalance", "day")
+        with self._folder.temporary() as draft:
+            by_day.sortWithinPartitions("day", self.time).write.parquet(draft.path, partitionBy="day")
+            for day in draft.children():
+                filed = self._folder / day / f"batch={self.batch.id}"
+                if not filed.exists():
+                    (draft / day).move_to(filed)
 
     def recall(self, rows: DataFrame, reach: int) -> DataFrame | None:
         """Rows of earlier batches, with their `batch`, covering `reach` seconds around each of `rows`.
@@ -53,7 +59,7 @@ class History:
         paths = [
             (self._folder / f"day={day}").path
             for day in self._folder.numbered("day")
-            if any(first // _DAY_SECONDS <= day <= last // _DAY_SECONDS for first, last in spans)
+            if any(first // DAY_SECONDS <= day <= last // DAY_SECONDS for first, last in spans)
         ]
         if not paths:
             return None
@@ -79,38 +85,43 @@ class History:
 
 
 @contextmanager
-def join_inputs(batch: MicroBatch, rows: DataFrame, limit: int, hops: int = 1) -> Iterator[DataFrame]:
-    """File the new `rows` of all sides of a join, and yield them with the earlier rows they can meet.
+def join_inputs(batch: MicroBatch, limit: int, hops: int = 1) -> Iterator[DataFrame]:
+    """File the batch's rows, which hold all sides of a join, and yield them with the earlier rows they can meet.
 
     Each row has a time `ts` and an array `links` of its join keys. Earlier rows are kept if at most `hops`
     shared keys, each spanning at most `limit` seconds, lead to them. The column `batch` tells old from new:
     the join's new results are those with a side from this batch.
     """
     history = History(batch)
-    with cached(rows):
-        history.record(rows)
-        reached = new = rows.selectExpr("*", f"{batch.id}L AS batch")
-        earlier = history.recall(rows, hops * limit)
-        if earlier is None:
-            yield new
-            return
-        for _ in range(hops):
-            links = reached.select(F.explode("links").alias("link")).distinct()
-            linked = earlier.withColumn("link", F.explode("links")).join(links, "link", "left_semi").drop("link")
-            # Only joins of several hops have rows with two links, which could be found twice.
-            reached = new.unionByName(linked.dropDuplicates(["msg_id"]) if hops > 1 else linked)
-        with cached(reached):
-            yield reached
+    with cached(batch.rows) as rows:
+        # Fills the cache, or filing and joining side by side would each parse the messages.
+        rows.count()
+        with meanwhile(batch.spark, lambda: history.record(rows)):
+            new = rows.selectExpr("*", f"{batch.id}L AS batch")
+            earlier = history.recall(rows, hops * limit)
+            inputs = new if earlier is None else _with_linked(new, earlier, hops)
+            with cached(inputs, worthwhile=earlier is not None):
+                yield inputs
 
 
 @contextmanager
-def first_arrivals(batch: MicroBatch, rows: DataFrame, keys: Sequence[str], time: str) -> Iterator[DataFrame]:
+def first_arrivals(batch: MicroBatch, keys: Sequence[str], time: str) -> Iterator[DataFrame]:
     """Yield the lowest-`msg_id` row of each combination of `keys` and `time` that no earlier batch had."""
     history = History(batch, time)
     identity = [*keys, time]
-    with cached(first_by_key(rows, identity, ["msg_id"])) as firsts:
+    with cached(first_by_key(batch.rows, identity, ["msg_id"])) as firsts:
         seen = history.recall(firsts.select(identity), reach=0)
-        unseen = firsts if seen is None else firsts.join(seen, identity, "left_anti")
+        unseen = firsts if seen is None else firsts.join(semi_join(seen, firsts.select(identity)), identity, "anti")
         with cached(unseen, worthwhile=seen is not None):
             history.record(unseen.select(identity))
             yield unseen
+
+
+def _with_linked(new: DataFrame, earlier: DataFrame, hops: int) -> DataFrame:
+    reached = new
+    by_link = earlier.selectExpr("*", "explode(links) AS link")
+    for _ in range(hops):
+        linked = semi_join(by_link, reached.selectExpr("explode(links) AS link")).drop("link")
+        reached = new.unionByName(linked)
+    # Only joins of several hops have rows with two links, which could be found twice.
+    return new.unionByName(linked.dropDuplicates(["msg_id"])) if hops > 1 else reached

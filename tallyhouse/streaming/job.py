@@ -1,25 +1,20 @@
 """What a streaming job is, and what it is given to work with."""
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from typing import Literal, Protocol, TypeVar
+from typing import Literal, Protocol
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.sources.changes import SHOP_DATABASE, parse_changes
 from tallyhouse.sources.dictionary import DictionarySource, LandedDictionary
 from tallyhouse.sources.messages import CHANGE_CAPTURE, Landing, MessageSource, Topic
-from tallyhouse.storage.folder import Folder, folder_or_scratch
+from tallyhouse.storage.folder import Folder
+from tallyhouse.storage.scratch import folder_or_scratch
 from tallyhouse.storage.tables import AppendTable, UpsertTable
 
-_CONCURRENT_WRITES = 8
-
-Item = TypeVar("Item")
-Result = TypeVar("Result")
+STATE = "state"
 
 
 class Output(Protocol):
@@ -29,6 +24,8 @@ class Output(Protocol):
 
     def read(self, root: Folder) -> DataFrame: ...
 
+    def was_streamed_to(self, root: Folder) -> bool: ...
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -88,8 +85,8 @@ class MicroBatch:
     def append(self, table: AppendTable, rows: DataFrame) -> None:
         table.append(self.output, rows, self.id)
 
-    def upsert(self, table: UpsertTable, rows: DataFrame) -> bool:
-        return table.upsert(self.output, rows, self.id)
+    def upsert(self, table: UpsertTable, rows: DataFrame, one_per_key: bool = False) -> bool:
+        return table.upsert(self.output, rows, self.id, one_per_key)
 
 
 @dataclass(frozen=True)
@@ -109,7 +106,7 @@ class JobContext:
 
     @property
     def state(self) -> Folder:
-        return self.warehouse.progress / self.job_name / "state"
+        return self.warehouse.progress / self.job_name / STATE
 
     def messages(self, topic: Topic) -> DataFrame:
         skip_backlog = self.warehouse.start == "latest" and not self.checkpoint.exists()
@@ -168,27 +165,3 @@ def job(
 
 def summary(function: Callable) -> str:
     return (function.__doc__ or "").strip().partition("\n")[0]
-
-
-@contextmanager
-def cached(rows: DataFrame, worthwhile: bool = True) -> Iterator[DataFrame]:
-    """Keep `rows` while one micro-batch uses them several times. Lost blocks are simply recomputed."""
-    if not worthwhile:
-        yield rows
-        return
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
-def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Run independent Spark actions side by side, so that small tables do not queue behind large ones."""
-
-    def submit(pool: ThreadPoolExecutor, item: Item):
-        # Wrapped per item: each wrapper holds one copy of the caller's job properties, which Spark mutates.
-        return pool.submit(inheritable_thread_target(spark)(action), item)
-
-    with ThreadPoolExecutor(_CONCURRENT_WRITES) as pool:
-        return [future.result() for future in [submit(pool, item) for item in items]]

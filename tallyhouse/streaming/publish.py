@@ -46,6 +46,9 @@ class JsonFiles:
         reader = root.spark.read.schema(self.table.schema).options(mode="FAILFAST", **_JSON_OPTIONS)
         return reader.json((root / self.name).path)
 
+    def was_streamed_to(self, root: Folder) -> bool:
+        return bool((root / self.name).children())
+
 
 def publish_to_files(table: AppendTable) -> Job:
     """A job that writes every row of `table` exactly once as a line of JSON."""

@@ -1,18 +1,18 @@
 """Start jobs, either until they have caught up with their input or for good."""
 
-import threading
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterator, Sequence
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from graphlib import TopologicalSorter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.session import settings_applied
 from tallyhouse.streaming.job import Job, JobContext, Warehouse
 
 _POLL_SECONDS = 0.02
 
-# Defaults for the jobs' own sessions. Whatever the user has set takes precedence.
+# These hold while jobs run. Whatever the user has set takes precedence.
 _JOB_DEFAULTS = {
     # Window state can outgrow the heap while a backlog is worked off.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -24,47 +24,48 @@ _JOB_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A few megabytes of compressed JSON are seconds of parsing, so small batches are split finely.
     "spark.sql.files.openCostInBytes": str(256 * 1024),
+    # A message that repeats a key within one object must not stop its job.
+    "spark.sql.mapKeyDedupPolicy": "LAST_WIN",
 }
 
-_settings_lock = threading.Lock()
-
 
 def catch_up(warehouse: Warehouse, jobs: Sequence[Job], input_ended: bool = False) -> None:
     """Run each job, after those whose output it reads, until it has processed all available input.
 
     Progress and state are kept, so a later call carries on. With `input_ended`, jobs also settle what they
-    were holding back for messages that might still have come.
+    were holding back for messages that might still have come. If one job fails, all are stopped.
     """
     order = _dependency_order(jobs)
     order.prepare()
     running: dict[Job, StreamingQuery] = {}
-    try:
+    with _job_settings(warehouse), ExitStack() as on_exit:
         while order.is_active():
             for job in order.get_ready():
                 running[job] = _start(warehouse, job, availableNow=True)
+                on_exit.callback(running[job].stop)
             for job in [job for job, query in running.items() if query.awaitTermination(_POLL_SECONDS)]:
                 del running[job]
                 if input_ended and job.drain:
                     job.drain(JobContext(warehouse, job.name))
                 order.done(job)
-    finally:
-        for query in running.values():
-            query.stop()
 
 
 @contextmanager
-def running_continuously(
-    warehouse: Warehouse, jobs: Sequence[Job], interval: str
-) -> Iterator[list[StreamingQuery]]:
-    """Keep the jobs running, one micro-batch per `interval` (such as "30 seconds"), until the block ends."""
+def running_continuously(warehouse: Warehouse, jobs: Sequence[Job], interval: str) -> Iterator[list[StreamingQuery]]:
+    """Keep the jobs running, one micro-batch per `interval` (such as "1 minute"), until the block ends."""
     queries: list[StreamingQuery] = []
-    try:
+    with _job_settings(warehouse), ExitStack() as on_exit:
         for job in _dependency_order(jobs).static_order():
             queries.append(_start(warehouse, job, processingTime=interval))
+            on_exit.callback(queries[-1].stop)
         yield queries
-    finally:
-        for query in queries:
-            query.stop()
+
+
+def run_until_stopped(warehouse: Warehouse, jobs: Sequence[Job], interval: str) -> None:
+    """Run the jobs continuously until one of them is stopped or fails, and then stop the others."""
+    with running_continuously(warehouse, jobs, interval) as queries:
+        while not any(query.awaitTermination(1) for query in queries):
+            continue
 
 
 def process_all(spark: SparkSession, data_dir: str, *jobs: Job) -> Warehouse:
@@ -88,30 +89,16 @@ def _dependency_order(jobs: Sequence[Job]) -> TopologicalSorter:
 
 def _start(warehouse: Warehouse, job: Job, **trigger: str | bool) -> StreamingQuery:
     context = JobContext(warehouse, job.name)
+    # Batch numbers would start again from 0, and the tables would take new batches for repeats and skip them.
+    if not context.checkpoint.exists() and any(table.was_streamed_to(warehouse.output) for table in job.writes):
+        raise ValueError(f"{job.name} has written to {warehouse.output.path}, but {context.checkpoint.path} is missing")
     writer = job.define(context).trigger(**trigger).option("checkpointLocation", context.checkpoint.path)
-    with _settings_lock, _settings(warehouse.spark, _job_settings(warehouse)):
-        return writer.queryName(f"{job.name} -> {warehouse.output.path}").start()
+    return writer.queryName(f"{job.name} -> {warehouse.output.path}").start()
 
 
-def _job_settings(warehouse: Warehouse) -> dict[str, str]:
+def _job_settings(warehouse: Warehouse) -> AbstractContextManager[None]:
     conf = warehouse.spark.conf
     settings = {key: value for key, value in _JOB_DEFAULTS.items() if conf.get(key, None) is None}
     if warehouse.parallelism:
         settings["spark.sql.shuffle.partitions"] = str(warehouse.parallelism)
-    return settings
-
-
-@contextmanager
-def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """A query copies its session when it starts, so the caller's settings can be restored right after."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+    return settings_applied(warehouse.spark, settings)

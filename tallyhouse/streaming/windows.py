@@ -30,11 +30,13 @@ def tumbling(records: DataFrame, width_ms: int, keys: Sequence[str], *aggregates
     )
 
 
-def upserting_windows(context: JobContext, windows: DataFrame, table: UpsertTable) -> DataStreamWriter:
+def upserting_windows(
+    context: JobContext, windows: DataFrame, table: UpsertTable, keyed_by_window: bool = True
+) -> DataStreamWriter:
     """Upsert each window whenever it changes, so the newest ones are stored without waiting to close."""
 
     def step(batch: MicroBatch) -> None:
-        if not batch.upsert(table, batch.rows):
+        if not batch.upsert(table, batch.rows, one_per_key=keyed_by_window):
             # A repeated batch is already in the table, but the state store only commits what is computed.
             batch.rows.write.format("noop").mode("append").save()
 

@@ -1,10 +1,10 @@
-"""Audits of the trade data: what the stream joins cannot match, and orders that do not add up."""
+"""Audits of the trade data: what the stream joins cannot match, and orders and payments that do not add up."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.values import as_amount, sum_or_zero
-from tallyhouse.operators.keyed import union_all
+from tallyhouse.operators.keyed import first_by_key, union_all
 from tallyhouse.operators.timeline import Timeline
 from tallyhouse.sources.changes import first_inserts, is_insert, is_status_change, read_changes
 from tallyhouse.trade.codes import ORDER_CANCELLED
@@ -88,3 +88,36 @@ def order_amount_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
         .selectExpr("order_id", f"{problem} AS problem", "header_amount", "line_amount", "line_count")
         .where("problem IS NOT NULL")
     )
+
+
+def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders whose money needs a look, each with the first problem that applies.
+
+    'no_order': money moved for an order that was never placed. 'paid_twice': several payments settled.
+    'wrong_amount': the payment differs from the order's total. 'refund_too_high': more is asked back than was
+    paid. Orders, payments and refund requests count once per id; unreadable amounts count as 0.
+    """
+    kind = F.when(is_insert("order_info"), "order").when(is_payment(), "payment")
+    amount = as_amount(F.expr("data[if(source_table = 'order_refund_info', 'refund_amount', 'total_amount')]"))
+    movements = read_changes(spark, data_dir, "order_info", "payment_info", "order_refund_info").select(
+        kind.when(is_insert("order_refund_info"), "refund").alias("kind"),
+        "data.id",
+        "msg_id",
+        order_concerned(),
+        amount.alias("amount"),
+    )
+    problem = """CASE WHEN NOT was_placed THEN 'no_order'
+                      WHEN payments > 1 THEN 'paid_twice'
+                      WHEN payments = 1 AND payment_amount != order_amount THEN 'wrong_amount'
+                      WHEN refund_amount > payment_amount THEN 'refund_too_high' END"""
+    totals = (
+        sum_or_zero(F.expr(f"if(kind = '{name}', amount, NULL)")).alias(f"{name}_amount")
+        for name in ("order", "payment", "refund")
+    )
+    return (
+        first_by_key(movements.dropna(subset=["kind", "id", "order_id"]), ["kind", "id"], ["msg_id"])
+        .groupBy("order_id")
+        .agg(F.expr("any(kind = 'order') AS was_placed"), F.expr("count_if(kind = 'payment') AS payments"), *totals)
+        .selectExpr("order_id", f"{problem} AS problem", "payments", "order_amount", "payment_amount", "refund_amount")
+        .where("problem IS NOT NULL")
+    )

@@ -1,15 +1,21 @@
-"""The add-to-cart fact."""
+"""Carts: what is put into them, and how much of that is never ordered."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.local_time import DAY_SECONDS, day_of_seconds
 from tallyhouse.functions.values import as_integer
-from tallyhouse.sources.changes import data_fields, is_insert, is_update
+from tallyhouse.operators.joins import salted_join
+from tallyhouse.operators.keyed import union_all
+from tallyhouse.operators.timeline import Timeline
+from tallyhouse.sources.changes import data_fields, first_inserts, is_insert, is_update, read_source_tables
 from tallyhouse.sources.dictionary import with_name
 from tallyhouse.storage.tables import AppendTable
 from tallyhouse.streaming.facts import named_fact_job
 from tallyhouse.streaming.runner import result_of
 
+ABANDONED_AFTER_SECONDS = DAY_SECONDS
+
 CART_ADDS = AppendTable(
     "dwd_trade_cart_add",
     """id string, user_id string, sku_id string, source_id string, source_type_code string,
@@ -42,3 +48,32 @@ cart_add_job = named_fact_job("trade_cart_add", "cart_info", cart_adds, CART_ADD
 def trade_cart_add(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the cart job: one row per addition to a cart, with the name of where it came from."""
     return result_of(spark, data_dir, cart_add_job)
+
+
+def cart_abandonment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and sku, the new cart rows and how many of them their user did not order within 24 hours.
+
+    The last day's figures are provisional, since some of its carts still have time left.
+    """
+    carts, details, headers = read_source_tables(
+        spark, data_dir, cart_info=["user_id", "sku_id"], order_detail=["order_id", "sku_id"], order_info=["user_id"]
+    )
+    buyers = first_inserts(headers).selectExpr("id AS order_id", "user_id")
+    lines = salted_join(first_inserts(details), buyers, "order_id", spread_by="id", sized_by=details)
+    moments = (
+        union_all([first_inserts(carts).withColumn("is_cart", F.lit(True)), lines.selectExpr("*", "ts AS ordered_ts")])
+        .where("user_id IS NOT NULL AND sku_id IS NOT NULL")
+        .groupBy("user_id", "sku_id", "ts")
+        .agg(F.expr("count(is_cart) AS carts"), F.expr("min(ordered_ts) AS ordered_ts"))
+    )
+    return (
+        Timeline(["user_id", "sku_id"], "ts")
+        .filled(moments, backward=["ordered_ts"])
+        .where("carts > 0")
+        .groupBy(day_of_seconds("ts").alias("cart_date"), "sku_id")
+        .agg(
+            F.expr("sum(carts) AS carts"),
+            F.expr(f"sum(if(ordered_ts - ts <= {ABANDONED_AFTER_SECONDS}, 0, carts)) AS abandoned"),
+        )
+        .selectExpr("*", "abandoned / carts AS abandonment_rate")
+    )

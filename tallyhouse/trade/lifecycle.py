@@ -6,9 +6,10 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.functions.values import AMOUNT, as_amount
 from tallyhouse.operators.keyed import keep_latest
+from tallyhouse.session import cached
 from tallyhouse.sources.changes import data_fields, is_insert, is_of, is_status_change, is_update, versions
 from tallyhouse.storage.tables import AppendTable, UpsertTable
-from tallyhouse.streaming.job import JobContext, MicroBatch, cached, job
+from tallyhouse.streaming.job import JobContext, MicroBatch, job
 from tallyhouse.streaming.runner import result_of
 from tallyhouse.trade import codes
 from tallyhouse.trade.orders import order_concerned

@@ -13,8 +13,8 @@ from tallyhouse.operators.cooccurrence import repeated_pairs
 from tallyhouse.operators.hierarchy import ancestors
 from tallyhouse.operators.joins import broadcast_if_small, salted_join
 from tallyhouse.operators.keyed import union_all
-from tallyhouse.sources.changes import current_rows, first_inserts, read_changes, read_source_tables
-from tallyhouse.storage.folder import staged
+from tallyhouse.sources.changes import current_rows, first_inserts, read_source_table, read_source_tables
+from tallyhouse.storage.scratch import staged
 from tallyhouse.trade.codes import RATING_UNHAPPY
 
 
@@ -61,7 +61,11 @@ def category_sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     sales = (
         per_order.join(broadcast_if_small(lineage), "category_id")
         .groupBy(F.col("ancestor").alias("id"))
-        .agg(F.expr("sum(lines) AS lines"), F.expr("count(DISTINCT order_id) AS orders"), F.expr("sum(amount) AS amount"))
+        .agg(
+            F.expr("sum(lines) AS lines"),
+            F.expr("count(DISTINCT order_id) AS orders"),
+            F.expr("sum(amount) AS amount"),
+        )
     )
     sizes = lineage.groupBy(F.col("ancestor").alias("id")).agg(F.expr("cast(count(*) AS int) AS subtree_size"))
     return (
@@ -117,10 +121,8 @@ def trademark_refund_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def skus_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of skus found in two or more orders, with how much more often than by chance (`lift`)."""
-    details = read_changes(spark, data_dir, "order_detail").selectExpr(
-        "msg_id", "type", "data.id", "data.order_id AS basket", "data.sku_id AS item"
-    )
-    members = staged(first_inserts(details).select("basket", "item").dropna().distinct(), "baskets")
+    lines = first_inserts(read_source_table(spark, data_dir, "order_detail", "order_id", "sku_id"))
+    members = staged(lines.selectExpr("order_id AS basket", "sku_id AS item").dropna().distinct(), "baskets")
     basket_count = members.select("basket").distinct().count()
     popularity = members.groupBy("item").count()
 

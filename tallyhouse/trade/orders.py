@@ -129,7 +129,7 @@ def order_log_job(every_version: bool = False) -> Job:
                    ELSE array('line ' || data['order_detail_id']) END"""
 
     def step(batch: MicroBatch) -> None:
-        with join_inputs(batch, batch.rows, ORDER_JOIN_SECONDS, hops=2) as changes:
+        with join_inputs(batch, ORDER_JOIN_SECONDS, hops=2) as changes:
             batch.append(ORDER_LOG, order_log(changes, batch.dictionary(), batch.id, every_version))
 
     def define(context: JobContext) -> DataStreamWriter:

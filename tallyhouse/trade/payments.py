@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyhouse.operators.changelog import standing, without_bookkeeping, without_cancelled_pairs
+from tallyhouse.operators.changelog import standing, without_bookkeeping
 from tallyhouse.operators.joins import join_within
 from tallyhouse.operators.keyed import union_all
 from tallyhouse.sources.changes import data_fields, is_status_change
@@ -56,11 +56,11 @@ def payment_fact_job(context: JobContext) -> DataStreamWriter:
     """Record the lines of each order paid within half an hour, with the way of payment."""
 
     def step(batch: MicroBatch) -> None:
-        with join_inputs(batch, batch.rows, PAYMENT_JOIN_SECONDS) as inputs:
+        with join_inputs(batch, PAYMENT_JOIN_SECONDS) as inputs:
             payments = inputs.where("payment IS NOT NULL").selectExpr("payment.*", "batch AS payment_batch")
             lines = inputs.where("line IS NOT NULL").selectExpr("line.*", "batch AS line_batch")
             new = paid_lines(payments, lines, batch.dictionary()).where(f"{batch.id} IN (payment_batch, line_batch)")
-            batch.append(PAID_LINES, new if lines.where("withdrawn").isEmpty() else without_cancelled_pairs(new))
+            batch.append(PAID_LINES, new)
 
     sides = {"payment": settled_payments(context.changes("payment_info")), "line": context.follow(ORDER_LINES)}
     both = union_all(

@@ -45,7 +45,7 @@ def province_job(context: JobContext) -> DataStreamWriter:
     """Sum orders and revenue per province and hour; a late line has its own hour summed again."""
 
     def step(batch: MicroBatch) -> None:
-        with join_inputs(batch, batch.rows, limit=0) as touched_hours:
+        with join_inputs(batch, limit=0) as touched_hours:
             figures = province_hours(touched_hours.select("line.*"))
             batch.upsert(PROVINCE_HOURS, figures.selectExpr("*", f"{batch.id}L AS as_of"))
 

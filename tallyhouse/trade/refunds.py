@@ -92,7 +92,7 @@ def refund_payments(changes: DataFrame, dictionary: DataFrame, limit: int = REFU
 
 def _joining_by_order(context: JobContext, changes: DataFrame, join: NamedFact, table: AppendTable) -> DataStreamWriter:
     def step(batch: MicroBatch) -> None:
-        with join_inputs(batch, batch.rows, REFUND_JOIN_SECONDS) as inputs:
+        with join_inputs(batch, REFUND_JOIN_SECONDS) as inputs:
             batch.append(table, join(inputs, batch.dictionary()).where(f"batch = {batch.id}"))
 
     return context.each_batch(changes.withColumn("links", F.array(order_concerned())), step)

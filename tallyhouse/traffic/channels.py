@@ -6,28 +6,21 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.local_time import day_of_millis
 from tallyhouse.functions.values import sum_or_zero
 from tallyhouse.operators.keyed import first_by_key, union_all
-from tallyhouse.sources.app_log import is_entry, is_late, is_page_view, read_log
-from tallyhouse.storage.folder import staged
+from tallyhouse.sources.app_log import ENTRY_PARTS, is_entry, is_late, is_page_view, read_log
+from tallyhouse.storage.scratch import staged
 from tallyhouse.storage.tables import replace_days
 from tallyhouse.traffic.bounces import find_bounces
-from tallyhouse.traffic.split import device_sightings, first_day
+from tallyhouse.traffic.split import device_sightings, first_sightings, with_claims
 from tallyhouse.traffic.visits import user_views
 
+_COMMON_PARTS = ("common.channel", "common.version", "common.is_new")
 _GROUP = ("visit_date", "channel", "version", "is_new")
 _COUNTS = ("page_views", "entries", "unique_visits", "bounces")
 
 
 def channel_traffic(records: DataFrame) -> DataFrame:
     """Views, devices, entries, daily visitors and bounces, by the same rules as the streaming jobs."""
-    needed = records.select(
-        "msg_id",
-        "arrived_at",
-        "mid",
-        "ts",
-        F.struct(*(F.col("common")[name].alias(name) for name in ("uid", *_GROUP[1:]))).alias("common"),
-        F.expr("struct(page.last_page_id AS last_page_id) AS page"),
-        is_page_view().alias("is_view"),
-    )
+    needed = records.select("msg_id", "arrived_at", "mid", "ts", "common", "page", is_page_view().alias("is_view"))
     records = staged(needed, "channel-records")
     views = records.where("is_view")
     counted = union_all(
@@ -41,11 +34,11 @@ def channel_traffic(records: DataFrame) -> DataFrame:
     # The flag is corrected after summing per device and day, so a busy device joins with a few rows only.
     totals = [sum_or_zero(name).alias(name) for name in _COUNTS]
     per_device = (
-        counted.select("mid", day_of_millis("ts").alias("visit_date"), "common.*", *_COUNTS)
+        counted.select("mid", day_of_millis("ts").alias("visit_date"), *_COMMON_PARTS, *_COUNTS)
         .groupBy("mid", *_GROUP)
         .agg(*totals)
     )
-    first_days = first_by_key(device_sightings(records), ["mid"], ["msg_id"]).select("mid", first_day())
+    first_days = first_sightings(device_sightings(with_claims(records)))
     return (
         per_device.join(first_days, "mid")
         .withColumn("is_new", F.expr("if(is_new = '1' AND visit_date != first_day, '0', is_new)"))
@@ -57,5 +50,5 @@ def channel_traffic(records: DataFrame) -> DataFrame:
 
 def traffic_channel_daily(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the daily traffic report by channel, version and corrected flag, one folder per day."""
-    report = channel_traffic(read_log(spark, data_dir))
+    report = channel_traffic(read_log(spark, data_dir, "common.uid", *_COMMON_PARTS, *ENTRY_PARTS))
     return replace_days(report, output_dir, "dws_traffic_channel_daily", "visit_date")

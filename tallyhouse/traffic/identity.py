@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.joins import salted_join
 from tallyhouse.sources.app_log import PLACEHOLDER_DEVICE, read_log
-from tallyhouse.storage.folder import staged
+from tallyhouse.storage.scratch import staged
 
 
 def identity_groups(records: DataFrame) -> DataFrame:
@@ -31,4 +31,4 @@ def identity_groups(records: DataFrame) -> DataFrame:
 
 def identity_stitching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group devices that any chain of logins connects, to reconcile counts by device and by user."""
-    return identity_groups(read_log(spark, data_dir))
+    return identity_groups(read_log(spark, data_dir, "common.uid"))

@@ -6,22 +6,16 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.functions.local_time import day_of_millis
 from tallyhouse.operators.ordering import with_running_max
-from tallyhouse.sources.app_log import (
-    ALLOWED_DISORDER_MS,
-    MEMBER_TYPES,
-    classify_log,
-    is_late,
-    read_log,
-    record_schema,
-)
+from tallyhouse.session import cached
+from tallyhouse.sources.app_log import ALLOWED_DISORDER_MS, MEMBERS, classify_log, is_late, read_log, record_schema
 from tallyhouse.sources.messages import APP_LOG
-from tallyhouse.storage.folder import staged
+from tallyhouse.storage.scratch import staged
 from tallyhouse.storage.tables import AppendTable
-from tallyhouse.streaming.job import JobContext, MicroBatch, cached, job
+from tallyhouse.streaming.job import JobContext, MicroBatch, job
 from tallyhouse.streaming.runner import result_of
 
 LOG_QUARANTINE = AppendTable("ods_log_quarantine", "msg_id bigint, reason string, payload string")
-VALID_RECORDS = AppendTable("ods_log_valid", record_schema(*MEMBER_TYPES))
+VALID_RECORDS = AppendTable("ods_log_valid", record_schema(*MEMBERS))
 
 
 @job("log_validation", writes=[LOG_QUARANTINE, VALID_RECORDS])
@@ -71,7 +65,7 @@ def app_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
                             map('none', NULL),
                             map('device', mid, 'code', err['error_code']))) AS (tally, value)"""
     return (
-        read_log(spark, data_dir)
+        read_log(spark, data_dir, "common.version", "err.error_code")
         .select(day_of_millis("ts").alias("log_date"), "common.version", F.expr(tallies))
         .groupBy("log_date", "version", "tally", "value")
         .agg(F.expr("count(*) AS n"))

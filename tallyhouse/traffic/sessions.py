@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.values import as_integer, sum_or_zero
+from tallyhouse.operators.keyed import without_redeliveries
 from tallyhouse.operators.pagerank import pagerank
 from tallyhouse.operators.timeline import CLOSES_SLICE, OPENS_SLICE, PLACE_IN_SLICE, SLICE_SECONDS, Timeline
-from tallyhouse.sources.app_log import is_entry, read_distinct_views, viewed_sku
-from tallyhouse.storage.folder import staged
+from tallyhouse.sources.app_log import ENTRY_PARTS, ITEM_PARTS, is_entry, read_page_views, viewed_sku
+from tallyhouse.storage.scratch import staged
 
 SESSION_GAP_MS = 1_800_000
 
@@ -67,9 +68,10 @@ def sessionized(views: DataFrame) -> DataFrame:
 
 def traffic_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per session: its device and user, first and last page, number of views and time spent."""
-    views = _read_views(spark, data_dir, "common.uid", as_integer("page.during_time").alias("dwell"))
+    views = read_page_views(spark, data_dir, "common.uid", "page.during_time", *ENTRY_PARTS)
+    dwell = as_integer("page.during_time").alias("dwell")
     return (
-        sessionized(views)
+        sessionized(_distinct(views, _entry_flag(), "page.page_id", "common.uid", dwell))
         .groupBy(F.col("session_id").alias("first_msg_id"), "mid")
         .agg(
             F.expr("min_by(uid, step) FILTER (WHERE uid IS NOT NULL) AS uid"),
@@ -85,8 +87,9 @@ def traffic_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each step of a session and each page, where visitors go next and how many of them leave."""
+    views = read_page_views(spark, data_dir, *ENTRY_PARTS)
     moves = (
-        sessionized(_read_views(spark, data_dir))
+        sessionized(_distinct(views, _entry_flag(), "page.page_id"))
         .selectExpr("cast(step AS int)", "page_id AS from_page", "next_page AS to_page", "exits")
         .groupBy("step", "from_page", "to_page", "exits")
         .agg(F.expr("count(*) AS moves"))
@@ -96,11 +99,10 @@ def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def display_click_through(spark: SparkSession, data_dir: str) -> DataFrame:
     """By kind of display and position, how often a sku that was shown is the very next page opened."""
-    shown = """transform(filter(displays, shown -> shown['item_type'] = 'sku_id' AND shown['item'] IS NOT NULL),
-                         shown -> struct(shown['display_type'] AS display_type,
-                                         shown['pos_id'] AS pos_id,
-                                         shown['item'] AS item)) AS exposures"""
-    views = read_distinct_views(spark, data_dir, viewed_sku().alias("sku_id"), F.expr(shown))
+    display_parts = (f"displays.{name}" for name in ("display_type", "pos_id", "item_type", "item"))
+    exposures = F.expr("filter(displays, shown -> shown.item_type = 'sku_id' AND shown.item IS NOT NULL) AS exposures")
+    views = read_page_views(spark, data_dir, *ITEM_PARTS, *display_parts)
+    views = _distinct(views, viewed_sku().alias("sku_id"), exposures)
     return (
         DEVICE_TIMELINE.with_next(views, "next", ["ts", "sku_id"])
         .selectExpr("inline(exposures)", f"if(next.ts - ts <= {SESSION_GAP_MS}, next.sku_id, NULL) AS next_sku")
@@ -127,7 +129,8 @@ def product_moves(views: DataFrame) -> DataFrame:
 
 def sku_browse_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank skus by PageRank over shoppers' moves from one product to the next within a session."""
-    views = read_distinct_views(spark, data_dir, is_entry().alias("is_entry"), viewed_sku().alias("sku_id"))
+    views = read_page_views(spark, data_dir, *ENTRY_PARTS, *ITEM_PARTS)
+    views = _distinct(views, _entry_flag(), viewed_sku().alias("sku_id"))
     arrivals = staged(product_moves(views).groupBy("from_sku", "sku_id").count(), "product-moves")
     both_ends = "stack(2, sku_id, if(from_sku IS NULL, 0L, count), 0L, from_sku, 0L, count)"
     skus = (
@@ -136,9 +139,13 @@ def sku_browse_rank(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("node")
         .agg(F.sum("moves_in").alias("moves_in"), F.sum("moves_out").alias("moves_out"))
     )
-    moves = arrivals.where("from_sku IS NOT NULL").selectExpr("from_sku AS source", "sku_id AS target", "count AS weight")
+    moves = arrivals.dropna().selectExpr("from_sku AS source", "sku_id AS target", "count AS weight")
     return skus.join(pagerank(skus.select("node"), moves), "node").withColumnRenamed("node", "sku_id")
 
 
-def _read_views(spark: SparkSession, data_dir: str, *columns: Column | str) -> DataFrame:
-    return read_distinct_views(spark, data_dir, is_entry().alias("is_entry"), "page.page_id", *columns)
+def _distinct(views: DataFrame, *columns: Column | str) -> DataFrame:
+    return without_redeliveries(views, "mid", "ts", *columns)
+
+
+def _entry_flag() -> Column:
+    return is_entry().alias("is_entry")

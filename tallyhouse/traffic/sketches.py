@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.local_time import day_of_millis
 from tallyhouse.functions.values import as_integer
-from tallyhouse.sources.app_log import is_page_view, read_log, read_page_views, viewed_sku
+from tallyhouse.sources.app_log import ITEM_PARTS, is_page_view, read_log, read_page_views, viewed_sku
 from tallyhouse.storage.tables import replace_days
 
 # 2^14 registers: a standard error of 0.8% for at most 16 kB per day and channel.
@@ -44,14 +44,14 @@ def rolling_devices(sketches: DataFrame) -> DataFrame:
 
 def rolling_visitors_approx(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store a device sketch per day and channel, and estimate daily and weekly devices from the store."""
-    sketches = daily_device_sketches(read_page_views(spark, data_dir))
+    sketches = daily_device_sketches(read_page_views(spark, data_dir, "common.channel"))
     return rolling_devices(replace_days(sketches, output_dir, "dws_traffic_device_sketch", "visit_date"))
 
 
 def page_dwell_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day and page, the median, the 90th and 99th percentile and the maximum of the time spent on it."""
     return (
-        read_page_views(spark, data_dir)
+        read_page_views(spark, data_dir, "page.during_time")
         .select(day_of_millis("ts").alias("visit_date"), "page.page_id", as_integer("page.during_time").alias("ms"))
         .where("ms >= 0")
         .groupBy("visit_date", "page_id")
@@ -66,7 +66,8 @@ def page_dwell_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame
 
 def hot_keys_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The devices, users and skus with about 1% of the log or more, from one frequent-items sketch each."""
-    keys = read_log(spark, data_dir).select("mid", "common.uid", F.when(is_page_view(), viewed_sku()).alias("sku"))
+    records = read_log(spark, data_dir, "common.uid", *ITEM_PARTS)
+    keys = records.select("mid", "common.uid", F.when(is_page_view(), viewed_sku()).alias("sku"))
     most_that_can_be_hot = int(1 / _HOT_SHARE) + 1
     return (
         keys.unpivot([], ["mid", "uid", "sku"], "kind", "key_value")

@@ -5,6 +5,7 @@ The job remembers each device's first record and lets the claim stand on the dev
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,49 +15,55 @@ from tallyhouse.functions.json_text import FIELDS, overlay
 from tallyhouse.functions.local_time import day_of_millis
 from tallyhouse.functions.values import as_integer
 from tallyhouse.operators.joins import salted_join
-from tallyhouse.operators.keyed import first_by_key, union_all
-from tallyhouse.sources.app_log import MEMBER_TYPES, is_page_view, parse_log, record_schema
+from tallyhouse.operators.keyed import union_all
+from tallyhouse.session import cached, concurrently
+from tallyhouse.sources.app_log import MEMBERS, is_page_view, parse_log, parse_page_views, record_schema
 from tallyhouse.sources.messages import APP_LOG
-from tallyhouse.storage.tables import AppendTable, UpsertTable
-from tallyhouse.streaming.job import Job, JobContext, MicroBatch, cached, concurrently, summary
+from tallyhouse.storage.tables import AppendTable, Transform, UpsertTable
+from tallyhouse.streaming.job import Job, JobContext, MicroBatch, summary
 from tallyhouse.streaming.runner import process_all, result_of
 
 CLAIMS_NEW = "common['is_new'] <=> '1'"
 
 _ELEMENT_SCHEMA = f"msg_id bigint, pos int, mid string, is_new string, ts bigint, fields {FIELDS}"
 
-STARTS = AppendTable("dwd_traffic_start", record_schema(*MEMBER_TYPES))
+STARTS = AppendTable("dwd_traffic_start", record_schema(*MEMBERS))
 PAGES = AppendTable("dwd_traffic_page", record_schema("common", "page"))
 DISPLAYS = AppendTable("dwd_traffic_display", _ELEMENT_SCHEMA)
 ACTIONS = AppendTable("dwd_traffic_action", _ELEMENT_SCHEMA)
 ERRORS = AppendTable("dwd_traffic_err", record_schema("common", "page", "err"))
 
-_FIRST_RECORDS = UpsertTable(
-    "first_records",
-    "mid string, msg_id bigint, ts bigint, claims_new boolean",
-    merge=lambda sightings: first_by_key(sightings, ["mid"], ["msg_id"]),
-)
+
+def first_day(ts: str = "ts", claims_new: str = "claims_new") -> Column:
+    """A device's first day, given its first record. One that is not new by then was here the day before."""
+    return F.date_sub(day_of_millis(ts), F.expr(f"if({claims_new}, 0, 1)")).alias("first_day")
+
+
+def with_claims(records: DataFrame) -> DataFrame:
+    """Add `claims_new`: whether the record says that its device is on its first day."""
+    return records.selectExpr("*", f"{CLAIMS_NEW} AS claims_new")
 
 
 def device_sightings(records: DataFrame) -> DataFrame:
-    """What each record says about the age of its device."""
-    return records.selectExpr("mid", "msg_id", "ts", f"{CLAIMS_NEW} AS claims_new")
+    """The `first_day` that each record would give its device, were it the first to arrive."""
+    return records.select("mid", first_day(), "msg_id")
 
 
-def first_day(ts: str = "ts", claims_new: str = "claims_new") -> Column:
-    """A device's first day, given its first sighting. One that is not new by then was here the day before."""
-    return F.date_sub(day_of_millis(ts), F.expr(f"if({claims_new}, 0, 1)")).alias("first_day")
+def first_sightings(sightings: DataFrame) -> DataFrame:
+    return sightings.groupBy("mid").agg(
+        F.expr("min_by(first_day, msg_id) AS first_day"), F.expr("min(msg_id) AS msg_id")
+    )
 
 
-def correct_new_visitor_flag(records: DataFrame, first_sightings: DataFrame) -> DataFrame:
-    """Set `common.is_new` to '0' where it is '1' on another day than the device's first.
+_FIRST_DAYS = UpsertTable("first_days", "mid string, first_day date, msg_id bigint", merge=first_sightings)
 
-    Only records that make the claim are joined, and those of busy devices are spread over several tasks.
-    """
-    claims = salted_join(records.where(CLAIMS_NEW), first_sightings.select("mid", first_day()), "mid", "msg_id")
+
+def checked_claims(claims: DataFrame, first_days: DataFrame) -> DataFrame:
+    """Records that claim to be new, with `common.is_new` set to '0' unless it is their device's first day."""
+    judged = salted_join(claims, first_days.select("mid", "first_day"), "mid", spread_by="msg_id")
     denied = F.expr("transform_values(common, (key, value) -> if(key = 'is_new', '0', value))")
     common = F.when(day_of_millis("ts") == F.col("first_day"), F.col("common")).otherwise(denied)
-    return claims.withColumn("common", common).drop("first_day").unionByName(records.where(f"NOT {CLAIMS_NEW}"))
+    return judged.withColumn("common", common).drop("first_day")
 
 
 def app_starts(records: DataFrame) -> DataFrame:
@@ -96,33 +103,43 @@ def _elements_in_context(records: DataFrame, member: str, ts: Column) -> DataFra
     )
 
 
-_ROWS_OF = {
-    STARTS: app_starts,
-    PAGES: page_views,
-    DISPLAYS: displayed_items,
-    ACTIONS: user_actions,
-    ERRORS: app_errors,
+class Branch(NamedTuple):
+    """One output of the split: its label, the members of a record that it reads, and its rows."""
+
+    label: str
+    members: Sequence[str]
+    rows: Transform
+
+
+BRANCHES = {
+    STARTS: Branch("start", MEMBERS, app_starts),
+    PAGES: Branch("page", ("common", "page"), page_views),
+    DISPLAYS: Branch("display", ("common", "page", "displays"), displayed_items),
+    ACTIONS: Branch("action", ("common", "page", "actions"), user_actions),
+    ERRORS: Branch("err", ("common", "page", "err"), app_errors),
 }
 
 
-def log_split_job(tables: Sequence[AppendTable] = tuple(_ROWS_OF), backdate_returning: bool = True) -> Job:
+def log_split_job(tables: Sequence[AppendTable] = tuple(BRANCHES), backdate_returning: bool = True) -> Job:
     """Validate the app log, correct the new-visitor flag and split the log into five streams.
 
-    The log is read and parsed once for all of `tables`. Without `backdate_returning`, records that make no
-    claim say nothing about a device, so its first claim always stands.
+    The log is read and parsed once for all of `tables`, and only the records that claim to be new take part
+    in a join. Without `backdate_returning`, the others say nothing about a device, so its first claim always
+    stands.
     """
 
     def step(batch: MicroBatch) -> None:
         with cached(batch.rows) as records:
-            sightings = device_sightings(records)
-            claims = sightings.where("claims_new")
-            _FIRST_RECORDS.upsert(batch.state, sightings if backdate_returning else claims, batch.id)
-            first_sightings = _FIRST_RECORDS.stored(batch.state, keys=claims.select("mid"))
-            with cached(correct_new_visitor_flag(records, first_sightings), len(tables) > 1) as corrected:
-                concurrently(batch.spark, lambda table: batch.append(table, _ROWS_OF[table](corrected)), tables)
+            claims = records.where("claims_new")
+            _FIRST_DAYS.upsert(batch.state, device_sightings(records if backdate_returning else claims), batch.id)
+            first_days = _FIRST_DAYS.stored(batch.state, keys=claims.select("mid") if batch.id else None)
+            with cached(checked_claims(claims, first_days), worthwhile=len(tables) > 1) as checked:
+                corrected = records.where("NOT claims_new").unionByName(checked)
+                concurrently(batch.spark, lambda table: batch.append(table, BRANCHES[table].rows(corrected)), tables)
 
     def define(context: JobContext) -> DataStreamWriter:
-        return context.each_batch(parse_log(context.messages(APP_LOG)).drop("payload"), step)
+        members = [member for table in tables for member in BRANCHES[table].members]
+        return context.each_batch(with_claims(parse_log(context.messages(APP_LOG), members).drop("payload")), step)
 
     return Job("base_log_split", summary(log_split_job), define, writes=tables)
 
@@ -130,6 +147,16 @@ def log_split_job(tables: Sequence[AppendTable] = tuple(_ROWS_OF), backdate_retu
 full_split_job = log_split_job()
 
 
+def stored_views(context: JobContext) -> DataFrame:
+    """The page stream that the split stores."""
+    return context.follow(PAGES)
+
+
+def logged_views(context: JobContext) -> DataFrame:
+    """The same stream straight from the log, for a job that runs without the split. `is_new` is as claimed."""
+    return PAGES.conformed(parse_page_views(context.messages(APP_LOG), BRANCHES[PAGES].members))
+
+
 def base_log_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the log split and list every row of its five streams, with the corrected flag."""
     warehouse = process_all(spark, data_dir, full_split_job)
@@ -138,8 +165,7 @@ def base_log_split(spark: SparkSession, data_dir: str) -> DataFrame:
         pos, is_new = ("pos", "is_new") if "pos" in table.columns else ("0 AS pos", "common.is_new")
         return warehouse.read(table).selectExpr(f"'{stream}' AS stream", "msg_id", pos, "mid", is_new, "ts")
 
-    streams = {"start": STARTS, "page": PAGES, "display": DISPLAYS, "action": ACTIONS, "err": ERRORS}
-    return union_all(listed(stream, table) for stream, table in streams.items())
+    return union_all(listed(branch.label, table) for table, branch in BRANCHES.items())
 
 
 def traffic_start(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.functions.local_time import day_of_millis, time_text_of_millis
 from tallyhouse.operators.keyed import keep_latest, latest_by_key
-from tallyhouse.sources.app_log import is_page_view, parse_log
+from tallyhouse.sources.app_log import ITEM_PARTS, parse_page_views
 from tallyhouse.sources.messages import APP_LOG
 from tallyhouse.storage.tables import UpsertTable
 from tallyhouse.streaming.job import JobContext, job
@@ -73,12 +73,9 @@ def searched_words(views: DataFrame) -> DataFrame:
     return views.where("page['item_type'] = 'keyword'").withColumn("word", F.expr(f"explode({words})"))
 
 
-def _page_views(context: JobContext) -> DataFrame:
-    return parse_log(context.messages(APP_LOG)).where(is_page_view())
-
-
 def _user_views(context: JobContext) -> DataFrame:
-    return _page_views(context).select("*", "common.uid", "page.page_id").where("uid IS NOT NULL")
+    views = parse_page_views(context.messages(APP_LOG), ["common.uid"])
+    return views.select("*", "common.uid", "page.page_id").where("uid IS NOT NULL")
 
 
 @job("tumbling_page_count", writes=[PAGE_COUNTS])
@@ -93,13 +90,15 @@ def first_window_job(context: JobContext) -> DataStreamWriter:
     """Keep each user's earliest two-second window of the day, with its first page view by event time."""
     aggregates = F.expr("count(*) AS views"), F.expr("min(struct(ts, msg_id, mid, page_id)) AS view")
     windows = tumbling(_user_views(context), SHORT_WINDOW_MS, ["uid"], *aggregates)
-    return upserting_windows(context, windows.withColumn("visit_date", day_of_millis("window_start")), FIRST_WINDOWS)
+    dated = windows.withColumn("visit_date", day_of_millis("window_start"))
+    return upserting_windows(context, dated, FIRST_WINDOWS, keyed_by_window=False)
 
 
 @job("search_keyword_windows", writes=[SEARCH_WORDS])
 def search_word_job(context: JobContext) -> DataStreamWriter:
     """Count, per hour, the searches in which each word occurs."""
-    counts = tumbling(searched_words(_page_views(context)), HOUR_MS, ["word"], F.expr("count(*) AS searches"))
+    views = parse_page_views(context.messages(APP_LOG), ITEM_PARTS, mentioning="keyword")
+    counts = tumbling(searched_words(views), HOUR_MS, ["word"], F.expr("count(*) AS searches"))
     return upserting_windows(context, counts, SEARCH_WORDS)
 
 
