@@ -4,5 +4,5 @@ WITH winners AS (
     WHERE is_final AND usable AND pk IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY sink_table, pk ORDER BY ts DESC, msg_id DESC) = 1
 )
-SELECT sink_table, pk, column_name, data ->> column_name AS column_value
+SELECT sink_table, pk, column_name, data ->> ('/' || column_name) AS column_value
 FROM (SELECT *, unnest(sink_columns) AS column_name FROM winners)

@@ -1,5 +1,6 @@
 """Strict JSON parsing that stays in the JVM and parses each message once."""
 
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +13,8 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "misfit",
 }
+# A key that no sender can know.
+_SEAL = f"seal_{secrets.token_hex(4)}"
 
 
 def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -25,20 +28,21 @@ def with_object(rows: DataFrame, name: str, text: str, members: str) -> DataFram
     The struct is null unless the text is, as a whole, one well-formed object. A member of the wrong
     shape, such as a number where an object belongs, is null and leaves the other members intact.
 
-    Spark's parsers ignore whatever follows the first value, so the text is parsed inside a wrapper whose
-    last member is only reached when nothing follows. `from_json` is the fast path; the few texts that do
-    not fit the schema are read again as a variant, which tells bad syntax from a misshapen member.
+    Spark's parsers ignore whatever follows the first value, so the text is parsed as the first element of an
+    array whose second must be the seal. `from_json` is the fast path; the few texts that do not fit the schema
+    are read again as a variant, which tells bad syntax from a misshapen member.
     """
-    wrapper = f"body array<struct<{members}>>, whole boolean"
-    wrapped = F.concat(F.lit('{"body":['), text, F.lit('],"whole":true}'))
+    wrapper = f"{_SEAL} array<struct<{members}, {_SEAL} boolean>>"
+    wrapped = F.expr(f"""concat('{{"{_SEAL}":[', {text}, ',{{"{_SEAL}":true}}]}}')""")
     rows = with_computed_once(rows, name, F.from_json(wrapped, f"{wrapper}, misfit string", _STRICT))
     reread = f"try_cast(try_parse_json({name}.misfit) AS struct<{wrapper}>)"
     body = F.expr(f"if({name}.misfit IS NULL, {_unwrapped(name)}, {_unwrapped(reread)})")
-    return with_computed_once(rows, name, body)
+    return with_computed_once(rows, name, body).withColumn(name, F.col(name).dropFields(_SEAL))
 
 
 def _unwrapped(wrapper: str) -> str:
-    return f"if({wrapper}.whole AND size({wrapper}.body) = 1, get({wrapper}.body, 0), NULL)"
+    elements = f"{wrapper}.{_SEAL}"
+    return f"if(get({elements}, 1).{_SEAL}, get({elements}, 0), NULL)"
 
 
 def may_mention(text: str, words: Sequence[str]) -> Column:

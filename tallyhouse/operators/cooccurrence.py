@@ -45,7 +45,10 @@ def _candidates(away: DataFrame, items_per_block: int) -> DataFrame:
     block_pairs = (
         blocks.selectExpr("*", "explode(sequence(0, blocks - 1)) AS partner")
         .groupBy("basket", F.expr("least(block, partner) AS low"), F.expr("greatest(block, partner) AS high"))
-        .agg(F.expr("min_by(items, block) AS low_items"), F.expr("max_by(items, block) AS high_items"))
+        .agg(
+            F.expr("any_value(items) FILTER (WHERE block = least(block, partner)) AS low_items"),
+            F.expr("any_value(items) FILTER (WHERE block = greatest(block, partner)) AS high_items"),
+        )
     )
     return (
         block_pairs.selectExpr("low = high AS same_block", "high_items", "explode(low_items) AS one")

@@ -154,8 +154,9 @@ def _changes(random: Random) -> Iterator[Message]:
         lines = [10 * order, 10 * order + 1, 10 * order + 2]
         for table in random.choices(_ORDER_TABLES + ["order_info", "order_detail"], k=random.randint(1, 30)):
             ids = {"id": [order] if table == "order_info" else lines, "order_id": [order], "order_detail_id": lines}
-            kinds = ["insert", "update"] if table in ("order_info", "payment_info", "refund_payment") else ["insert"] * 2
-            yield _change(random, table, placed + random.choice([0, 0, 0, 600, 601, 1800, 1801, 3600, 3601]), kinds, ids)
+            kinds = ["insert", "update" if table in ("order_info", "payment_info", "refund_payment") else "insert"]
+            ts = placed + random.choice([0, 0, 0, 600, 601, 1800, 1801, 3600, 3601])
+            yield _change(random, table, ts, kinds, ids)
     for table in random.choices(_OTHER_TABLES + ["coupon_use", "cart_info"], k=700):
         ts = MIDNIGHT + random.randrange(9) * DAY + random.choice([-1800, -1, 0, 1, 600, 27_000])
         yield _change(random, table, ts, ["insert", "update"], {"id": list(range(1, _ROWS_PER_TABLE))})

@@ -72,7 +72,10 @@ class Shop:
         """Number the queued and the given messages from 1 on, and deal them into new files that overlap in time."""
         numbered = list(enumerate([*self._pending, *messages], start=self._sent + 1))
         self._pending, self._sent = [], self._sent + len(numbered)
-        for topic in TOPICS.values():
+        # A running job may pick up data at once, so the dictionary and the rules are landed first.
+        codes = pa.table({"dic_code": list(self.dictionary), "dic_name": list(self.dictionary.values())})
+        _write_whole(codes, self.folder / "base_dic.parquet")
+        for topic in dict.fromkeys([ROUTING_RULES, *TOPICS.values()]):
             rows = [
                 {"msg_id": number, "arrived_at": message.arrived_ms, "msg_key": message.key, "payload": message.payload}
                 for number, message in reversed(numbered)
@@ -80,16 +83,14 @@ class Shop:
             ]
             folder = self.folder / f"{topic.name}.parquet"
             if rows or not folder.exists():
-                folder.mkdir(parents=True, exist_ok=True)
                 schema = pa.schema((name, _TYPES[name]) for name in topic.columns)
                 for part in range(files):
                     _write_whole(pa.Table.from_pylist(rows[part::files], schema), folder / f"{uuid.uuid4()}.parquet")
-        codes = pa.table({"dic_code": list(self.dictionary), "dic_name": list(self.dictionary.values())})
-        _write_whole(codes, self.folder / "base_dic.parquet")
         return str(self.folder)
 
 
 def _write_whole(table: pa.Table, path: Path) -> None:
+    path.parent.mkdir(parents=True, exist_ok=True)
     hidden = path.with_name(f"_{path.name}")
     pq.write_table(table, hidden)
     hidden.replace(path)
