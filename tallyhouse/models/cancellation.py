@@ -18,7 +18,7 @@ from tallyhouse.trade.codes import ORDER_CANCELLED
 FEATURES = ("log_amount", "has_coupon", "at_night")
 _NIGHT_ENDS_AT_HOUR = 7
 _REGULARISATION = 0.01
-_MODEL_NAME = "order_cancel_model"
+_MODEL_NAME = "order_cancel_classifier"
 
 
 def order_features(headers: DataFrame, coupons: DataFrame) -> DataFrame:

@@ -16,8 +16,8 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
-            # The inputs are tiny, so optimising compilation would cost more than it saves.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            # Lets the many short-lived sessions share their generated classes.
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.buffer.pageSize": "1m",
             "spark.sql.shuffle.partitions": "3",
             # Neither UTC nor the shop's zone, and with a clock change, so that relying on it shows.

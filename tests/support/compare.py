@@ -20,7 +20,7 @@ def bag(rows: DataFrame | Iterable[tuple]) -> Counter:
     return Counter(map(_comparable, rows.collect() if isinstance(rows, DataFrame) else rows))
 
 
-def assert_rows(actual: DataFrame, expected: DataFrame | Iterable[tuple]) -> None:
+def assert_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | Iterable[tuple]) -> None:
     found, wanted = bag(actual), bag(expected)
     assert found == wanted, f"unexpected: {list(found - wanted)[:5]}, missing: {list(wanted - found)[:5]}"
 
@@ -30,6 +30,10 @@ def defined_rows(data_dir: str, name: str, columns: str = "*", where: str = "tru
     return _database(data_dir).execute(f"SELECT {columns} FROM ({DEFINITIONS[name]}) WHERE {where}").fetchall()
 
 
+def defined_columns(data_dir: str, name: str) -> list[str]:
+    return [column for column, *_ in _database(data_dir).execute(f"DESCRIBE {DEFINITIONS[name]}").fetchall()]
+
+
 @cache
 def _database(data_dir: str):
     connection = duckdb.connect()
