@@ -1,13 +1,13 @@
 """Keeping the change stream itself: sorted by source table, without redeliveries, and as current copies."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.functions.json_text import FIELDS
 from tallyhouse.operators.keyed import keep_latest, payload_digest, union_all
 from tallyhouse.session import cached
-from tallyhouse.sources.changes import VERSION_ORDER, classify_changes, parse_changes, versions
+from tallyhouse.sources.changes import VERSION_ORDER, classify_changes, parse_changes, source_folder, versions
 from tallyhouse.sources.messages import CHANGE_CAPTURE
 from tallyhouse.storage.tables import AppendTable, UpsertTable
 from tallyhouse.streaming.history import first_arrivals
@@ -31,18 +31,13 @@ CURRENT_COPIES = UpsertTable(
 )
 
 
-def _source_folder() -> Column:
-    """A folder name for the source table that is safe whatever the message calls it."""
-    return F.expr("left(regexp_replace(source_table, '[^A-Za-z0-9_]', '_'), 128) AS source")
-
-
 @job("cdc_demultiplex", writes=[TABLE_LOGS, CHANGE_QUARANTINE])
 def demultiplex_job(context: JobContext) -> DataStreamWriter:
     """Land each source table's changes in a folder of its own, and all other messages in a quarantine."""
 
     def step(batch: MicroBatch) -> None:
         with cached(batch.rows.withColumn("payload", F.expr("if(outcome = 'ok', NULL, payload)"))) as messages:
-            changes = messages.where("outcome = 'ok'").select("*", _source_folder())
+            changes = messages.where("outcome = 'ok'").withColumn("source", source_folder())
             batch.append(TABLE_LOGS, changes)
             batch.append(CHANGE_QUARANTINE, messages.where("outcome != 'ok'"))
 
@@ -84,7 +79,8 @@ def cdc_redelivery_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 @job("cdc_current_snapshot", writes=[CURRENT_COPIES])
 def current_copy_job(context: JobContext) -> DataStreamWriter:
     """Keep a current copy of every source table, in which the latest commit wins and not the latest arrival."""
-    return context.upserting(versions(context.changes().select("*", "data.id", _source_folder())), CURRENT_COPIES)
+    changes = context.changes().select("*", "data.id", source_folder().alias("source"))
+    return context.upserting(versions(changes), CURRENT_COPIES)
 
 
 def cdc_current_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:

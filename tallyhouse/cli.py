@@ -3,11 +3,13 @@
 import argparse
 import sys
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+from tallyhouse.cdc.copies import TABLE_LOGS, demultiplex_job
 from tallyhouse.plans.catalog import read_table, reclaimable
 from tallyhouse.plans.jobs import CORE_JOBS, OPTIONAL_JOBS, publishers, row_counts, select_jobs
 from tallyhouse.plans.reports import REPORTS, run_report
@@ -54,6 +56,9 @@ def _run(options: argparse.Namespace) -> None:
     spark = _session(options)
     output, progress = Folder(spark, options.output), Folder(spark, options.progress)
     warehouse = Warehouse(messages, dictionary, output, progress, options.start, options.parallelism, options.database)
+    if options.parse_once:
+        warehouse = replace(warehouse, change_log=TABLE_LOGS)
+        jobs = jobs if options.only or demultiplex_job in jobs else [demultiplex_job, *jobs]
     _work(warehouse, jobs, options.every, options.final)
 
 
@@ -139,6 +144,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--database", default=SHOP_DATABASE, help="the database whose changes count")
     run.add_argument("--start", choices=["earliest", "latest"], default="earliest", help="where a new job begins")
     run.add_argument("--parallelism", type=int, metavar="N", help="shuffle partitions")
+    run.add_argument("--parse-once", action="store_true", help="feed the facts from the demultiplexed change log")
     run.add_argument("--publish", choices=["json", "kafka"], help="also hand the facts on as JSON messages")
     ending = run.add_mutually_exclusive_group()
     ending.add_argument("--every", **every)

@@ -1,11 +1,14 @@
-"""Sku recommendations from an item-to-item model with a popularity prior.
+"""Sku recommendations: what is popular among users of similar taste.
 
-Two skus are related if users discover one shortly after the other. A sku's score for a user is its mean
-relatedness to the skus that the user has seen, plus a small part of its share of all viewers. Every sku has a
-score, but only a user's related skus and the most popular ones can be among their best, so only those are
-computed. The work is linear in the number of distinct (user, sku) pairs.
+Matrix factorisation gives each user a taste vector, and k-means groups those into a few *audiences*. Every
+audience ranks all skus by its own views, smoothed with everyone's, and a user gets the first ones that they
+have not seen. No user is scored against every sku, so the work is linear in the views, and the top is exact.
 """
 
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import Normalizer
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,19 +16,19 @@ from tallyhouse.functions.local_time import day_of_millis
 from tallyhouse.models.holdout import first_held_out_day
 from tallyhouse.operators.joins import salted_join
 from tallyhouse.operators.keyed import union_all
+from tallyhouse.operators.ordering import with_place
 from tallyhouse.sources.app_log import read_product_views
 from tallyhouse.storage.scratch import staged
 from tallyhouse.storage.tables import replace_table
 
 RECOMMENDATIONS_PER_USER = 10
-# How many of a user's next discoveries count as "shortly after".
-_CONTEXT = 8
-_NEIGHBOURS_PER_SKU = 30
-# Added to each sku's total, so that a relation seen once on a rare sku is not taken for a strong one.
+AUDIENCES = 12
+# Most users have seen only a handful of skus, which calls for few factors and strong regularisation.
+_FACTORISATION = {"rank": 6, "regParam": 1.0, "alpha": 20.0, "maxIter": 8, "implicitPrefs": True, "seed": 0}
+_VIEWS_PER_BLOCK = 100_000
+# Added to an audience's views, so that a tiny audience follows the whole shop.
 _SHRINKAGE = 100
-_POPULARITY_WEIGHT = 0.3
-_SKUS_PER_HISTORY_PART = 10_000
-_POPULARITY_BUCKETS = 64
+_WHOLE_SHOP_WEIGHT = 0.3
 
 
 def first_product_views(views: DataFrame) -> DataFrame:
@@ -33,28 +36,54 @@ def first_product_views(views: DataFrame) -> DataFrame:
     return views.groupBy("uid", "sku_id").agg(F.min("ts").alias("ts"), F.max("ts").alias("last_ts"))
 
 
-def recommend(discoveries: DataFrame, per_user: int = RECOMMENDATIONS_PER_USER) -> DataFrame:
-    """From staged `discoveries` (`uid`, `sku_id`, `ts`), each user's best unseen skus with `rank` and `score`."""
-    users = discoveries.groupBy("uid").agg(F.expr("count(*) AS seen"))
-    histories = staged(salted_join(discoveries, users, "uid", spread_by="sku_id"), "view-histories")
-    catalogue = staged(_by_popularity(histories), "sku-popularity")
+def user_audiences(seen: DataFrame) -> DataFrame:
+    """From distinct, staged pairs of `uid` and `sku_id`: each user's `audience` and number of `skus_seen`."""
+    users = seen.groupBy("uid").agg(F.expr("count(*) AS skus_seen"))
+    pairs = seen.count()
+    if pairs == 0:
+        return users.withColumn("audience", F.lit(0))
+    # ALS needs 32-bit ids. Users whose hashes collide merely land in the same audience.
+    ratings = seen.selectExpr("hash(uid) AS user", "hash(sku_id) AS item", "1F AS rating")
+    blocks = min(pairs // _VIEWS_PER_BLOCK + 1, seen.sparkSession.sparkContext.defaultParallelism)
+    factors = ALS(numUserBlocks=blocks, numItemBlocks=blocks, **_FACTORISATION).fit(ratings).userFactors
+    vectors = factors.select("id", array_to_vector("features").alias("taste"))
+    directions = Normalizer(inputCol="taste", outputCol="features").transform(vectors)
+    # The block solver fails on fewer distinct points than clusters.
+    clustering = KMeans(k=AUDIENCES, predictionCol="audience", maxIter=10, seed=0, solver="row").fit(directions)
+    audiences = clustering.transform(directions).select("id", "audience")
+    return users.join(audiences, F.expr("hash(uid) = id")).drop("id")
+
+
+def audience_rankings(seen: DataFrame, users: DataFrame) -> DataFrame:
+    """Every sku's `score` and `place` in each audience."""
+    views_of = dict(users.groupBy("audience").agg(F.sum("skus_seen")).collect())
+    view_weights = F.lit([1 / (views_of.get(audience, 0) + _SHRINKAGE) for audience in range(AUDIENCES)])
+    counts = salted_join(seen, users, "uid", spread_by="sku_id").groupBy("audience", "sku_id").count()
+    everywhere = (
+        counts.groupBy("sku_id")
+        .agg(F.expr(f"sum(count) / {sum(views_of.values())} AS overall_share"))
+        .withColumn("audience", F.explode(F.lit(list(range(AUDIENCES)))))
+    )
+    own_share = F.coalesce(F.max("count"), F.lit(0)) * F.get(view_weights, "audience")
+    scores = (
+        union_all([counts, everywhere])
+        .groupBy("audience", "sku_id")
+        .agg((own_share + _WHOLE_SHOP_WEIGHT * F.max("overall_share")).alias("score"))
+    )
+    return with_place(staged(scores, "audience-scores"), "place", ["audience"], score="score", tie="sku_id")
 
-    related = salted_join(histories, _neighbours(histories, catalogue), "sku_id", spread_by="uid")
-    related = related.selectExpr("uid", "seen", "inline(neighbours)").withColumn("affinity", F.expr("strength / seen"))
-    # Among the `seen + per_user` most popular skus, at least `per_user` are new to the user.
-    places = users.selectExpr("uid", f"explode(sequence(1, seen + {per_user})) AS place")
-    popular = salted_join(places, catalogue, "place", spread_by="uid")
-    known = histories.selectExpr("uid", "sku_id", "true AS is_known")
 
-    # Scores are cut to a fixed precision so that the order of summation cannot reorder ties.
-    score = "cast(cast(coalesce(sum(affinity), 0) + max(prior) AS decimal(18,14)) AS double)"
-    best_first = Window.partitionBy("uid").orderBy(F.desc("score"), "sku_id")
+def recommend(seen: DataFrame, per_user: int = RECOMMENDATIONS_PER_USER) -> DataFrame:
+    """From distinct, staged pairs of `uid` and `sku_id`: each user's best unseen skus with `rank` and `score`."""
+    users = staged(user_audiences(seen), "audiences")
+    slot = F.expr(f"place * {AUDIENCES} + audience AS slot")
+    # Among the first `skus_seen + per_user` places, at least `per_user` are new to the user.
+    places = users.selectExpr("*", f"explode(sequence(1, skus_seen + {per_user})) AS place").select("uid", slot)
+    rankings = audience_rankings(seen, users).select(slot, "sku_id", "score")
     return (
-        union_all([related, popular, known])
-        .groupBy("uid", "sku_id")
-        .agg(F.expr(f"{score} AS score"), F.expr("count(is_known) AS known"))
-        .where("known = 0")
-        .select("uid", F.row_number().over(best_first).alias("rank"), "sku_id", "score")
+        salted_join(places, rankings, "slot", spread_by="uid")
+        .join(seen, ["uid", "sku_id"], "left_anti")
+        .select("uid", F.row_number().over(Window.partitionBy("uid").orderBy("slot")).alias("rank"), "sku_id", "score")
         .where(f"rank <= {per_user}")
     )
 
@@ -63,45 +92,4 @@ def sku_recommendations(spark: SparkSession, data_dir: str, output_dir: str | No
     """Write ten unseen skus for each user, learned from the product views before the last three days."""
     discoveries = staged(first_product_views(read_product_views(spark, data_dir)), "discoveries")
     earlier = discoveries.where(day_of_millis("ts") < first_held_out_day(discoveries, day_of_millis("last_ts")))
-    return replace_table(recommend(earlier.drop("last_ts")), output_dir, "ads_sku_recommendation")
-
-
-def _by_popularity(histories: DataFrame) -> DataFrame:
-    """Each sku's `prior` and its `place` by number of viewers.
-
-    Skus are numbered within buckets of equal popularity, and only the buckets' sizes are summed up globally.
-    """
-    total = max(histories.count(), 1)
-    skus = histories.groupBy("sku_id").agg(F.expr("count(*) AS viewers"))
-    skus = skus.withColumn("bucket", F.expr(f"pmod(hash(sku_id), {_POPULARITY_BUCKETS})"))
-    sizes = skus.groupBy("viewers", "bucket").count()
-    offsets = sizes.selectExpr("viewers", "bucket", "sum(count) OVER (ORDER BY viewers DESC, bucket) - count AS ahead")
-    return skus.join(offsets, ["viewers", "bucket"]).selectExpr(
-        "sku_id",
-        "ahead + row_number() OVER (PARTITION BY viewers, bucket ORDER BY sku_id) AS place",
-        f"{_POPULARITY_WEIGHT}D * viewers / {total} AS prior",
-    )
-
-
-def _neighbours(histories: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """The model: for each sku, the array of its most strongly related skus."""
-    # An outsized history is dealt into parts, each of which still runs in time order.
-    part = F.expr(f"pmod(hash(sku_id), ceil(seen / {_SKUS_PER_HISTORY_PART}))")
-    shortly_after = Window.partitionBy("uid", part).orderBy("ts", "sku_id").rowsBetween(1, _CONTEXT)
-    counts = (
-        histories.select("sku_id", F.collect_list("sku_id").over(shortly_after).alias("next_skus"))
-        .selectExpr("sku_id", "explode(next_skus) AS next_sku")
-        .selectExpr("stack(2, sku_id, next_sku, next_sku, sku_id) AS (seed, sku_id)")
-        .groupBy("seed", "sku_id")
-        .count()
-    )
-    counts = staged(counts, "sku-relations")
-    strongest = Window.partitionBy("seed").orderBy(F.desc("count"), "sku_id")
-    nearest = counts.withColumn("nearness", F.row_number().over(strongest)).where(f"nearness <= {_NEIGHBOURS_PER_SKU}")
-    weighed = nearest.join(counts.groupBy("seed").agg(F.sum("count").alias("total")), "seed")
-    return (
-        salted_join(weighed, catalogue, "sku_id", spread_by="seed", sized_by=counts)
-        .groupBy("seed")
-        .agg(F.expr(f"collect_list(struct(sku_id, count / (total + {_SHRINKAGE}) AS strength, prior)) AS neighbours"))
-        .withColumnRenamed("seed", "sku_id")
-    )
+    return replace_table(recommend(earlier.select("uid", "sku_id")), output_dir, "ads_sku_recommendation")

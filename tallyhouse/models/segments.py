@@ -66,7 +66,7 @@ def _best_clustering(vectors: DataFrame, segments: int) -> KMeansModel:
     """The tightest fit among those that leave the fewest segments empty; more are tried while any is."""
 
     def fit(seed: int) -> tuple[int, float, int, KMeansModel]:
-        model = KMeans(k=segments, seed=seed, maxIter=100, tol=0.01).fit(vectors)
+        model = KMeans(k=segments, seed=seed, maxIter=100, tol=0.01, solver="row").fit(vectors)
         used = sum(size > 0 for size in model.summary.clusterSizes)
         return segments - used, model.summary.trainingCost, seed, model
 

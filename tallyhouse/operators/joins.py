@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.timeline import Timeline
+from tallyhouse.session import pieces_for
 
 BROADCAST_ROW_LIMIT = 200_000
 BROADCAST_KEY_LIMIT = 1_000_000
 BROADCAST_STATE_LIMIT = 256
 ROWS_PER_LANE = 20_000
 MAX_HOT_KEYS = 2000
-_LANES_PER_PARTITION = 4
 _LIMITS_PER_BAND = 4
 
 
@@ -108,8 +108,7 @@ def salted_join(
     hot = dict(sizes.where(f"count > {rows_per_lane}").orderBy(F.desc("count"), key).take(MAX_HOT_KEYS))
     if not hot:
         return rows.join(lookup, key, how)
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    most_lanes = min(math.ceil(max(hot.values()) / rows_per_lane), _LANES_PER_PARTITION * partitions)
+    most_lanes = min(math.ceil(max(hot.values()) / rows_per_lane), pieces_for(rows))
     # Null keys match nothing, but an outer join keeps their rows, and they can be many.
     lanes = F.when(F.isnull(key) | F.col(key).isin(*hot), most_lanes).otherwise(1)
     dealt = rows.withColumn("_lane", F.pmod(F.hash(spread_by), lanes))

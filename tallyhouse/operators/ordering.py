@@ -1,4 +1,4 @@
-"""Running maxima and medians, without sorting a table or a group in one task."""
+"""Running maxima, rankings and medians, without sorting a table or a group in one task."""
 
 from collections.abc import Sequence
 
@@ -6,8 +6,9 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_RANGES_PER_PARTITION = 4
-_MAX_RANGES = 50_000
+from tallyhouse.session import pieces_for
+
+_BUCKETS_PER_SCORE = 64
 
 
 def with_running_max(rows: DataFrame, name: str, value: str, order: str) -> DataFrame:
@@ -16,13 +17,12 @@ def with_running_max(rows: DataFrame, name: str, value: str, order: str) -> Data
     The table is cut into ranges of equal size at quantiles of `order`. Each range runs on its own and starts
     from the maximum of the ranges before it. `rows` is read three times and should be staged.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranges = min(_RANGES_PER_PARTITION * partitions, _MAX_RANGES)
+    ranges = pieces_for(rows)
     cuts = rows.approxQuantile(order, [place / ranges for place in range(1, ranges)], 0.25 / ranges)
     splits = [float("-inf"), *sorted(set(cuts) or {0.0}), float("inf")]
     ranged = Bucketizer(splits=splits, inputCol=order, outputCol="_range").transform(rows)
 
-    # At most `_MAX_RANGES` rows pass through this window and the broadcast.
+    # One row per range, so at most `MAX_PIECES`, passes through this window and the broadcast.
     earlier_ranges = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     tops = ranged.groupBy("_range").agg(F.max(value).alias("_top"))
     inherited = tops.select("_range", F.max("_top").over(earlier_ranges).alias("_inherited"))
@@ -32,6 +32,21 @@ def with_running_max(rows: DataFrame, name: str, value: str, order: str) -> Data
     return ranged.join(F.broadcast(inherited), "_range").select(*rows.columns, running.alias(name))
 
 
+def with_place(rows: DataFrame, name: str, keys: Sequence[str], score: str, tie: str) -> DataFrame:
+    """Number each key's rows from 1 by falling `score`; equal scores follow a fixed order of the unique `tie`.
+
+    Rows are numbered within buckets of equal score, and only the buckets' sizes are summed up along a key. That
+    suits scores made from counts, which take few distinct values. `rows` is read twice and should be staged.
+    """
+    bucket = [*keys, score, "_bucket"]
+    bucketed = rows.withColumn("_bucket", F.pmod(F.hash(tie), _BUCKETS_PER_SCORE))
+    best_first = Window.partitionBy(*keys).orderBy(F.desc(score), "_bucket")
+    sizes = bucketed.groupBy(*bucket).count()
+    offsets = sizes.select(*bucket, (F.sum("count").over(best_first) - F.col("count")).alias("_ahead"))
+    place = F.col("_ahead") + F.row_number().over(Window.partitionBy(*bucket).orderBy(tie))
+    return bucketed.join(offsets, bucket).select(*rows.columns, place.alias(name))
+
+
 def with_median(histogram: DataFrame, name: str, keys: Sequence[str], value: str, weight: str) -> DataFrame:
     """Add each key's exact median to a histogram that has one row per key and `value`, counted in `weight`.
 

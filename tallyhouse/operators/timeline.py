@@ -11,7 +11,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-SLICE_SECONDS = 600
+from tallyhouse.session import pieces_for
+
+SLICE_SECONDS = 60
 
 SLICE = "_slice"
 OPENS_SLICE = "_opens_slice"
@@ -22,12 +24,16 @@ _INNER_SLICE = "_inner_slice"
 
 @dataclass(frozen=True)
 class Timeline:
-    """The rows of each of `keys`, ordered by the integer column `time` and then by `ties`."""
+    """The rows of each of `keys`, ordered by the integer column `time` and then by `ties`.
+
+    Without a `slice_width`, slices are ranges of equal size instead of equal time. That costs a sampling pass
+    and one more shuffle, but also splits a key's rows that all have the same time.
+    """
 
     keys: Sequence[str]
     time: str
     ties: Sequence[str] = ()
-    slice_width: int = SLICE_SECONDS
+    slice_width: int | None = SLICE_SECONDS
 
     @property
     def inside(self) -> WindowSpec:
@@ -41,7 +47,11 @@ class Timeline:
 
     def sliced(self, rows: DataFrame) -> DataFrame:
         """Add the columns that the windows `inside` and `across` rely on."""
-        rows = rows.withColumn(SLICE, F.expr(f"{self.time} div {self.slice_width}"))
+        if self.slice_width:
+            rows = rows.withColumn(SLICE, F.expr(f"{self.time} div {self.slice_width}"))
+        else:
+            ranged = rows.repartitionByRange(pieces_for(rows), *self.keys, self.time, *self.ties)
+            rows = ranged.withColumn(SLICE, F.spark_partition_id())
         inside = self.inside
         rows = rows.withColumns(
             {PLACE_IN_SLICE: F.row_number().over(inside), CLOSES_SLICE: F.isnull(F.lead(SLICE).over(inside))}

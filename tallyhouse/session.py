@@ -18,6 +18,8 @@ _SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 _CONCURRENT_ACTIONS = 8
+_PIECES_PER_PARTITION = 4
+MAX_PIECES = 50_000
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -28,6 +30,11 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.config(map=_SESSION_SETTINGS | dict(settings or {})).getOrCreate()
 
 
+def pieces_for(rows: DataFrame) -> int:
+    """Into how many pieces to cut work so that, once hashed, they load all shuffle partitions about evenly."""
+    return min(_PIECES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_PIECES)
+
+
 @contextmanager
 def settings_applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change the session's settings for the length of the block."""

@@ -84,6 +84,11 @@ def data_fields(*names: str, **renamed: str) -> list[Column]:
     return [F.expr(f"data['{name}'] AS `{alias}`") for alias, name in aliases.items()]
 
 
+def source_folder(table: Column | str = "source_table") -> Column:
+    """A folder name for a source table that is safe whatever the message calls it."""
+    return F.substring(F.regexp_replace(table, "^$|[^A-Za-z0-9_]", "_"), 1, 128)
+
+
 def is_of(table: str) -> Column:
     return F.expr(f"source_table = '{table}'")
 

@@ -5,9 +5,10 @@ from dataclasses import dataclass
 from typing import Literal, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyhouse.sources.changes import SHOP_DATABASE, parse_changes
+from tallyhouse.sources.changes import SHOP_DATABASE, parse_changes, source_folder
 from tallyhouse.sources.dictionary import DictionarySource, LandedDictionary
 from tallyhouse.sources.messages import CHANGE_CAPTURE, Landing, MessageSource, Topic
 from tallyhouse.storage.folder import Folder
@@ -32,7 +33,8 @@ class Warehouse:
     """Where jobs read, write and keep their progress, and how they run.
 
     `start` applies to a job's first start only; afterwards it resumes from its progress. `parallelism` is
-    the number of shuffle partitions, by default the session's.
+    the number of shuffle partitions, by default the session's. Given the `change_log` that the demultiplexer
+    writes, fact jobs read their own tables' folders of it instead of each scanning the raw change stream.
     """
 
     messages: MessageSource
@@ -42,6 +44,7 @@ class Warehouse:
     start: Literal["earliest", "latest"] = "earliest"
     parallelism: int | None = None
     database: str = SHOP_DATABASE
+    change_log: AppendTable | None = None
 
     def __post_init__(self) -> None:
         if self.start not in ("earliest", "latest"):
@@ -114,7 +117,13 @@ class JobContext:
 
     def changes(self, *tables: str) -> DataFrame:
         """The stream of changes of `tables`, or of all tables, without their raw text."""
-        return parse_changes(self.messages(CHANGE_CAPTURE), tables, self.warehouse.database).drop("payload")
+        if self.warehouse.change_log is None:
+            return parse_changes(self.messages(CHANGE_CAPTURE), tables, self.warehouse.database).drop("payload")
+        changes = self.follow(self.warehouse.change_log)
+        if tables:
+            in_their_folders = F.col("source").isin(*(source_folder(F.lit(table)) for table in tables))
+            changes = changes.where(in_their_folders & F.col("source_table").isin(*tables))
+        return changes.drop("source")
 
     def follow(self, table: AppendTable) -> DataFrame:
         return table.follow(self.output)

@@ -21,6 +21,9 @@ _JOB_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Windows are upserted as they change, so an empty batch would have nothing to emit.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    # A join side measured at up to 64 MB is broadcast; otherwise a hot key's partition is split from that size on.
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A few megabytes of compressed JSON are seconds of parsing, so small batches are split finely.
     "spark.sql.files.openCostInBytes": str(256 * 1024),
@@ -35,7 +38,7 @@ def catch_up(warehouse: Warehouse, jobs: Sequence[Job], input_ended: bool = Fals
     Progress and state are kept, so a later call carries on. With `input_ended`, jobs also settle what they
     were holding back for messages that might still have come. If one job fails, all are stopped.
     """
-    order = _dependency_order(jobs)
+    order = _dependency_order(warehouse, jobs)
     order.prepare()
     running: dict[Job, StreamingQuery] = {}
     with _job_settings(warehouse), ExitStack() as on_exit:
@@ -55,7 +58,7 @@ def running_continuously(warehouse: Warehouse, jobs: Sequence[Job], interval: st
     """Keep the jobs running, one micro-batch per `interval` (such as "1 minute"), until the block ends."""
     queries: list[StreamingQuery] = []
     with _job_settings(warehouse), ExitStack() as on_exit:
-        for job in _dependency_order(jobs).static_order():
+        for job in _dependency_order(warehouse, jobs).static_order():
             queries.append(_start(warehouse, job, processingTime=interval))
             on_exit.callback(queries[-1].stop)
         yield queries
@@ -80,11 +83,14 @@ def result_of(spark: SparkSession, data_dir: str, *jobs: Job) -> DataFrame:
     return process_all(spark, data_dir, *jobs).read(jobs[-1].writes[0])
 
 
-def _dependency_order(jobs: Sequence[Job]) -> TopologicalSorter:
+def _dependency_order(warehouse: Warehouse, jobs: Sequence[Job]) -> TopologicalSorter:
     writers = {table.name: job for job in jobs for table in job.writes}
-    return TopologicalSorter(
-        {job: [writers[table.name] for table in job.reads if table.name in writers] for job in jobs}
-    )
+    shared = [warehouse.change_log] if warehouse.change_log else []
+    order = TopologicalSorter()
+    for job in jobs:
+        inputs = [table.name for table in (*job.reads, *shared) if table not in job.writes]
+        order.add(job, *(writers[name] for name in inputs if name in writers))
+    return order
 
 
 def _start(warehouse: Warehouse, job: Job, **trigger: str | bool) -> StreamingQuery:

@@ -52,6 +52,7 @@ SPREAD_OPERATORS = {
     "timeline": lambda views: Timeline(["mid"], "ts", slice_width=600_000).with_next(views, "next", ["ts"]),
     "sessions": sessionized,
     "bounces": find_bounces,
+    "bounces in a flood": lambda views: find_bounces(views.withColumn("ts", F.lit(0)), crowded_from=10_000),
 }
 
 
