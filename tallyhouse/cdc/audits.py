@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.functions.local_time import DAY_SECONDS, HOUR_SECONDS, day_of_seconds
-from tallyhouse.operators.keyed import without_redeliveries
 from tallyhouse.operators.timeline import Timeline
-from tallyhouse.sources.changes import read_changes, versions
+from tallyhouse.sources.changes import parse_changes, read_changes, versions
+from tallyhouse.sources.messages import CHANGE_CAPTURE, Landing
 from tallyhouse.storage.tables import UpsertTable
 from tallyhouse.streaming.job import JobContext, job
 from tallyhouse.streaming.runner import result_of
@@ -23,8 +23,9 @@ STATUS_TRANSITIONS = UpsertTable(
 
 def cdc_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The updates that do not follow from their row's previous version, a sign of lost or misordered changes."""
-    changes = versions(read_changes(spark, data_dir).select("*", "data.id"))
-    distinct = without_redeliveries(changes, "source_table", "id", "ts", "type", "data", "old")
+    # Whole rows are compared here, and a message's text is smaller than its parsed fields, so it is shuffled raw.
+    first_copies = Landing(data_dir).read(spark, CHANGE_CAPTURE).groupBy("payload").agg(F.min("msg_id").alias("msg_id"))
+    distinct = versions(parse_changes(first_copies).select("*", "data.id"))
     differing = "array_sort(array_distinct(filter(map_keys(old), key -> NOT old[key] <=> previous.data[key])))"
     problem = """CASE WHEN previous IS NULL THEN 'no_predecessor'
                       WHEN previous.type = 'delete' THEN 'after_delete'

@@ -33,9 +33,9 @@ def payload_digest() -> Column:
 
 
 def without_redeliveries(messages: DataFrame, *columns: Column | str) -> DataFrame:
-    """`msg_id` and the given columns of the first copy of each distinct payload."""
-    copies = messages.select(payload_digest().alias("_digest"), "msg_id", *columns)
-    return first_by_key(copies, ["_digest"], ["msg_id"]).drop("_digest")
+    """The given columns, which must follow from the payload, and the first `msg_id` of each distinct payload."""
+    copies = messages.select(payload_digest().alias("_digest"), *columns, "msg_id")
+    return copies.groupBy(copies.columns[:-1]).agg(F.min("msg_id").alias("msg_id")).drop("_digest")
 
 
 def _one_per_key(

@@ -21,9 +21,7 @@ from tallyhouse.storage.folder import Folder
 from tallyhouse.streaming.job import MicroBatch
 
 HISTORY = "history"
-_MAX_SPANS = 128
-
-Span = tuple[int, int]
+_MAX_SPANS_PUSHED_DOWN = 128
 
 
 @dataclass(frozen=True)
@@ -53,35 +51,22 @@ class History:
         Only the folders of the days concerned are listed, and the time spans are pushed down to the files.
         None if nothing is on file for those days.
         """
-        if self.batch.id == 0:
-            return None
         spans = self._spans(rows, reach)
-        paths = [
-            (self._folder / f"day={day}").path
-            for day in self._folder.numbered("day")
-            if any(first // DAY_SECONDS <= day <= last // DAY_SECONDS for first, last in spans)
-        ]
+        days = {day for first, last in spans for day in range(first // DAY_SECONDS, last // DAY_SECONDS + 1)}
+        paths = [(self._folder / f"day={day}").path for day in self._folder.numbered("day") if day in days]
         if not paths:
             return None
         schema = rows.selectExpr("*", "0L AS day", "0L AS batch").schema
         filed = rows.sparkSession.read.schema(schema).option("basePath", self._folder.path).parquet(*paths)
-        in_reach = " OR ".join(f"{self.time} >= {first} AND {self.time} <= {last}" for first, last in spans)
-        return filed.where(f"batch < {self.batch.id} AND ({in_reach})").drop("day")
-
-    def _spans(self, rows: DataFrame, reach: int) -> list[Span]:
-        """At most `_MAX_SPANS` disjoint stretches of time that cover `reach` around all `rows`."""
-        bounds = F.min(self.time), F.max(self.time)
-        earliest, latest = rows.agg(*bounds).first()
-        if earliest is None:
-            return []
-        cell = F.expr(f"({self.time} - {earliest}) div {(latest - earliest) // _MAX_SPANS + 1} AS cell")
-        spans: list[Span] = []
-        for _, first, last in sorted(rows.groupBy(cell).agg(*bounds).collect()):
-            if spans and first - reach <= spans[-1][1]:
-                spans[-1] = (spans[-1][0], last + reach)
-            else:
-                spans.append((first - reach, last + reach))
-        return spans
+        if len(spans) <= _MAX_SPANS_PUSHED_DOWN:
+            filed = filed.where(" OR ".join(f"{self.time} BETWEEN {first} AND {last}" for first, last in spans))
+        return filed.where(f"batch < {self.batch.id}").drop("day")
+
+    def _spans(self, rows: DataFrame, reach: int) -> list[tuple[int, int]]:
+        """For each day among `rows`, the stretch of time that covers `reach` around them."""
+        # Times have at most ten digits, so even nonsensical ones span fewer than 116,000 days.
+        per_day = rows.groupBy(F.expr(f"{self.time} div {DAY_SECONDS}")).agg(F.min(self.time), F.max(self.time))
+        return [(first - reach, last + reach) for _, first, last in per_day.collect()]
 
 
 @contextmanager
@@ -94,14 +79,12 @@ def join_inputs(batch: MicroBatch, limit: int, hops: int = 1) -> Iterator[DataFr
     """
     history = History(batch)
     with cached(batch.rows) as rows:
-        # Fills the cache, or filing and joining side by side would each parse the messages.
-        rows.count()
-        with meanwhile(batch.spark, lambda: history.record(rows)):
-            new = rows.selectExpr("*", f"{batch.id}L AS batch")
-            earlier = history.recall(rows, hops * limit)
-            inputs = new if earlier is None else _with_linked(new, earlier, hops)
-            with cached(inputs, worthwhile=earlier is not None):
-                yield inputs
+        new = rows.selectExpr("*", f"{batch.id}L AS batch")
+        # This also fills the cache, or filing and joining side by side would each parse the messages.
+        earlier = history.recall(rows, hops * limit)
+        inputs = new if earlier is None else _with_linked(new, earlier, hops)
+        with meanwhile(batch.spark, lambda: history.record(rows)), cached(inputs, worthwhile=earlier is not None):
+            yield inputs
 
 
 @contextmanager
@@ -110,7 +93,7 @@ def first_arrivals(batch: MicroBatch, keys: Sequence[str], time: str) -> Iterato
     history = History(batch, time)
     identity = [*keys, time]
     with cached(first_by_key(batch.rows, identity, ["msg_id"])) as firsts:
-        seen = history.recall(firsts.select(identity), reach=0)
+        seen = history.recall(firsts.select(identity), reach=0) if batch.id else None
         unseen = firsts if seen is None else firsts.join(semi_join(seen, firsts.select(identity)), identity, "anti")
         with cached(unseen, worthwhile=seen is not None):
             history.record(unseen.select(identity))

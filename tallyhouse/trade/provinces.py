@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tallyhouse.functions.local_time import HOUR_SECONDS
 from tallyhouse.functions.values import AMOUNT_TOTAL, as_amount, sum_or_zero
 from tallyhouse.operators.keyed import keep_latest
 from tallyhouse.storage.tables import UpsertTable
@@ -12,8 +13,6 @@ from tallyhouse.streaming.job import JobContext, MicroBatch, job
 from tallyhouse.streaming.runner import result_of
 from tallyhouse.trade.orders import ORDER_LINES, order_fact_job, pre_process_job
 
-_HOUR_SECONDS = 3600
-
 PROVINCE_HOURS = UpsertTable(
     "dws_trade_province_order_window",
     f"window_start bigint, province_id string, lines bigint, orders bigint, amount {AMOUNT_TOTAL}, as_of bigint",
@@ -23,7 +22,7 @@ PROVINCE_HOURS = UpsertTable(
 
 # Rows of the order fact that agree in these columns are one line, repeated by redeliveries or activities.
 _LINE_IDENTITY = ("id", "order_id", "province_id", "split_total_amount", "ts")
-_WINDOW_START = f"ts - ts % {_HOUR_SECONDS}"
+_WINDOW_START = f"ts - ts % {HOUR_SECONDS}"
 
 
 def province_hours(order_fact: DataFrame) -> DataFrame:

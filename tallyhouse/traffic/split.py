@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyhouse.functions.json_text import FIELDS, overlay
+from tallyhouse.functions.json_text import FIELDS, may_mention, overlay
 from tallyhouse.functions.local_time import day_of_millis
 from tallyhouse.functions.values import as_integer
 from tallyhouse.operators.joins import salted_join
@@ -104,19 +104,20 @@ def _elements_in_context(records: DataFrame, member: str, ts: Column) -> DataFra
 
 
 class Branch(NamedTuple):
-    """One output of the split: its label, the members of a record that it reads, and its rows."""
+    """One output of the split: its label, the member that its records have, all that it reads, and its rows."""
 
     label: str
+    marker: str
     members: Sequence[str]
     rows: Transform
 
 
 BRANCHES = {
-    STARTS: Branch("start", MEMBERS, app_starts),
-    PAGES: Branch("page", ("common", "page"), page_views),
-    DISPLAYS: Branch("display", ("common", "page", "displays"), displayed_items),
-    ACTIONS: Branch("action", ("common", "page", "actions"), user_actions),
-    ERRORS: Branch("err", ("common", "page", "err"), app_errors),
+    STARTS: Branch("start", "start", MEMBERS, app_starts),
+    PAGES: Branch("page", "page", ("common", "page"), page_views),
+    DISPLAYS: Branch("display", "displays", ("common", "page", "displays"), displayed_items),
+    ACTIONS: Branch("action", "actions", ("common", "page", "actions"), user_actions),
+    ERRORS: Branch("err", "err", ("common", "page", "err"), app_errors),
 }
 
 
@@ -127,23 +128,34 @@ def log_split_job(tables: Sequence[AppendTable] = tuple(BRANCHES), backdate_retu
     in a join. Without `backdate_returning`, the others say nothing about a device, so its first claim always
     stands.
     """
+    members = [member for table in tables for member in BRANCHES[table].members]
+    # Without the page stream, most records matter only for their device's first day and get a cheaper parse.
+    is_selective = PAGES not in tables
 
     def step(batch: MicroBatch) -> None:
-        with cached(batch.rows) as records:
-            claims = records.where("claims_new")
-            _FIRST_DAYS.upsert(batch.state, device_sightings(records if backdate_returning else claims), batch.id)
-            first_days = _FIRST_DAYS.stored(batch.state, keys=claims.select("mid") if batch.id else None)
-            with cached(checked_claims(claims, first_days), worthwhile=len(tables) > 1) as checked:
-                corrected = records.where("NOT claims_new").unionByName(checked)
-                concurrently(batch.spark, lambda table: batch.append(table, BRANCHES[table].rows(corrected)), tables)
+        may_be_written = may_mention("payload", [BRANCHES[table].marker for table in tables])
+        messages = batch.rows.where(may_be_written) if is_selective else batch.rows
+        with cached(with_claims(parse_log(messages, members).drop("payload"))) as records:
+            witnesses = with_claims(parse_log(batch.rows, ["common.is_new"])) if is_selective else records
+            witnesses = witnesses if backdate_returning else witnesses.where("claims_new")
+            _FIRST_DAYS.upsert(batch.state, device_sightings(witnesses), batch.id)
+            _write_corrected(batch, records, tables)
 
     def define(context: JobContext) -> DataStreamWriter:
-        members = [member for table in tables for member in BRANCHES[table].members]
-        return context.each_batch(with_claims(parse_log(context.messages(APP_LOG), members).drop("payload")), step)
+        return context.each_batch(context.messages(APP_LOG), step)
 
     return Job("base_log_split", summary(log_split_job), define, writes=tables)
 
 
+def _write_corrected(batch: MicroBatch, records: DataFrame, tables: Sequence[AppendTable]) -> None:
+    claims = records.where("claims_new")
+    # After the first batch, the devices on file far outnumber those at hand.
+    first_days = _FIRST_DAYS.stored(batch.state, keys=claims.select("mid") if batch.id else None)
+    with cached(checked_claims(claims, first_days), worthwhile=len(tables) > 1) as checked:
+        corrected = records.where("NOT claims_new").unionByName(checked)
+        concurrently(batch.spark, lambda table: batch.append(table, BRANCHES[table].rows(corrected)), tables)
+
+
 full_split_job = log_split_job()
 
 
