@@ -28,7 +28,8 @@ _FACTORISATION = {"rank": 6, "regParam": 1.0, "alpha": 20.0, "maxIter": 8, "impl
 _VIEWS_PER_BLOCK = 100_000
 # Added to an audience's views, so that a tiny audience follows the whole shop.
 _SHRINKAGE = 100
-_WHOLE_SHOP_WEIGHT = 0.3
+# An audience was formed from its own views and so overstates them; everyone's views count for more.
+_WHOLE_SHOP_WEIGHT = 2.0
 
 
 def first_product_views(views: DataFrame) -> DataFrame:

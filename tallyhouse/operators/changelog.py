@@ -10,7 +10,7 @@ Each side of a join brings an *arrival*: the struct of its micro-batch and `msg_
 from collections.abc import Mapping, Sequence
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.keyed import first_by_key
@@ -64,6 +64,13 @@ def standing(log: DataFrame) -> DataFrame:
     return log.where("NOT withdrawn").join(withdrawals, "origin", "left_anti").select(log.columns)
 
 
+def log_between(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The log entries that turn the standing rows `before` into those `after`."""
+    both = before.withColumn("withdrawn", F.lit(True)).unionByName(after.withColumn("withdrawn", F.lit(False)))
+    copies = F.count("*").over(Window.partitionBy("origin"))
+    return both.withColumn("_copies", copies).where("_copies = 1").drop("_copies")
+
+
 def without_bookkeeping(rows: DataFrame) -> DataFrame:
     """Only the columns that describe the business event, and so are the same in every run."""
     return rows.drop("row_op_ts", "origin", "caused_by", "withdrawn")

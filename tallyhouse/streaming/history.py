@@ -26,14 +26,15 @@ _MAX_SPANS_PUSHED_DOWN = 128
 
 @dataclass(frozen=True)
 class History:
-    """The rows that a job saw up to `batch`, filed under the day of `time` (epoch seconds)."""
+    """The rows that a job saw up to micro-batch `batch_id`, filed under the day of `time` (epoch seconds)."""
 
-    batch: MicroBatch
+    state: Folder
+    batch_id: int
     time: str = "ts"
 
     @property
     def _folder(self) -> Folder:
-        return self.batch.state / HISTORY
+        return self.state / HISTORY
 
     def record(self, rows: DataFrame) -> None:
         """File this batch's rows. A repeated batch only adds the days that its failed attempt did not reach."""
@@ -41,7 +42,7 @@ class History:
         with self._folder.temporary() as draft:
             by_day.sortWithinPartitions("day", self.time).write.parquet(draft.path, partitionBy="day")
             for day in draft.children():
-                filed = self._folder / day / f"batch={self.batch.id}"
+                filed = self._folder / day / f"batch={self.batch_id}"
                 if not filed.exists():
                     (draft / day).move_to(filed)
 
@@ -60,7 +61,7 @@ class History:
         filed = rows.sparkSession.read.schema(schema).option("basePath", self._folder.path).parquet(*paths)
         if len(spans) <= _MAX_SPANS_PUSHED_DOWN:
             filed = filed.where(" OR ".join(f"{self.time} BETWEEN {first} AND {last}" for first, last in spans))
-        return filed.where(f"batch < {self.batch.id}").drop("day")
+        return filed.where(f"batch < {self.batch_id}").drop("day")
 
     def _spans(self, rows: DataFrame, reach: int) -> list[tuple[int, int]]:
         """For each day among `rows`, the stretch of time that covers `reach` around them."""
@@ -77,7 +78,7 @@ def join_inputs(batch: MicroBatch, limit: int, hops: int = 1) -> Iterator[DataFr
     shared keys, each spanning at most `limit` seconds, lead to them. The column `batch` tells old from new:
     the join's new results are those with a side from this batch.
     """
-    history = History(batch)
+    history = History(batch.state, batch.id)
     with cached(batch.rows) as rows:
         new = rows.selectExpr("*", f"{batch.id}L AS batch")
         # This also fills the cache, or filing and joining side by side would each parse the messages.
@@ -90,7 +91,7 @@ def join_inputs(batch: MicroBatch, limit: int, hops: int = 1) -> Iterator[DataFr
 @contextmanager
 def first_arrivals(batch: MicroBatch, keys: Sequence[str], time: str) -> Iterator[DataFrame]:
     """Yield the lowest-`msg_id` row of each combination of `keys` and `time` that no earlier batch had."""
-    history = History(batch, time)
+    history = History(batch.state, batch.id, time)
     identity = [*keys, time]
     with cached(first_by_key(batch.rows, identity, ["msg_id"])) as firsts:
         seen = history.recall(firsts.select(identity), reach=0) if batch.id else None

@@ -25,6 +25,8 @@ _JOB_DEFAULTS = {
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Otherwise a cached micro-batch keeps every shuffle partition, and is written as that many files.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # A few megabytes of compressed JSON are seconds of parsing, so small batches are split finely.
     "spark.sql.files.openCostInBytes": str(256 * 1024),
     # A message that repeats a key within one object must not stop its job.

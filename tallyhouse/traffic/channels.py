@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.local_time import day_of_millis
 from tallyhouse.functions.values import sum_or_zero
 from tallyhouse.operators.keyed import first_by_key, union_all
-from tallyhouse.sources.app_log import ENTRY_PARTS, is_entry, is_late, is_page_view, read_log
+from tallyhouse.sources.app_log import ENTRY_PARTS, is_entry, is_page_view, read_log
 from tallyhouse.storage.scratch import staged
 from tallyhouse.storage.tables import replace_days
-from tallyhouse.traffic.bounces import find_bounces
+from tallyhouse.traffic.bounces import find_bounces, view_marks
 from tallyhouse.traffic.split import device_sightings, first_sightings, with_claims
 from tallyhouse.traffic.visits import user_views
 
@@ -27,7 +27,7 @@ def channel_traffic(records: DataFrame) -> DataFrame:
         [
             views.withColumns({"page_views": F.lit(1), "entries": is_entry().cast("int")}),
             first_by_key(user_views(views), ["uid", "visit_date"], ["msg_id"]).withColumn("unique_visits", F.lit(1)),
-            find_bounces(views.where(~is_late())).withColumn("bounces", F.lit(1)),
+            find_bounces(view_marks(views)).selectExpr("entry.*", "1 AS bounces"),
         ]
     )
 

@@ -33,8 +33,7 @@ def views(cluster) -> DataFrame:
         "id AS msg_id",
         "if(id % 3 = 0, 'hot', string(id % 5000)) AS mid",
         "id * 3000 AS ts",
-        "map('page_id', 'home') AS page",
-        "false AS is_entry",
+        "struct(id) AS entry",
         "'home' AS page_id",
     )
 
@@ -50,7 +49,7 @@ SPREAD_OPERATORS = {
         views, partners(views).withColumnRenamed("partner_ts", "ts"), "mid", "ts", "partner_id"
     ),
     "timeline": lambda views: Timeline(["mid"], "ts", slice_width=600_000).with_next(views, "next", ["ts"]),
-    "sessions": sessionized,
+    "sessions": lambda views: sessionized(views.withColumn("is_entry", F.lit(False))),
     "bounces": find_bounces,
     "bounces in a flood": lambda views: find_bounces(views.withColumn("ts", F.lit(0)), crowded_from=10_000),
 }
