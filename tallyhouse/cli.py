@@ -3,7 +3,6 @@
 import argparse
 import sys
 from collections.abc import Sequence
-from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
@@ -16,7 +15,7 @@ from tallyhouse.plans.reports import REPORTS, run_report
 from tallyhouse.session import build_session
 from tallyhouse.sources.changes import SHOP_DATABASE
 from tallyhouse.sources.dictionary import DictionarySource, JdbcDictionary, LandedDictionary
-from tallyhouse.sources.messages import TOPICS, Kafka, Landing
+from tallyhouse.sources.messages import TOPICS, Kafka, Landing, MessageSource
 from tallyhouse.storage.folder import Folder
 from tallyhouse.streaming.job import Job, Warehouse, summary
 from tallyhouse.streaming.landing import landing_job
@@ -45,27 +44,28 @@ def _list(_: argparse.Namespace) -> None:
 
 def _run(options: argparse.Namespace) -> None:
     jobs = select_jobs(options.jobs, with_upstream=not options.only)
-    if options.publish == "kafka" and not options.kafka:
-        raise ValueError("--publish kafka needs --kafka")
     if options.publish:
-        jobs += publishers(jobs, options.kafka if options.publish == "kafka" else None)
-    if not (options.kafka or options.landing):
-        raise ValueError("name the input with --landing or --kafka")
-    messages = Kafka(options.kafka) if options.kafka else Landing(options.landing, options.files_per_batch)
-    dictionary = _dictionary(options)
-    spark = _session(options)
-    output, progress = Folder(spark, options.output), Folder(spark, options.progress)
-    warehouse = Warehouse(messages, dictionary, output, progress, options.start, options.parallelism, options.database)
-    if options.parse_once:
-        warehouse = replace(warehouse, change_log=TABLE_LOGS)
-        jobs = jobs if options.only or demultiplex_job in jobs else [demultiplex_job, *jobs]
+        jobs += publishers(jobs, _kafka(options) if options.publish == "kafka" else None)
+    if options.parse_once and not options.only and demultiplex_job not in jobs:
+        jobs.append(demultiplex_job)
+    messages, dictionary, spark = _messages(options), _dictionary(options), _session(options)
+    warehouse = Warehouse(
+        messages,
+        dictionary,
+        output=Folder(spark, options.output),
+        progress=Folder(spark, options.progress),
+        start=options.start,
+        parallelism=options.parallelism,
+        database=options.database,
+        change_log=TABLE_LOGS if options.parse_once else None,
+    )
     _work(warehouse, jobs, options.every, options.final)
 
 
 def _land(options: argparse.Namespace) -> None:
     spark = _session(options)
     landing, progress = Folder(spark, options.landing), Folder(spark, options.progress)
-    warehouse = Warehouse(Kafka(options.kafka), LandedDictionary(Landing(landing.path)), landing, progress)
+    warehouse = Warehouse(_kafka(options), LandedDictionary(Landing(landing.path)), landing, progress)
     _work(warehouse, [landing_job(TOPICS[name]) for name in options.topics], options.every)
 
 
@@ -98,15 +98,34 @@ def _session(options: argparse.Namespace) -> SparkSession:
     return build_session(_settings(options.conf))
 
 
+def _kafka(options: argparse.Namespace) -> Kafka:
+    if not options.kafka:
+        raise ValueError("publishing to Kafka needs --kafka")
+    return Kafka(options.kafka, _settings_in(options.kafka_options))
+
+
+def _messages(options: argparse.Namespace) -> MessageSource:
+    if options.kafka:
+        return _kafka(options)
+    if not options.landing:
+        raise ValueError("name the input with --landing or --kafka")
+    return Landing(options.landing, options.files_per_batch)
+
+
 def _dictionary(options: argparse.Namespace) -> DictionarySource:
     if options.jdbc_url:
-        lines = options.jdbc_properties.read_text(encoding="utf-8").splitlines() if options.jdbc_properties else []
-        return JdbcDictionary(options.jdbc_url, _settings([line for line in lines if line.strip()]))
+        return JdbcDictionary(options.jdbc_url, _settings_in(options.jdbc_properties))
     if not options.landing:
         raise ValueError("name the dictionary with --landing or --jdbc-url")
     return LandedDictionary(Landing(options.landing))
 
 
+def _settings_in(file: Path | None) -> dict[str, str]:
+    """Settings that may be secret come from a file, where other users of the machine cannot see them."""
+    lines = file.read_text(encoding="utf-8").splitlines() if file else []
+    return _settings([line for line in lines if line.strip()])
+
+
 def _settings(pairs: Sequence[str]) -> dict[str, str]:
     if not all("=" in pair for pair in pairs):
         raise ValueError("settings must have the form KEY=VALUE")
@@ -123,6 +142,7 @@ def _parser() -> argparse.ArgumentParser:
         "--progress": "the folder of the jobs' checkpoints and state",
     }
     every = {"metavar": "INTERVAL", "help": "keep running, with one micro-batch per interval such as '1 minute'"}
+    settings_file = {"type": Path, "metavar": "FILE", "help": "KEY=VALUE lines for the connector, such as credentials"}
 
     def add_command(command, purpose: str, *required_folders: str) -> argparse.ArgumentParser:
         added = commands.add_parser(command.__name__.lstrip("_"), help=purpose, description=purpose)
@@ -139,8 +159,9 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--landing", metavar="FOLDER", help=folders["--landing"])
     run.add_argument("--files-per-batch", type=int, metavar="N", help="work off landed files in steps, oldest first")
     run.add_argument("--kafka", metavar="BROKERS", help="read the topics from Kafka instead")
+    run.add_argument("--kafka-options", **settings_file)
     run.add_argument("--jdbc-url", metavar="URL", help="read the dictionary from the shop's database instead")
-    run.add_argument("--jdbc-properties", type=Path, metavar="FILE", help="KEY=VALUE lines such as user and password")
+    run.add_argument("--jdbc-properties", **settings_file)
     run.add_argument("--database", default=SHOP_DATABASE, help="the database whose changes count")
     run.add_argument("--start", choices=["earliest", "latest"], default="earliest", help="where a new job begins")
     run.add_argument("--parallelism", type=int, metavar="N", help="shuffle partitions")
@@ -148,11 +169,12 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--publish", choices=["json", "kafka"], help="also hand the facts on as JSON messages")
     ending = run.add_mutually_exclusive_group()
     ending.add_argument("--every", **every)
-    ending.add_argument("--final", action="store_true", help="no more input will come: settle what is waiting")
+    ending.add_argument("--final", action="store_true", help="also settle the entry pages that are still waiting")
 
     land = add_command(_land, "copy Kafka topics into the landing folder", "--landing", "--progress")
     land.add_argument("topics", nargs="+", choices=TOPICS, metavar="TOPIC")
     land.add_argument("--kafka", required=True, metavar="BROKERS")
+    land.add_argument("--kafka-options", **settings_file)
     land.add_argument("--every", **every)
 
     report = add_command(_report, "compute and store batch reports", "--landing", "--output")

@@ -1,6 +1,7 @@
 """Every streaming job by name, and running a selection of them with what they depend on."""
 
 from collections.abc import Iterable, Mapping, Sequence
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,9 @@ from tallyhouse.customers import facts
 from tallyhouse.dimensions import code_names, sync
 from tallyhouse.feeds import codes, people, profiles
 from tallyhouse.operators.keyed import union_all
+from tallyhouse.sources.dictionary import LandedDictionary
+from tallyhouse.sources.messages import Kafka, Landing
+from tallyhouse.storage.scratch import folder_or_scratch
 from tallyhouse.storage.tables import AppendTable
 from tallyhouse.streaming.job import Job, Output, Warehouse
 from tallyhouse.streaming.publish import publish_to_files, publish_to_kafka
@@ -59,13 +63,7 @@ OPTIONAL_JOBS = (
 )
 
 # The log split's streams go by names of their own; asking for one of them starts the split.
-_SPLIT_STREAMS = {
-    "traffic_start": split.STARTS,
-    "traffic_page": split.PAGES,
-    "traffic_display": split.DISPLAYS,
-    "traffic_action": split.ACTIONS,
-    "traffic_err": split.ERRORS,
-}
+_SPLIT_STREAMS = {f"traffic_{branch.label}": table for table, branch in split.BRANCHES.items()}
 
 JOBS = {job.name: job for job in CORE_JOBS + OPTIONAL_JOBS}
 TABLES = {table.name: table for job in JOBS.values() for table in job.writes}
@@ -87,12 +85,10 @@ def select_jobs(names: Sequence[str] = (), with_upstream: bool = True) -> list[J
     return list(dict.fromkeys(needed for job in chosen for needed in with_its_upstream(job)))
 
 
-def publishers(jobs: Sequence[Job], brokers: str | None = None) -> list[Job]:
-    """Jobs that hand on the facts that `jobs` write: to the Kafka `brokers`, or without any as JSON files."""
+def publishers(jobs: Sequence[Job], kafka: Kafka | None = None) -> list[Job]:
+    """Jobs that hand on the facts that `jobs` write: to `kafka`, or without it as JSON files."""
     tables = [table for job in jobs for table in job.writes if isinstance(table, AppendTable)]
-    if brokers is None:
-        return [publish_to_files(table) for table in tables]
-    return [publish_to_kafka(table, brokers, ["id"] if table is orders.ORDER_LOG else ()) for table in tables]
+    return [publish_to_kafka(table, kafka) if kafka else publish_to_files(table) for table in tables]
 
 
 def row_counts(warehouse: Warehouse, jobs: Sequence[Job]) -> DataFrame:
@@ -111,12 +107,24 @@ def run_jobs(warehouse: Warehouse, names: Sequence[str] = (), input_ended: bool
     return row_counts(warehouse, jobs)
 
 
-def warehouse_run(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Run all core jobs from the raw streams to stored tables, and count the rows of each.
+def warehouse_run(
+    spark: SparkSession,
+    data_dir: str,
+    names: Sequence[str] = (),
+    output_dir: str | None = None,
+    progress_dir: str | None = None,
+    start: Literal["earliest", "latest"] = "earliest",
+    parallelism: int | None = None,
+) -> DataFrame:
+    """Run the named jobs, or all core jobs, to the end of a landing folder, and count the rows of each.
 
-    Called again with the same `work_dir`, the jobs resume and process only what is new.
+    Called again with the same output and progress folders, the jobs resume and process only what is new.
     """
-    return run_jobs(Warehouse.over(spark, data_dir, work_dir), input_ended=True)
+    landing = Landing(data_dir)
+    output = folder_or_scratch(spark, output_dir, "tables")
+    progress = folder_or_scratch(spark, progress_dir, "progress")
+    warehouse = Warehouse(landing, LandedDictionary(landing), output, progress, start, parallelism)
+    return run_jobs(warehouse, names, input_ended=True)
 
 
 def _labelled_outputs(job: Job) -> Mapping[str, Output]:

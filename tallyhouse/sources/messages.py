@@ -96,10 +96,13 @@ class Landing:
 
 @dataclass(frozen=True)
 class Kafka:
-    """Kafka topics of the same names. Needs the `spark-sql-kafka-0-10` package on the cluster."""
+    """Kafka topics of the same names. Needs the `spark-sql-kafka-0-10` package on the cluster.
+
+    `options` are passed to that connector; they may hold a password and are never printed.
+    """
 
     brokers: str
-    options: Mapping[str, str] = field(default_factory=dict)
+    options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def reader_options(self, topic: Topic, skip_backlog: bool = False) -> dict[str, str]:
         return {
@@ -117,6 +120,11 @@ class Kafka:
         records = progress.spark.readStream.load(format="kafka", **self.reader_options(topic, skip_backlog))
         return from_kafka_records(records, topic)
 
+    def send(self, messages: DataFrame, topic_name: str) -> None:
+        """Write rows with a `value` and, optionally, a `key`."""
+        options = {"kafka.bootstrap.servers": self.brokers, **self.options}
+        messages.write.save(format="kafka", topic=topic_name, **options)
+
 
 def from_kafka_records(records: DataFrame, topic: Topic) -> DataFrame:
     """Kafka's columns as messages. `msg_id` is unique and keeps the order within each partition."""

@@ -80,7 +80,12 @@ class Table(ABC):
 
 @dataclass(frozen=True)
 class AppendTable(Table):
-    """A log whose files never change once visible, so that later jobs can follow it as a stream."""
+    """A log whose files never change once visible, so that later jobs can follow it as a stream.
+
+    With a `key` it is a change log, in which rows of the same key are versions of one thing.
+    """
+
+    key: tuple[str, ...] = ()
 
     def sink(self, root: Folder, stream: DataFrame) -> DataStreamWriter:
         """Write a stream through Spark's own exactly-once file sink."""

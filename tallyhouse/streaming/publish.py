@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.operators.keyed import latest_by_key
+from tallyhouse.sources.messages import Kafka
 from tallyhouse.storage.folder import Folder
 from tallyhouse.storage.tables import AppendTable
 from tallyhouse.streaming.job import Job, JobContext, MicroBatch
@@ -61,17 +62,14 @@ def publish_to_files(table: AppendTable) -> Job:
     return Job(files.name, f"Publish {table.name} as JSON lines.", define, writes=[files], reads=[table])
 
 
-def publish_to_kafka(table: AppendTable, brokers: str, upsert_keys: Sequence[str] = ()) -> Job:
-    """A job that sends `table` to the topic of its name; with `upsert_keys`, as keyed upserts.
+def publish_to_kafka(table: AppendTable, kafka: Kafka) -> Job:
+    """A job that sends `table` to the topic of its name; a change log is sent as keyed upserts.
 
     Spark's Kafka sink delivers at least once: after a failure the last micro-batch can be sent again.
     """
-    if upsert_keys and "caused_by" not in table.columns:
-        raise ValueError(f"{table.name} is no change log, so it cannot be published as upserts")
 
     def send(batch: MicroBatch) -> None:
-        messages = upsert_messages(batch.rows, upsert_keys) if upsert_keys else json_messages(batch.rows)
-        messages.write.save(format="kafka", topic=table.name, **{"kafka.bootstrap.servers": brokers})
+        kafka.send(upsert_messages(batch.rows, table.key) if table.key else json_messages(batch.rows), table.name)
 
     def define(context: JobContext) -> DataStreamWriter:
         return context.each_batch(context.follow(table), send)

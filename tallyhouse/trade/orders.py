@@ -47,13 +47,14 @@ _FACT_SCHEMA = f"""
 ORDER_LOG = AppendTable(
     "dwd_trade_order_pre_process",
     f"{_LOG_COLUMNS}, caused_by bigint, withdrawn boolean",
+    key=("id",),
     partition_by=("withdrawn",),
     view=standing,
 )
 ORDER_LINES = AppendTable("dwd_trade_order_detail", _FACT_SCHEMA, partition_by=("withdrawn",), view=standing)
 CANCELLED_LINES = AppendTable("dwd_trade_cancel_detail", _FACT_SCHEMA, partition_by=("withdrawn",), view=standing)
 LATEST_LINES = UpsertTable(
-    "dwd_trade_order_pre_process_latest", _LOG_COLUMNS, merge=keep_latest(["id"], ["oi_ts", "origin"])
+    "dwd_trade_order_pre_process_latest", _LOG_COLUMNS, merge=keep_latest(ORDER_LOG.key, ["oi_ts", "origin"])
 )
 
 
