@@ -105,6 +105,7 @@ def coupon_usage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         .where("coupon_id IS NOT NULL AND id IS NOT NULL")
     )
     stages = ("claimed", "ordered", "paid")
+    # Waits are whole seconds, so even the most popular coupon has no more rows here than its life has seconds.
     by_wait = uses.groupBy("coupon_id", F.expr("paid_ts - claimed_ts AS wait")).agg(
         *(F.count(f"{stage}_ts").alias(stage) for stage in stages)
     )

@@ -15,6 +15,7 @@ from tallyhouse.functions.values import as_amount, as_integer, date_id
 from tallyhouse.operators.changelog import arrival, outer_join_log, standing, without_bookkeeping
 from tallyhouse.operators.joins import join_within
 from tallyhouse.operators.keyed import keep_latest
+from tallyhouse.session import cached
 from tallyhouse.sources.changes import data_fields, is_insert, is_update
 from tallyhouse.sources.dictionary import with_name
 from tallyhouse.storage.tables import AppendTable, UpsertTable
@@ -96,11 +97,9 @@ def joined_order_lines(changes: DataFrame, dictionary: DataFrame, limit: int = O
     return join_within(joined, headers, ["order_id"], ("od_ts", "oi_ts"), limit)
 
 
-def order_log(changes: DataFrame, dictionary: DataFrame, batch_id: int = 0, every_version: bool = False) -> DataFrame:
-    """The log entries that micro-batch `batch_id` adds; over a plain change history, the whole log."""
-    joined = joined_order_lines(changes, dictionary)
-    entries = outer_join_log(joined, _REQUIRED_SIDES, _OPTIONAL_SIDES, batch_id, every_version)
-    return entries.select(ORDER_LOG.columns)
+def order_log(joined: DataFrame, batch_id: int = 0, every_version: bool = False) -> DataFrame:
+    """The log entries that micro-batch `batch_id` adds; for the lines of a plain change history, the whole log."""
+    return ORDER_LOG.conformed(outer_join_log(joined, _REQUIRED_SIDES, _OPTIONAL_SIDES, batch_id, every_version))
 
 
 def placed_lines(log: DataFrame) -> DataFrame:
@@ -115,7 +114,7 @@ def cancelled_lines(log: DataFrame) -> DataFrame:
 
 
 def _as_fact(log: DataFrame) -> DataFrame:
-    return log.withColumnsRenamed({"source_type": "source_type_code", "od_ts": "ts"}).select(ORDER_LINES.columns)
+    return ORDER_LINES.conformed(log.withColumnsRenamed({"source_type": "source_type_code", "od_ts": "ts"}))
 
 
 def order_log_job(every_version: bool = False) -> Job:
@@ -131,7 +130,9 @@ def order_log_job(every_version: bool = False) -> Job:
 
     def step(batch: MicroBatch) -> None:
         with join_inputs(batch, ORDER_JOIN_SECONDS, hops=2) as changes:
-            batch.append(ORDER_LOG, order_log(changes, batch.dictionary(), batch.id, every_version))
+            may_withdraw = every_version or batch.id > 0
+            with cached(joined_order_lines(changes, batch.dictionary()), worthwhile=may_withdraw) as joined:
+                batch.append(ORDER_LOG, order_log(joined, batch.id, every_version))
 
     def define(context: JobContext) -> DataStreamWriter:
         changes = context.changes("order_info", "order_detail", "order_detail_activity", "order_detail_coupon")
