@@ -21,6 +21,7 @@ _ACTIVITIES = {
     "reviews": "comment_info",
 }
 _FUNNEL_STAGES = ("viewed", "carted", "ordered", "paid")
+LAPSED_AFTER_DAYS = 7
 
 
 def user_activity_daily(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -90,3 +91,19 @@ def user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("cohort_date", "day_offset", "cohort_size", "active_users")
         .withColumn("retention", F.expr("active_users / cohort_size"))
     )
+
+
+def returning_users_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, the users who visit, those seen for the first time, and those won back after a week or more away."""
+    views = read_page_views(spark, data_dir, "common.uid")
+    visits = views.select("common.uid", day_of_millis("ts").alias("visit_date")).dropna().distinct()
+    previous_visit = F.lag("visit_date").over(Window.partitionBy("uid").orderBy("visit_date"))
+    return (
+        visits.withColumn("days_away", F.datediff("visit_date", previous_visit) - 1)
+        .groupBy("visit_date")
+        .agg(
+            F.expr("count(*) AS visitors"),
+            F.expr("count_if(days_away IS NULL) AS first_seen"),
+            F.expr(f"count_if(days_away >= {LAPSED_AFTER_DAYS}) AS won_back"),
+        )
+    )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.cdc import audits, copies
-from tallyhouse.customers import facts
+from tallyhouse.customers import acquisition, facts
 from tallyhouse.dimensions import code_names, sync
 from tallyhouse.feeds import codes, people, profiles
 from tallyhouse.operators.keyed import union_all
@@ -51,6 +51,7 @@ OPTIONAL_JOBS = (
     lifecycle.lifecycle_job,
     lifecycle.unpaid_alert_job,
     provinces.province_job,
+    acquisition.first_purchase_job,
     copies.demultiplex_job,
     copies.dedup_job,
     copies.current_copy_job,

@@ -56,6 +56,7 @@ _WRITE_NOTHING = (
     identity.identity_stitching,
     engagement.conversion_funnel,
     engagement.user_retention,
+    engagement.returning_users_daily,
     attribution.order_attribution,
     segments.buyer_segments,
     automation.automated_traffic_detection,
