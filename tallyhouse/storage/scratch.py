@@ -37,7 +37,8 @@ def staged(rows: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> D
     """
     folder = scratch_folder(rows.sparkSession, purpose)
     rows.write.parquet(folder.path, partitionBy=list(partition_by))
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path).select(rows.columns)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+    return stored.select(rows.columns) if partition_by else stored
 
 
 def _scratch_root(spark: SparkSession) -> Folder:
