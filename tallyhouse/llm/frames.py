@@ -27,9 +27,12 @@ def with_lookup(rows: DataFrame, key: Column, table: DataFrame, spread_by: Colum
     added = [name for name in table.columns if name != "key"]
     table = staged(table, "lookup")
     size = table.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    packed = rows.drop(*added).select(F.struct("*").alias("row"), key.alias("key"), spread_by.alias("spread"))
+    rows = rows.drop(*added)
+    # Under neutral names, the caller's columns cannot clash with those of the join.
+    neutral = [f"_column{place}" for place in range(len(rows.columns))]
+    keyed = rows.select("*", key, spread_by).toDF(*neutral, "key", "spread")
     if size <= int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(_BROADCAST_BYTES))):
-        joined = packed.join(F.broadcast(table), "key", "left")
+        joined = keyed.join(F.broadcast(table), "key", "left")
     else:
-        joined = salted_join(packed, table, "key", spread_by="spread", how="left")
-    return joined.select("row.*", *added)
+        joined = salted_join(keyed, table, "key", spread_by="spread", how="left")
+    return joined.select(*neutral, *added).toDF(*rows.columns, *added)
