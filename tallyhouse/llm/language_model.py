@@ -8,7 +8,7 @@ n-grams, and exact counts for its few single tokens.
 import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pandas as pd
@@ -18,7 +18,17 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.bloom import build_filter, estimate_counts, scaled
 from tallyhouse.llm.frames import with_lookup
-from tallyhouse.llm.texts import GOLDEN, distinct, map_texts, run_starts, runs_of, scrambled, utf8, word_hashes
+from tallyhouse.llm.texts import (
+    GOLDEN,
+    distinct,
+    keep_batches_small,
+    map_texts,
+    run_starts,
+    runs_of,
+    scrambled,
+    utf8,
+    word_hashes,
+)
 from tallyhouse.storage.scratch import staged
 
 BROADCAST_BYTES = 192 << 20
@@ -26,6 +36,8 @@ SHARD_TEXT_BYTES = 4 << 20
 PARCEL_TEXT_BYTES = 8 << 20
 
 _KEYS_PER_FLUSH = 1 << 22
+_KEYS_PER_BATCH = 1 << 18
+_INDEX_BYTES_PER_SHARD = 16
 _END = np.array([GOLDEN])
 # A context seen c times gives its own continuations the weight _MOST_WEIGHT * c / (c + _HALF_TRUSTED_AT).
 _MOST_WEIGHT = 0.5
@@ -122,19 +134,19 @@ class LanguageModel:
         return documents.withColumn(output, map_texts("text", prepare, _score_type()))
 
     def _fetch(self) -> tuple[np.ndarray, ...]:
-        """The shards laid end to end, read one stored file at a time so that only one copy is ever held."""
-        filter_words = self.table.selectExpr("coalesce(sum(length(filter)), 0) div 8").first()[0]
-        # Word 0 stays empty and is the filter of every shard that has no row.
-        words, filled = np.zeros(1 + filter_words, np.uint64), 1
-        starts, lengths = np.zeros(self.shards, np.int64), np.ones(self.shards, np.uint64)
-        tokens, counts = bytearray(), bytearray()
-        for row in self.table.toLocalIterator():
-            own = np.frombuffer(row["filter"], np.uint64)
-            words[filled : filled + len(own)], starts[row.shard], lengths[row.shard] = own, filled, len(own)
-            filled += len(own)
-            tokens += row.tokens
-            counts += row.counts
-        return words, starts, lengths, np.frombuffer(tokens, np.uint64), np.frombuffer(counts, np.int64)
+        """The shards laid end to end in order, read one task's share at a time so that only one copy is held."""
+        sizes = np.zeros((2, self.shards), np.int64)
+        for shard, *own in self.table.selectExpr("shard", "length(filter) div 8", "length(tokens) div 8").collect():
+            sizes[:, shard] = own
+        # A shard without a row gets a filter of one empty word.
+        sizes[0] = np.maximum(sizes[0], 1)
+        filter_starts, token_starts = np.cumsum(sizes, axis=1) - sizes
+        words, tokens = (np.zeros(size, np.uint64) for size in sizes.sum(axis=1))
+        counts = np.zeros(len(tokens), np.int64)
+        for shard, *packed in self.table.select("shard", "filter", "tokens", "counts").toLocalIterator():
+            for whole, starts, part in zip((words, tokens, counts), (filter_starts, token_starts, token_starts), packed):
+                whole[starts[shard] :][: len(part) // 8] = np.frombuffer(part, whole.dtype)
+        return words, filter_starts, sizes[0].astype(np.uint64), tokens, counts
 
     def _with_routed_scores(self, documents: DataFrame, output: str, parcel_bytes: int) -> DataFrame:
         smoothing, shards = self.smoothing, self.shards
@@ -164,18 +176,23 @@ class LanguageModel:
         return with_lookup(documents, digest, scores, spread_by=F.spark_partition_id())
 
 
+@dataclass(frozen=True)
 class _Counts:
-    """The counts of some shards in memory: exact for tokens, probed from the filters for n-grams."""
+    """The counts of some shards in memory: probed from the filters for n-grams, exact for the ascending `tokens`."""
 
-    def __init__(self, words, starts, lengths, tokens, token_counts) -> None:
-        self._words, self._starts, self._lengths = words, starts, lengths
-        self._tokens, self._token_counts = pd.Index(tokens), np.append(token_counts, 0)
+    words: np.ndarray
+    starts: np.ndarray
+    lengths: np.ndarray
+    tokens: np.ndarray
+    token_counts: np.ndarray
 
     def __call__(self, keys: np.ndarray) -> np.ndarray:
-        counts, is_gram = np.empty(len(keys)), (keys & np.uint64(1)).astype(bool)
-        counts[~is_gram] = self._token_counts[self._tokens.get_indexer(keys[~is_gram])]
-        shards = scaled(keys[is_gram], np.uint64(len(self._starts)))
-        counts[is_gram] = estimate_counts(self._words, self._starts[shards], self._lengths[shards], keys[is_gram])
+        counts, is_gram = np.zeros(len(keys)), (keys & np.uint64(1)).astype(bool)
+        if len(self.tokens):
+            places = np.searchsorted(self.tokens[:-1], keys[~is_gram])
+            counts[~is_gram] = self.token_counts[places] * (self.tokens[places] == keys[~is_gram])
+        shards = scaled(keys[is_gram], np.uint64(len(self.starts)))
+        counts[is_gram] = estimate_counts(self.words, self.starts[shards], self.lengths[shards], keys[is_gram])
         return counts
 
 
@@ -189,20 +206,20 @@ def train_language_model(documents: DataFrame, order: int = 2, shard_bytes: int
 
     def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         runs = (_Grams(run, order).occurrences() for batch in batches for run in runs_of(batch[0]))
-        for keys in _regrouped(runs, _KEYS_PER_FLUSH):
-            keys.sort()
+        for keys in _sorted_stretches(runs):
             starts = run_starts(keys)
             keys, counts = keys[starts], np.diff(starts, append=len(keys)).astype(np.uint32)
             numbers, parts = _by_shard(keys, shards)
             packed = ([values[part].tobytes() for part in parts] for values in (keys, counts))
             yield pa.record_batch([numbers, *packed], ["shard", "keys", "counts"])
 
+    keep_batches_small(documents.sparkSession)
     partial = documents.select(utf8("text")).mapInArrow(count_partition, "shard long, keys binary, counts binary")
     layout = "shard long, filter binary, tokens binary, counts binary, total long"
     table = staged(partial.groupBy("shard").applyInArrow(_build_shard, layout), "language-model")
     sums = ("total", "length(tokens) div 8", "length(filter) + length(tokens) + length(counts)")
     tokens, types, size = table.selectExpr(*(f"coalesce(sum({term}), 0)" for term in sums)).first()
-    return LanguageModel(table, shards, size, _Smoothing(order, tokens, types))
+    return LanguageModel(table, shards, size + _INDEX_BYTES_PER_SHARD * shards, _Smoothing(order, tokens, types))
 
 
 def _build_shard(partial: pa.Table) -> pa.Table:
@@ -244,12 +261,19 @@ def _joined(packed: pa.ChunkedArray, dtype: type) -> np.ndarray:
     return np.frombuffer(b"".join(packed.to_pylist()), dtype)
 
 
-def _regrouped(arrays: Iterable[np.ndarray], size: int) -> Iterator[np.ndarray]:
-    pending = []
-    for array in arrays:
-        pending.append(array)
-        if sum(map(len, pending)) >= size:
-            merged, pending = np.concatenate(pending), []
-            yield merged
-    if pending:
-        yield np.concatenate(pending)
+def _sorted_stretches(arrays: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+    """Sort many keys at once, so that copies meet, but hand them on in short stretches of one reused buffer."""
+    buffer, filled = np.empty(_KEYS_PER_FLUSH, np.uint64), 0
+
+    def stretches(keys: np.ndarray) -> list[np.ndarray]:
+        return [keys[first : first + _KEYS_PER_BATCH] for first in range(0, len(keys), _KEYS_PER_BATCH)]
+
+    for keys in chain.from_iterable(map(stretches, arrays)):
+        if filled + len(keys) > len(buffer):
+            buffer[:filled].sort()
+            yield from stretches(buffer[:filled])
+            filled = 0
+        buffer[filled : filled + len(keys)] = keys
+        filled += len(keys)
+    buffer[:filled].sort()
+    yield from stretches(buffer[:filled])

@@ -7,13 +7,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 RUN_BYTES = 1 << 20
 _BYTES_PER_ROW = 64
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # The constants of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -28,6 +29,15 @@ def utf8(text: Column | str) -> Column:
     return F.coalesce(column.cast("string").cast("binary"), F.lit(b""))
 
 
+def keep_batches_small(spark: SparkSession) -> None:
+    """Have the session send Python a few runs at a time, unless its owner has chosen a batch size in bytes.
+
+    Spark's default suits short rows. With documents, each task would hold several copies of tens of megabytes.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, 2 * RUN_BYTES)
+
+
 def runs_of(texts: pa.Array | pa.ChunkedArray) -> Iterator[list[bytes]]:
     """The texts in order, about `RUN_BYTES` at a time. A longer text is never cut."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy() + _BYTES_PER_ROW, dtype=np.int64)
@@ -41,6 +51,7 @@ def map_texts(text: Column | str, prepare: Callable[[], RunFunction], result_typ
 
     `prepare` runs once per task and returns the function that gives one result for each text of a run.
     """
+    keep_batches_small(SparkSession.active())
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.texts import RunFunction, distinct, map_texts, runs_of
+from tallyhouse.llm.texts import RunFunction, distinct, keep_batches_small, map_texts, runs_of
 from tallyhouse.llm.training import (
     Adam,
     SampleBound,
@@ -105,6 +105,7 @@ def train_toxicity_model(documents: DataFrame, labels: DataFrame, bound: SampleB
 
 def log_count_ratios(examples: DataFrame) -> DataFrame:
     """For each `slot` that depends on the label, the log `ratio` of its shares of toxic and of other texts."""
+    keep_batches_small(examples.sparkSession)
     partial = examples.mapInArrow(_count_slots, "slot long, clean long, toxic long")
     counts = staged(partial.groupBy("slot").agg(F.expr("sum(clean) AS clean"), F.expr("sum(toxic) AS toxic")), "grams")
     totals = counts.where(F.col("slot") == _EVERY_TEXT).first()
