@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.functions.local_time import DAY_SECONDS, HOUR_SECONDS, day_of_seconds
+from tallyhouse.operators.keyed import Merge
 from tallyhouse.operators.timeline import Timeline
 from tallyhouse.sources.changes import parse_changes, read_changes, versions
 from tallyhouse.sources.messages import CHANGE_CAPTURE, Landing
-from tallyhouse.storage.tables import UpsertTable
+from tallyhouse.storage.upserts import UpsertTable
 from tallyhouse.streaming.job import JobContext, job
 from tallyhouse.streaming.runner import result_of
 
@@ -17,7 +18,7 @@ _LAG_MARKS = {"over_a_minute": 60, "over_an_hour": HOUR_SECONDS, "over_a_day": D
 STATUS_TRANSITIONS = UpsertTable(
     "ads_order_status_transition",
     "type string, new_status string, old_status string",
-    merge=lambda transitions: transitions.distinct(),
+    merge=Merge(("type", "new_status", "old_status"), lambda transitions: transitions.distinct()),
 )
 
 
@@ -81,7 +82,7 @@ def cdc_delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-@job("order_status_transitions", writes=[STATUS_TRANSITIONS])
+@job("order_status_transitions", reads=[CHANGE_CAPTURE], writes=[STATUS_TRANSITIONS])
 def status_transition_job(context: JobContext) -> DataStreamWriter:
     """Collect the combinations of change type, new and old order status that occur."""
     transitions = context.changes("order_info").selectExpr(

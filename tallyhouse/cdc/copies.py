@@ -9,7 +9,8 @@ from tallyhouse.operators.keyed import keep_latest, payload_digest, union_all
 from tallyhouse.session import cached
 from tallyhouse.sources.changes import VERSION_ORDER, classify_changes, parse_changes, source_folder, versions
 from tallyhouse.sources.messages import CHANGE_CAPTURE
-from tallyhouse.storage.tables import AppendTable, UpsertTable
+from tallyhouse.storage.tables import AppendTable
+from tallyhouse.storage.upserts import UpsertTable
 from tallyhouse.streaming.history import first_arrivals
 from tallyhouse.streaming.job import JobContext, MicroBatch, job
 from tallyhouse.streaming.runner import process_all, result_of
@@ -31,15 +32,16 @@ CURRENT_COPIES = UpsertTable(
 )
 
 
-@job("cdc_demultiplex", writes=[TABLE_LOGS, CHANGE_QUARANTINE])
+@job("cdc_demultiplex", reads=[CHANGE_CAPTURE], writes=[TABLE_LOGS, CHANGE_QUARANTINE])
 def demultiplex_job(context: JobContext) -> DataStreamWriter:
     """Land each source table's changes in a folder of its own, and all other messages in a quarantine."""
 
     def step(batch: MicroBatch) -> None:
         with cached(batch.rows.withColumn("payload", F.expr("if(outcome = 'ok', NULL, payload)"))) as messages:
             changes = messages.where("outcome = 'ok'").withColumn("source", source_folder())
-            batch.append(TABLE_LOGS, changes)
-            batch.append(CHANGE_QUARANTINE, messages.where("outcome != 'ok'"))
+            # These are the raw messages, sorted, and so are not published again.
+            TABLE_LOGS.append(batch.output, changes, batch.id)
+            CHANGE_QUARANTINE.append(batch.output, messages.where("outcome != 'ok'"), batch.id)
 
     return context.each_batch(classify_changes(context.messages(CHANGE_CAPTURE), context.warehouse.database), step)
 
@@ -55,7 +57,7 @@ def cdc_demultiplex(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-@job("cdc_redelivery_dedup", writes=[CLEAN_CHANGES])
+@job("cdc_redelivery_dedup", reads=[CHANGE_CAPTURE], writes=[CLEAN_CHANGES])
 def dedup_job(context: JobContext) -> DataStreamWriter:
     """Pass on the first copy of each change, however long after it a redelivery comes.
 
@@ -76,7 +78,7 @@ def cdc_redelivery_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return result_of(spark, data_dir, dedup_job).drop("arrived_at", "payload")
 
 
-@job("cdc_current_snapshot", writes=[CURRENT_COPIES])
+@job("cdc_current_snapshot", reads=[CHANGE_CAPTURE], writes=[CURRENT_COPIES])
 def current_copy_job(context: JobContext) -> DataStreamWriter:
     """Keep a current copy of every source table, in which the latest commit wins and not the latest arrival."""
     changes = context.changes().select("*", "data.id", source_folder().alias("source"))

@@ -8,15 +8,17 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from tallyhouse.cdc.copies import TABLE_LOGS, demultiplex_job
+from tallyhouse.cdc.copies import TABLE_LOGS
 from tallyhouse.plans.catalog import read_table, reclaimable
 from tallyhouse.plans.jobs import CORE_JOBS, OPTIONAL_JOBS, publishers, row_counts, select_jobs
 from tallyhouse.plans.reports import REPORTS, run_report
 from tallyhouse.session import build_session
 from tallyhouse.sources.changes import SHOP_DATABASE
 from tallyhouse.sources.dictionary import DictionarySource, JdbcDictionary, LandedDictionary
-from tallyhouse.sources.messages import TOPICS, Kafka, Landing, MessageSource
+from tallyhouse.sources.messages import TOPICS, Kafka, Landing
+from tallyhouse.sources.steps import steps_of
 from tallyhouse.storage.folder import Folder
+from tallyhouse.streaming.backlog import in_steps, keep_up, work_off
 from tallyhouse.streaming.job import Job, Warehouse, summary
 from tallyhouse.streaming.landing import landing_job
 from tallyhouse.streaming.runner import catch_up, run_until_stopped
@@ -43,30 +45,37 @@ def _list(_: argparse.Namespace) -> None:
 
 
 def _run(options: argparse.Namespace) -> None:
-    jobs = select_jobs(options.jobs, with_upstream=not options.only)
-    if options.publish:
-        jobs += publishers(jobs, _kafka(options) if options.publish == "kafka" else None)
-    if options.parse_once and not options.only and demultiplex_job not in jobs:
-        jobs.append(demultiplex_job)
-    messages, dictionary, spark = _messages(options), _dictionary(options), _session(options)
+    jobs = select_jobs(options.jobs, with_upstream=not options.only, parse_once=options.parse_once)
+    if options.publish == "kafka":
+        jobs += publishers(jobs, _kafka(options))
+    if not options.landing:
+        raise ValueError("name the input with --landing; the command `land` fills that folder from Kafka")
+    spark = _session(options)
     warehouse = Warehouse(
-        messages,
-        dictionary,
+        Landing(options.landing),
+        _dictionary(options),
         output=Folder(spark, options.output),
         progress=Folder(spark, options.progress),
         start=options.start,
         parallelism=options.parallelism,
         database=options.database,
         change_log=TABLE_LOGS if options.parse_once else None,
+        publishing=options.publish is not None,
     )
-    _work(warehouse, jobs, options.every, options.final)
+    if options.step_size is None:
+        _work(warehouse, jobs, options.every, options.final)
+    else:
+        _work_in_steps(in_steps(warehouse, steps_of(lambda _: options.step_size)), jobs, options.every, options.final)
+    _print_counts(warehouse, select_jobs(options.jobs, with_upstream=not options.only))
 
 
 def _land(options: argparse.Namespace) -> None:
     spark = _session(options)
     landing, progress = Folder(spark, options.landing), Folder(spark, options.progress)
-    warehouse = Warehouse(_kafka(options), LandedDictionary(Landing(landing.path)), landing, progress)
-    _work(warehouse, [landing_job(TOPICS[name]) for name in options.topics], options.every)
+    warehouse = Warehouse(_kafka(options), LandedDictionary(Landing(landing.path)), landing, progress, options.start)
+    jobs = [landing_job(TOPICS[name]) for name in options.topics]
+    _work(warehouse, jobs, options.every)
+    _print_counts(warehouse, jobs)
 
 
 def _report(options: argparse.Namespace) -> None:
@@ -88,8 +97,18 @@ def _reclaimable(options: argparse.Namespace) -> None:
 def _work(warehouse: Warehouse, jobs: Sequence[Job], interval: str | None, input_ended: bool = False) -> None:
     if interval:
         run_until_stopped(warehouse, jobs, interval)
-        return
-    catch_up(warehouse, jobs, input_ended)
+    else:
+        catch_up(warehouse, jobs, input_ended)
+
+
+def _work_in_steps(warehouse: Warehouse, jobs: Sequence[Job], interval: str | None, input_ended: bool) -> None:
+    if interval:
+        keep_up(warehouse, jobs, warehouse.spark.sql(f"SELECT INTERVAL '{interval}'").first()[0].total_seconds())
+    else:
+        work_off(warehouse, jobs, input_ended)
+
+
+def _print_counts(warehouse: Warehouse, jobs: Sequence[Job]) -> None:
     for job, row_count in row_counts(warehouse, jobs).collect():
         print(f"{job}\t{row_count}")
 
@@ -104,19 +123,9 @@ def _kafka(options: argparse.Namespace) -> Kafka:
     return Kafka(options.kafka, _settings_in(options.kafka_options))
 
 
-def _messages(options: argparse.Namespace) -> MessageSource:
-    if options.kafka:
-        return _kafka(options)
-    if not options.landing:
-        raise ValueError("name the input with --landing or --kafka")
-    return Landing(options.landing, options.files_per_batch)
-
-
 def _dictionary(options: argparse.Namespace) -> DictionarySource:
     if options.jdbc_url:
         return JdbcDictionary(options.jdbc_url, _settings_in(options.jdbc_properties))
-    if not options.landing:
-        raise ValueError("name the dictionary with --landing or --jdbc-url")
     return LandedDictionary(Landing(options.landing))
 
 
@@ -142,6 +151,7 @@ def _parser() -> argparse.ArgumentParser:
         "--progress": "the folder of the jobs' checkpoints and state",
     }
     every = {"metavar": "INTERVAL", "help": "keep running, with one micro-batch per interval such as '1 minute'"}
+    start = {"choices": ["earliest", "latest"], "default": "earliest", "help": "where a new job begins"}
     settings_file = {"type": Path, "metavar": "FILE", "help": "KEY=VALUE lines for the connector, such as credentials"}
 
     def add_command(command, purpose: str, *required_folders: str) -> argparse.ArgumentParser:
@@ -157,16 +167,16 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("jobs", nargs="*", metavar="JOB", help="default: all core jobs")
     run.add_argument("--only", action="store_true", help="leave out the jobs upstream, because they run elsewhere")
     run.add_argument("--landing", metavar="FOLDER", help=folders["--landing"])
-    run.add_argument("--files-per-batch", type=int, metavar="N", help="work off landed files in steps, oldest first")
-    run.add_argument("--kafka", metavar="BROKERS", help="read the topics from Kafka instead")
+    run.add_argument("--step-size", type=int, metavar="N", help="take at most N messages of a topic per micro-batch")
+    run.add_argument("--kafka", metavar="BROKERS", help="where --publish kafka sends the messages")
     run.add_argument("--kafka-options", **settings_file)
     run.add_argument("--jdbc-url", metavar="URL", help="read the dictionary from the shop's database instead")
     run.add_argument("--jdbc-properties", **settings_file)
     run.add_argument("--database", default=SHOP_DATABASE, help="the database whose changes count")
-    run.add_argument("--start", choices=["earliest", "latest"], default="earliest", help="where a new job begins")
+    run.add_argument("--start", **start)
     run.add_argument("--parallelism", type=int, metavar="N", help="shuffle partitions")
-    run.add_argument("--parse-once", action="store_true", help="feed the facts from the demultiplexed change log")
-    run.add_argument("--publish", choices=["json", "kafka"], help="also hand the facts on as JSON messages")
+    run.add_argument("--no-parse-once", dest="parse_once", action="store_false", help="let each job scan ods_db itself")
+    run.add_argument("--publish", choices=["files", "kafka"], help="also hand the facts on as JSON messages")
     ending = run.add_mutually_exclusive_group()
     ending.add_argument("--every", **every)
     ending.add_argument("--final", action="store_true", help="also settle the entry pages that are still waiting")
@@ -175,6 +185,7 @@ def _parser() -> argparse.ArgumentParser:
     land.add_argument("topics", nargs="+", choices=TOPICS, metavar="TOPIC")
     land.add_argument("--kafka", required=True, metavar="BROKERS")
     land.add_argument("--kafka-options", **settings_file)
+    land.add_argument("--start", **start)
     land.add_argument("--every", **every)
 
     report = add_command(_report, "compute and store batch reports", "--landing", "--output")

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.functions.local_time import day_of_seconds
-from tallyhouse.operators.keyed import union_all
-from tallyhouse.storage.tables import UpsertTable
+from tallyhouse.operators.keyed import aggregated, union_all
+from tallyhouse.storage.upserts import UpsertTable
 from tallyhouse.streaming.job import JobContext, job
 from tallyhouse.streaming.runner import result_of
 from tallyhouse.trade.orders import ORDER_LINES, order_fact_job, pre_process_job
@@ -22,7 +22,7 @@ def _firsts_per_day(firsts: DataFrame) -> DataFrame:
 FIRST_PURCHASES = UpsertTable(
     "dws_trade_first_purchase",
     "user_id string, step string, ts bigint",
-    merge=lambda steps: steps.groupBy("user_id", "step").agg(F.min("ts").alias("ts")),
+    merge=aggregated(["user_id", "step"], ts="min"),
     view=_firsts_per_day,
 )
 

@@ -9,8 +9,10 @@ from tallyhouse.operators.keyed import first_by_key, union_all
 from tallyhouse.session import cached
 from tallyhouse.sources.changes import VERSION_ORDER, VERSION_TYPES, first_inserts, is_of, read_changes
 from tallyhouse.sources.dictionary import DICTIONARY_TABLE, read_dictionary, with_name
+from tallyhouse.sources.messages import CHANGE_CAPTURE
 from tallyhouse.storage.scratch import staged
-from tallyhouse.storage.tables import AppendTable, UpsertTable
+from tallyhouse.storage.tables import AppendTable
+from tallyhouse.storage.upserts import UpsertTable
 from tallyhouse.streaming.job import JobContext, MicroBatch, job
 from tallyhouse.streaming.runner import result_of
 
@@ -123,7 +125,7 @@ def name_codes(codes: DataFrame, edits: DataFrame, dictionary: DataFrame) -> Dat
     )
 
 
-@job("dictionary_live_refresh", writes=[NAMED_CODES])
+@job("dictionary_live_refresh", reads=[CHANGE_CAPTURE], writes=[NAMED_CODES])
 def live_names_job(context: JobContext) -> DataStreamWriter:
     """Name the codes of carts, orders, payments, refunds and ratings while the dictionary is being edited.
 

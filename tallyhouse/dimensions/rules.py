@@ -16,13 +16,11 @@ from tallyhouse.sources.changes import UPSERT_TYPES
 from tallyhouse.sources.messages import ROUTING_RULES, MessageSource
 
 DEFAULT_KEY = "id"
-# Every sink table is a write of its own in each micro-batch; this many rules means a broken configuration.
-MAX_DISTINCT_RULES = 10_000
 
 
-def rule_periods(messages: DataFrame) -> DataFrame:
-    """Each usable rule with the period of arrival time, `valid_from` up to `valid_to`, in which it is in force."""
-    edits = with_object(messages, "body", "payload", f"before {FIELDS}, after {FIELDS}").selectExpr(
+def rule_edits(messages: DataFrame) -> DataFrame:
+    """Each message as an edit of the rule of `source_table`, which is null if the message means nothing."""
+    return with_object(messages, "body", "payload", f"before {FIELDS}, after {FIELDS}").selectExpr(
         "coalesce(body.after.source_table, body.before.source_table) AS source_table",
         "body.after.source_table IS NOT NULL AS sets_rule",
         "body.after.sink_table",
@@ -31,10 +29,15 @@ def rule_periods(messages: DataFrame) -> DataFrame:
         "msg_id AS rule_id",
         "arrived_at AS valid_from",
     )
+
+
+def rule_periods(messages: DataFrame) -> DataFrame:
+    """Each usable rule with the period of arrival time, `valid_from` up to `valid_to`, in which it is in force."""
     newest_first = Window.partitionBy("source_table").orderBy(F.desc("rule_id"))
     later_edits = newest_first.rowsBetween(Window.unboundedPreceding, -1)
     return (
-        edits.where("source_table IS NOT NULL")
+        rule_edits(messages)
+        .where("source_table IS NOT NULL")
         .withColumn("valid_to", F.min("valid_from").over(later_edits))
         .where("sets_rule AND sink_table IS NOT NULL AND size(array_except(key_columns, sink_columns)) = 0")
         .where("valid_to IS NULL OR valid_from < valid_to")
@@ -61,20 +64,21 @@ class Router:
 
     @classmethod
     def of(cls, rules: DataFrame) -> "Router":
-        """A sink table gets every column that any of the rules gives it."""
-        distinct = rules.groupBy("source_table", "sink_table", "sink_columns").agg(
-            F.expr("min(rule_id) AS rule_id"), F.expr("count(*) AS periods")
+        """A sink table gets every column that any of the rules gives it.
+
+        However often the rules were edited, one row is fetched for each column that a source feeds to a sink.
+        """
+        columns = rules.select("*", F.posexplode("sink_columns").alias("place", "name"))
+        distinct = columns.groupBy("source_table", "sink_table", "name").agg(
+            F.expr("min(struct(rule_id, place)) AS first_listed"), F.expr("count_if(place = 0) AS periods")
         )
-        listed = distinct.orderBy("rule_id").take(MAX_DISTINCT_RULES + 1)
-        if len(listed) > MAX_DISTINCT_RULES:
-            raise ValueError(f"{ROUTING_RULES.name} holds more than {MAX_DISTINCT_RULES} different rules")
+        listed = sorted(distinct.collect(), key=lambda column: column.first_listed)
         sink_columns: dict[str, list[str]] = {}
-        for rule in listed:
-            known = sink_columns.get(rule.sink_table, [])
-            sink_columns[rule.sink_table] = list(dict.fromkeys(known + rule.sink_columns))
-        if sum(rule.periods for rule in listed) <= BROADCAST_ROW_LIMIT:
+        for sink_table, name in dict.fromkeys((column.sink_table, column.name) for column in listed):
+            sink_columns.setdefault(sink_table, []).append(name)
+        if sum(column.periods for column in listed) <= BROADCAST_ROW_LIMIT:
             rules = F.broadcast(rules)
-        return cls(rules, sorted({rule.source_table for rule in listed}), sink_columns)
+        return cls(rules, sorted({column.source_table for column in listed}), sink_columns)
 
     def route(self, changes: DataFrame) -> DataFrame:
         """The inserts and updates that meet a rule on arrival, with that rule and their key `pk`.

@@ -13,10 +13,11 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.keyed import union_all
+from tallyhouse.operators.keyed import Merge, union_all
 from tallyhouse.session import concurrently
 from tallyhouse.storage.folder import Folder
-from tallyhouse.storage.tables import UpsertTable, current_version, no_rows
+from tallyhouse.storage.tables import current_version, no_rows
+from tallyhouse.storage.upserts import UpsertTable
 
 _HOME = "dim"
 _LONG_FORM = "sink_table string, pk string, column_name string, column_value string"
@@ -59,7 +60,7 @@ class Dimension:
         return UpsertTable(
             f"{_HOME}/{stored_name(self.name)}",
             ", ".join(fields),
-            merge=self._merge,
+            merge=Merge(("_pk",), self._merge),
             view=lambda rows: rows.drop("_pk", "_written"),
         )
 

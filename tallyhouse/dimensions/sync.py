@@ -4,22 +4,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyhouse.dimensions.rules import Router, final_rules, read_rules
+from tallyhouse.dimensions.rules import Router, final_rules, read_rules, rule_periods
 from tallyhouse.dimensions.store import DIMENSIONS, Dimension, long_form
-from tallyhouse.operators.keyed import latest_by_key
+from tallyhouse.operators.keyed import latest_by_key, union_all
 from tallyhouse.session import cached, concurrently
 from tallyhouse.sources.changes import VERSION_ORDER, parse_changes, read_changes
-from tallyhouse.sources.messages import CHANGE_CAPTURE, Landing
+from tallyhouse.sources.messages import CHANGE_CAPTURE, ROUTING_RULES, Landing
 from tallyhouse.storage.scratch import folder_or_scratch, staged
+from tallyhouse.storage.tables import AppendTable
 from tallyhouse.streaming.job import JobContext, MicroBatch, job
 from tallyhouse.streaming.runner import result_of
 
 _ROUTED = ("sink_table", "pk", "sink_columns", "data", "ts", "msg_id")
+_RULE_MESSAGES = AppendTable("rule_messages", ROUTING_RULES.schema)
+
+
+def _rules_so_far(batch: MicroBatch) -> DataFrame:
+    """Every rule message that the job has ever seen. Each batch hands them to the next, since topics expire."""
+    messages = batch.warehouse.messages.read(batch.spark, ROUTING_RULES)
+    if batch.id:
+        messages = messages.unionByName(_RULE_MESSAGES.read_batch(batch.state, batch.id - 1)).distinct()
+    _RULE_MESSAGES.append(batch.state, messages, batch.id)
+    return _RULE_MESSAGES.read_batch(batch.state, batch.id)
 
 
 def _sync(batch: MicroBatch) -> None:
-    router = Router.of(read_rules(batch.spark, batch.warehouse.messages))
-    changes = parse_changes(batch.rows, router.source_tables, batch.warehouse.database)
+    router = Router.of(rule_periods(_rules_so_far(batch)))
+    is_parsed = batch.warehouse.change_log is not None
+    changes = batch.rows if is_parsed else parse_changes(batch.rows, router.source_tables, batch.warehouse.database)
     with cached(router.route(changes).select(*_ROUTED)) as routed:
         # At most one name per rule.
         changed = {row.sink_table for row in routed.select("sink_table").distinct().collect()}
@@ -32,13 +44,17 @@ def _sync(batch: MicroBatch) -> None:
         concurrently(batch.spark, upsert, router.sink_columns)
 
 
-@job("dim_sync", writes=[DIMENSIONS])
+@job("dim_sync", reads=[CHANGE_CAPTURE, ROUTING_RULES], writes=[DIMENSIONS])
 def dimension_sync_job(context: JobContext) -> DataStreamWriter:
     """Upsert changes into the dimension tables, each by the rule that was in force when it arrived.
 
-    The rules are read again for every micro-batch, so editing them needs no restart.
+    Every micro-batch adds the newest rule messages to the job's state, so editing rules needs no restart.
     """
-    return context.each_batch(context.messages(CHANGE_CAPTURE), _sync)
+    # Raw messages are parsed in the batch, where the rules tell which tables to look for.
+    changes = context.messages(CHANGE_CAPTURE) if context.warehouse.change_log is None else context.changes()
+    # An edit only starts a micro-batch. That reads the whole topic, so no change overtakes a rule that came before.
+    edits = context.messages(ROUTING_RULES).select("arrived_at")
+    return context.each_batch(union_all([changes, edits]), _sync)
 
 
 def dim_sync(spark: SparkSession, data_dir: str) -> DataFrame:

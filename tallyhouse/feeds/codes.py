@@ -12,7 +12,7 @@ from tallyhouse.streaming.runner import result_of
 RESOLVED_CODES = AppendTable("feed_resolved_code", "id string, dic_name string")
 
 
-@job("code_lookup", writes=[RESOLVED_CODES])
+@job("code_lookup", reads=[CODE_FEED], writes=[RESOLVED_CODES])
 def code_lookup_job(context: JobContext) -> DataStreamWriter:
     """Give each code in the feed its name from the dictionary; codes must match exactly."""
 

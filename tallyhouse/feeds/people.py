@@ -9,7 +9,7 @@ from tallyhouse.functions.values import as_integer
 from tallyhouse.operators.joins import join_within
 from tallyhouse.operators.keyed import keep_latest, latest_by_key, union_all
 from tallyhouse.sources.messages import AGE_FEED, NAME_FEED
-from tallyhouse.storage.tables import UpsertTable
+from tallyhouse.storage.upserts import UpsertTable
 from tallyhouse.streaming.history import join_inputs
 from tallyhouse.streaming.job import JobContext, MicroBatch, job
 from tallyhouse.streaming.runner import result_of
@@ -49,7 +49,7 @@ def person_versions(names: DataFrame, ages: DataFrame) -> DataFrame:
     return union_all([latest, matched])
 
 
-@job("feed_left_join_upsert", writes=[PEOPLE])
+@job("feed_left_join_upsert", reads=[AGE_FEED, NAME_FEED], writes=[PEOPLE])
 def people_job(context: JobContext) -> DataStreamWriter:
     """Keep each person's latest name, with the latest age that arrived within ten seconds of it."""
 

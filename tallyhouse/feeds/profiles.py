@@ -8,7 +8,8 @@ from tallyhouse.functions.json_text import with_object
 from tallyhouse.functions.values import as_integer
 from tallyhouse.operators.keyed import keep_latest
 from tallyhouse.sources.messages import PROFILE_CHANGELOG
-from tallyhouse.storage.tables import AppendTable, UpsertTable
+from tallyhouse.storage.tables import AppendTable
+from tallyhouse.storage.upserts import UpsertTable
 from tallyhouse.streaming.job import JobContext, job
 from tallyhouse.streaming.runner import result_of
 
@@ -38,13 +39,13 @@ def _with_profile(messages: DataFrame) -> DataFrame:
     return parsed.select("*", "profile.name", as_integer("profile.age", "int").alias("age"))
 
 
-@job("changelog_append_read", writes=[PROFILE_VERSIONS])
+@job("changelog_append_read", reads=[PROFILE_CHANGELOG], writes=[PROFILE_VERSIONS])
 def profile_log_job(context: JobContext) -> DataStreamWriter:
     """Record every version in the profile stream, replacing nothing."""
     return context.appending(profile_versions(context.messages(PROFILE_CHANGELOG)), PROFILE_VERSIONS)
 
 
-@job("changelog_compaction", writes=[PROFILES])
+@job("changelog_compaction", reads=[PROFILE_CHANGELOG], writes=[PROFILES])
 def profile_table_job(context: JobContext) -> DataStreamWriter:
     """Merge the profile stream's upserts and tombstones into its current table."""
     return context.upserting(profile_upserts(context.messages(PROFILE_CHANGELOG)), PROFILES)

@@ -1,6 +1,7 @@
 """One row per key, by aggregation: a hot key is reduced in every input task before anything is shuffled."""
 
 from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -22,9 +23,25 @@ def latest_by_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return _one_per_key(rows, keys, order, F.max_by)
 
 
-def keep_latest(keys: Sequence[str], order: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
-    """`latest_by_key` as the merge rule of an upsert table."""
-    return lambda rows: latest_by_key(rows, keys, order)
+@dataclass(frozen=True)
+class Merge:
+    """The rule of an upsert table: `reduce` leaves one row per `key` of any rows, and must be associative."""
+
+    key: Sequence[str]
+    reduce: Callable[[DataFrame], DataFrame]
+
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        return self.reduce(rows)
+
+
+def keep_latest(keys: Sequence[str], order: Sequence[str]) -> Merge:
+    return Merge(tuple(keys), lambda rows: latest_by_key(rows, keys, order))
+
+
+def aggregated(keys: Sequence[str], **functions: str) -> Merge:
+    """Merge each named column with its SQL aggregate function, as in `views="sum"`."""
+    terms = [f"{function}({name}) AS {name}" for name, function in functions.items()]
+    return Merge(tuple(keys), lambda rows: rows.groupBy(*keys).agg(*map(F.expr, terms)))
 
 
 def payload_digest() -> Column:

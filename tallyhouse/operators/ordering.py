@@ -3,12 +3,31 @@
 from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.session import pieces_for
+from tallyhouse.storage.folder import Folder
+from tallyhouse.storage.scratch import scratch_folder, staged_in
 
 _BUCKETS_PER_SCORE = 64
+# Spark's increasing ids hold the partition above these bits, and the row within it below.
+_ROW_BITS = 33
+
+
+def with_row_number(
+    rows: DataFrame, name: str, order: Sequence[Column | str], folder: Folder | None = None
+) -> DataFrame:
+    """Number all rows from 1, by a sort in ranges that is stored in `folder` or else in scratch space."""
+    ordered = rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id())
+    placed = staged_in(folder or scratch_folder(rows.sparkSession, "ordered"), ordered)
+    placed = placed.withColumn("_range", F.shiftright(name, _ROW_BITS))
+
+    # One row per shuffle partition passes through this window and the broadcast.
+    ahead = F.sum("count").over(Window.orderBy("_range")) - F.col("count")
+    offsets = placed.groupBy("_range").count().select("_range", ahead.alias("_ahead"))
+    number = F.col("_ahead") + F.col(name) % (1 << _ROW_BITS) + 1
+    return placed.join(F.broadcast(offsets), "_range").select(*rows.columns, number.alias(name))
 
 
 def with_running_max(rows: DataFrame, name: str, value: str, order: str) -> DataFrame:

@@ -12,11 +12,11 @@ from tallyhouse.dimensions import code_names, sync
 from tallyhouse.feeds import codes, people, profiles
 from tallyhouse.operators.keyed import union_all
 from tallyhouse.sources.dictionary import LandedDictionary
-from tallyhouse.sources.messages import Kafka, Landing
+from tallyhouse.sources.messages import CHANGE_CAPTURE, Kafka, Landing
 from tallyhouse.storage.scratch import folder_or_scratch
 from tallyhouse.storage.tables import AppendTable
 from tallyhouse.streaming.job import Job, Output, Warehouse
-from tallyhouse.streaming.publish import publish_to_files, publish_to_kafka
+from tallyhouse.streaming.publish import publish_to_kafka
 from tallyhouse.streaming.runner import catch_up
 from tallyhouse.trade import carts, coupons, lifecycle, orders, payments, provinces, refunds
 from tallyhouse.traffic import bounces, quality, split, visits, windowed
@@ -46,6 +46,8 @@ OPTIONAL_JOBS = (
     windowed.page_count_job,
     windowed.first_window_job,
     windowed.search_word_job,
+    bounces.silent_bounce_job,
+    orders.retraction_job,
     orders.latest_lines_job,
     refunds.latest_refund_job,
     lifecycle.lifecycle_job,
@@ -71,25 +73,30 @@ TABLES = {table.name: table for job in JOBS.values() for table in job.writes}
 _WRITERS = {table.name: job for job in JOBS.values() for table in job.writes}
 
 
-def select_jobs(names: Sequence[str] = (), with_upstream: bool = True) -> list[Job]:
-    """The named jobs, or the core jobs, and by default those whose output they read."""
+def select_jobs(names: Sequence[str] = (), with_upstream: bool = True, parse_once: bool = False) -> list[Job]:
+    """The named jobs, or the core jobs, and by default those whose output they read.
+
+    With `parse_once`, the jobs on the change stream read it from the demultiplexer.
+    """
+    writers = _WRITERS | ({CHANGE_CAPTURE.name: copies.demultiplex_job} if parse_once else {})
     known = JOBS | dict.fromkeys(_SPLIT_STREAMS, split.full_split_job)
     if unknown := [name for name in names if name not in known]:
         raise ValueError(f"unknown job {', '.join(unknown)}; choose from {', '.join(sorted(known))}")
 
     def with_its_upstream(job: Job) -> Iterable[Job]:
-        for table in job.reads if with_upstream else ():
-            yield from with_its_upstream(_WRITERS[table.name])
+        for source in job.reads if with_upstream else ():
+            if writers.get(source.name, job) is not job:
+                yield from with_its_upstream(writers[source.name])
         yield job
 
     chosen = [known[name] for name in names] or CORE_JOBS
     return list(dict.fromkeys(needed for job in chosen for needed in with_its_upstream(job)))
 
 
-def publishers(jobs: Sequence[Job], kafka: Kafka | None = None) -> list[Job]:
-    """Jobs that hand on the facts that `jobs` write: to `kafka`, or without it as JSON files."""
-    tables = [table for job in jobs for table in job.writes if isinstance(table, AppendTable)]
-    return [publish_to_kafka(table, kafka) if kafka else publish_to_files(table) for table in tables]
+def publishers(jobs: Sequence[Job], kafka: Kafka) -> list[Job]:
+    """Jobs that send to `kafka` the messages that `jobs` publish."""
+    facts = [table for job in jobs if job is not copies.demultiplex_job for table in job.writes]
+    return [publish_to_kafka(table, kafka) for table in facts if isinstance(table, AppendTable)]
 
 
 def row_counts(warehouse: Warehouse, jobs: Sequence[Job]) -> DataFrame:
@@ -103,9 +110,8 @@ def row_counts(warehouse: Warehouse, jobs: Sequence[Job]) -> DataFrame:
 
 def run_jobs(warehouse: Warehouse, names: Sequence[str] = (), input_ended: bool = False) -> DataFrame:
     """Bring the named jobs, or all core jobs, up to date, and report what their tables now hold."""
-    jobs = select_jobs(names)
-    catch_up(warehouse, jobs, input_ended)
-    return row_counts(warehouse, jobs)
+    catch_up(warehouse, select_jobs(names, parse_once=warehouse.change_log is not None), input_ended)
+    return row_counts(warehouse, select_jobs(names))
 
 
 def warehouse_run(
@@ -119,12 +125,14 @@ def warehouse_run(
 ) -> DataFrame:
     """Run the named jobs, or all core jobs, to the end of a landing folder, and count the rows of each.
 
+    The change stream is read and parsed once, and each job takes only its own tables from the result.
     Called again with the same output and progress folders, the jobs resume and process only what is new.
     """
     landing = Landing(data_dir)
     output = folder_or_scratch(spark, output_dir, "tables")
     progress = folder_or_scratch(spark, progress_dir, "progress")
-    warehouse = Warehouse(landing, LandedDictionary(landing), output, progress, start, parallelism)
+    dictionary = LandedDictionary(landing)
+    warehouse = Warehouse(landing, dictionary, output, progress, start, parallelism, change_log=copies.TABLE_LOGS)
     return run_jobs(warehouse, names, input_ended=True)
 
 

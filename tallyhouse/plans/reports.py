@@ -62,6 +62,10 @@ _WRITE_NOTHING = (
     automation.automated_traffic_detection,
     drills.traffic_chain_restart,
     drills.trade_chain_restart,
+    drills.dim_sync_restart,
+    drills.backlog_catch_up,
+    drills.trade_message_chain,
+    drills.traffic_message_chain,
 )
 
 REPORTS = {report.__name__: report for report in _WRITE_THEIR_RESULT + _WRITE_A_BY_PRODUCT + _WRITE_NOTHING}

@@ -14,6 +14,8 @@ _SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # All jobs together use far more than the default 100 generated classes, and would compile them anew each time.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A message that repeats a key is still a JSON object.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # Recording a Python call site for every column expression slows down the planning of each micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -21,6 +21,7 @@ VERSION_TYPES = (*UPSERT_TYPES, "delete")
 VERSION_ORDER = ("ts", "msg_id")
 
 _ENVELOPE = f"`database` string, `table` string, type string, ts string, data {FIELDS}, old {FIELDS}"
+_LONGEST_SPELLED_NAME = 120
 
 
 def classify_changes(messages: DataFrame, database: str = SHOP_DATABASE) -> DataFrame:
@@ -84,9 +85,22 @@ def data_fields(*names: str, **renamed: str) -> list[Column]:
     return [F.expr(f"data['{name}'] AS `{alias}`") for alias, name in aliases.items()]
 
 
-def source_folder(table: Column | str = "source_table") -> Column:
-    """A folder name for a source table that is safe whatever the message calls it."""
-    return F.substring(F.regexp_replace(table, "^$|[^A-Za-z0-9_]", "_"), 1, 128)
+def with_fields_only(changes: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Cut `data` down to the fields that a join reads, before it caches and files the changes."""
+    return changes.withColumn("data", F.map_filter("data", lambda field, _: field.isin(*fields))).drop("arrived_at")
+
+
+def source_folder(table: Column | None = None) -> Column:
+    """A folder name that is safe whatever a message calls its table, and differs for different tables.
+
+    A lower-case identifier stays as it is. Any other name is spelled in hexadecimal or, if too long, digested.
+    """
+    table = F.col("source_table") if table is None else table
+    return (
+        F.when(F.octet_length(table) > _LONGEST_SPELLED_NAME, F.concat(F.lit("sha256-"), F.sha2(table, 256)))
+        .when(table.rlike(r"\A[a-z0-9_]+\z"), table)
+        .otherwise(F.concat(F.lit("hex-"), F.lower(F.hex(table))))
+    )
 
 
 def is_of(table: str) -> Column:

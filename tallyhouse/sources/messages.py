@@ -1,6 +1,6 @@
 """The raw message streams, and the two places they can be read from: a landing folder or Kafka."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 
@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from tallyhouse.storage.folder import Folder
 
 _COLUMN_TYPES = {"msg_id": "bigint", "arrived_at": "timestamp", "msg_key": "string", "payload": "string"}
-_MAX_KAFKA_PARTITIONS = 1 << 14
 
 
 @dataclass(frozen=True)
@@ -24,10 +23,14 @@ class Topic:
     def schema(self) -> str:
         return ", ".join(f"{column} {_COLUMN_TYPES[column]}" for column in self.columns)
 
+    @property
+    def is_numbered(self) -> bool:
+        return "msg_id" in self.columns
+
     @property
     def position(self) -> str:
         """SQL for a message's place in the stream."""
-        return "msg_id" if "msg_id" in self.columns else "unix_micros(arrived_at)"
+        return "msg_id" if self.is_numbered else "unix_micros(arrived_at)"
 
 
 APP_LOG = Topic("ods_log", ("msg_id", "arrived_at", "payload"))
@@ -62,42 +65,41 @@ class MessageSource(Protocol):
 class Landing:
     """A folder with one Parquet file or folder, `<topic>.parquet`, per topic.
 
-    By default a micro-batch takes all new files, so their order and overlap do not matter. Set
-    `max_files_per_batch` to work off a backlog in steps, if the files were landed in stream order.
+    A micro-batch takes all new files, so their order and overlap do not matter. `sources.steps` bounds its size.
     """
 
     path: str
-    max_files_per_batch: int | None = None
 
     def location(self, name: str) -> str:
         return f"{self.path.rstrip('/')}/{landed_name(name)}"
 
     def read(self, spark: SparkSession, topic: Topic) -> DataFrame:
-        return spark.read.schema(topic.schema).parquet(self.location(topic.name)).select(*topic.columns)
+        reader = spark.read.schema(topic.schema).option("recursiveFileLookup", True)
+        return reader.parquet(self.location(topic.name))
 
     def follow(self, topic: Topic, progress: Folder, skip_backlog: bool) -> DataFrame:
-        spark = progress.spark
-        reader = spark.readStream.schema(topic.schema).option("recursiveFileLookup", True)
-        if self.max_files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
+        reader = progress.spark.readStream.schema(topic.schema).option("recursiveFileLookup", True)
         # The streaming file source accepts a single file only behind a glob pattern.
         stream = reader.parquet(self.location("{" + topic.name + "}"))
+        return past_backlog(stream, topic, progress, skip_backlog, lambda: self.read(progress.spark, topic))
+
 
-        bookmark = f"start-of-{topic.name}"
-        if skip_backlog and not (progress / bookmark).exists():
-            newest = self.read(spark, topic).selectExpr(f"max({topic.position}) AS position")
-            with progress.publishing(bookmark) as draft:
-                newest.write.parquet(draft.path)
-        if not (progress / bookmark).exists():
-            return stream
-        skipped = spark.read.parquet((progress / bookmark).path).first().position
-        return stream if skipped is None else stream.where(f"{topic.position} > {skipped}")
+def past_backlog(
+    stream: DataFrame, topic: Topic, progress: Folder, skip_backlog: bool, backlog: Callable[[], DataFrame]
+) -> DataFrame:
+    """The stream without the `backlog` that the job skips now, or skipped on its first start."""
+    bookmark = f"start-of-{topic.name}"
+    if skip_backlog:
+        progress.write_note(bookmark, backlog().selectExpr(f"max({topic.position})").first()[0])
+    skipped = progress.read_note(bookmark)
+    return stream if skipped is None else stream.where(f"{topic.position} > {skipped}")
 
 
 @dataclass(frozen=True)
 class Kafka:
     """Kafka topics of the same names. Needs the `spark-sql-kafka-0-10` package on the cluster.
 
+    Kafka has no order across partitions, so its messages get their `msg_id` only when they are landed.
     `options` are passed to that connector; they may hold a password and are never printed.
     """
 
@@ -127,13 +129,14 @@ class Kafka:
 
 
 def from_kafka_records(records: DataFrame, topic: Topic) -> DataFrame:
-    """Kafka's columns as messages. `msg_id` is unique and keeps the order within each partition."""
+    """Kafka's columns as messages, with `partition` and `offset` in place of `msg_id`."""
     return records.select(
-        (F.col("offset") * _MAX_KAFKA_PARTITIONS + F.col("partition")).alias("msg_id"),
+        "partition",
+        "offset",
         F.col("timestamp").alias("arrived_at"),
         F.col("key").cast("string").alias("msg_key"),
         F.col("value").cast("string").alias("payload"),
-    ).select(*topic.columns)
+    ).select("partition", "offset", *(column for column in topic.columns if column != "msg_id"))
 
 
 def spread(messages: DataFrame) -> DataFrame:

@@ -1,8 +1,9 @@
 """Folders on any Hadoop file system that renames atomically."""
 
+import json
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -30,13 +31,26 @@ class Folder:
         if not self.exists():
             return []
         names = (status.getPath().getName() for status in self._file_system.listStatus(self._hadoop_path))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return sorted(name for name in names if not _is_hidden(name))
 
     def numbered(self, label: str) -> list[int]:
         """The numbers of the entries named `label=number`, ascending."""
         prefix = f"{label}="
         return sorted(int(name.removeprefix(prefix)) for name in self.children() if name.startswith(prefix))
 
+    def write_note(self, name: str, content: object) -> None:
+        """Publish a small JSON file, unless there is one of that name already."""
+        if not (self / name).exists():
+            with self.publishing(name) as draft, closing(self._file_system.create(draft._hadoop_path)) as stream:
+                stream.write(json.dumps(content).encode())
+
+    def read_note(self, name: str):
+        """The content of a small JSON file; None if it is missing."""
+        if not (self / name).exists():
+            return None
+        with closing(self._file_system.open((self / name)._hadoop_path)) as stream:
+            return json.loads(stream.readAllBytes())
+
     def move_to(self, target: "Folder") -> None:
         """Rename the folder to `target`, which must not exist."""
         self._file_system.mkdirs(target._hadoop_path.getParent())
@@ -69,3 +83,7 @@ class Folder:
     @cached_property
     def _file_system(self):
         return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+
+def _is_hidden(name: str) -> bool:
+    return name.startswith(".") or (name.startswith("_") and "=" not in name)

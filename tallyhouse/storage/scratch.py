@@ -35,7 +35,11 @@ def staged(rows: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> D
 
     This cuts the lineage, survives lost executors and gives the planner true sizes to choose joins by.
     """
-    folder = scratch_folder(rows.sparkSession, purpose)
+    return staged_in(scratch_folder(rows.sparkSession, purpose), rows, partition_by)
+
+
+def staged_in(folder: Folder, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Like `staged`, in a new folder that the caller provides."""
     rows.write.parquet(folder.path, partitionBy=list(partition_by))
     stored = rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
     return stored.select(rows.columns) if partition_by else stored

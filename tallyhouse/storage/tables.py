@@ -1,4 +1,4 @@
-"""The three ways in which the warehouse writes a table: append, upsert and replace.
+"""Tables that are appended to, and tables that are replaced. Keyed tables build on these in `upserts`.
 
 A table object is only a declaration. Its methods take the folder that holds it, so the same declaration
 serves any warehouse. Every streaming write carries the id of its micro-batch and is skipped when that
@@ -9,7 +9,7 @@ Nothing that was published is ever changed or deleted, so a running reader never
 
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager
 from dataclasses import KW_ONLY, dataclass
 from functools import cached_property
@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import LongType, StructField, StructType
 
-from tallyhouse.operators.joins import semi_join
 from tallyhouse.storage.folder import Folder
 from tallyhouse.storage.scratch import folder_or_scratch
 
@@ -67,8 +66,10 @@ class Table(ABC):
     def _write(self, rows: DataFrame, folder: Folder) -> None:
         self.conformed(rows).write.parquet(folder.path, partitionBy=list(self.partition_by))
 
-    def _scan(self, folder: Folder) -> DataFrame:
-        return self.conformed(folder.spark.read.schema(self._schema_on_disk).parquet(folder.path))
+    def _scan(self, folder: Folder, only: Sequence[Folder] = ()) -> DataFrame:
+        reader = folder.spark.read.schema(self._schema_on_disk)
+        reader = reader.option("basePath", folder.path) if only else reader
+        return self.conformed(reader.parquet(*(part.path for part in only or [folder])))
 
     @property
     def _schema_on_disk(self) -> StructType:
@@ -151,56 +152,6 @@ class VersionedTable(Table):
             self._write(rows, draft / f"batch={batch_id}")
 
 
-@dataclass(frozen=True, kw_only=True)
-class UpsertTable(VersionedTable):
-    """A keyed table. `merge` reduces any rows of its schema to one per key, and must be associative.
-
-    A micro-batch writes only the keys it touches, beside the current version's snapshot, and readers merge
-    the two. Every `batches_per_version` batches the merged table becomes the next version's snapshot.
-    """
-
-    merge: Transform
-    batches_per_version: int = 64
-
-    def upsert(self, root: Folder, rows: DataFrame, batch_id: int, one_per_key: bool = False) -> bool:
-        """Merge one micro-batch into the table. False if it was stored before, and nothing was done.
-
-        Rows that are `one_per_key` already are written without a shuffle.
-        """
-        current = self._current(root)
-        batches = current.numbered("batch") if current else []
-        if batches and batches[-1] > batch_id:
-            raise ValueError(f"{current.path} is ahead of the job: its progress folder was lost or replaced")
-        if batch_id in batches:
-            return False
-        rows = self.conformed(rows)
-        if len(batches) >= self.batches_per_version:
-            self._publish_version(root, self.merge(rows.unionByName(self._scan(current))), batch_id)
-            return True
-        changed = rows if one_per_key else self.merge(rows)
-        if current is None:
-            self._publish_version(root, changed, batch_id)
-        else:
-            with current.publishing(f"batch={batch_id}") as draft:
-                self._write(changed, draft)
-        return True
-
-    def stored(self, root: Folder, keys: DataFrame | None = None) -> DataFrame:
-        """One row per key. Given `keys`, only their rows are merged and returned."""
-        current = self._current(root)
-        if current is None:
-            return self.empty(root)
-        rows = self._scan(current)
-        if keys is not None:
-            rows = semi_join(rows, keys)
-        is_merged = len(current.numbered("batch")) == 1
-        return self.conformed(rows if is_merged else self.merge(rows))
-
-    def unmerged(self, root: Folder) -> DataFrame:
-        """The rows as written, perhaps several per key, so that filters on any column reach the files."""
-        return super().stored(root)
-
-
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty frame that the optimizer knows to be empty."""
     return spark.range(0).selectExpr(f"inline(cast(NULL AS array<struct<{schema}>>))").limit(0)

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from tallyhouse.sources.messages import CHANGE_CAPTURE
 from tallyhouse.storage.tables import AppendTable, Transform
 from tallyhouse.streaming.job import Job, JobContext, MicroBatch, summary
 
@@ -17,7 +18,7 @@ def fact_job(name: str, source_table: str, build: Transform, table: AppendTable)
     def define(context: JobContext) -> DataStreamWriter:
         return context.appending(build(context.changes(source_table)), table)
 
-    return Job(name, summary(build), define, writes=[table])
+    return Job(name, summary(build), define, writes=[table], reads=[CHANGE_CAPTURE])
 
 
 def named_fact_job(name: str, source_table: str, build: NamedFact, table: AppendTable) -> Job:
@@ -29,4 +30,4 @@ def named_fact_job(name: str, source_table: str, build: NamedFact, table: Append
     def define(context: JobContext) -> DataStreamWriter:
         return context.each_batch(context.changes(source_table), step)
 
-    return Job(name, summary(build), define, writes=[table])
+    return Job(name, summary(build), define, writes=[table], reads=[CHANGE_CAPTURE])

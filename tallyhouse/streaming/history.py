@@ -1,15 +1,22 @@
 """State for stream joins and de-duplication that is bounded by event time and still loses no late row.
 
 A watermark bounds state by forgetting, and drops whatever arrives after that; changes, however, turn up
-days late. So a job files the rows it has seen by event time, in Parquet, and each micro-batch *recalls* only
-those within reach of its own rows. The working set is bounded by the join's time limit, and a late row
-merely opens an older folder.
+days late. So a job files the rows it has seen in Parquet, by *buckets* of event time as wide as its limit, and each
+micro-batch *recalls* only the buckets within reach of its own rows. A late row merely opens an older bucket.
+
+    day=D/span=F_L/batch=B/      the rows of micro-batch B in buckets F to L
+
+A span is a single bucket, or several sparse ones that together hold too few rows for a file each.
 """
 
+import math
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
+from typing import NamedTuple
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,53 +28,106 @@ from tallyhouse.storage.folder import Folder
 from tallyhouse.streaming.job import MicroBatch
 
 HISTORY = "history"
-_MAX_SPANS_PUSHED_DOWN = 128
+_NARROWEST_BUCKET_SECONDS = 60
+
+
+class Bucket(NamedTuple):
+    """How many rows of a batch fall into a bucket, and their first and last time."""
+
+    number: int
+    rows: int
+    first: int
+    last: int
 
 
 @dataclass(frozen=True)
 class History:
-    """The rows that a job saw up to micro-batch `batch_id`, filed under the day of `time` (epoch seconds)."""
+    """The rows that a job saw up to micro-batch `batch_id`, filed by `time` (epoch seconds).
+
+    Buckets are `limit` seconds wide if that divides a day, else narrower, but at least a minute.
+    """
 
     state: Folder
     batch_id: int
     time: str = "ts"
-
-    @property
-    def _folder(self) -> Folder:
-        return self.state / HISTORY
-
-    def record(self, rows: DataFrame) -> None:
-        """File this batch's rows. A repeated batch only adds the days that its failed attempt did not reach."""
-        by_day = rows.selectExpr("*", f"{self.time} div {DAY_SECONDS} AS day").hint("rebalance", "day")
+    limit: int = 0
+    rows_per_span: int = 10_000
+
+    def census(self, rows: DataFrame) -> list[Bucket]:
+        """The buckets of `rows` in order: at most 1,440 for each day that they touch."""
+        per_bucket = rows.groupBy(F.expr(self._bucket)).agg(F.count("*"), F.min(self.time), F.max(self.time))
+        return sorted(Bucket(*row) for row in per_bucket.collect())
+
+    def record(self, rows: DataFrame, census: list[Bucket] | None = None) -> None:
+        """File this batch's rows. A repeated batch only adds the spans that its failed attempt did not reach."""
+        spans = self._spans(self.census(rows) if census is None else census)
+        if not spans:
+            return
+        splits = [-math.inf, *(first for first, _ in spans), math.inf]
+        bucketed = rows.selectExpr("*", f"{self._bucket} AS bucket")
+        dealt = Bucketizer(splits=splits, inputCol="bucket", outputCol="span").transform(bucketed)
+        dealt = dealt.withColumn("span", F.col("span").cast("int")).hint("rebalance", "span")
         with self._folder.temporary() as draft:
-            by_day.sortWithinPartitions("day", self.time).write.parquet(draft.path, partitionBy="day")
-            for day in draft.children():
-                filed = self._folder / day / f"batch={self.batch_id}"
+            dealt.sortWithinPartitions("span", self.time).write.parquet(draft.path, partitionBy="span")
+            for place, (first, last) in enumerate(spans, start=1):
+                filed = self._folder / f"day={self._day(first)}" / f"span={first}_{last}" / f"batch={self.batch_id}"
                 if not filed.exists():
-                    (draft / day).move_to(filed)
+                    (draft / f"span={place}").move_to(filed)
 
-    def recall(self, rows: DataFrame, reach: int) -> DataFrame | None:
-        """Rows of earlier batches, with their `batch`, covering `reach` seconds around each of `rows`.
+    def recall(self, rows: DataFrame, reach: int, census: list[Bucket] | None = None) -> DataFrame | None:
+        """Rows of earlier batches, with their `batch`, in the buckets within `reach` seconds of any of `rows`.
 
-        Only the folders of the days concerned are listed, and the time spans are pushed down to the files.
-        None if nothing is on file for those days.
+        Only the days concerned are listed, and only the spans with such a bucket are opened. None without any.
         """
-        spans = self._spans(rows, reach)
-        days = {day for first, last in spans for day in range(first // DAY_SECONDS, last // DAY_SECONDS + 1)}
-        paths = [(self._folder / f"day={day}").path for day in self._folder.numbered("day") if day in days]
+        census = self.census(rows) if census is None else census
+        return self.between(rows, [(bucket.first - reach, bucket.last + reach) for bucket in census])
+
+    def between(self, like: DataFrame, stretches: Sequence[tuple[int, int]]) -> DataFrame | None:
+        """As `recall`, for the buckets that the given stretches of time touch. `like` has the filed columns."""
+        days = self._folder.numbered("day")
+        on_file = (
+            range(max(first, day * DAY_SECONDS) // self._width, min(last, (day + 1) * DAY_SECONDS - 1) // self._width + 1)
+            for first, last in stretches
+            for day in _within(days, first // DAY_SECONDS, last // DAY_SECONDS)
+        )
+        wanted = sorted(set().union(*on_file))
+        paths, buckets = [], set()
+        for day in (self._folder / f"day={day}" for day in set(map(self._day, wanted))):
+            for span in day.children():
+                if inside := _within(wanted, *map(int, span.removeprefix("span=").split("_"))):
+                    paths.append((day / span).path)
+                    buckets.update(inside)
         if not paths:
             return None
-        schema = rows.selectExpr("*", "0L AS day", "0L AS batch").schema
-        filed = rows.sparkSession.read.schema(schema).option("basePath", self._folder.path).parquet(*paths)
-        if len(spans) <= _MAX_SPANS_PUSHED_DOWN:
-            filed = filed.where(" OR ".join(f"{self.time} BETWEEN {first} AND {last}" for first, last in spans))
-        return filed.where(f"batch < {self.batch_id}").drop("day")
+        schema = like.selectExpr("*", "0L AS bucket", "0L AS day", "'' AS span", "0L AS batch").schema
+        filed = like.sparkSession.read.schema(schema).option("basePath", self._folder.path).parquet(*paths)
+        in_reach = filed.where(f"batch < {self.batch_id} AND bucket IN ({', '.join(map(str, buckets))})")
+        return in_reach.drop("bucket", "day", "span")
+
+    def _spans(self, census: list[Bucket]) -> list[tuple[int, int]]:
+        spans, held = [], 0
+        for bucket in census:
+            if spans and held + bucket.rows <= self.rows_per_span and self._day(bucket.number) == self._day(spans[-1][0]):
+                spans[-1], held = (spans[-1][0], bucket.number), held + bucket.rows
+            else:
+                spans.append((bucket.number, bucket.number))
+                held = bucket.rows
+        return spans
+
+    def _day(self, bucket: int) -> int:
+        return bucket * self._width // DAY_SECONDS
 
-    def _spans(self, rows: DataFrame, reach: int) -> list[tuple[int, int]]:
-        """For each day among `rows`, the stretch of time that covers `reach` around them."""
-        # Times have at most ten digits, so even nonsensical ones span fewer than 116,000 days.
-        per_day = rows.groupBy(F.expr(f"{self.time} div {DAY_SECONDS}")).agg(F.min(self.time), F.max(self.time))
-        return [(first - reach, last + reach) for _, first, last in per_day.collect()]
+    @property
+    def _width(self) -> int:
+        return max(math.gcd(self.limit or _NARROWEST_BUCKET_SECONDS, DAY_SECONDS), _NARROWEST_BUCKET_SECONDS)
+
+    @property
+    def _bucket(self) -> str:
+        return f"floor({self.time} / {self._width})"
+
+    @property
+    def _folder(self) -> Folder:
+        return self.state / HISTORY
 
 
 @contextmanager
@@ -78,13 +138,18 @@ def join_inputs(batch: MicroBatch, limit: int, hops: int = 1) -> Iterator[DataFr
     shared keys, each spanning at most `limit` seconds, lead to them. The column `batch` tells old from new:
     the join's new results are those with a side from this batch.
     """
-    history = History(batch.state, batch.id)
-    with cached(batch.rows) as rows:
-        new = rows.selectExpr("*", f"{batch.id}L AS batch")
+    history, link = History(batch.state, batch.id, limit=limit), F.expr("explode(links) AS link")
+    with cached(batch.rows) as rows, ExitStack() as caches:
         # This also fills the cache, or filing and joining side by side would each parse the messages.
-        earlier = history.recall(rows, hops * limit)
-        inputs = new if earlier is None else _with_linked(new, earlier, hops)
-        with meanwhile(batch.spark, lambda: history.record(rows)), cached(inputs, worthwhile=earlier is not None):
+        census = history.census(rows)
+        earlier = history.recall(rows, hops * limit, census)
+        inputs = new = rows.selectExpr("*", f"{batch.id}L AS batch")
+        with meanwhile(batch.spark, lambda: history.record(rows, census)):
+            for hop in range(0 if earlier is None else hops):
+                linked = semi_join(earlier.select("*", link), inputs.select(link))
+                # Only joins of several hops have rows with two links, which could be found twice.
+                linked = linked.dropDuplicates(["msg_id"]) if hop else linked
+                inputs = new.unionByName(caches.enter_context(cached(linked.drop("link"))))
             yield inputs
 
 
@@ -101,11 +166,5 @@ def first_arrivals(batch: MicroBatch, keys: Sequence[str], time: str) -> Iterato
             yield unseen
 
 
-def _with_linked(new: DataFrame, earlier: DataFrame, hops: int) -> DataFrame:
-    reached = new
-    by_link = earlier.selectExpr("*", "explode(links) AS link")
-    for _ in range(hops):
-        linked = semi_join(by_link, reached.selectExpr("explode(links) AS link")).drop("link")
-        reached = new.unionByName(linked)
-    # Only joins of several hops have rows with two links, which could be found twice.
-    return new.unionByName(linked.dropDuplicates(["msg_id"])) if hops > 1 else reached
+def _within(ordered: list[int], first: int, last: int) -> list[int]:
+    return ordered[bisect_left(ordered, first) : bisect_right(ordered, last)]

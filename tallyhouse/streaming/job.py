@@ -10,10 +10,12 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.sources.changes import SHOP_DATABASE, parse_changes, source_folder
 from tallyhouse.sources.dictionary import DictionarySource, LandedDictionary
-from tallyhouse.sources.messages import CHANGE_CAPTURE, Landing, MessageSource, Topic
+from tallyhouse.sources.messages import CHANGE_CAPTURE, Landing, MessageSource, Topic, past_backlog
 from tallyhouse.storage.folder import Folder
+from tallyhouse.storage.message_log import MessageLog
 from tallyhouse.storage.scratch import folder_or_scratch
-from tallyhouse.storage.tables import AppendTable, UpsertTable
+from tallyhouse.storage.tables import AppendTable
+from tallyhouse.storage.upserts import UpsertTable
 
 STATE = "state"
 
@@ -35,6 +37,7 @@ class Warehouse:
     `start` applies to a job's first start only; afterwards it resumes from its progress. `parallelism` is
     the number of shuffle partitions, by default the session's. Given the `change_log` that the demultiplexer
     writes, fact jobs read their own tables' folders of it instead of each scanning the raw change stream.
+    With `publishing`, jobs also write what they append as JSON messages, and take each other's rows from those.
     """
 
     messages: MessageSource
@@ -45,6 +48,7 @@ class Warehouse:
     parallelism: int | None = None
     database: str = SHOP_DATABASE
     change_log: AppendTable | None = None
+    publishing: bool = False
 
     def __post_init__(self) -> None:
         if self.start not in ("earliest", "latest"):
@@ -66,6 +70,13 @@ class Warehouse:
     def read(self, table: Output) -> DataFrame:
         return table.read(self.output)
 
+    def append(self, table: AppendTable, rows: DataFrame, batch_id: int) -> None:
+        """Store one micro-batch of a job's output and publish it. What was done before is not done again."""
+        output = Folder(rows.sparkSession, self.output.path)
+        table.append(output, rows, batch_id)
+        if self.publishing:
+            MessageLog(table).publish(output, batch_id)
+
 
 @dataclass(frozen=True)
 class MicroBatch:
@@ -86,10 +97,10 @@ class MicroBatch:
         return self.warehouse.dictionary.read(self.spark)
 
     def append(self, table: AppendTable, rows: DataFrame) -> None:
-        table.append(self.output, rows, self.id)
+        self.warehouse.append(table, rows, self.id)
 
-    def upsert(self, table: UpsertTable, rows: DataFrame, one_per_key: bool = False) -> bool:
-        return table.upsert(self.output, rows, self.id, one_per_key)
+    def upsert(self, table: UpsertTable, rows: DataFrame) -> None:
+        table.upsert(self.output, rows, self.id)
 
 
 @dataclass(frozen=True)
@@ -111,28 +122,40 @@ class JobContext:
     def state(self) -> Folder:
         return self.warehouse.progress / self.job_name / STATE
 
+    @property
+    def _skips_backlog(self) -> bool:
+        return self.warehouse.start == "latest" and not self.checkpoint.exists()
+
     def messages(self, topic: Topic) -> DataFrame:
-        skip_backlog = self.warehouse.start == "latest" and not self.checkpoint.exists()
-        return self.warehouse.messages.follow(topic, self.state, skip_backlog)
+        return self.warehouse.messages.follow(topic, self.state, self._skips_backlog)
 
     def changes(self, *tables: str) -> DataFrame:
         """The stream of changes of `tables`, or of all tables, without their raw text."""
-        if self.warehouse.change_log is None:
+        log = self.warehouse.change_log
+        if log is None:
             return parse_changes(self.messages(CHANGE_CAPTURE), tables, self.warehouse.database).drop("payload")
-        changes = self.follow(self.warehouse.change_log)
+        changes = log.follow(self.output)
+        changes = past_backlog(changes, CHANGE_CAPTURE, self.state, self._skips_backlog, lambda: log.read(self.output))
         if tables:
-            in_their_folders = F.col("source").isin(*(source_folder(F.lit(table)) for table in tables))
-            changes = changes.where(in_their_folders & F.col("source_table").isin(*tables))
+            changes = changes.where(F.col("source").isin(*(source_folder(F.lit(table)) for table in tables)))
         return changes.drop("source")
 
     def follow(self, table: AppendTable) -> DataFrame:
+        """The rows of another job's fact or change log, from its messages if the warehouse publishes them."""
+        if self.warehouse.publishing:
+            return MessageLog(table).decode(self.published(table))
         return table.follow(self.output)
 
+    def published(self, table: AppendTable) -> DataFrame:
+        return MessageLog(table).log.follow(self.output)
+
     def appending(self, stream: DataFrame, table: AppendTable) -> DataStreamWriter:
+        if self.warehouse.publishing:
+            return self.each_batch(table.conformed(stream), lambda batch: batch.append(table, batch.rows))
         return table.sink(self.output, stream)
 
     def upserting(self, stream: DataFrame, table: UpsertTable) -> DataStreamWriter:
-        return self.each_batch(stream, lambda batch: batch.upsert(table, batch.rows))
+        return self.each_batch(table.conformed(stream), lambda batch: batch.upsert(table, batch.rows))
 
     def each_batch(self, stream: DataFrame, step: Callable[[MicroBatch], object]) -> DataStreamWriter:
         def run_step(rows: DataFrame, batch_id: int) -> None:
@@ -150,7 +173,7 @@ Definition = Callable[[JobContext], DataStreamWriter]
 class Job:
     """A streaming query with a name, under which its progress is kept.
 
-    `reads` lists the stored tables that it follows, so it runs after the jobs that write them. `drain`
+    `reads` lists the topics and tables that it follows, so it runs after the jobs that write them. `drain`
     settles whatever the job still holds back once its input is known to have ended.
     """
 
@@ -158,14 +181,18 @@ class Job:
     purpose: str
     define: Definition
     writes: Sequence[Output]
-    reads: Sequence[Output] = ()
+    reads: Sequence[Topic | Output] = ()
     drain: Callable[[JobContext], None] | None = None
 
+    @property
+    def topics(self) -> list[Topic]:
+        return [source for source in self.reads if isinstance(source, Topic)]
+
 
 def job(
     name: str,
     writes: Sequence[Output],
-    reads: Sequence[Output] = (),
+    reads: Sequence[Topic | Output] = (),
     drain: Callable[[JobContext], None] | None = None,
 ) -> Callable[[Definition], Job]:
     """Declare a job. The first line of the decorated function's docstring is its purpose."""

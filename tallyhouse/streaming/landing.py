@@ -1,18 +1,45 @@
-"""Copying raw topics into a landing folder, where reports and backfills find their whole history."""
+"""Copying raw topics into a landing folder, where jobs follow them and reports find their whole history."""
 
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tallyhouse.operators.ordering import with_row_number
 from tallyhouse.sources.messages import Topic, landed_name
+from tallyhouse.storage.folder import Folder
 from tallyhouse.storage.tables import AppendTable
-from tallyhouse.streaming.job import Job, JobContext
+from tallyhouse.streaming.job import Job, JobContext, MicroBatch
+
+_LAST_ID = AppendTable("last_id", "msg_id bigint")
+
+
+def in_arrival_order(records: DataFrame, after: int, scratch: Folder) -> DataFrame:
+    """Give Kafka records the next `msg_id`s by broker time, then partition, then offset.
+
+    Offsets of different partitions cannot be compared. Within a partition they decide, whatever the clock did.
+    """
+    clock = F.max("arrived_at").over(Window.partitionBy("partition").orderBy("offset"))
+    numbered = with_row_number(records.withColumn("clock", clock), "msg_id", ["clock", "partition", "offset"], scratch)
+    return numbered.withColumn("msg_id", F.col("msg_id") + after)
 
 
 def landing_job(topic: Topic) -> Job:
     """A job that stores every message of `topic` untouched. Its warehouse's output is the landing folder."""
     table = AppendTable(landed_name(topic.name), topic.schema)
 
+    def land(batch: MicroBatch) -> None:
+        if set(topic.columns) <= set(batch.rows.columns):
+            table.append(batch.output, batch.rows, batch.id)
+            return
+        after = _LAST_ID.read_batch(batch.state, batch.id - 1).first().msg_id if batch.id else 0
+        with batch.state.temporary() as scratch:
+            table.append(batch.output, in_arrival_order(batch.rows, after, scratch / "ordered"), batch.id)
+        landed = table.read_batch(batch.output, batch.id)
+        _LAST_ID.append(batch.state, landed.selectExpr(f"coalesce(max(msg_id), {after}) AS msg_id"), batch.id)
+
     def define(context: JobContext) -> DataStreamWriter:
+        (context.output / table.name).create()
         # Readers of a landing folder take every file they see, so each batch must appear whole or not at all.
-        return context.each_batch(context.messages(topic), lambda batch: batch.append(table, batch.rows))
+        return context.each_batch(context.messages(topic), land)
 
-    return Job(f"land_{topic.name}", f"Land {topic.name} as Parquet.", define, writes=[table])
+    return Job(f"land_{topic.name}", f"Land {topic.name} as Parquet.", define, writes=[table], reads=[topic])

@@ -1,77 +1,35 @@
-"""Hand stored facts on to other systems as JSON messages, in files or on Kafka."""
-
-from collections.abc import Sequence
-from dataclasses import dataclass
+"""Sending the messages that jobs have published on to Kafka."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyhouse.operators.keyed import latest_by_key
 from tallyhouse.sources.messages import Kafka
-from tallyhouse.storage.folder import Folder
+from tallyhouse.storage.message_log import MessageLog
 from tallyhouse.storage.tables import AppendTable
-from tallyhouse.streaming.job import Job, JobContext, MicroBatch
-
-_JSON_OPTIONS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
-
-
-def json_messages(rows: DataFrame) -> DataFrame:
-    """One JSON object per row, on one line, in the column `value`. Null columns are left out."""
-    return rows.select(F.to_json(F.struct("*"), _JSON_OPTIONS).alias("value"))
-
-
-def upsert_messages(log: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The last word on each key in a piece of a join's log, as JSON `key` and `value`.
-
-    The value is null, a tombstone, if that last word is a withdrawal. One message both withdraws a row and
-    publishes its replacement, so there the replacement counts as the later.
-    """
-    ranked = log.withColumn("_stands", ~F.col("withdrawn"))
-    last = latest_by_key(ranked, keys, ["caused_by", "_stands", "origin"])
-    value = F.when(F.col("_stands"), F.to_json(F.struct(*log.columns), _JSON_OPTIONS))
-    return last.select(F.to_json(F.struct(*keys)).alias("key"), value.alias("value"))
-
+from tallyhouse.streaming.job import Job, JobContext
 
-@dataclass(frozen=True)
-class JsonFiles:
-    """The rows of `table` as JSON lines, in a folder beside it."""
 
-    table: AppendTable
-
-    @property
-    def name(self) -> str:
-        return f"{self.table.name}_json"
-
-    def read(self, root: Folder) -> DataFrame:
-        reader = root.spark.read.schema(self.table.schema).options(mode="FAILFAST", **_JSON_OPTIONS)
-        return reader.json((root / self.name).path)
-
-    def was_streamed_to(self, root: Folder) -> bool:
-        return bool((root / self.name).children())
-
-
-def publish_to_files(table: AppendTable) -> Job:
-    """A job that writes every row of `table` exactly once as a line of JSON."""
-    files = JsonFiles(table)
-
-    def define(context: JobContext) -> DataStreamWriter:
-        writer = json_messages(context.follow(table)).writeStream.format("text")
-        return writer.option("path", (context.output / files.name).path)
-
-    return Job(files.name, f"Publish {table.name} as JSON lines.", define, writes=[files], reads=[table])
+def kafka_records(messages: DataFrame) -> DataFrame:
+    """Rows for Spark's Kafka sink. One task sends all messages of a key, in their order."""
+    beside = F.expr("map('msg_id', msg_id, 'pos', pos, 'arrived_at', unix_micros(arrived_at))")
+    headers = F.transform_values(F.map_filter(beside, lambda _, value: value.isNotNull()), lambda _, v: v.cast("string"))
+    in_order = messages.repartition(F.coalesce("msg_key", "payload")).sortWithinPartitions("msg_key", "position")
+    return in_order.select(
+        F.col("msg_key").alias("key"),
+        F.col("payload").alias("value"),
+        F.map_entries(headers.cast("map<string, binary>")).alias("headers"),
+    )
 
 
 def publish_to_kafka(table: AppendTable, kafka: Kafka) -> Job:
-    """A job that sends `table` to the topic of its name; a change log is sent as keyed upserts.
+    """A job that sends the messages of `table` to the topic of its name. The warehouse must be `publishing`.
 
     Spark's Kafka sink delivers at least once: after a failure the last micro-batch can be sent again.
     """
 
-    def send(batch: MicroBatch) -> None:
-        kafka.send(upsert_messages(batch.rows, table.key) if table.key else json_messages(batch.rows), table.name)
-
     def define(context: JobContext) -> DataStreamWriter:
-        return context.each_batch(context.follow(table), send)
+        messages = context.published(table)
+        return context.each_batch(messages, lambda batch: kafka.send(kafka_records(batch.rows), table.name))
 
-    return Job(f"{table.name}_kafka", f"Publish {table.name} on Kafka.", define, writes=[], reads=[table])
+    return Job(f"{table.name}_kafka", f"Send {MessageLog(table).name} to Kafka.", define, writes=[], reads=[table])

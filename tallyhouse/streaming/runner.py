@@ -8,19 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.session import settings_applied
+from tallyhouse.sources.messages import CHANGE_CAPTURE
 from tallyhouse.streaming.job import Job, JobContext, Warehouse
 
 _POLL_SECONDS = 0.02
+_WIRING = "_wiring.json"
 
 # These hold while jobs run. Whatever the user has set takes precedence.
 _JOB_DEFAULTS = {
-    # Window state can outgrow the heap while a backlog is worked off.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Windows are upserted as they change, so an empty batch would have nothing to emit.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
     # A join side measured at up to 64 MB is broadcast; otherwise a hot key's partition is split from that size on.
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
@@ -31,6 +26,7 @@ _JOB_DEFAULTS = {
     "spark.sql.files.openCostInBytes": str(256 * 1024),
     # A message that repeats a key within one object must not stop its job.
     "spark.sql.mapKeyDedupPolicy": "LAST_WIN",
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 
@@ -87,9 +83,9 @@ def result_of(spark: SparkSession, data_dir: str, *jobs: Job) -> DataFrame:
 
 def _dependency_order(warehouse: Warehouse, jobs: Sequence[Job]) -> TopologicalSorter:
     writers = {table.name: job for job in jobs for table in job.writes}
-    shared = [warehouse.change_log] if warehouse.change_log else []
     order = TopologicalSorter()
     for job in jobs:
+        shared = [warehouse.change_log] if warehouse.change_log and CHANGE_CAPTURE in job.topics else []
         inputs = [table.name for table in (*job.reads, *shared) if table not in job.writes]
         order.add(job, *(writers[name] for name in inputs if name in writers))
     return order
@@ -100,10 +96,26 @@ def _start(warehouse: Warehouse, job: Job, **trigger: str | bool) -> StreamingQu
     # Batch numbers would start again from 0, and the tables would take new batches for repeats and skip them.
     if not context.checkpoint.exists() and any(table.was_streamed_to(warehouse.output) for table in job.writes):
         raise ValueError(f"{job.name} has written to {warehouse.output.path}, but {context.checkpoint.path} is missing")
+    _check_wiring(context)
     writer = job.define(context).trigger(**trigger).option("checkpointLocation", context.checkpoint.path)
     return writer.queryName(f"{job.name} -> {warehouse.output.path}").start()
 
 
+def _check_wiring(context: JobContext) -> None:
+    """A checkpoint knows only the streams that it began with; on others, the job would read everything again."""
+    warehouse = context.warehouse
+    wiring = {
+        "source": type(warehouse.messages).__name__,
+        "parse_once": warehouse.change_log is not None,
+        "publishing": warehouse.publishing,
+    }
+    began_with = context.state.read_note(_WIRING)
+    if began_with is None:
+        context.state.write_note(_WIRING, wiring)
+    elif began_with != wiring:
+        raise ValueError(f"{context.job_name} began with {began_with} and cannot carry on with {wiring}")
+
+
 def _job_settings(warehouse: Warehouse) -> AbstractContextManager[None]:
     conf = warehouse.spark.conf
     settings = {key: value for key, value in _JOB_DEFAULTS.items() if conf.get(key, None) is None}

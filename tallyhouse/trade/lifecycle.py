@@ -5,10 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.functions.values import AMOUNT, as_amount
-from tallyhouse.operators.keyed import keep_latest
+from tallyhouse.operators.keyed import Merge, aggregated, keep_latest
 from tallyhouse.session import cached
 from tallyhouse.sources.changes import data_fields, is_insert, is_of, is_status_change, is_update, versions
-from tallyhouse.storage.tables import AppendTable, UpsertTable
+from tallyhouse.sources.messages import CHANGE_CAPTURE
+from tallyhouse.storage.tables import AppendTable
+from tallyhouse.storage.upserts import UpsertTable
+from tallyhouse.streaming.history import History
 from tallyhouse.streaming.job import JobContext, MicroBatch, job
 from tallyhouse.streaming.runner import result_of
 from tallyhouse.trade import codes
@@ -50,12 +53,12 @@ ORDER_LIFECYCLES = UpsertTable(
     "dwd_trade_order_lifecycle",
     f"""order_id string, user_id string, status string, {", ".join(f"{name} bigint" for name in _MILESTONES)},
         last_version struct<ts bigint, msg_id bigint>""",
-    merge=merge_milestones,
+    merge=Merge(("order_id",), merge_milestones),
     view=lambda orders: orders.selectExpr("* EXCEPT (last_version)", "paid_ts - placed_ts AS seconds_to_pay"),
 )
 
 
-@job("order_lifecycle", writes=[ORDER_LIFECYCLES])
+@job("order_lifecycle", reads=[CHANGE_CAPTURE], writes=[ORDER_LIFECYCLES])
 def lifecycle_job(context: JobContext) -> DataStreamWriter:
     """Keep one row per order with the times at which it was placed, paid, cancelled, received or refunded."""
     return context.upserting(order_milestones(context.changes("order_info")), ORDER_LIFECYCLES)
@@ -76,9 +79,7 @@ _WATCHED_ORDERS = UpsertTable(
     "watched_orders",
     f"""order_id string, settled_ts bigint,
         placed struct<msg_id bigint, user_id string, total_amount {AMOUNT}, deadline_ts bigint>""",
-    merge=lambda events: events.groupBy("order_id").agg(
-        F.min("settled_ts").alias("settled_ts"), F.min("placed").alias("placed")
-    ),
+    merge=aggregated(["order_id"], settled_ts="min", placed="min"),
 )
 _CLOCK = AppendTable("clock", "ts bigint")
 
@@ -114,16 +115,24 @@ def _raise_and_clear(batch: MicroBatch) -> None:
         touched = events.where("order_id IS NOT NULL")
         _WATCHED_ORDERS.upsert(batch.state, touched, batch.id)
 
-        newly_due = f"placed.deadline_ts >= {before} AND placed.deadline_ts < {now}"
-        due = _WATCHED_ORDERS.unmerged(batch.state).where(newly_due)
-        to_judge = _WATCHED_ORDERS.stored(batch.state, keys=touched.select("order_id").union(due.select("order_id")))
+        # Orders are also filed by deadline, so that those which fall due are found without a look at the others.
+        calendar = History(batch.state, batch.id, "deadline_ts", PAYMENT_JOIN_SECONDS)
+        deadlines = touched.where("placed IS NOT NULL").select("order_id", "placed.deadline_ts")
+        due = calendar.between(deadlines, [(before, now)])
+        calendar.record(deadlines)
+        orders = touched.select("order_id")
+        if due is not None:
+            orders = orders.union(due.where(f"deadline_ts >= {before} AND deadline_ts < {now}").select("order_id"))
+
+        to_judge = _WATCHED_ORDERS.stored(batch.state, keys=orders)
         is_unpaid = f"placed.deadline_ts < {now} AND coalesce(settled_ts > placed.deadline_ts, true)"
         verdicts = to_judge.selectExpr("order_id", "placed.*", f"{is_unpaid} AS raised", f"{batch.id}L AS as_of")
-        cleared = verdicts.where("NOT raised").join(UNPAID_ALERTS.unmerged(batch.output), "order_id", "left_semi")
+        alerts = UNPAID_ALERTS.stored(batch.output, keys=touched.select("order_id"))
+        cleared = verdicts.where("NOT raised").join(alerts, "order_id", "left_semi")
         batch.upsert(UNPAID_ALERTS, verdicts.where("raised").unionByName(cleared))
 
 
-@job("unpaid_order_alerts", writes=[UNPAID_ALERTS])
+@job("unpaid_order_alerts", reads=[CHANGE_CAPTURE], writes=[UNPAID_ALERTS])
 def unpaid_alert_job(context: JobContext) -> DataStreamWriter:
     """Flag orders that are neither paid nor cancelled within half an hour.
 

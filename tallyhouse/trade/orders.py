@@ -6,6 +6,8 @@ arrives in a later micro-batch is first published with nulls and then withdrawn
 withdrawals on, and reading a table nets them out.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -16,12 +18,14 @@ from tallyhouse.operators.changelog import arrival, outer_join_log, standing, wi
 from tallyhouse.operators.joins import join_within
 from tallyhouse.operators.keyed import keep_latest
 from tallyhouse.session import cached
-from tallyhouse.sources.changes import data_fields, is_insert, is_update
+from tallyhouse.sources.changes import data_fields, is_insert, is_update, with_fields_only
 from tallyhouse.sources.dictionary import with_name
-from tallyhouse.storage.tables import AppendTable, UpsertTable
+from tallyhouse.sources.messages import CHANGE_CAPTURE
+from tallyhouse.storage.tables import AppendTable
+from tallyhouse.storage.upserts import UpsertTable
 from tallyhouse.streaming.history import join_inputs
-from tallyhouse.streaming.job import Job, JobContext, MicroBatch, job, summary
-from tallyhouse.streaming.runner import process_all, result_of
+from tallyhouse.streaming.job import JobContext, MicroBatch, job
+from tallyhouse.streaming.runner import result_of
 from tallyhouse.trade.codes import ORDER_CANCELLED
 
 ORDER_JOIN_SECONDS = 3600
@@ -30,6 +34,10 @@ ORDER_JOIN_SECONDS = 3600
 LINE_ORIGIN = "struct<header bigint, line bigint, activity bigint, coupon bigint>"
 _REQUIRED_SIDES = ("header", "line")
 _OPTIONAL_SIDES = {"activity": ("activity_id", "activity_rule_id"), "coupon": ("coupon_id",)}
+_JOINED_FIELDS = """
+    id order_id order_detail_id sku_id sku_name create_time source_id source_type sku_num order_price
+    split_activity_amount split_coupon_amount split_total_amount user_id province_id order_status operate_time
+    activity_id activity_rule_id coupon_id""".split()
 
 _LOG_COLUMNS = f"""
     id string, order_id string, user_id string, order_status string, sku_id string, sku_name string,
@@ -52,6 +60,7 @@ ORDER_LOG = AppendTable(
     partition_by=("withdrawn",),
     view=standing,
 )
+ORDER_VERSIONS = replace(ORDER_LOG, name="dwd_trade_order_pre_process_versions", view=None)
 ORDER_LINES = AppendTable("dwd_trade_order_detail", _FACT_SCHEMA, partition_by=("withdrawn",), view=standing)
 CANCELLED_LINES = AppendTable("dwd_trade_cancel_detail", _FACT_SCHEMA, partition_by=("withdrawn",), view=standing)
 LATEST_LINES = UpsertTable(
@@ -117,12 +126,7 @@ def _as_fact(log: DataFrame) -> DataFrame:
     return ORDER_LINES.conformed(log.withColumnsRenamed({"source_type": "source_type_code", "od_ts": "ts"}))
 
 
-def order_log_job(every_version: bool = False) -> Job:
-    """Join order lines with their order's changes, activities and coupons into the pre-processed log.
-
-    With `every_version` the log shows what a message-by-message join would have published and withdrawn,
-    whatever the micro-batches were. Otherwise versions that do not outlive their micro-batch are skipped.
-    """
+def _joining_lines(context: JobContext, log: AppendTable, every_version: bool) -> DataStreamWriter:
     links = """CASE source_table
                    WHEN 'order_info' THEN array('order ' || data['id'])
                    WHEN 'order_detail' THEN array('order ' || data['order_id'], 'line ' || data['id'])
@@ -132,17 +136,26 @@ def order_log_job(every_version: bool = False) -> Job:
         with join_inputs(batch, ORDER_JOIN_SECONDS, hops=2) as changes:
             may_withdraw = every_version or batch.id > 0
             with cached(joined_order_lines(changes, batch.dictionary()), worthwhile=may_withdraw) as joined:
-                batch.append(ORDER_LOG, order_log(joined, batch.id, every_version))
+                batch.append(log, order_log(joined, batch.id, every_version))
 
-    def define(context: JobContext) -> DataStreamWriter:
-        changes = context.changes("order_info", "order_detail", "order_detail_activity", "order_detail_coupon")
-        relevant = changes.where(F.expr("type = 'insert'") | is_update("order_info"))
-        return context.each_batch(relevant.withColumn("links", F.expr(links)), step)
+    changes = context.changes("order_info", "order_detail", "order_detail_activity", "order_detail_coupon")
+    relevant = with_fields_only(changes.where(F.expr("type = 'insert'") | is_update("order_info")), _JOINED_FIELDS)
+    return context.each_batch(relevant.withColumn("links", F.expr(links)), step)
 
-    return Job("trade_order_pre_process", summary(order_log_job), define, writes=[ORDER_LOG])
+
+@job("trade_order_pre_process", reads=[CHANGE_CAPTURE], writes=[ORDER_LOG])
+def pre_process_job(context: JobContext) -> DataStreamWriter:
+    """Join order lines with their order's changes, activities and coupons into the pre-processed log.
+
+    Null-padded versions that do not outlive their micro-batch are skipped.
+    """
+    return _joining_lines(context, ORDER_LOG, every_version=False)
 
 
-pre_process_job = order_log_job()
+@job("order_pre_process_retractions", reads=[CHANGE_CAPTURE], writes=[ORDER_VERSIONS])
+def retraction_job(context: JobContext) -> DataStreamWriter:
+    """Log what a message-by-message order join would publish and withdraw, whatever the micro-batches are."""
+    return _joining_lines(context, ORDER_VERSIONS, every_version=True)
 
 
 @job("trade_order_detail", reads=[ORDER_LOG], writes=[ORDER_LINES])
@@ -203,8 +216,7 @@ def order_pre_process_retractions(spark: SparkSession, data_dir: str) -> DataFra
 
     Applying the rows in the order of `msg_id`, withdrawals first, keeps a consumer in step with the join.
     """
-    warehouse = process_all(spark, data_dir, order_log_job(every_version=True))
-    return ORDER_LOG.stored(warehouse.output).selectExpr(
+    return result_of(spark, data_dir, retraction_job).selectExpr(
         "caused_by AS msg_id",
         "if(withdrawn, 'withdraw', 'publish') AS op",
         "id",

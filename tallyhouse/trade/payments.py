@@ -9,6 +9,7 @@ from tallyhouse.operators.joins import join_within
 from tallyhouse.operators.keyed import union_all
 from tallyhouse.sources.changes import data_fields, is_status_change
 from tallyhouse.sources.dictionary import with_name
+from tallyhouse.sources.messages import CHANGE_CAPTURE
 from tallyhouse.storage.tables import AppendTable
 from tallyhouse.streaming.history import join_inputs
 from tallyhouse.streaming.job import JobContext, MicroBatch, job
@@ -51,7 +52,7 @@ def paid_lines(
     return joined.withColumn("origin", F.expr("struct(msg_id AS payment, origin AS line)")).drop("msg_id", "line_ts")
 
 
-@job("trade_pay_success", reads=[ORDER_LINES], writes=[PAID_LINES])
+@job("trade_pay_success", reads=[CHANGE_CAPTURE, ORDER_LINES], writes=[PAID_LINES])
 def payment_fact_job(context: JobContext) -> DataStreamWriter:
     """Record the lines of each order paid within half an hour, with the way of payment."""
 

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tallyhouse.functions.local_time import HOUR_SECONDS
 from tallyhouse.functions.values import AMOUNT_TOTAL, as_amount, sum_or_zero
 from tallyhouse.operators.keyed import keep_latest
-from tallyhouse.storage.tables import UpsertTable
+from tallyhouse.storage.upserts import UpsertTable
 from tallyhouse.streaming.history import join_inputs
 from tallyhouse.streaming.job import JobContext, MicroBatch, job
 from tallyhouse.streaming.runner import result_of

@@ -1,5 +1,7 @@
 """Refunds: the requests, and the payments that answer them."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -8,18 +10,23 @@ from tallyhouse.functions.values import date_id
 from tallyhouse.operators.changelog import arrival, stamped, without_bookkeeping
 from tallyhouse.operators.joins import join_within
 from tallyhouse.operators.keyed import keep_latest
-from tallyhouse.sources.changes import data_fields, is_insert, is_of, is_status_change, is_update
+from tallyhouse.sources.changes import data_fields, is_insert, is_of, is_status_change, is_update, with_fields_only
 from tallyhouse.sources.dictionary import with_name
-from tallyhouse.storage.tables import AppendTable, UpsertTable
+from tallyhouse.sources.messages import CHANGE_CAPTURE
+from tallyhouse.storage.message_log import MessageLog
+from tallyhouse.storage.tables import AppendTable
+from tallyhouse.storage.upserts import UpsertTable
 from tallyhouse.streaming.facts import NamedFact
 from tallyhouse.streaming.history import join_inputs
-from tallyhouse.streaming.job import JobContext, MicroBatch, job
-from tallyhouse.streaming.publish import publish_to_files
-from tallyhouse.streaming.runner import result_of
+from tallyhouse.streaming.job import JobContext, MicroBatch, Warehouse, job
+from tallyhouse.streaming.runner import catch_up, result_of
 from tallyhouse.trade.codes import ORDER_REFUND_ASKED
 from tallyhouse.trade.orders import order_concerned
 
 REFUND_JOIN_SECONDS = 600
+_JOINED_FIELDS = """
+    id user_id order_id sku_id province_id order_status create_time refund_type refund_reason_type refund_reason_txt
+    refund_num refund_amount payment_type total_amount callback_time""".split()
 
 REFUND_REQUESTS = AppendTable(
     "dwd_trade_order_refund",
@@ -95,10 +102,11 @@ def _joining_by_order(context: JobContext, changes: DataFrame, join: NamedFact,
         with join_inputs(batch, REFUND_JOIN_SECONDS) as inputs:
             batch.append(table, join(inputs, batch.dictionary()).where(f"batch = {batch.id}"))
 
-    return context.each_batch(changes.withColumn("links", F.array(order_concerned())), step)
+    linked = with_fields_only(changes, _JOINED_FIELDS).withColumn("links", F.array(order_concerned()))
+    return context.each_batch(linked, step)
 
 
-@job("trade_order_refund", writes=[REFUND_REQUESTS])
+@job("trade_order_refund", reads=[CHANGE_CAPTURE], writes=[REFUND_REQUESTS])
 def refund_request_job(context: JobContext) -> DataStreamWriter:
     """Record refund requests, with the order's province and the names of their kind and reason."""
     changes = context.changes("order_refund_info", "order_info")
@@ -106,7 +114,7 @@ def refund_request_job(context: JobContext) -> DataStreamWriter:
     return _joining_by_order(context, relevant, refund_requests, REFUND_REQUESTS)
 
 
-@job("trade_refund_pay_success", writes=[REFUND_PAYMENTS])
+@job("trade_refund_pay_success", reads=[CHANGE_CAPTURE], writes=[REFUND_PAYMENTS])
 def refund_payment_job(context: JobContext) -> DataStreamWriter:
     """Record refund payments, with their request, their order and the way of payment."""
     changes = context.changes("refund_payment", "order_refund_info", "order_info")
@@ -138,7 +146,8 @@ def refund_pay_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_json_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the refund request fact as JSON messages and return what a consumer reads back from them."""
-    messages = result_of(spark, data_dir, refund_request_job, publish_to_files(REFUND_REQUESTS))
-    return messages.select(
+    warehouse, messages = replace(Warehouse.over(spark, data_dir), publishing=True), MessageLog(REFUND_REQUESTS)
+    catch_up(warehouse, [refund_request_job])
+    return messages.decode(warehouse.read(messages)).select(
         "id", "order_id", "sku_id", "date_id", "refund_reason_type_name", "refund_reason_txt", "refund_amount", "ts"
     )

@@ -18,7 +18,7 @@ LOG_QUARANTINE = AppendTable("ods_log_quarantine", "msg_id bigint, reason string
 VALID_RECORDS = AppendTable("ods_log_valid", record_schema(*MEMBERS))
 
 
-@job("log_validation", writes=[LOG_QUARANTINE, VALID_RECORDS])
+@job("log_validation", reads=[APP_LOG], writes=[LOG_QUARANTINE, VALID_RECORDS])
 def log_validation_job(context: JobContext) -> DataStreamWriter:
     """Store the log's valid records parsed, and every other message untouched with the reason."""
 

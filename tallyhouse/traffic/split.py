@@ -4,7 +4,8 @@ Apps report `is_new = '1'` whenever their local storage is empty, so a reinstall
 The job remembers each device's first record and lets the claim stand on the device's first day only.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,23 +16,27 @@ from tallyhouse.functions.json_text import FIELDS, may_mention, overlay
 from tallyhouse.functions.local_time import day_of_millis
 from tallyhouse.functions.values import as_integer
 from tallyhouse.operators.joins import salted_join
-from tallyhouse.operators.keyed import union_all
+from tallyhouse.operators.keyed import Merge, union_all
 from tallyhouse.session import cached, concurrently
 from tallyhouse.sources.app_log import MEMBERS, is_page_view, parse_log, parse_page_views, record_schema
 from tallyhouse.sources.messages import APP_LOG
-from tallyhouse.storage.tables import AppendTable, Transform, UpsertTable
+from tallyhouse.storage.tables import AppendTable, Transform
+from tallyhouse.storage.upserts import UpsertTable
 from tallyhouse.streaming.job import Job, JobContext, MicroBatch, summary
 from tallyhouse.streaming.runner import process_all, result_of
+from tallyhouse.traffic.record_messages import element_messages, record_message, with_typed_record
 
 CLAIMS_NEW = "common['is_new'] <=> '1'"
 
-_ELEMENT_SCHEMA = f"msg_id bigint, pos int, mid string, is_new string, ts bigint, fields {FIELDS}"
+# The row as JSON in the record's own shape; null unless the warehouse publishes messages.
+_MESSAGE = "message string"
+_ELEMENT = f"msg_id bigint, pos int, mid string, is_new string, ts bigint, fields {FIELDS}, arrived_at timestamp"
 
-STARTS = AppendTable("dwd_traffic_start", record_schema(*MEMBERS))
-PAGES = AppendTable("dwd_traffic_page", record_schema("common", "page"))
-DISPLAYS = AppendTable("dwd_traffic_display", _ELEMENT_SCHEMA)
-ACTIONS = AppendTable("dwd_traffic_action", _ELEMENT_SCHEMA)
-ERRORS = AppendTable("dwd_traffic_err", record_schema("common", "page", "err"))
+STARTS = AppendTable("dwd_traffic_start", f"{record_schema(*MEMBERS)}, {_MESSAGE}")
+PAGES = AppendTable("dwd_traffic_page", f"{record_schema('common', 'page')}, {_MESSAGE}")
+DISPLAYS = AppendTable("dwd_traffic_display", f"{_ELEMENT}, {_MESSAGE}")
+ACTIONS = AppendTable("dwd_traffic_action", f"{_ELEMENT}, {_MESSAGE}")
+ERRORS = AppendTable("dwd_traffic_err", f"{record_schema('common', 'page', 'err')}, {_MESSAGE}")
 
 
 def first_day(ts: str = "ts", claims_new: str = "claims_new") -> Column:
@@ -55,7 +60,9 @@ def first_sightings(sightings: DataFrame) -> DataFrame:
     )
 
 
-_FIRST_DAYS = UpsertTable("first_days", "mid string, first_day date, msg_id bigint", merge=first_sightings)
+FIRST_DAYS = UpsertTable(
+    "first_days", "mid string, first_day date, msg_id bigint", merge=Merge(("mid",), first_sightings)
+)
 
 
 def checked_claims(claims: DataFrame, first_days: DataFrame) -> DataFrame:
@@ -68,7 +75,7 @@ def checked_claims(claims: DataFrame, first_days: DataFrame) -> DataFrame:
 
 def app_starts(records: DataFrame) -> DataFrame:
     """Start records, whole. They feed no other stream, even if they carry a page or an error."""
-    return records.where("is_start")
+    return records.where("is_start").withColumn("message", _if_typed(records, record_message(), "string"))
 
 
 def page_views(records: DataFrame) -> DataFrame:
@@ -90,17 +97,26 @@ def user_actions(records: DataFrame) -> DataFrame:
 
 
 def _without_members(records: DataFrame, *members: str) -> DataFrame:
-    return records.drop(*members).withColumn("other", F.expr(f"map_filter(other, (key, _) -> key NOT IN {members})"))
+    other = F.expr(f"map_filter(other, (key, _) -> key NOT IN {members})")
+    message = _if_typed(records, record_message(*members), "string")
+    return records.drop(*members).withColumns({"other": other, "message": message})
 
 
 def _elements_in_context(records: DataFrame, member: str, ts: Column) -> DataFrame:
     """Each element of the array `member`, its fields overlaid by the device's and then by the page's."""
+    messages = _if_typed(records, element_messages(member, with_record_time=member == "displays"), "array<string>")
     with_context = records.where(f"NOT is_start AND size({member}) > 0").select(
-        "msg_id", "mid", "common.is_new", "ts", member, overlay("common", "page").alias("context")
-    )
-    return with_context.select("*", F.posexplode(member).alias("pos", "element")).select(
-        "msg_id", "pos", "mid", "is_new", ts.alias("ts"), overlay("element", "context").alias("fields")
+        *("msg_id", "mid", "common.is_new", "ts", "arrived_at"),
+        overlay("common", "page").alias("context"),
+        F.arrays_zip(F.col(member).alias("element"), messages.alias("message")).alias("elements"),
     )
+    elements = with_context.select("*", F.posexplode("elements").alias("pos", "pair")).select("*", "pair.*")
+    fields = overlay("element", "context").alias("fields")
+    return elements.select("msg_id", "pos", "mid", "is_new", ts.alias("ts"), fields, "arrived_at", "message")
+
+
+def _if_typed(records: DataFrame, from_record: Column, data_type: str) -> Column:
+    return from_record if "record" in records.columns else F.lit(None).cast(data_type)
 
 
 class Branch(NamedTuple):
@@ -135,24 +151,40 @@ def log_split_job(tables: Sequence[AppendTable] = tuple(BRANCHES), backdate_retu
     def step(batch: MicroBatch) -> None:
         may_be_written = may_mention("payload", [BRANCHES[table].marker for table in tables])
         messages = batch.rows.where(may_be_written) if is_selective else batch.rows
-        with cached(with_claims(parse_log(messages, members).drop("payload"))) as records:
+        parsed = with_claims(parse_log(messages, members))
+        with cached(parsed if batch.warehouse.publishing else parsed.drop("payload")) as records:
             witnesses = with_claims(parse_log(batch.rows, ["common.is_new"])) if is_selective else records
             witnesses = witnesses if backdate_returning else witnesses.where("claims_new")
-            _FIRST_DAYS.upsert(batch.state, device_sightings(witnesses), batch.id)
-            _write_corrected(batch, records, tables)
+            with _first_days_of(batch, device_sightings(witnesses)) as first_days:
+                _write_corrected(batch, records, first_days, tables)
 
     def define(context: JobContext) -> DataStreamWriter:
         return context.each_batch(context.messages(APP_LOG), step)
 
-    return Job("base_log_split", summary(log_split_job), define, writes=tables)
+    return Job("base_log_split", summary(log_split_job), define, writes=tables, reads=[APP_LOG])
+
 
+@contextmanager
+def _first_days_of(batch: MicroBatch, sightings: DataFrame) -> Iterator[DataFrame]:
+    """Yield the first days of the devices sighted. The file is searched once, and only unseen devices are added."""
+    if batch.id == 0:
+        FIRST_DAYS.upsert(batch.state, sightings, batch.id)
+        yield FIRST_DAYS.stored(batch.state)
+        return
+    with cached(first_sightings(sightings)) as firsts:
+        known = FIRST_DAYS.stored(batch.state, keys=firsts.select("mid"))
+        with cached(first_sightings(known.unionByName(firsts))) as first_days:
+            unseen = first_days.join(firsts, ["mid", "msg_id"], "semi")
+            FIRST_DAYS.upsert(batch.state, unseen, batch.id, one_per_key=True)
+            yield first_days
 
-def _write_corrected(batch: MicroBatch, records: DataFrame, tables: Sequence[AppendTable]) -> None:
-    claims = records.where("claims_new")
-    # After the first batch, the devices on file far outnumber those at hand.
-    first_days = _FIRST_DAYS.stored(batch.state, keys=claims.select("mid") if batch.id else None)
-    with cached(checked_claims(claims, first_days), worthwhile=len(tables) > 1) as checked:
+
+def _write_corrected(
+    batch: MicroBatch, records: DataFrame, first_days: DataFrame, tables: Sequence[AppendTable]
+) -> None:
+    with cached(checked_claims(records.where("claims_new"), first_days), worthwhile=len(tables) > 1) as checked:
         corrected = records.where("NOT claims_new").unionByName(checked)
+        corrected = with_typed_record(corrected) if batch.warehouse.publishing else corrected
         concurrently(batch.spark, lambda table: batch.append(table, BRANCHES[table].rows(corrected)), tables)
 
 
@@ -160,13 +192,21 @@ full_split_job = log_split_job()
 
 
 def stored_views(context: JobContext) -> DataFrame:
-    """The page stream that the split stores."""
+    """The page stream of the split, from its messages if the warehouse publishes them."""
+    if context.warehouse.publishing:
+        return _as_views(context.published(PAGES), message=F.col("payload"))
     return context.follow(PAGES)
 
 
 def logged_views(context: JobContext) -> DataFrame:
     """The same stream straight from the log, for a job that runs without the split. `is_new` is as claimed."""
-    return PAGES.conformed(parse_page_views(context.messages(APP_LOG), BRANCHES[PAGES].members))
+    if context.warehouse.publishing:
+        raise ValueError(f"{context.job_name} cannot publish page messages; those come from the log split")
+    return _as_views(context.messages(APP_LOG), message=F.lit(None).cast("string"))
+
+
+def _as_views(messages: DataFrame, message: Column) -> DataFrame:
+    return PAGES.conformed(parse_page_views(messages, BRANCHES[PAGES].members).withColumn("message", message))
 
 
 def base_log_split(spark: SparkSession, data_dir: str) -> DataFrame:

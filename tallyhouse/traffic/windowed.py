@@ -1,72 +1,68 @@
-"""Event-time windows over page views: short counts per user, a user's first window, and search words."""
+"""Event-time windows over page views: short counts per user, a user's first window, and search words.
+
+Each micro-batch stores its own partial counts, and the tables add them up. No window ever closes, so the only
+views left out are those that arrived more than five seconds after their time, however the batches were cut.
+"""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.functions.local_time import day_of_millis, time_text_of_millis
-from tallyhouse.operators.keyed import keep_latest, latest_by_key
-from tallyhouse.sources.app_log import ITEM_PARTS, parse_page_views
+from tallyhouse.operators.keyed import Merge, aggregated
+from tallyhouse.sources.app_log import ITEM_PARTS, is_late, parse_page_views
 from tallyhouse.sources.messages import APP_LOG
-from tallyhouse.storage.tables import UpsertTable
+from tallyhouse.storage.upserts import UpsertTable
 from tallyhouse.streaming.job import JobContext, job
 from tallyhouse.streaming.runner import result_of
-from tallyhouse.streaming.windows import tumbling, upserting_windows
 
 SHORT_WINDOW_MS = 2000
 HOUR_MS = 3_600_000
 
+_USER_DAY = ("uid", "visit_date")
 
-def _page_counts(panes: DataFrame) -> DataFrame:
-    return (
-        panes.groupBy("uid", "window_start")
-        .agg(F.sum("views").alias("view_count"))
-        .select(
-            "uid",
-            time_text_of_millis("window_start").alias("window_start"),
-            time_text_of_millis(F.col("window_start") + SHORT_WINDOW_MS).alias("window_end"),
-            "view_count",
-        )
-    )
 
+def _in_local_time(windows: DataFrame) -> DataFrame:
+    return windows.select(
+        "uid",
+        time_text_of_millis("window_start").alias("window_start"),
+        time_text_of_millis(F.col("window_start") + SHORT_WINDOW_MS).alias("window_end"),
+        "view_count",
+    )
 
-def _panes_of_earliest_windows(panes: DataFrame) -> DataFrame:
-    by_start = Window.partitionBy("uid", "visit_date").orderBy("window_start")
-    earliest = panes.withColumn("place", F.rank().over(by_start)).where("place = 1").drop("place")
-    return latest_by_key(earliest, ["uid", "visit_date", "window_start", "pane"], ["views"])
 
+def _earliest_windows(windows: DataFrame) -> DataFrame:
+    # Spark applies the limit on the rank within each task before it shuffles.
+    place = F.rank().over(Window.partitionBy(*_USER_DAY).orderBy("window_start"))
+    add_up = aggregated([*_USER_DAY, "window_start"], window_views="sum", view="min")
+    return add_up(windows.withColumn("place", place).where("place = 1"))
 
-def _first_views(panes: DataFrame) -> DataFrame:
-    return (
-        panes.groupBy("uid", "visit_date", "window_start")
-        .agg(F.sum("views").alias("window_views"), F.min("view").alias("view"))
-        .select("*", "view.msg_id", "view.mid", "view.page_id", "view.ts")
-        .drop("view")
-    )
 
-
-# A pane's count only grows, so the greatest is the latest.
 PAGE_COUNTS = UpsertTable(
     "dws_traffic_page_count_window",
-    "uid string, window_start bigint, pane bigint, views bigint",
-    merge=keep_latest(["uid", "window_start", "pane"], ["views"]),
-    view=_page_counts,
+    "uid string, window_start bigint, view_count bigint",
+    merge=aggregated(["uid", "window_start"], view_count="sum"),
+    view=_in_local_time,
 )
 FIRST_WINDOWS = UpsertTable(
     "dws_traffic_first_view_window",
-    """uid string, visit_date date, window_start bigint, pane bigint, views bigint,
+    """uid string, visit_date date, window_start bigint, window_views bigint,
        view struct<ts bigint, msg_id bigint, mid string, page_id string>""",
-    merge=_panes_of_earliest_windows,
-    view=_first_views,
+    merge=Merge(_USER_DAY, _earliest_windows),
+    view=lambda windows: windows.select("*", "view.msg_id", "view.mid", "view.page_id", "view.ts").drop("view"),
 )
 SEARCH_WORDS = UpsertTable(
     "dws_traffic_keyword_window",
-    "window_start bigint, word string, pane bigint, searches bigint",
-    merge=keep_latest(["window_start", "word", "pane"], ["searches"]),
-    view=lambda panes: panes.groupBy("window_start", "word").agg(F.sum("searches").alias("searches")),
+    "window_start bigint, word string, searches bigint",
+    merge=aggregated(["window_start", "word"], searches="sum"),
 )
 
 
+def in_windows(records: DataFrame, width_ms: int) -> DataFrame:
+    """The records that are not late, with the `window_start` (epoch milliseconds) of their tumbling window."""
+    return records.where(~is_late()).selectExpr("*", f"ts - ts % {width_ms} AS window_start")
+
+
 def searched_words(views: DataFrame) -> DataFrame:
     """One row per search and distinct lower-cased `word` in it."""
     words = r"array_remove(array_distinct(split(lower(page['item']), '[ \t]+')), '')"
@@ -75,31 +71,27 @@ def searched_words(views: DataFrame) -> DataFrame:
 
 def _user_views(context: JobContext) -> DataFrame:
     views = parse_page_views(context.messages(APP_LOG), ["common.uid"])
-    return views.select("*", "common.uid", "page.page_id").where("uid IS NOT NULL")
+    return in_windows(views.select("*", "common.uid", "page.page_id").where("uid IS NOT NULL"), SHORT_WINDOW_MS)
 
 
-@job("tumbling_page_count", writes=[PAGE_COUNTS])
+@job("tumbling_page_count", reads=[APP_LOG], writes=[PAGE_COUNTS])
 def page_count_job(context: JobContext) -> DataStreamWriter:
     """Count each user's page views in two-second windows."""
-    counts = tumbling(_user_views(context), SHORT_WINDOW_MS, ["uid"], F.expr("count(*) AS views"))
-    return upserting_windows(context, counts, PAGE_COUNTS)
+    return context.upserting(_user_views(context).selectExpr("*", "1L AS view_count"), PAGE_COUNTS)
 
 
-@job("first_view_in_window", writes=[FIRST_WINDOWS])
+@job("first_view_in_window", reads=[APP_LOG], writes=[FIRST_WINDOWS])
 def first_window_job(context: JobContext) -> DataStreamWriter:
     """Keep each user's earliest two-second window of the day, with its first page view by event time."""
-    aggregates = F.expr("count(*) AS views"), F.expr("min(struct(ts, msg_id, mid, page_id)) AS view")
-    windows = tumbling(_user_views(context), SHORT_WINDOW_MS, ["uid"], *aggregates)
-    dated = windows.withColumn("visit_date", day_of_millis("window_start"))
-    return upserting_windows(context, dated, FIRST_WINDOWS, keyed_by_window=False)
+    views = _user_views(context).selectExpr("*", "1L AS window_views", "struct(ts, msg_id, mid, page_id) AS view")
+    return context.upserting(views.withColumn("visit_date", day_of_millis("window_start")), FIRST_WINDOWS)
 
 
-@job("search_keyword_windows", writes=[SEARCH_WORDS])
+@job("search_keyword_windows", reads=[APP_LOG], writes=[SEARCH_WORDS])
 def search_word_job(context: JobContext) -> DataStreamWriter:
     """Count, per hour, the searches in which each word occurs."""
     views = parse_page_views(context.messages(APP_LOG), ITEM_PARTS, mentioning="keyword")
-    counts = tumbling(searched_words(views), HOUR_MS, ["word"], F.expr("count(*) AS searches"))
-    return upserting_windows(context, counts, SEARCH_WORDS)
+    return context.upserting(in_windows(searched_words(views), HOUR_MS).selectExpr("*", "1L AS searches"), SEARCH_WORDS)
 
 
 def tumbling_page_count(spark: SparkSession, data_dir: str) -> DataFrame:
