@@ -35,3 +35,8 @@ def date_id(time_text: Column | str) -> Column:
 def sum_or_zero(value: Column | str) -> Column:
     """Aggregate: the sum of the non-null values, and 0 if there are none."""
     return F.coalesce(F.sum(value), F.lit(0))
+
+
+def integer_sum(value: Column) -> Column:
+    """Like `sum_or_zero` for integers that senders choose: a sum beyond 64 bits is null, not an error."""
+    return sum_or_zero(value.cast("decimal(28,0)")).try_cast("bigint")

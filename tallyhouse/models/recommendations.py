@@ -16,7 +16,7 @@ from tallyhouse.functions.local_time import day_of_millis
 from tallyhouse.models.holdout import first_held_out_day
 from tallyhouse.operators.joins import salted_join
 from tallyhouse.operators.keyed import union_all
-from tallyhouse.operators.ordering import with_place
+from tallyhouse.operators.ordering import with_place, with_row_number
 from tallyhouse.sources.app_log import read_product_views
 from tallyhouse.storage.scratch import staged
 from tallyhouse.storage.tables import replace_table
@@ -43,8 +43,11 @@ def user_audiences(seen: DataFrame) -> DataFrame:
     pairs = seen.count()
     if pairs == 0:
         return users.withColumn("audience", F.lit(0))
-    # ALS needs 32-bit ids. Users whose hashes collide merely land in the same audience.
-    ratings = seen.selectExpr("hash(uid) AS user", "hash(sku_id) AS item", "1F AS rating")
+    # ALS needs 32-bit ids, and hashes of that size would merge unrelated users and skus.
+    users = with_row_number(users, "user", ["uid"])
+    skus = with_row_number(seen.select("sku_id").distinct(), "item", ["sku_id"])
+    ratings = salted_join(salted_join(seen, users, "uid", "sku_id"), skus, "sku_id", "uid", sized_by=seen)
+    ratings = staged(ratings.select("user", "item", F.lit(1.0).alias("rating")), "ratings")
     blocks = min(pairs // _VIEWS_PER_BLOCK + 1, seen.sparkSession.sparkContext.defaultParallelism)
     factors = ALS(numUserBlocks=blocks, numItemBlocks=blocks, **_FACTORISATION).fit(ratings).userFactors
     vectors = factors.select("id", array_to_vector("features").alias("taste"))
@@ -52,7 +55,7 @@ def user_audiences(seen: DataFrame) -> DataFrame:
     # The block solver fails on fewer distinct points than clusters.
     clustering = KMeans(k=AUDIENCES, predictionCol="audience", maxIter=10, seed=0, solver="row").fit(directions)
     audiences = clustering.transform(directions).select("id", "audience")
-    return users.join(audiences, F.expr("hash(uid) = id")).drop("id")
+    return users.join(audiences, F.col("user") == F.col("id")).drop("user", "id")
 
 
 def audience_rankings(seen: DataFrame, users: DataFrame) -> DataFrame:

@@ -84,10 +84,19 @@ def join_as_of(
     else:
         # States have a null `_is_row`, so they sort before the rows of the same time.
         merged = rows.withColumn("_is_row", F.lit(True)).unionByName(states, allowMissingColumns=True)
-        matched = Timeline([key], time, ["_is_row", "_tie"]).filled(merged, forward=["_state"]).where("_is_row")
+        # Rows without a key match nothing, so they need not share a timeline.
+        merged = merged.withColumn("_apart", F.when(F.isnull(key), F.hash(F.to_json(F.struct(*rows.columns)))))
+        timeline = Timeline([key, "_apart"], time, ["_is_row", "_tie"])
+        matched = timeline.filled(merged, forward=["_state"]).where("_is_row")
     return matched.select(*rows.columns, "_state.*")
 
 
+def hot_keys(rows: DataFrame, key: str, more_than: int = ROWS_PER_LANE) -> dict[object, int]:
+    """The number of rows of each of the `MAX_HOT_KEYS` busiest keys that have `more_than` rows."""
+    sizes = rows.groupBy(key).count().where(f"count > {more_than}")
+    return dict(sizes.orderBy(F.desc("count"), key).take(MAX_HOT_KEYS))
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -104,8 +113,7 @@ def salted_join(
     and is joined whole. Keys are counted in a pass of their own over `rows`, which should be staged or cached,
     or over `sized_by` if a cheaper table has about the same keys.
     """
-    sizes = (rows if sized_by is None else sized_by).groupBy(key).count()
-    hot = dict(sizes.where(f"count > {rows_per_lane}").orderBy(F.desc("count"), key).take(MAX_HOT_KEYS))
+    hot = hot_keys(rows if sized_by is None else sized_by, key, rows_per_lane)
     if not hot:
         return rows.join(lookup, key, how)
     most_lanes = min(math.ceil(max(hot.values()) / rows_per_lane), pieces_for(rows))

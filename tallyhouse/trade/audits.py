@@ -94,8 +94,9 @@ def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders whose money needs a look, each with the first problem that applies.
 
     'no_order': money moved for an order that was never placed. 'paid_twice': several payments settled.
-    'wrong_amount': the payment differs from the order's total. 'refund_too_high': more is asked back than was
-    paid. Orders, payments and refund requests count once per id; unreadable amounts count as 0.
+    'unreadable': one of its amounts is no number, and is left out of the sums. 'wrong_amount': the payment differs
+    from the order's total. 'refund_too_high': more is asked back than was paid. Orders, payments and refund requests
+    count once per id.
     """
     kind = F.when(is_insert("order_info"), "order").when(is_payment(), "payment")
     amount = as_amount(F.expr("data[if(source_table = 'order_refund_info', 'refund_amount', 'total_amount')]"))
@@ -108,6 +109,7 @@ def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     problem = """CASE WHEN NOT was_placed THEN 'no_order'
                       WHEN payments > 1 THEN 'paid_twice'
+                      WHEN is_unreadable THEN 'unreadable'
                       WHEN payments = 1 AND payment_amount != order_amount THEN 'wrong_amount'
                       WHEN refund_amount > payment_amount THEN 'refund_too_high' END"""
     totals = (
@@ -117,7 +119,12 @@ def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         first_by_key(movements.dropna(subset=["kind", "id", "order_id"]), ["kind", "id"], ["msg_id"])
         .groupBy("order_id")
-        .agg(F.expr("any(kind = 'order') AS was_placed"), F.expr("count_if(kind = 'payment') AS payments"), *totals)
+        .agg(
+            F.expr("any(kind = 'order') AS was_placed"),
+            F.expr("any(amount IS NULL) AS is_unreadable"),
+            F.expr("count_if(kind = 'payment') AS payments"),
+            *totals,
+        )
         .selectExpr("order_id", f"{problem} AS problem", "payments", "order_amount", "payment_amount", "refund_amount")
         .where("problem IS NOT NULL")
     )

@@ -53,7 +53,7 @@ def trade_cart_add(spark: SparkSession, data_dir: str) -> DataFrame:
 def cart_abandonment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day and sku, the new cart rows and how many of them their user did not order within 24 hours.
 
-    The last day's figures are provisional, since some of its carts still have time left.
+    A cart that still has time left at the latest change of a cart or order is `open`, and not part of the rate.
     """
     carts, details, headers = read_source_tables(
         spark, data_dir, cart_info=["user_id", "sku_id"], order_detail=["order_id", "sku_id"], order_info=["user_id"]
@@ -66,6 +66,9 @@ def cart_abandonment(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("user_id", "sku_id", "ts")
         .agg(F.expr("count(is_cart) AS carts"), F.expr("min(ordered_ts) AS ordered_ts"))
     )
+    now = union_all(table.select("ts") for table in (carts, details, headers)).selectExpr("max(ts)").first()[0] or 0
+    unordered = f"if(ordered_ts - ts <= {ABANDONED_AFTER_SECONDS}, 0, carts)"
+    has_time = f"ts + {ABANDONED_AFTER_SECONDS} >= {now}"
     return (
         Timeline(["user_id", "sku_id"], "ts")
         .filled(moments, backward=["ordered_ts"])
@@ -73,7 +76,8 @@ def cart_abandonment(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(day_of_seconds("ts").alias("cart_date"), "sku_id")
         .agg(
             F.expr("sum(carts) AS carts"),
-            F.expr(f"sum(if(ordered_ts - ts <= {ABANDONED_AFTER_SECONDS}, 0, carts)) AS abandoned"),
+            F.expr(f"sum(if({has_time}, {unordered}, 0)) AS open"),
+            F.expr(f"sum(if({has_time}, 0, {unordered})) AS abandoned"),
         )
-        .selectExpr("*", "abandoned / carts AS abandonment_rate")
+        .selectExpr("*", "try_divide(abandoned, carts - open) AS abandonment_rate")
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.local_time import day_of_seconds
-from tallyhouse.functions.values import AMOUNT_TOTAL, as_amount, as_integer, sum_or_zero
+from tallyhouse.functions.values import AMOUNT_TOTAL, as_amount, as_integer, integer_sum, sum_or_zero
 from tallyhouse.operators.cooccurrence import repeated_pairs
 from tallyhouse.operators.hierarchy import ancestors
 from tallyhouse.operators.joins import broadcast_if_small, salted_join
@@ -29,7 +29,7 @@ def best_skus_per_category(spark: SparkSession, data_dir: str, places: int = 3)
         .groupBy(day_of_seconds("ts").alias("order_date"), "sku_id")
         .agg(
             sum_or_zero(as_amount("split_total_amount")).alias("amount"),
-            sum_or_zero(as_integer("sku_num")).alias("units"),
+            integer_sum(as_integer("sku_num")).alias("units"),
         )
     )
     # Spark applies the limit on the rank within each task before it shuffles, so no category is gathered whole.

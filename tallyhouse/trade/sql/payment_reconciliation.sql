@@ -1,18 +1,21 @@
 -- with: inserts, payments
 SELECT order_id,
        CASE WHEN count(*) FILTER (kind = 'order_info') = 0 THEN 'no_order'
-            WHEN count(paid) > 1 THEN 'paid_twice'
+            WHEN count(*) FILTER (kind = 'payment_info') > 1 THEN 'paid_twice'
+            WHEN count(amount) < count(*) THEN 'unreadable'
             WHEN sum(paid) != sum(ordered) THEN 'wrong_amount'
             WHEN coalesce(sum(refunded), 0) > coalesce(sum(paid), 0) THEN 'refund_too_high' END AS problem,
-       count(paid) AS payments,
+       count(*) FILTER (kind = 'payment_info') AS payments,
        coalesce(sum(ordered), 0) AS order_amount,
        coalesce(sum(paid), 0) AS payment_amount,
        coalesce(sum(refunded), 0) AS refund_amount
 FROM (
     SELECT source_table AS kind, order_id,
-           CASE kind WHEN 'order_info' THEN coalesce(@amount(data ->> 'total_amount'), 0) END AS ordered,
-           CASE kind WHEN 'payment_info' THEN coalesce(@amount(data ->> 'total_amount'), 0) END AS paid,
-           CASE kind WHEN 'order_refund_info' THEN coalesce(@amount(data ->> 'refund_amount'), 0) END AS refunded
+           data ->> CASE kind WHEN 'order_refund_info' THEN 'refund_amount' ELSE 'total_amount' END AS figure,
+           @amount(figure) AS amount,
+           CASE kind WHEN 'order_info' THEN amount END AS ordered,
+           CASE kind WHEN 'payment_info' THEN amount END AS paid,
+           CASE kind WHEN 'order_refund_info' THEN amount END AS refunded
     FROM (
         SELECT *, id AS order_id FROM inserts WHERE source_table = 'order_info'
         UNION ALL SELECT *, data ->> 'order_id' FROM inserts WHERE source_table = 'order_refund_info'

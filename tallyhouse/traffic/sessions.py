@@ -7,7 +7,8 @@ Redelivered views count once and late uploads take their place by `ts`.
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.values import as_integer, sum_or_zero
+from tallyhouse.functions.values import as_integer, integer_sum
+from tallyhouse.operators.joins import ROWS_PER_LANE, hot_keys
 from tallyhouse.operators.keyed import without_redeliveries
 from tallyhouse.operators.pagerank import pagerank
 from tallyhouse.operators.timeline import CLOSES_SLICE, OPENS_SLICE, PLACE_IN_SLICE, SLICE_SECONDS, Timeline
@@ -20,28 +21,47 @@ SESSION_GAP_MS = 1_800_000
 DEVICE_TIMELINE = Timeline(["mid"], "ts", ["msg_id"], slice_width=min(SLICE_SECONDS * 1000, SESSION_GAP_MS))
 
 
-def sessionized(views: DataFrame) -> DataFrame:
+def sessionized(views: DataFrame, hot_from: int = ROWS_PER_LANE) -> DataFrame:
     """Place distinct page views (`mid`, `ts`, `msg_id`, `is_entry`, `page_id`) in their sessions.
 
     Adds `session_id` (the `msg_id` of the session's first view), `step` (from 1), `exits` (whether the view
     is the session's last) and `next_page`.
+
+    An ordinary device's views are shuffled once, into one window. Only devices with over `hot_from` views are cut
+    into slices. They are found in a pass of their own, so `views` should be staged.
     """
+    hot = hot_keys(views, "mid", hot_from)
+    is_hot = F.col("mid").isin(*hot)
+    placed = _placed_per_device(views.where(~is_hot))
+    if hot:
+        placed = placed.unionByName(_placed_per_slice(views.where(is_hot)))
+    exits = f"next IS NULL OR next.is_entry OR next.ts - ts > {SESSION_GAP_MS}"
+    return placed.selectExpr("* EXCEPT (next)", f"{exits} AS exits", f"if({exits}, NULL, next.page_id) AS next_page")
+
+
+def _placed_per_device(views: DataFrame) -> DataFrame:
+    device = Window.partitionBy("mid").orderBy("ts", "msg_id")
+    continues = ~F.col("is_entry") & (F.col("ts") - F.lag("ts").over(device) <= SESSION_GAP_MS)
+    rows = views.withColumns({"place": F.row_number().over(device), "next": _following().over(device)})
+    start = F.max(F.when(~F.coalesce("continues", F.lit(False)), F.struct("place", "msg_id"))).over(_so_far(device))
+    rows = rows.withColumn("continues", continues).withColumn("start", start)
+    return rows.selectExpr(*views.columns, "start.msg_id AS session_id", "place - start.place + 1L AS step", "next")
+
+
+def _placed_per_slice(views: DataFrame) -> DataFrame:
     inside, across = DEVICE_TIMELINE.inside, DEVICE_TIMELINE.across
     opens, place = F.col(OPENS_SLICE), F.col(PLACE_IN_SLICE).cast("bigint")
-    following = F.lead(F.struct("ts", "is_entry", "page_id"))
-
-    def so_far(window: WindowSpec) -> WindowSpec:
-        return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    following = _following()
 
     def start_at(position: Column, session_id: str) -> Column:
         return F.when(F.isnotnull(position), F.struct(position.alias("place"), F.col(session_id).alias("id")))
 
     # Within a slice, a view that comes after an entry already knows where its session starts.
-    last_entry = F.max(F.when(F.col("is_entry"), start_at(place, "msg_id"))).over(so_far(inside))
+    last_entry = F.max(F.when(F.col("is_entry"), start_at(place, "msg_id"))).over(_so_far(inside))
     rows = DEVICE_TIMELINE.sliced(views).withColumns({"start": last_entry, "next": following.over(inside)})
 
     # The edges count the device's views before their slice, find the long gaps, and pass the last start on.
-    views_before = F.sum(F.when(opens, 1).otherwise(place - 1)).over(so_far(across)) - place
+    views_before = F.sum(F.when(opens, 1).otherwise(place - 1)).over(_so_far(across)) - place
     continues = F.coalesce(F.col("ts") - F.lag("ts").over(across) <= SESSION_GAP_MS, F.lit(False))
     rows = rows.withColumns(
         {
@@ -51,19 +71,21 @@ def sessionized(views: DataFrame) -> DataFrame:
         }
     )
     overall_start = start_at(F.expr("views_before + start.place"), "start.id")
-    rows = rows.withColumn("start", F.max(overall_start).over(so_far(across)))
+    rows = rows.withColumn("start", F.max(overall_start).over(_so_far(across)))
     rows = rows.withColumn("start", start_at(F.expr("start.place - views_before"), "start.id"))
 
     # Back within the slice, the views before its first entry take the start that its opening view was given.
-    rows = rows.withColumn("start", F.max("start").over(so_far(inside)))
-    exits = f"next IS NULL OR next.is_entry OR next.ts - ts > {SESSION_GAP_MS}"
-    return rows.selectExpr(
-        *views.columns,
-        "start.id AS session_id",
-        f"{PLACE_IN_SLICE} - start.place + 1 AS step",
-        f"{exits} AS exits",
-        f"if({exits}, NULL, next.page_id) AS next_page",
-    )
+    rows = rows.withColumn("start", F.max("start").over(_so_far(inside)))
+    step = f"{PLACE_IN_SLICE} - start.place + 1 AS step"
+    return rows.selectExpr(*views.columns, "start.id AS session_id", step, "next")
+
+
+def _following() -> Column:
+    return F.lead(F.struct("ts", "is_entry", "page_id"))
+
+
+def _so_far(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
 def traffic_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +93,7 @@ def traffic_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     views = read_page_views(spark, data_dir, "common.uid", "page.during_time", *ENTRY_PARTS)
     dwell = as_integer("page.during_time").alias("dwell")
     return (
-        sessionized(_distinct(views, _entry_flag(), "page.page_id", "common.uid", dwell))
+        sessionized(staged(_distinct(views, _entry_flag(), "page.page_id", "common.uid", dwell), "views"))
         .groupBy(F.col("session_id").alias("first_msg_id"), "mid")
         .agg(
             F.expr("min_by(uid, step) FILTER (WHERE uid IS NOT NULL) AS uid"),
@@ -80,7 +102,7 @@ def traffic_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
             F.expr("count(*) AS views"),
             F.expr("min_by(page_id, step) AS entry_page"),
             F.expr("max_by(page_id, step) AS exit_page"),
-            sum_or_zero(F.expr("greatest(dwell, 0)")).alias("dwell_ms"),
+            integer_sum(F.expr("greatest(dwell, 0)")).alias("dwell_ms"),
         )
     )
 
@@ -89,7 +111,7 @@ def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each step of a session and each page, where visitors go next and how many of them leave."""
     views = read_page_views(spark, data_dir, *ENTRY_PARTS)
     moves = (
-        sessionized(_distinct(views, _entry_flag(), "page.page_id"))
+        sessionized(staged(_distinct(views, _entry_flag(), "page.page_id"), "views"))
         .selectExpr("cast(step AS int)", "page_id AS from_page", "next_page AS to_page", "exits")
         .groupBy("step", "from_page", "to_page", "exits")
         .agg(F.expr("count(*) AS moves"))

@@ -69,6 +69,12 @@ def test_no_task_receives_a_hot_key_whole(views, name):
     assert max(per_task) < 0.12 * sum(per_task)
 
 
+def test_an_ordinary_device_is_shuffled_once_to_be_cut_into_sessions(views, capsys):
+    ordinary = views.where("mid != 'hot'").withColumn("is_entry", F.col("msg_id") % 7 == 0)
+    sessions = sessionized(ordinary).groupBy("mid", "session_id").agg(F.max("step"), F.max("next_page"))
+    assert plan_of(sessions, capsys).count("hashpartitioning") == 1
+
+
 def test_a_hot_key_is_reduced_before_the_shuffle(views, capsys):
     assert "partial_max_by" in plan_of(latest_by_key(views, ["mid"], ["msg_id"]), capsys)
 
