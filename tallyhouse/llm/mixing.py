@@ -12,11 +12,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.frames import unused_name, with_lookup
+from tallyhouse.operators.ordering import with_row_number
 from tallyhouse.storage.scratch import staged
 
 # The tickets of a source are summed in this many ranges, and only the one in which the target falls is sorted.
 _RANGE_BITS = 14
-_ROW_NUMBER_BITS = 33
 
 
 def word_count(text: str = "text") -> Column:
@@ -31,14 +31,9 @@ def document_sizes(documents: DataFrame) -> DataFrame:
 
 def cyclic_weights(sizes: DataFrame, pattern: Sequence[float]) -> DataFrame:
     """A `weight` for each `source`: the `pattern`, repeated over the sources by code point with null last."""
-    ordered = sizes.select("source").distinct().orderBy(F.asc_nulls_last("source"))
-    placed = staged(ordered.select("source", F.monotonically_increasing_id().alias("place")), "sources")
-    part = F.shiftright("place", _ROW_NUMBER_BITS)
-    earlier = F.sum("count").over(Window.orderBy("key")) - F.col("count")
-    offsets = placed.groupBy(part.alias("key")).count().select("key", earlier.alias("earlier"))
-    rank = F.col("earlier") + F.col("place") % (1 << _ROW_NUMBER_BITS)
-    weight = F.get(F.lit(list(map(float, pattern))), (rank % len(pattern)).cast("int"))
-    return with_lookup(placed, part, offsets, spread_by=F.col("place")).select("source", weight.alias("weight"))
+    placed = with_row_number(sizes.select("source").distinct(), "place", [F.asc_nulls_last("source")])
+    weight = F.get(F.lit(list(map(float, pattern))), ((F.col("place") - 1) % len(pattern)).cast("int"))
+    return placed.select("source", weight.alias("weight"))
 
 
 def plan_mix(
