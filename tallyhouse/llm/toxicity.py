@@ -1,7 +1,7 @@
 """A toxicity classifier: a linear model over character n-grams scaled by naive Bayes log-count ratios.
 
 See Wang and Manning, "Baselines and Bigrams" (2012). Spark counts the n-grams of all labelled documents, which
-gives the ratios and tells which n-grams depend on the label at all. Only the logistic weights on top of them are
+gives the ratios and tells which n-grams are signs of toxicity. Only the logistic weights on top of them are
 fitted to a bounded sample.
 """
 
@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.texts import RunFunction, distinct, keep_batches_small, map_texts, runs_of
+from tallyhouse.llm.texts import RunFunction, keep_batches_small, map_texts, run_starts, runs_of
 from tallyhouse.llm.training import (
     Adam,
     SampleBound,
@@ -35,6 +35,9 @@ _EVERY_TEXT = _SLOTS
 _MULTIPLIER = np.uint32(0x9E3779B1)
 # The value of the G statistic that an n-gram without bearing on the label exceeds once in a thousand.
 _SIGNIFICANT = 10.83
+# An insult tends to recur within a text, but no single text should be able to make an n-gram look like one.
+_MOST_PER_TEXT = 3
+_LEAST_TEXTS = 3
 _ADDED_COUNT = 2.0
 _TYPICAL_GRAMS = 4000
 _PENALTY = 5.0
@@ -104,10 +107,10 @@ def train_toxicity_model(documents: DataFrame, labels: DataFrame, bound: SampleB
 
 
 def log_count_ratios(examples: DataFrame) -> DataFrame:
-    """For each `slot` that depends on the label, the log `ratio` of its shares of toxic and of other texts."""
+    """For each `slot` that is significantly more frequent in toxic texts, the log `ratio` of its counts per text."""
     keep_batches_small(examples.sparkSession)
-    partial = examples.mapInArrow(_count_slots, "slot long, clean long, toxic long")
-    counts = staged(partial.groupBy("slot").agg(F.expr("sum(clean) AS clean"), F.expr("sum(toxic) AS toxic")), "grams")
+    partial = examples.mapInArrow(_count_slots, "slot long, clean long, toxic long, texts long")
+    counts = staged(partial.groupBy("slot").agg(*(F.sum(name).alias(name) for name in partial.columns[1:])), "grams")
     totals = counts.where(F.col("slot") == _EVERY_TEXT).first()
     toxic_share = (totals.toxic + 1) / (totals.toxic + totals.clean + 2) if totals else 0.5
     shares = {"toxic": toxic_share, "clean": 1 - toxic_share}
@@ -116,19 +119,22 @@ def log_count_ratios(examples: DataFrame) -> DataFrame:
         for name, share in shares.items()
     ]
     toxic, clean = (F.log(F.col(name) / share + _ADDED_COUNT) for name, share in shares.items())
-    return counts.where(2 * sum(surprise) > _SIGNIFICANT).select("slot", (toxic - clean).alias("ratio"))
+    telling = counts.where((2 * sum(surprise) > _SIGNIFICANT) & (toxic > clean) & (F.col("texts") >= _LEAST_TEXTS))
+    return telling.select("slot", (toxic - clean).alias("ratio"))
 
 
 def _count_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many texts of each label a task finds each slot. A frequent n-gram leaves the task as one row."""
-    counts = np.zeros((2, _SLOTS + 1), np.int32)
+    """A task's counts of each slot by label, and of texts with it. A frequent n-gram leaves the task as one row."""
+    counts = np.zeros((3, _SLOTS + 1), np.int32)
     for batch in batches:
         texts = (text for run in runs_of(batch["text"]) for text in run)
         for text, label in zip(texts, batch["label"].to_pylist()):
-            counts[label][distinct(gram_slots(text))] += 1
-            counts[label, _EVERY_TEXT] += 1
-    seen = np.flatnonzero(counts[0] | counts[1])
-    yield pa.record_batch([seen, *counts[:, seen].astype(np.int64)], ["slot", "clean", "toxic"])
+            slots = np.append(np.sort(gram_slots(text)), _EVERY_TEXT)
+            starts = run_starts(slots)
+            counts[label][slots[starts]] += np.minimum(np.diff(starts, append=len(slots)), _MOST_PER_TEXT)
+            counts[2][slots[starts]] += 1
+    seen = np.flatnonzero(counts[2])
+    yield pa.record_batch([seen, *counts[:, seen].astype(np.int64)], ["slot", "clean", "toxic", "texts"])
 
 
 def _fit_logistic(features: list[tuple], labels: np.ndarray, width: int) -> tuple[np.ndarray, float]:
