@@ -62,7 +62,8 @@ class _Scanner:
         # Normalising replaced single ASCII bytes only, so each word still stands at its original offset.
         places = [word.span() for word in _WORD.finditer(normal.decode(errors="replace"))] if found else []
         item_ids = {item_id for window in found for item_id in self._windows[window]} - {None}
-        return len(words), list(item_ids), [(first, end, places[first][0], places[end - 1][1]) for first, end in stretches]
+        spans = [(first, end, places[first][0], places[end - 1][1]) for first, end in stretches]
+        return len(words), list(item_ids), spans
 
     def _windows_near_tiles(self, words: list[bytes]) -> set[tuple[int, int]]:
         spaced = _spaced(words)

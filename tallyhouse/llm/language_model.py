@@ -143,8 +143,9 @@ class LanguageModel:
         filter_starts, token_starts = np.cumsum(sizes, axis=1) - sizes
         words, tokens = (np.zeros(size, np.uint64) for size in sizes.sum(axis=1))
         counts = np.zeros(len(tokens), np.int64)
+        wholes = (words, filter_starts), (tokens, token_starts), (counts, token_starts)
         for shard, *packed in self.table.select("shard", "filter", "tokens", "counts").toLocalIterator():
-            for whole, starts, part in zip((words, tokens, counts), (filter_starts, token_starts, token_starts), packed):
+            for (whole, starts), part in zip(wholes, packed):
                 whole[starts[shard] :][: len(part) // 8] = np.frombuffer(part, whole.dtype)
         return words, filter_starts, sizes[0].astype(np.uint64), tokens, counts
 
@@ -228,7 +229,8 @@ def _build_shard(partial: pa.Table) -> pa.Table:
     starts = run_starts(keys[order])
     keys, counts = keys[order[starts]], np.add.reduceat(counts[order].astype(np.int64), starts)
     is_gram = (keys & np.uint64(1)).astype(bool)
-    arrays = {"filter": build_filter(keys[is_gram], counts[is_gram]), "tokens": keys[~is_gram], "counts": counts[~is_gram]}
+    words = build_filter(keys[is_gram], counts[is_gram])
+    arrays = {"filter": words, "tokens": keys[~is_gram], "counts": counts[~is_gram]}
     packed = {name: pa.array([values.tobytes()], pa.binary()) for name, values in arrays.items()}
     return pa.table({"shard": partial["shard"][:1], **packed, "total": [int(arrays["counts"].sum())]})
 

@@ -33,9 +33,10 @@ _ENDED_BY |= {"tr": {"tr"}, "option": {"option"}}
 _CHROME_TAGS = frozenset("aside button dialog footer form header menu nav select svg".split())
 _CHROME_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
 _CHROME_WORDS = frozenset(
-    """ad ads adsbygoogle advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments consent
-    cookie cookies copyright footer gdpr header masthead menu modal nav navbar navigation newsletter notice pagination
-    popup promo related replies reply share sharing sidebar social sponsor sponsored subscribe toolbar widget""".split()
+    """ad ads adsbygoogle advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments
+    consent cookie cookies copyright footer gdpr header masthead menu modal nav navbar navigation newsletter notice
+    pagination popup promo related replies reply share sharing sidebar social sponsor sponsored subscribe toolbar
+    widget""".split()
 )
 # Class names that begin like this describe the element's state or subject, not what it is.
 _DESCRIPTIVE = ("category-", "has-", "no-", "tag-", "with-")

@@ -62,7 +62,7 @@ class Shingling:
         cell, sets = self._read(cell)
         places, anchors = np.arange(len(sets)), np.flatnonzero(cell["anchor"].to_numpy())
         linked = self._linked(sets, places, places)
-        leader = anchors[np.bincount(least_connected(np.arange(len(anchors)), linked[np.ix_(anchors, anchors)])).argmax()]
+        leader = np.bincount(least_connected(anchors, linked[np.ix_(anchors, anchors)])).argmax()
         roots = least_connected(places, linked)
         return cell.select(["row_key"]).filter(roots == roots[leader])
 

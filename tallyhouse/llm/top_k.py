@@ -108,8 +108,8 @@ class _Leaders:
         rows, columns = self._survivors(candidates)
         scores = _products(self._queries.vectors, candidates.vectors, rows, columns)
         for pair in np.flatnonzero(self._queries.norms[rows] * candidates.norms[columns] > _LONG.max / 2):
-            unbounded = self._queries.vectors[rows[pair]].astype(object) @ candidates.vectors[columns[pair]].astype(object)
-            scores[pair] = min(max(unbounded, _LONG.min), _LONG.max)
+            query, candidate = self._queries.vectors[rows[pair]], candidates.vectors[columns[pair]]
+            scores[pair] = min(max(query.astype(object) @ candidate.astype(object), _LONG.min), _LONG.max)
         entering = np.stack([rows, candidates.ids[columns], scores])[:, scores >= self._to_reach[rows]]
         rows, ids, scores = found = np.hstack([self._found, entering])
         rows, _, scores = found = found[:, np.lexsort((ids, ~scores, rows))]
