@@ -12,7 +12,7 @@ from tallyhouse.llm.jaccard_join import JaccardJoin
 from tallyhouse.llm.mixing import document_sizes, mix
 from tallyhouse.llm.personal_data import redacted
 from tallyhouse.llm.queries import QUALITY_THRESHOLD, mix_plan, quality_model, read_table
-from tallyhouse.storage.scratch import staged
+from tallyhouse.storage.scratch import scratch_folder, scratch_scope, staged_in
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,5 +55,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table `documents`, writing each result as Parquet for the next to read."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = staged(stage(spark, docs, sf_dir), name)
+        result = scratch_folder(spark, name)
+        # A stage's own working tables go as soon as its result is stored.
+        with scratch_scope(spark):
+            docs = staged_in(result, stage(spark, docs, sf_dir))
     return docs
