@@ -120,7 +120,7 @@ class JaccardJoin:
         own_or_all = F.expr("explode(if(anchor, sequence(0, blocks - 1), array(pmod(row_key, blocks))))")
         dealt = large.withColumn("anchor", drawn | F.expr("id = neighbourhood")).withColumn("block", own_or_all)
         core = dealt.groupBy("neighbourhood", "block").applyInArrow(lambda cell: find_core(cell), "row_key long")
-        core, in_core = core.selectExpr("row_key AS key", "true AS in_core"), F.col("in_core")
+        core, in_core = core.distinct().selectExpr("row_key AS key", "true AS in_core"), F.col("in_core")
         large = with_lookup(large, F.col("row_key"), core, spread_by=F.col("id")).fillna({"in_core": False})
         totals = large.groupBy(F.col("neighbourhood").alias("key")).agg(
             self._blocks(in_core).alias("core_blocks"),
