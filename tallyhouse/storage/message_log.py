@@ -8,6 +8,7 @@ What a message looks like follows from the table:
 - Any other fact sends its rows without a key.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -47,8 +48,9 @@ class MessageLog:
     def read(self, root: Folder) -> DataFrame:
         """The messages that no tombstone has deleted. A deleted key is never used again."""
         messages = self.log.read(root)
-        deleted = messages.where("payload IS NULL").select("msg_key")
-        return messages.where("payload IS NOT NULL").join(deleted, "msg_key", "anti") if self._has_tombstones else messages
+        if not self._has_tombstones:
+            return messages
+        return messages.join(messages.where("payload IS NULL").select("msg_key"), "msg_key", "anti")
 
     def was_streamed_to(self, root: Folder) -> bool:
         return self.log.was_streamed_to(root)
@@ -64,11 +66,12 @@ class MessageLog:
             key, place = _json([name for name in _FACT_KEY if name in columns]), F.col("withdrawn").cast("int")
             payload = _json([name for name in columns if name not in ("origin", "withdrawn")])
         payload = F.col("message") if "message" in columns else payload
+        headers = (f"cast({name if name in columns else 'NULL'} AS {kind}) AS {name}" for name, kind in HEADERS.items())
         return rows.select(
             key.alias("msg_key"),
             (F.when(~F.col("withdrawn"), payload) if self._has_tombstones else payload).alias("payload"),
             F.array(F.lit(batch_id), place).cast("array<bigint>").alias("position"),
-            *((F.col(name) if name in columns else F.lit(None)).cast(kind).alias(name) for name, kind in HEADERS.items()),
+            *map(F.expr, headers),
         )
 
     def decode(self, messages: DataFrame) -> DataFrame:
@@ -86,5 +89,5 @@ class MessageLog:
         return "withdrawn" in self.table.columns and not self.table.key
 
 
-def _json(columns) -> Column:
+def _json(columns: Sequence[str]) -> Column:
     return F.to_json(F.struct(*columns), _JSON_OPTIONS)

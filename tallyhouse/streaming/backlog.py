@@ -34,12 +34,13 @@ def take_steps(warehouse: Warehouse, jobs: Sequence[Job], audit: Audit | None =
     readers = list(_readers(warehouse, jobs))
 
     def due() -> list[tuple[Job, Topic, Folder, Step]]:
-        return [(job, topic, state, step) for job, topic, state in readers if (step := source.planned_step(topic, state))]
+        return [(*reader, step) for reader in readers if (step := source.planned_step(*reader[1:]))]
 
     def finish(taken: tuple[Job, Topic, Folder, Step]) -> None:
         job, topic, state, step = taken
         entry = {"job": job.name, "topic": topic.name, "step": step.number, "last_msg_id": step.up_to}
-        source.finished(topic, state).write_note(f"step-{step.number}", entry | (audit(job, topic, step) if audit else {}))
+        figures = audit(job, topic, step) if audit else {}
+        source.finished(topic, state).write_note(f"step-{step.number}", entry | figures)
 
     concurrently(warehouse.spark, source.plan_more, {topic for _, topic, _ in readers})
     while steps := due():

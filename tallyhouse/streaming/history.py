@@ -84,13 +84,14 @@ class History:
 
     def between(self, like: DataFrame, stretches: Sequence[tuple[int, int]]) -> DataFrame | None:
         """As `recall`, for the buckets that the given stretches of time touch. `like` has the filed columns."""
-        days = self._folder.numbered("day")
-        on_file = (
-            range(max(first, day * DAY_SECONDS) // self._width, min(last, (day + 1) * DAY_SECONDS - 1) // self._width + 1)
-            for first, last in stretches
-            for day in _within(days, first // DAY_SECONDS, last // DAY_SECONDS)
-        )
-        wanted = sorted(set().union(*on_file))
+        days, wanted = self._folder.numbered("day"), set()
+        for first, last in stretches:
+            for day in _within(days, first // DAY_SECONDS, last // DAY_SECONDS):
+                since, until = max(first, day * DAY_SECONDS), min(last, (day + 1) * DAY_SECONDS - 1)
+                wanted.update(range(since // self._width, until // self._width + 1))
+        return self._read(like, sorted(wanted))
+
+    def _read(self, like: DataFrame, wanted: list[int]) -> DataFrame | None:
         paths, buckets = [], set()
         for day in (self._folder / f"day={day}" for day in set(map(self._day, wanted))):
             for span in day.children():
@@ -107,7 +108,8 @@ class History:
     def _spans(self, census: list[Bucket]) -> list[tuple[int, int]]:
         spans, held = [], 0
         for bucket in census:
-            if spans and held + bucket.rows <= self.rows_per_span and self._day(bucket.number) == self._day(spans[-1][0]):
+            is_same_day = spans and self._day(bucket.number) == self._day(spans[-1][0])
+            if is_same_day and held + bucket.rows <= self.rows_per_span:
                 spans[-1], held = (spans[-1][0], bucket.number), held + bucket.rows
             else:
                 spans.append((bucket.number, bucket.number))

@@ -13,7 +13,7 @@ from tallyhouse.streaming.job import Job, JobContext
 def kafka_records(messages: DataFrame) -> DataFrame:
     """Rows for Spark's Kafka sink. One task sends all messages of a key, in their order."""
     beside = F.expr("map('msg_id', msg_id, 'pos', pos, 'arrived_at', unix_micros(arrived_at))")
-    headers = F.transform_values(F.map_filter(beside, lambda _, value: value.isNotNull()), lambda _, v: v.cast("string"))
+    headers = F.map_filter(beside, lambda _, value: value.isNotNull()).cast("map<string, string>")
     in_order = messages.repartition(F.coalesce("msg_key", "payload")).sortWithinPartitions("msg_key", "position")
     return in_order.select(
         F.col("msg_key").alias("key"),
