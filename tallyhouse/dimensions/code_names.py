@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.operators.joins import join_as_of
-from tallyhouse.operators.keyed import first_by_key, union_all
+from tallyhouse.operators.keyed import Merge, first_by_key, union_all
 from tallyhouse.session import cached
 from tallyhouse.sources.changes import VERSION_ORDER, VERSION_TYPES, first_inserts, is_of, read_changes
 from tallyhouse.sources.dictionary import DICTIONARY_TABLE, read_dictionary, with_name
@@ -33,10 +33,11 @@ NAMED_CODES = AppendTable(
     """msg_id bigint, source_table string, type string, id string, field string, code string, name string,
        named_by string, ts bigint""",
 )
+_EDIT = ("code", "ts", "type", "name", "renames", "old_name")
 _EDITS = UpsertTable(
     "dictionary_edits",
     "code string, ts bigint, msg_id bigint, type string, name string, renames boolean, old_name string",
-    merge=lambda edits: first_by_key(edits, [name for name in edits.columns if name != "msg_id"], ["msg_id"]),
+    merge=Merge(_EDIT, lambda edits: first_by_key(edits, _EDIT, ["msg_id"])),
 )
 
 
