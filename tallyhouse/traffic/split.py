@@ -75,7 +75,7 @@ def checked_claims(claims: DataFrame, first_days: DataFrame) -> DataFrame:
 
 def app_starts(records: DataFrame) -> DataFrame:
     """Start records, whole. They feed no other stream, even if they carry a page or an error."""
-    return records.where("is_start").withColumn("message", _if_typed(records, record_message(), "string"))
+    return records.where("is_start").withColumn("message", _message(records))
 
 
 def page_views(records: DataFrame) -> DataFrame:
@@ -98,13 +98,13 @@ def user_actions(records: DataFrame) -> DataFrame:
 
 def _without_members(records: DataFrame, *members: str) -> DataFrame:
     other = F.expr(f"map_filter(other, (key, _) -> key NOT IN {members})")
-    message = _if_typed(records, record_message(*members), "string")
-    return records.drop(*members).withColumns({"other": other, "message": message})
+    return records.drop(*members).withColumns({"other": other, "message": _message(records, *members)})
 
 
 def _elements_in_context(records: DataFrame, member: str, ts: Column) -> DataFrame:
     """Each element of the array `member`, its fields overlaid by the device's and then by the page's."""
-    messages = _if_typed(records, element_messages(member, with_record_time=member == "displays"), "array<string>")
+    messages = element_messages(member, with_record_time=member == "displays")
+    messages = messages if "record" in records.columns else F.array().cast("array<string>")
     with_context = records.where(f"NOT is_start AND size({member}) > 0").select(
         *("msg_id", "mid", "common.is_new", "ts", "arrived_at"),
         overlay("common", "page").alias("context"),
@@ -115,8 +115,8 @@ def _elements_in_context(records: DataFrame, member: str, ts: Column) -> DataFra
     return elements.select("msg_id", "pos", "mid", "is_new", ts.alias("ts"), fields, "arrived_at", "message")
 
 
-def _if_typed(records: DataFrame, from_record: Column, data_type: str) -> Column:
-    return from_record if "record" in records.columns else F.lit(None).cast(data_type)
+def _message(records: DataFrame, *left_out: str) -> Column:
+    return record_message(*left_out) if "record" in records.columns else F.lit(None).cast("string")
 
 
 class Branch(NamedTuple):
