@@ -10,7 +10,7 @@ searched by brute force, and large ones are split again.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import count
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -78,15 +78,20 @@ def sketch_of(tokens: np.ndarray) -> np.ndarray:
     return np.min([np.multiply.outer(_PERMUTATIONS, part).min(axis=1) for part in parts], axis=0).view(np.int64)
 
 
+def digest_of(sketch: np.ndarray) -> bytes:
+    """One byte of each token. That is all that comparing two sketches takes, as chance only adds agreement."""
+    return sketch.astype(np.uint8).tobytes()
+
+
 def candidate_edges(sets: DataFrame, search: Search) -> DataFrame:
-    """Edges (`a`, `b`) that connect, directly or not, every two `sets` (`id`, `sketch`) found to be similar.
+    """Edges (`a`, `b`) that connect, directly or not, every two `sets` (`id`, `sketch`, `digest`) that seem similar.
 
     A bucket gives a spanning forest, never its pairs. All runs go through the same shuffles side by side.
     """
-    roots = F.explode(F.array(*(F.xxhash64(F.lit(search.seed), F.lit(run)) for run in range(search.runs()))))
-    crowded, leaves = sets.select("id", "sketch", roots.alias("bucket")), []
+    roots = F.array(*(F.xxhash64(F.lit(search.seed), F.lit(run)) for run in range(search.runs())))
+    crowd, leaves = sets.select("id", "sketch", roots.alias("buckets")), []
     for levels in LEVELS_PER_PASS:
-        members = staged(_descend(crowded, levels, search.threshold), "bucket-members")
+        members = staged(_descend(crowd, levels, search.threshold), "bucket-members")
         sizes = members.groupBy("bucket").agg(F.count("*").alias("size"), F.min("id").alias("first"))
         large = sizes.where(F.col("size") > search.small_bucket).selectExpr("bucket AS key", "first")
         members = with_lookup(members, F.col("bucket"), large, spread_by=F.col("id"))
@@ -94,8 +99,8 @@ def candidate_edges(sets: DataFrame, search: Search) -> DataFrame:
         unsplit = members.where("first IS NOT NULL")
         if unsplit.isEmpty():
             return _brute_force(union_all(leaves), sets, search)
-        crowded = unsplit.join(sets, "id")
-    return _brute_force(union_all(leaves), sets, search).unionByName(_tie_crowds(unsplit, sets, search))
+        crowd = staged(_with_buckets(crowd, unsplit), "crowd")
+    return _brute_force(union_all(leaves), sets, search).unionByName(_tie_crowds(unsplit, crowd, search))
 
 
 def least_connected(ids: np.ndarray, linked: np.ndarray) -> np.ndarray:
@@ -109,45 +114,57 @@ def least_connected(ids: np.ndarray, linked: np.ndarray) -> np.ndarray:
     return roots
 
 
-def _descend(members: DataFrame, levels: int, threshold: float) -> DataFrame:
-    """Move each member down `levels`. A bucket's hash decides how many places it samples, and which."""
+def _descend(crowd: DataFrame, levels: int, threshold: float) -> DataFrame:
+    """Move each set down `levels` from its `buckets`. A bucket's hash decides how many places it samples, and which."""
     places = f"cast({1 / threshold}D + pmod(xxhash64(bucket), 65536) / 65536 AS int)"
     token = f"sketch[cast(pmod(xxhash64(bucket, branch), {SKETCH_TOKENS}) AS int)]"
+    members = crowd.withColumn("bucket", F.explode("buckets"))
     for _ in range(levels):
         branches = members.withColumn("branch", F.expr(f"explode(sequence(1, {places}))"))
         members = branches.selectExpr("id", "sketch", f"xxhash64(bucket, branch, {token}) AS bucket")
     return members.select("bucket", "id")
 
 
+def _with_buckets(sets: DataFrame, members: DataFrame) -> DataFrame:
+    """The sets that are `members`, with their `buckets`: a few for each run and level."""
+    buckets = members.groupBy(F.col("id").alias("key")).agg(F.collect_list("bucket").alias("buckets"))
+    return with_lookup(sets, F.col("id"), buckets, spread_by=F.col("id")).where("buckets IS NOT NULL")
+
+
 def _brute_force(leaves: DataFrame, sets: DataFrame, search: Search) -> DataFrame:
     """Compare all sketches within each small bucket. A bucket that several runs arrive at is searched once."""
     buckets = leaves.groupBy("bucket").agg(F.sort_array(F.collect_set("id")).alias("ids")).where("size(ids) > 1")
     members = buckets.select("ids").distinct().selectExpr("xxhash64(ids) AS bucket", "explode(ids) AS id")
-    sketched = members.join(sets, "id").groupBy("bucket").agg(F.collect_list(F.array_prepend("sketch", F.col("id"))))
     least_agreement = search.least_agreement()
 
     def search_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = batch[1].flatten().flatten().to_numpy().reshape(-1, 1 + SKETCH_TOKENS)
-            roots = []
-            for bucket in np.split(rows, np.cumsum(batch[1].value_lengths())[:-1]):
-                tokens = np.ascontiguousarray(bucket[:, 1:].T, dtype=np.uint16)
-                agreement = (tokens[:, :, None] == tokens[:, None, :]).view(np.uint8).sum(axis=0, dtype=np.uint8)
-                np.fill_diagonal(agreement, 0)
-                roots.append(least_connected(bucket[:, 0], agreement >= least_agreement))
-            edges = np.stack([rows[:, 0], np.concatenate(roots)])
-            yield pa.record_batch(list(edges[:, edges[0] != edges[1]]), ["a", "b"])
+            ids, digests = batch["members"].flatten().flatten()
+            ids, digests = ids.to_numpy(), np.frombuffer(b"".join(digests.to_pylist()), np.uint8)
+            digests, roots = digests.reshape(-1, SKETCH_TOKENS), ids.copy()
+            for start, end in pairwise([0, *np.cumsum(batch["members"].value_lengths())]):
+                roots[start:end] = least_connected(ids[start:end], _agreement(digests[start:end]) >= least_agreement)
+            yield pa.record_batch([ids[ids != roots], roots[ids != roots]], ["a", "b"])
+
+    filled = members.join(sets, "id").groupBy("bucket").agg(F.expr("collect_list(struct(id, digest)) AS members"))
+    return filled.mapInArrow(search_buckets, "a long, b long")
+
 
-    return sketched.mapInArrow(search_buckets, "a long, b long")
+def _agreement(digests: np.ndarray) -> np.ndarray:
+    """In how many places each digest agrees with each other one."""
+    places = np.ascontiguousarray(digests.T)
+    agreement = (places[:, :, None] == places[:, None, :]).view(np.uint8).sum(axis=0, dtype=np.uint8)
+    np.fill_diagonal(agreement, 0)
+    return agreement
 
 
-def _tie_crowds(unsplit: DataFrame, sets: DataFrame, search: Search) -> DataFrame:
+def _tie_crowds(unsplit: DataFrame, crowd: DataFrame, search: Search) -> DataFrame:
     """Connect the members of each bucket that is still large on the last level, as groups of near copies are.
 
     Sets that only share a long passage get there too. They hold so many tokens that no other member has that they
     cannot agree enough with any, and are left out.
     """
-    tokens = sets.join(unsplit.select("id").distinct(), "id").select("id", F.explode("sketch").alias("token"))
+    tokens = crowd.select("id", F.explode("sketch").alias("token"))
     unshared = tokens.groupBy("token").agg(F.count("*").alias("holders"), F.min("id").alias("id")).where("holders = 1")
     loners = unshared.groupBy("id").count().where(F.col("count") > SKETCH_TOKENS - search.least_agreement())
     return unsplit.join(loners, "id", "left_anti").selectExpr("id AS a", "first AS b")

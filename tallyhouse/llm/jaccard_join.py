@@ -25,6 +25,7 @@ from tallyhouse.operators.components import connected_components
 from tallyhouse.storage.scratch import staged
 
 _ANCHORS_PER_BLOCK = 1 / 8
+_SIGNATURE = "struct<fingerprint: binary, size: long, sketch: array<long>, digest: binary>"
 
 CoreFinder = Callable[[pa.Table], pa.Table]
 
@@ -77,10 +78,10 @@ class JaccardJoin:
         copies = signatures.where("size > 0").groupBy("fingerprint").agg(first, F.count("*").alias("weight"))
         sets = staged(copies.select("fingerprint", "weight", "first.*"), "shingle-sets")
         copied = sets.where("weight > 1").selectExpr("fingerprint AS key", "id AS original")
-        originals = with_lookup(signatures, F.col("fingerprint"), copied, spread_by=F.col("row_key"))
-        originals = originals.where("size > 0 AND doc_id = coalesce(original, doc_id)")
+        marked = with_lookup(signatures, F.col("fingerprint"), copied, spread_by=F.col("row_key"))
+        originals = marked.where("size > 0 AND doc_id = coalesce(original, doc_id)").withColumnRenamed("doc_id", "id")
 
-        neighbours = connected_components(candidate_edges(originals.selectExpr("doc_id AS id", "sketch"), self.search))
+        neighbours = connected_components(candidate_edges(originals, self.search))
         compared = staged(self._compare(_with_texts(neighbours, sets, documents), find_core), "comparisons")
         roots = connected_components(compared.selectExpr("id AS a", "root AS b")).withColumnRenamed("node", "id")
         links = compared.groupBy("row_key").agg(F.sum("links").alias("links"))
@@ -94,7 +95,7 @@ class JaccardJoin:
 
     def _signatures(self, documents: DataFrame) -> DataFrame:
         sign, text = self._shingling.signatures, F.when(F.isnotnull("doc_id"), F.col("text"))
-        signature = map_texts(text, lambda: sign, "struct<fingerprint: binary, size: long, sketch: array<long>>")
+        signature = map_texts(text, lambda: sign, _SIGNATURE)
         signed = documents.select(F.col("doc_id").cast("long"), _row_key().alias("row_key"), signature.alias("signed"))
         return staged(signed.select("doc_id", "row_key", "signed.*"), "signatures")
 

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from tallyhouse.llm.chosen_path import least_connected, sketch_of
+from tallyhouse.llm.chosen_path import digest_of, least_connected, sketch_of
 from tallyhouse.llm.texts import GOLDEN, distinct, run_starts, scrambled, word_hashes
 
 _SHINGLES_AT_ONCE = 4096
@@ -30,9 +30,8 @@ class Shingling:
         return distinct(scrambled(hashes))
 
     def signatures(self, texts: list[bytes]) -> list[tuple | None]:
-        """The fingerprint, size and sketch of each text's set; None if it is empty."""
-        sets = map(self.shingles, texts)
-        return [(xxhash.xxh3_128_digest(own), len(own), sketch_of(own)) if len(own) else None for own in sets]
+        """The fingerprint, size, sketch and digest of each text's set; None if it is empty."""
+        return [_signature(own) if len(own) else None for own in map(self.shingles, texts)]
 
     def compare(self, cell: pa.Table) -> pa.Table:
         """Compare block `low` with block `high`: each linked set's least companion, and the weight of its partners."""
@@ -79,6 +78,11 @@ class Shingling:
         return linked | linked.T
 
 
+def _signature(shingles: np.ndarray) -> tuple:
+    sketch = sketch_of(shingles)
+    return xxhash.xxh3_128_digest(shingles), len(shingles), sketch, digest_of(sketch)
+
+
 def _intersections(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """How many shingles each of the `left` sets shares with each other set of the `right`, by matrix products."""
     shingles = np.concatenate(sets)
