@@ -4,6 +4,7 @@ Files cannot serve as steps, since they may overlap in time. A step is a range o
 to the files. Nothing is copied: a job's stream is a folder of tickets, each of which admits one step's messages.
 """
 
+from bisect import bisect_left
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
@@ -89,26 +90,34 @@ class SteppedLanding:
         if not topic.is_numbered:
             return self.landing.follow(topic, progress, skip_backlog)
         messages, step = self.read(progress.spark, topic), self.planned_step(topic, progress)
-        return admitted(messages.where(step.covers()) if step else messages, topic, progress, step and step.number)
+        return admitted(messages.where(step.covers() if step else "false"), topic, progress, step and step.number)
 
     def planned_step(self, topic: Topic, progress: Folder) -> Step | None:
         """The first step that the job with this `progress` has not finished, if one is planned."""
-        number = len(self.finished(topic, progress).children()) + 1
-        bounds = (self.plan / topic.name).read_note(f"step={number}")
+        number = _steps_in(self.finished(topic, progress)) + 1
+        bounds = (self.plan / topic.name).read_note(f"step-{number}")
         return bounds and Step(number, *bounds)
 
     def plan_more(self, topic: Topic) -> None:
         """Cut the messages behind the last planned step into further steps."""
         steps = self.plan / topic.name
-        planned = len(steps.children())
-        after = steps.read_note(f"step={planned}")[1] if planned else None
+        planned = _steps_in(steps)
+        after = steps.read_note(f"step-{planned}")[1] if planned else None
         ids = self.read(steps.spark, topic).select("msg_id").where("true" if after is None else f"msg_id > {after}")
         with self.plan.temporary() as scratch:
             ends = self.cut(topic, ids, scratch / "ids")
         for number, bounds in enumerate(pairwise([after, *ends]), planned + 1):
-            steps.write_note(f"step={number}", bounds)
+            steps.write_note(f"step-{number}", bounds)
 
     @staticmethod
     def finished(topic: Topic, progress: Folder) -> Folder:
         """The folder with one note for each step of `topic` that a job has finished."""
         return progress / f"steps-of-{topic.name}"
+
+
+def _steps_in(notes: Folder) -> int:
+    """Steps are noted from 1 without gaps, so a few probes count them however many there are."""
+    bound = 1
+    while (notes / f"step-{bound}").exists():
+        bound *= 2
+    return bisect_left(range(1, bound), True, key=lambda number: not (notes / f"step-{number}").exists())

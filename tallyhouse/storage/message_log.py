@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.storage.folder import Folder
@@ -57,20 +57,19 @@ class MessageLog:
 
     def encode(self, rows: DataFrame, batch_id: int) -> DataFrame:
         columns = self.table.columns
-        key, payload, place = F.lit(None).cast("string"), _json(columns), F.lit(0)
+        key, payload, place = F.lit(None).cast("string"), _json(columns), "0"
         if self.table.key:
             # One message both withdraws a row and publishes its replacement, which must come last.
-            versions = Window.partitionBy(*self.table.key).orderBy("caused_by", F.desc("withdrawn"), "origin")
-            key, place = _json(self.table.key), F.row_number().over(versions)
+            key, place = _json(self.table.key), "caused_by, int(NOT withdrawn), origin.*"
         elif self._has_tombstones:
-            key, place = _json([name for name in _FACT_KEY if name in columns]), F.col("withdrawn").cast("int")
+            key, place = _json([name for name in _FACT_KEY if name in columns]), "int(withdrawn)"
             payload = _json([name for name in columns if name not in ("origin", "withdrawn")])
         payload = F.col("message") if "message" in columns else payload
         headers = (f"cast({name if name in columns else 'NULL'} AS {kind}) AS {name}" for name, kind in HEADERS.items())
         return rows.select(
             key.alias("msg_key"),
             (F.when(~F.col("withdrawn"), payload) if self._has_tombstones else payload).alias("payload"),
-            F.array(F.lit(batch_id), place).cast("array<bigint>").alias("position"),
+            F.expr(f"array({batch_id}L, {place}) AS position"),
             *map(F.expr, headers),
         )
 

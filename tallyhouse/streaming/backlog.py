@@ -52,13 +52,9 @@ def take_steps(warehouse: Warehouse, jobs: Sequence[Job], audit: Audit | None =
 def work_off(warehouse: Warehouse, jobs: Sequence[Job], input_ended: bool = False, audit: Audit | None = None) -> None:
     """Take all steps. With `input_ended`, the jobs then settle what they were holding back."""
     steps_taken = sum(1 for _ in take_steps(warehouse, jobs, audit))
-    reads_feeds = any(not topic.is_numbered for job in jobs for topic in job.topics)
-    if reads_feeds and not steps_taken:
-        catch_up(warehouse, jobs)
-    if input_ended:
-        drained = [table for job in jobs if job.drain for table in job.writes]
-        ending = [job for job in jobs if job.drain or any(table in drained for table in job.reads)]
-        catch_up(warehouse, ending, input_ended=True)
+    # Without a step, the jobs may still have new rows in the feeds and tables that they follow.
+    if not steps_taken or (input_ended and any(job.drain for job in jobs)):
+        catch_up(warehouse, jobs, input_ended)
 
 
 def keep_up(warehouse: Warehouse, jobs: Sequence[Job], seconds: float = 3.0) -> None:

@@ -2,6 +2,7 @@
 
 import pytest
 
+from tallyhouse.plans.drills import STATEFUL_JOBS
 from tallyhouse.plans.jobs import JOBS, row_counts
 from tallyhouse.plans.reports import REPORTS
 from tallyhouse.sources.messages import TOPICS
@@ -28,8 +29,12 @@ def empty_results(spark, useless_dir, request):
 @pytest.mark.parametrize("name", sorted(REPORTS))
 def test_a_report_over_nothing(empty_results, name):
     _, rows = empty_results[name].result()
-    always_there = [(join, 0, 0, 0, 0, None) for join in ("cancel", "pay", "refund")]
-    assert sorted(rows) == (always_there if name == "join_retention_loss" else [])
+    only_message = {topic: number for number, topic in enumerate(TOPICS.values(), start=1)}
+    always_there = {
+        "join_retention_loss": [(join, 0, 0, 0, 0, None) for join in ("cancel", "pay", "refund")],
+        "backlog_catch_up": sorted((job.name, 1, 1, only_message[job.topics[0]], 0, None) for job in STATEFUL_JOBS),
+    }
+    assert sorted(rows) == always_there.get(name, [])
 
 
 def test_the_jobs_only_fill_their_quarantines(spark, useless_dir):
