@@ -18,6 +18,8 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "4g",
             # Lets the many short-lived sessions share their generated classes.
             "spark.sql.artifact.isolation.enabled": "false",
+            # Thousands of tiny queries never earn back the work of the optimising compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.buffer.pageSize": "1m",
             "spark.sql.shuffle.partitions": "3",
             # Neither UTC nor the shop's zone, and with a clock change, so that relying on it shows.
