@@ -26,6 +26,8 @@ from tallyhouse.llm.training import (
 from tallyhouse.storage.scratch import staged
 
 SAMPLE_BOUND = SampleBound(rows=10_000, text_bytes=32 << 20)
+# In a large corpus nearly every common n-gram is significant by some tiny margin, so the model takes the best.
+FEATURES = 1 << 14
 
 _WIDTHS = range(3, 7)
 # N-grams are hashed to this many slots, which bounds every table and model below whatever the corpus.
@@ -42,6 +44,7 @@ _ADDED_COUNT = 2.0
 _TYPICAL_GRAMS = 4000
 _PENALTY = 5.0
 _STEPS = 200
+_TEXTS_AT_ONCE = 512
 _LEARNING_RATE = 0.1
 
 
@@ -60,7 +63,7 @@ class _Features:
     """Turns a text into the positions and values of its scaled features."""
 
     def __init__(self, slots: np.ndarray, ratios: np.ndarray) -> None:
-        self._slots, self._ratios = slots, ratios
+        self._slots, self._ratios, self.width = slots, ratios, len(slots)
         self._used = np.zeros(_SLOTS, bool)
         self._used[slots] = True
 
@@ -90,7 +93,9 @@ class ToxicityModel:
         return lambda texts: sigmoid([self.bias + values @ self.weights[at] for at, values in map(features, texts)])
 
 
-def train_toxicity_model(documents: DataFrame, labels: DataFrame, bound: SampleBound = SAMPLE_BOUND) -> ToxicityModel:
+def train_toxicity_model(
+    documents: DataFrame, labels: DataFrame, bound: SampleBound = SAMPLE_BOUND, features: int = FEATURES
+) -> ToxicityModel:
     """Learn from the `documents` (`doc_id`, `text`) that have a `label`: ratios from all, weights within `bound`.
 
     Unusable labels are ignored (see `usable_labels`), null texts are empty and other columns are not read. Repeated
@@ -98,16 +103,16 @@ def train_toxicity_model(documents: DataFrame, labels: DataFrame, bound: SampleB
     label 1, which is 0.5 for empty tables.
     """
     labels = staged(usable_labels(labels), "labels")
-    informative = log_count_ratios(labelled_texts(documents, labels)).toArrow().sort_by("slot")
+    informative = log_count_ratios(labelled_texts(documents, labels), features).toArrow().sort_by("slot")
     slots, ratios = informative["slot"].to_numpy(), informative["ratio"].to_numpy()
     texts, marks = labelled_sample(documents, labels, bound)
     if len(set(marks)) < 2:
         return ToxicityModel(slots, ratios, np.zeros(len(slots)), prior_logit(marks))
-    return ToxicityModel(slots, ratios, *_fit_logistic(list(map(_Features(slots, ratios), texts)), marks, len(slots)))
+    return ToxicityModel(slots, ratios, *_fit_logistic(_Features(slots, ratios), texts, marks))
 
 
-def log_count_ratios(examples: DataFrame) -> DataFrame:
-    """For each `slot` that is significantly more frequent in toxic texts, the log `ratio` of its counts per text."""
+def log_count_ratios(examples: DataFrame, features: int = FEATURES) -> DataFrame:
+    """For the `features` slots most surely more frequent in toxic texts, the log `ratio` of their counts per text."""
     keep_batches_small(examples.sparkSession)
     partial = examples.mapInArrow(_count_slots, "slot long, clean long, toxic long, texts long")
     counts = staged(partial.groupBy("slot").agg(*(F.sum(name).alias(name) for name in partial.columns[1:])), "grams")
@@ -119,8 +124,9 @@ def log_count_ratios(examples: DataFrame) -> DataFrame:
         for name, share in shares.items()
     ]
     toxic, clean = (F.log(F.col(name) / share + _ADDED_COUNT) for name, share in shares.items())
-    telling = counts.where((2 * sum(surprise) > _SIGNIFICANT) & (toxic > clean) & (F.col("texts") >= _LEAST_TEXTS))
-    return telling.select("slot", (toxic - clean).alias("ratio"))
+    rated = counts.withColumns({"evidence": 2 * sum(surprise), "ratio": toxic - clean})
+    signs = rated.where(f"ratio > 0 AND evidence > {_SIGNIFICANT} AND texts >= {_LEAST_TEXTS}")
+    return signs.orderBy(F.desc("evidence"), "slot").limit(features).select("slot", "ratio")
 
 
 def _count_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,15 +143,26 @@ def _count_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch([seen, *counts[:, seen].astype(np.int64)], ["slot", "clean", "toxic", "texts"])
 
 
-def _fit_logistic(features: list[tuple], labels: np.ndarray, width: int) -> tuple[np.ndarray, float]:
+def _fit_logistic(features: _Features, texts: list[bytes], labels: np.ndarray) -> tuple[np.ndarray, float]:
     """The weights and bias of least penalised log loss, with both labels weighing the same in all."""
-    rows = np.repeat(np.arange(len(features)), [len(positions) for positions, _ in features])
-    positions, values = map(np.concatenate, zip(*features))
     emphasis = 0.5 / np.where(labels == 1, labels.mean(), 1 - labels.mean())
-    weights, bias = np.zeros(width), np.array([prior_logit(labels)])
+    parts = [slice(first, first + _TEXTS_AT_ONCE) for first in range(0, len(labels), _TEXTS_AT_ONCE)]
+    matrices = [_sparse_rows(list(map(features, texts[part]))) for part in parts]
+    weights, bias = np.zeros(features.width), np.array([prior_logit(labels)])
     optimiser = Adam([weights, bias])
     for step in range(_STEPS):
-        errors = emphasis * (sigmoid(np.bincount(rows, values * weights[positions], len(labels)) + bias) - labels)
-        slopes = np.bincount(positions, values * errors[rows], width) + _PENALTY * weights
-        optimiser.step([slopes, errors.sum()], _LEARNING_RATE * (1 - step / _STEPS))
+        slopes, bias_slope = _PENALTY * weights, 0.0
+        for part, (rows, positions, values) in zip(parts, matrices):
+            logits = np.bincount(rows, values * weights[positions], len(labels[part])) + bias
+            errors = emphasis[part] * (sigmoid(logits) - labels[part])
+            slopes += np.bincount(positions, values * errors[rows], features.width)
+            bias_slope += errors.sum()
+        optimiser.step([slopes, bias_slope], _LEARNING_RATE * (1 - step / _STEPS))
     return weights, float(bias[0])
+
+
+def _sparse_rows(features: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row, position and value of each feature of a few texts, in ten bytes."""
+    rows = np.repeat(np.arange(len(features), dtype=np.uint16), [len(positions) for positions, _ in features])
+    positions, values = zip(*features)
+    return rows, np.concatenate(positions, dtype=np.int32), np.concatenate(values, dtype=np.float32)

@@ -45,8 +45,8 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, bound: SampleBound)
     examples = staged(examples.distinct().withColumn("ticket", F.xxhash64("text", "label")), "examples")
     sizes = examples.select("ticket", F.length("text")).orderBy("ticket").take(bound.rows)
     fitting = sum(total <= bound.text_bytes for total in accumulate(size for _, size in sizes))
-    chosen = examples.where(F.col("ticket") <= sizes[fitting - 1].ticket).collect() if fitting else []
-    chosen.sort(key=lambda example: example.ticket)
+    chosen = examples.where(F.col("ticket") <= sizes[fitting - 1].ticket).toLocalIterator() if fitting else []
+    chosen = sorted(chosen, key=lambda example: example.ticket)
     return [bytes(example.text) for example in chosen], np.array([example.label for example in chosen], int)
 
 
