@@ -12,11 +12,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.frames import unused_name, with_lookup
+from tallyhouse.operators.keyed import union_all
 from tallyhouse.operators.ordering import with_row_number
 from tallyhouse.storage.scratch import staged
 
-# The tickets of a source are summed in this many ranges, and only the one in which the target falls is sorted.
-_RANGE_BITS = 14
+# The search for a source's last ticket narrows down to ranges of these many bits in turn.
+_RANGE_BITS = (56, 48, 0)
 
 
 def word_count(text: str = "text") -> Column:
@@ -52,7 +53,7 @@ def plan_mix(
     sources = staged(sources.withColumn("ceiling", F.col("source_size") * max_epochs), "sources")
     targets = sources.withColumn("target", F.least("ceiling", F.col("weight") * _water_level(sources, budget_share)))
     whole = targets.withColumn("epochs", F.expr("coalesce(floor(try_divide(target, source_size)), 0)"))
-    remainders = whole.select(_source_key(), F.expr("target - epochs * source_size AS wanted")).where("wanted > 0")
+    remainders = whole.select(_source_key(), F.expr("target - epochs * source_size AS room"))
     tickets = sizes.select(_source_key(), _ticket(F.lit(seed)).alias("ticket"), "size")
     plan = whole.select("*", _source_key()).join(_last_tickets(tickets, remainders), "key", "left")
     return plan.select("source", "source_size", "target", "epochs", "last_ticket", F.lit(seed).alias("seed"))
@@ -98,20 +99,23 @@ def _water_level(sources: DataFrame, budget_share: float) -> float:
 
 
 def _last_tickets(tickets: DataFrame, remainders: DataFrame) -> DataFrame:
-    """For each source `key`, the highest ticket whose middle lies within the words `wanted`."""
-    tickets = tickets.withColumn("range", F.shiftright("ticket", 64 - _RANGE_BITS))
-    reached = F.sum("size").over(Window.partitionBy("key").orderBy("ticket"))
-    ranges = tickets.groupBy("key", "range").agg(F.sum("size").alias("size"), F.max("ticket").alias("ticket"))
-    ranges = ranges.withColumn("reached", reached).join(remainders, "key")
-    ranges = staged(ranges.withColumn("room", F.expr("wanted - (reached - size)")).where("room > 0"), "ticket-ranges")
-
-    range_key = F.concat_ws(" ", "range", "key")
-    divided = ranges.where("size > room").select(range_key.alias("key"), "room")
-    near_target = with_lookup(tickets, range_key, divided, spread_by=F.col("ticket")).where("room IS NOT NULL")
-    near_target = near_target.groupBy("key", "ticket", "room").agg(F.sum("size").alias("size"))
-    taken = near_target.withColumn("reached", reached).where("reached - size / 2 <= room").select("key", "ticket")
-    taken = taken.unionByName(ranges.where("size <= room").select("key", "ticket"))
-    return taken.groupBy("key").agg(F.max("ticket").alias("last_ticket"))
+    """For each source `key`, the highest ticket whose middle lies within the words that it has `room` for.
+
+    No source is sorted. Its words are summed in 256 ranges of tickets, and only the range that holds the target is
+    looked at more closely.
+    """
+    undecided, taken = remainders.selectExpr("*", "bigint(NULL) AS low", "bigint(NULL) AS high"), []
+    for bits in _RANGE_BITS:
+        inside = with_lookup(tickets, F.col("key"), undecided, spread_by=F.col("ticket"))
+        inside = inside.where("room > 0 AND (low IS NULL OR ticket BETWEEN low AND high)")
+        ranges = inside.groupBy("key", "room", F.shiftright("ticket", bits).alias("range")).agg(
+            F.sum("size").alias("size"), F.min("ticket").alias("low"), F.max("ticket").alias("high")
+        )
+        before = F.sum("size").over(Window.partitionBy("key").orderBy("range")) - F.col("size")
+        ranges = staged(ranges.withColumn("room", F.col("room") - before).where("room > 0"), "ticket-ranges")
+        taken.append(ranges.where("size <= room" if bits else "size / 2 <= room"))
+        undecided = ranges.where("size > room").select("key", "room", "low", "high")
+    return union_all(taken).groupBy("key").agg(F.max("high").alias("last_ticket"))
 
 
 def _source_key() -> Column:
