@@ -127,7 +127,7 @@ def _descend(crowd: DataFrame, levels: int, threshold: float) -> DataFrame:
 
 def _with_buckets(sets: DataFrame, members: DataFrame) -> DataFrame:
     """The sets that are `members`, with their `buckets`: a few for each run and level."""
-    buckets = members.groupBy(F.col("id").alias("key")).agg(F.collect_list("bucket").alias("buckets"))
+    buckets = members.groupBy(F.col("id").alias("key")).agg(F.collect_set("bucket").alias("buckets"))
     return with_lookup(sets, F.col("id"), buckets, spread_by=F.col("id")).where("buckets IS NOT NULL")
 
 
