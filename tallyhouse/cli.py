@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 
 from tallyhouse.cdc.copies import TABLE_LOGS
 from tallyhouse.plans.catalog import read_table, reclaimable
+from tallyhouse.plans.erasure import erase_deleted_users
 from tallyhouse.plans.jobs import CORE_JOBS, OPTIONAL_JOBS, publishers, row_counts, select_jobs
 from tallyhouse.plans.reports import REPORTS, run_report
 from tallyhouse.session import build_session
@@ -18,6 +19,7 @@ from tallyhouse.sources.dictionary import DictionarySource, JdbcDictionary, Land
 from tallyhouse.sources.messages import TOPICS, Kafka, Landing
 from tallyhouse.sources.steps import steps_of
 from tallyhouse.storage.folder import Folder
+from tallyhouse.storage.scratch import scratch_scope
 from tallyhouse.streaming.backlog import in_steps, keep_up, work_off
 from tallyhouse.streaming.job import Job, Warehouse, summary
 from tallyhouse.streaming.landing import landing_job
@@ -88,6 +90,15 @@ def _show(options: argparse.Namespace) -> None:
     read_table(Folder(_session(options), options.output), options.table).show(options.rows, truncate=False)
 
 
+def _erase(options: argparse.Namespace) -> None:
+    spark, landing = _session(options), Landing(options.landing)
+    output, progress = Folder(spark, options.output), Folder(spark, options.progress)
+    warehouse = Warehouse(landing, LandedDictionary(landing), output, progress, database=options.database)
+    with scratch_scope(spark):
+        for figures in erase_deleted_users(warehouse).orderBy("job").collect():
+            print(*figures, sep="\t")
+
+
 def _reclaimable(options: argparse.Namespace) -> None:
     spark = _session(options)
     for path in reclaimable(Folder(spark, options.output), Folder(spark, options.progress), options.history_before):
@@ -152,6 +163,7 @@ def _parser() -> argparse.ArgumentParser:
     }
     every = {"metavar": "INTERVAL", "help": "keep running, with one micro-batch per interval such as '1 minute'"}
     start = {"choices": ["earliest", "latest"], "default": "earliest", "help": "where a new job begins"}
+    database = {"default": SHOP_DATABASE, "help": "the database whose changes count"}
     settings_file = {"type": Path, "metavar": "FILE", "help": "KEY=VALUE lines for the connector, such as credentials"}
 
     def add_command(command, purpose: str, *required_folders: str) -> argparse.ArgumentParser:
@@ -172,7 +184,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--kafka-options", **settings_file)
     run.add_argument("--jdbc-url", metavar="URL", help="read the dictionary from the shop's database instead")
     run.add_argument("--jdbc-properties", **settings_file)
-    run.add_argument("--database", default=SHOP_DATABASE, help="the database whose changes count")
+    run.add_argument("--database", **database)
     run.add_argument("--start", **start)
     run.add_argument("--parallelism", type=int, metavar="N", help="shuffle partitions")
     run.add_argument("--no-parse-once", dest="parse_once", action="store_false", help="let each job scan ods_db itself")
@@ -195,6 +207,9 @@ def _parser() -> argparse.ArgumentParser:
     show.add_argument("table")
     show.add_argument("--rows", type=int, default=20)
 
+    erase = add_command(_erase, "take deleted users out of the core tables while the jobs are stopped", *folders)
+    erase.add_argument("--database", **database)
+
     outgrown = add_command(_reclaimable, "list the folders that can be deleted", "--output", "--progress")
     outgrown.add_argument("--history-before", type=date.fromisoformat, metavar="DATE", help="and older join history")
     return parser

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from tallyhouse.dimensions.store import DIMENSIONS, Dimension
 from tallyhouse.plans.jobs import TABLES
 from tallyhouse.storage.folder import Folder
+from tallyhouse.storage.removal import SET_ASIDE
 from tallyhouse.storage.tables import REPLACED_DAYS, current_version
 from tallyhouse.storage.upserts import outgrown_buckets
 from tallyhouse.streaming.history import HISTORY
@@ -40,6 +41,7 @@ def reclaimable(output: Folder, progress: Folder, history_before: date | None =
     found = [folder for table in tables for folder in _outgrown(table, "version")]
     found += [folder for table in tables for folder in outgrown_buckets(table, _GENERATIONS_KEPT)]
     found += [table / REPLACED_DAYS for table in tables if (table / REPLACED_DAYS).exists()]
+    found += [output / SET_ASIDE / removal for removal in (output / SET_ASIDE).children()]
     # A state table that is appended to only carries something over from one micro-batch to the next.
     found += [folder for state in states for name in state.children() for folder in _outgrown(state / name, "batch")]
     if history_before:

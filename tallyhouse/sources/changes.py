@@ -131,6 +131,11 @@ def first_inserts(history: DataFrame, keys: Sequence[str] = ("id",)) -> DataFram
     return first_by_key(history.where("id IS NOT NULL AND type = 'insert'"), keys, ["msg_id"])
 
 
+def deleted_ids(history: DataFrame) -> DataFrame:
+    """The `id` of each row of one source table whose last version is a delete."""
+    return latest_by_key(versions(history), ["id"], VERSION_ORDER).where("type = 'delete'").select("id")
+
+
 def current_rows(history: DataFrame) -> DataFrame:
     """The last version of each row of one source table, leaving out rows that were deleted."""
     return latest_by_key(versions(history), ["id"], VERSION_ORDER).where("type != 'delete'")

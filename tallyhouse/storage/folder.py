@@ -57,6 +57,16 @@ class Folder:
         if target.exists() or not self._file_system.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"could not publish {target.path}; is another process writing the same table?")
 
+    def copy_to(self, target: "Folder") -> None:
+        """Copy a small file within its file system."""
+        system, files = self._file_system, getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil")
+        files.copy(system, self._hadoop_path, system, target._hadoop_path, False, False, system.getConf())
+
+    def date_like(self, other: "Folder") -> None:
+        """Take the modification time of `other`."""
+        modified = other._file_system.getFileStatus(other._hadoop_path).getModificationTime()
+        self._file_system.setTimes(self._hadoop_path, modified, -1)
+
     @contextmanager
     def temporary(self, label: str = "_draft") -> Iterator["Folder"]:
         """Yield a subfolder of a new, unique name, and remove what is left of it when the block ends.

@@ -4,7 +4,7 @@ A table object is only a declaration. Its methods take the folder that holds it,
 serves any warehouse. Every streaming write carries the id of its micro-batch and is skipped when that
 batch is already stored, which turns Spark's replay after a failure into exactly-once output.
 
-Nothing that was published is ever changed or deleted, so a running reader never loses its files.
+Nothing that was published is ever deleted. Only `removal` exchanges files of a log, and it sets the old ones aside.
 """
 
 import uuid
@@ -13,15 +13,17 @@ from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager
 from dataclasses import KW_ONLY, dataclass
 from functools import cached_property
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tallyhouse.storage.folder import Folder
 from tallyhouse.storage.scratch import folder_or_scratch
 
 REPLACED_DAYS = "_replaced"
+REWRITTEN = "_rewritten"
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -81,20 +83,15 @@ class Table(ABC):
 
 @dataclass(frozen=True)
 class AppendTable(Table):
-    """A log whose files never change once visible, so that later jobs can follow it as a stream.
+    """A log that gets new rows only in new files, so that later jobs can follow it as a stream.
 
     With a `key` it is a change log, in which rows of the same key are versions of one thing.
     """
 
     key: tuple[str, ...] = ()
 
-    def sink(self, root: Folder, stream: DataFrame) -> DataStreamWriter:
-        """Write a stream through Spark's own exactly-once file sink."""
-        writer = self.conformed(stream).writeStream.format("parquet")
-        return writer.partitionBy(*self.partition_by).option("path", (root / self.name).path)
-
     def append(self, root: Folder, rows: DataFrame, batch_id: int) -> None:
-        """Add one micro-batch, for jobs that write several tables or keep state of their own."""
+        """Add one micro-batch, unless it is stored already."""
         if not self.has_batch(root, batch_id):
             with (root / self.name).publishing(f"batch={batch_id}") as draft:
                 self._write(rows, draft)
@@ -109,8 +106,28 @@ class AppendTable(Table):
         return self._scan(root / self.name / f"batch={batch_id}")
 
     def stored(self, root: Folder) -> DataFrame:
+        """A file that waits under `_rewritten` already counts instead of the one whose place it will take."""
         folder = root / self.name
-        return self._scan(folder) if folder.exists() else self.empty(root)
+        if not folder.exists():
+            return self.empty(root)
+        rows = self._scan(folder)
+        if not (folder / REWRITTEN).exists():
+            return rows
+        rewritten = self._scan(folder / REWRITTEN)
+        return self._scan(folder).where(~self.file_of_row.isin(self.files_of(rewritten))).unionByName(rewritten)
+
+    def read_files(self, root: Folder, files: Sequence[str]) -> DataFrame:
+        return self._scan(root / self.name, [root / self.name / file for file in files])
+
+    @property
+    def file_of_row(self) -> Column:
+        """The file that a stored row comes from, as a path within the table."""
+        path = F.substring_index("_metadata.file_path", "/", -self._file_depth)
+        return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+
+    def files_of(self, rows: DataFrame) -> list[str]:
+        """The files that `rows` are read from, empty ones too, as paths within the table."""
+        return [unquote("/".join(path.split("/")[-self._file_depth :])) for path in rows.inputFiles()]
 
     def was_streamed_to(self, root: Folder) -> bool:
         return bool((root / self.name).children())
@@ -121,6 +138,10 @@ class AppendTable(Table):
         folder.create()
         return self.conformed(root.spark.readStream.schema(self._schema_on_disk).parquet(folder.path))
 
+    @property
+    def _file_depth(self) -> int:
+        return len(("batch", *self.partition_by, "file"))
+
 
 @dataclass(frozen=True)
 class VersionedTable(Table):
