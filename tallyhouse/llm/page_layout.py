@@ -3,12 +3,13 @@
 import re
 from collections import defaultdict
 from dataclasses import dataclass
+from functools import lru_cache
 from html import unescape
 
 # Elements whose content is not markup and never shown as text.
 _RAW = "script|style|title|textarea|noscript|iframe|template"
 _MARKUP = re.compile(
-    rf"<(?:!--.*?(?:-->|\Z)|({_RAW})(?=[\s>]).*?(?:</\1[^>]*+>|\Z)"
+    rf"<(?:!--.*?(?:-->|\Z)|({_RAW})(?=[\s>]).*?(?:</\1[^>]*+>?|\Z)"
     r"""|(/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)(?:>|\Z)|[!?/][^>]*+(?:>|\Z))""",
     re.IGNORECASE | re.DOTALL | re.ASCII,
 )
@@ -24,19 +25,30 @@ _INLINE = frozenset(
     select small span strike strong sub sup svg time tt u var wbr""".split()
 )
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_SUBHEADINGS = _HEADINGS - {"h1"}
 _CONTAINERS = frozenset("article center div main section td".split())
 _LINK_LISTS = frozenset("div dl ol section td ul".split())
 _ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}}
 _ENDED_BY |= {"tr": {"tr"}, "option": {"option"}}
 
-# The tags, ARIA roles and words in class or id that mark what surrounds an article.
-_CHROME_TAGS = frozenset("aside button dialog footer form header menu nav select svg".split())
+# The tags, ARIA roles and words in class, id or itemprop that mark what surrounds an article.
+_CHROME_TAGS = frozenset("aside audio button canvas dialog footer form header menu nav object select svg video".split())
 _CHROME_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
-_CHROME_WORDS = frozenset(
-    """ad ads adsbygoogle advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments
-    consent cookie cookies copyright footer gdpr header masthead menu modal nav navbar navigation newsletter notice
-    pagination popup promo related replies reply share sharing sidebar social sponsor sponsored subscribe toolbar
-    widget""".split()
+_CHROME_WORDS = """ad ads adsbygoogle advert advertisement advertising adverts banner breadcrumb breadcrumbs comment
+    comments consent cookie cookies copyright disqus footer gdpr header masthead menu modal nav navigation newsletter
+    notice pagination popup promo related replies reply respond responses share sharing sidebar social sponsor
+    sponsored subscribe toolbar widget""".split()
+# Such a word is often run together with a place or a shape, as in `topnav` and `cookiebar`.
+_CHROME_WORD = re.compile(
+    rf"(?:bottom|left|main|page|right|side|site|top)?(?:{'|'.join(_CHROME_WORDS)})"
+    r"(?:area|bar|block|box|form|links|list|slot|unit|wrap|wrapper)?"
+)
+_ARTICLE_WORDS = frozenset("article entry post story".split())
+# Headings that announce readers' comments, in English, German, Spanish and French.
+_COMMENTS_HEADING = re.compile(
+    r"(?:[0-9]+ )?(?:(?:reader )?comments|kommentare|comentarios|commentaires)(?: \([0-9]+\))?:?"
+    r"|[0-9]+ (?:comment|replies|reply|responses?)|leave a (?:comment|reply)",
+    re.IGNORECASE,
 )
 # Class names that begin like this describe the element's state or subject, not what it is.
 _DESCRIPTIVE = ("category-", "has-", "no-", "tag-", "with-")
@@ -44,17 +56,24 @@ _DESCRIPTIVE = ("category-", "has-", "no-", "tag-", "with-")
 _FADE_PER_CONTAINER = 0.7
 _ARTICLE_BONUS = 2.0
 _MENU_LINK_SHARE = 0.8
+# The share of all prose that makes a wrapper of what looks like chrome, with a sure title in it and with a guessed one.
+_WRAPPER_SHARE, _UNTITLED_WRAPPER_SHARE = 0.5, 0.9
 
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """An element with the amount of text in it: `prose` outside links, `linked` inside them."""
+    """An element with the amount of text in it: `prose` outside links, `linked` inside them.
+
+    It is `headed` if an `h1` stands directly in it, or in its own header.
+    """
 
     tag: str
     parent: "Element | None" = None
     names: str = ""
     chrome: bool = False
     holds_title: bool = False
+    headed: bool = False
+    texts_before: int = 0
     prose: int = 0
     linked: int = 0
     links: int = 0
@@ -72,6 +91,14 @@ class Element:
         """High for the tightest element around most of the prose. An article counts all it holds, and more."""
         return _ARTICLE_BONUS * self.content if self.tag == "article" else self.near_content
 
+    @property
+    def heads_article(self) -> bool:
+        """Whether this is an article's own header, whose headings belong to the text."""
+        words = _words(self.names)
+        if self.tag != "header" and "header" not in words:
+            return False
+        return self.parent.tag in ("article", "main") or not _ARTICLE_WORDS.isdisjoint(words)
+
 
 class Page:
     """The elements of a page in document order, and its pieces of text with the element each stands in."""
@@ -82,6 +109,7 @@ class Page:
         self._pieces: list[tuple[Element, str]] = []
         self._open: defaultdict[str, int] = defaultdict(int)
         self._blocks = [self._root]
+        self._texts_read = 0
         self._read(html)
         self._settle_chrome()
         self._score()
@@ -104,7 +132,7 @@ class Page:
         for element in self._elements:
             if element.parent in inside and not element.chrome:
                 inside.add(element)
-            elif element.tag in _HEADINGS and _heads_article(element.parent) and element.parent.parent in inside:
+            elif element.tag in _HEADINGS and element.parent.heads_article and element.parent.parent in inside:
                 inside.add(element)
         return " ".join("".join(text if owner in inside else " " for owner, text in self._pieces).split())
 
@@ -115,7 +143,14 @@ class Page:
                 shown[element] = None
         containers = [element for element in shown if element.tag in _CONTAINERS or element is self._root]
         best = max(reversed(containers), key=lambda element: element.score)
-        return best if best.score else None
+        return self._with_title(best) if best.score else None
+
+    def _with_title(self, body: Element) -> Element:
+        """The element around `body` that holds its title, if it is at least half of that; else `body` itself."""
+        around = body
+        while around.parent and around.tag != "article" and not around.headed:
+            around = around.parent
+        return around if around.headed and around.parent and around.content <= 2 * body.content else body
 
     def _at(self, path: str) -> list[Element]:
         steps, depths = path.split(" "), {self._root: 1}
@@ -142,17 +177,25 @@ class Page:
     def _add_text(self, text: str) -> None:
         text = unescape(text)
         self._pieces.append((self._current, text))
+        if not (text := text.strip()):
+            return
         if self._open["a"]:
-            self._current.linked += len(text.strip())
+            self._current.linked += len(text)
         else:
-            self._current.prose += len(text.strip())
+            self._current.prose += len(text)
+        block = self._blocks[-1]
+        if block.tag in _SUBHEADINGS and block.parent.texts_before == self._texts_read:
+            block.parent.chrome |= block.parent is not self._root and bool(_COMMENTS_HEADING.fullmatch(text))
+        self._texts_read += 1
 
     def _start(self, tag: str, attributes: str) -> None:
         if tag not in _INLINE:
             while (last := self._blocks[-1].tag) == "p" or tag in _ENDED_BY.get(last, ()):
                 self._end(last)
         element = Element(tag, self._current, chrome=tag in _CHROME_TAGS, links=tag == "a")
-        element.holds_title = tag in ("h1", "main")
+        element.holds_title, element.texts_before = tag in ("h1", "main"), self._texts_read
+        if tag == "h1":
+            (self._current.parent if self._current.heads_article else self._current).headed = True
         if attributes and (tag != "a" or attributes.count("=") > 1):
             _describe(element, attributes)
         self._elements.append(element)
@@ -175,9 +218,14 @@ class Page:
 
     def _settle_chrome(self) -> None:
         """Mark unnamed menus as chrome, and clear wrappers that are named like chrome but hold the article."""
+        self._mark_inner_articles()
+        share = _WRAPPER_SHARE
+        if not any(element.holds_title for element in self._elements):
+            stand_ins = (element for tag in ("article", "h2") for element in self._elements if element.tag == tag)
+            next(stand_ins, self._root).holds_title, share = True, _UNTITLED_WRAPPER_SHARE
         all_prose = self._root.prose + sum(element.prose for element in self._elements)
         for element in reversed(self._elements):
-            if element.holds_title and 2 * element.prose > all_prose:
+            if element.holds_title and element.prose > share * all_prose:
                 element.chrome &= element.tag in ("header", "footer", "nav")
             elif element.links > 1 and element.tag in _LINK_LISTS and not element.holds_title:
                 element.chrome |= element.linked >= _MENU_LINK_SHARE * (element.linked + element.prose)
@@ -188,6 +236,15 @@ class Page:
                 parent.linked += element.linked
                 parent.links += element.links
 
+    def _mark_inner_articles(self) -> None:
+        """By the HTML standard, an article within a titled article is a comment on it or a teaser of another."""
+        within = set()
+        for element in self._elements:
+            if element.parent in within:
+                element.chrome |= element.tag == "article"
+            if element.parent in within or element.headed and element.tag == "article":
+                within.add(element)
+
     def _score(self) -> None:
         for owner, text in self._pieces:
             if text != " ":
@@ -203,12 +260,14 @@ class Page:
 def _describe(element: Element, attributes: str) -> None:
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     names = [*values.get("class", "").split(), *values.get("id", "").split()]
-    words = (word.lower() for name in names if not name.startswith(_DESCRIPTIVE) for word in _NAME_PART.findall(name))
     hidden = "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE.search(values.get("style", ""))
+    is_named_so = any(map(_CHROME_WORD.fullmatch, _words(" ".join([*names, values.get("itemprop", "")]))))
     element.names = " ".join(values.get("class", "").split() or names)
-    element.chrome |= bool(hidden) or values.get("role") in _CHROME_ROLES or not _CHROME_WORDS.isdisjoint(words)
+    element.chrome |= bool(hidden) or values.get("role") in _CHROME_ROLES or is_named_so
 
 
-def _heads_article(element: Element) -> bool:
-    """Whether this is an article's own header, whose headings belong to the text."""
-    return element.tag == "header" and element.parent.tag == "article"
+@lru_cache(maxsize=256)
+def _words(names: str) -> frozenset[str]:
+    """The lower-case words in those of the space-separated `names` that say what an element is."""
+    telling = (name for name in names.split() if not name.startswith(_DESCRIPTIVE))
+    return frozenset(word.lower() for name in telling for word in _NAME_PART.findall(name))
