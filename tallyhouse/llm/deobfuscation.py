@@ -5,6 +5,8 @@ import unicodedata
 from bisect import bisect_right
 from collections.abc import Callable
 from dataclasses import dataclass, field
+from html import unescape
+from urllib.parse import unquote
 
 # Cyrillic and Greek letters, dashes and stops that look like ASCII but have no compatibility mapping to it.
 _LOOKALIKES = {
@@ -22,7 +24,11 @@ _FLAGS = re.IGNORECASE | re.ASCII
 _DIGIT_WORD = rf"(?:(?:double|triple) )?(?:{'|'.join(DIGIT_WORDS)})\b"
 _BRACKETED_AT = r" ?[\[({<] ?(?:at|@) ?[\])}>] ?"
 _BRACKETED_DOT = r" ?[\[({<] ?(?:dot|\.) ?[\])}>] ?"
-_DISGUISED_DOT = rf"(?:{_BRACKETED_DOT}| dot )"
+_DISGUISED_DOT = rf"(?:{_BRACKETED_DOT}| dot |_dot_|-dot-)"
+# A bare "at" is an everyday word, so it counts only before a domain, other than an article, whose dot is disguised too.
+_BARE_AT = rf"(?: at |_at_|-at-)(?!(?:a|an|that|the|this) )(?=[a-z0-9-]{{1,63}}?{_DISGUISED_DOT})"
+# HTML character references, and the URL escapes of plus, dot and at.
+_ESCAPE = r"&(?:#[0-9]{1,7}|#x[0-9a-f]{1,6}|commat|period);|%(?:2b|2e|40)"
 
 
 @dataclass
@@ -81,12 +87,12 @@ def _as_digits(spelled: str) -> str:
     return "".join(digits)
 
 
-# A bare "at" is an everyday word, so it counts only before a domain whose dot is disguised as well.
 _TRANSDUCERS = (
+    Transducer(re.compile(_ESCAPE, _FLAGS), lambda escape: unescape(unquote(escape))),
     Transducer(re.compile(SUSPECT_CHARACTER), _as_ascii),
     Transducer(re.compile(rf"\b(?:plus )?{_DIGIT_WORD}(?:[ -]{_DIGIT_WORD})*+", _FLAGS), _as_digits),
     Transducer(re.compile(r"\bplus (?=[0-9])", _FLAGS), lambda _: "+"),
-    Transducer(re.compile(rf"{_BRACKETED_AT}| @ | at (?=[a-z0-9-]++{_DISGUISED_DOT})", _FLAGS), lambda _: "@"),
+    Transducer(re.compile(rf"{_BRACKETED_AT}| @ |{_BARE_AT}", _FLAGS), lambda _: "@"),
     Transducer(re.compile(_DISGUISED_DOT, _FLAGS), lambda _: "."),
 )
 

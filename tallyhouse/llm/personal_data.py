@@ -28,7 +28,10 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _UNBROKEN_CARD = re.compile(r"[0-9](?<![0-9A-Za-z.][0-9])[0-9]{12,18}+(?![0-9A-Za-z])")
 _NAMED_DOMAIN = re.compile(r"\.[A-Za-z]{2,}$")
 # No identifier, however disguised, is without one of these.
-_ANY_SIGN = rf"[0-9@]|{SUSPECT_CHARACTER}|(?i:\b(?:{'|'.join(DIGIT_WORDS)}|dot)\b|[\[({{<] ?(?:at|\.) ?[\])}}>])"
+_ANY_SIGN = (
+    rf"[0-9@]|{SUSPECT_CHARACTER}"
+    rf"|(?i:\b(?:{'|'.join(DIGIT_WORDS)}|dot|commat)\b|_dot_|[\[({{<] ?(?:at|\.) ?[\])}}>])"
+)
 
 
 class Span(NamedTuple):
