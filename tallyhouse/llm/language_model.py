@@ -76,8 +76,7 @@ class _Smoothing:
     tokens: int
     types: int
 
-    def scores(self, texts: list[bytes], counts_of: CountLookup) -> pa.StructArray:
-        grams = _Grams(texts, self.order)
+    def scores(self, grams: _Grams, counts_of: CountLookup) -> pa.StructArray:
         counts = [counts_of(different)[codes] for codes, different in map(pd.factorize, grams.ending_at)]
         probabilities = base = (counts[0][1:] + 0.5) / (self.tokens + 0.5 * (self.types + 1))
         for (shorter, longer), inside in zip(pairwise(counts), grams.within_text[1:]):
@@ -129,7 +128,7 @@ class LanguageModel:
 
         def prepare():
             counts_of = _Counts(*arrays.value)
-            return lambda texts: smoothing.scores(texts, counts_of)
+            return lambda texts: smoothing.scores(_Grams(texts, smoothing.order), counts_of)
 
         return documents.withColumn(output, map_texts("text", prepare, _score_type()))
 
@@ -152,28 +151,32 @@ class LanguageModel:
     def _with_routed_scores(self, documents: DataFrame, output: str, parcel_bytes: int) -> DataFrame:
         smoothing, shards = self.smoothing, self.shards
         digest = F.unhex(F.sha2(utf8("text"), 256))
-        texts = documents.select(utf8("text").alias("text")).distinct()
-        parcel = F.pmod(F.xxhash64("text"), F.lit(_pieces(documents, parcel_bytes))).alias("parcel")
-        parcels = staged(texts.select(parcel, digest.alias("key"), "text"), "parcels")
+        # Rows are dealt by position, which spreads copies. Any deal gives the same scores, and staging fixes it.
+        parcel = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(_pieces(documents, parcel_bytes)))
+        parcels = staged(documents.select(parcel, digest, utf8("text")).toDF("parcel", "key", "text"), "parcels")
+
+        def read(parcel: pa.Table) -> tuple[list[_Grams], np.ndarray]:
+            runs = [_Grams(run, smoothing.order) for run in runs_of(parcel["text"])]
+            return runs, distinct(np.concatenate([distinct(np.concatenate(run.ending_at)) for run in runs]))
 
         def ask(group: tuple, parcel: pa.Table) -> pa.Table:
-            runs = (_Grams(run, smoothing.order).ending_at for run in runs_of(parcel["text"]))
-            keys = distinct(np.concatenate([distinct(np.concatenate(run)) for run in runs]))
+            _, keys = read(parcel)
             numbers, parts = _by_shard(keys, shards)
             asked = [keys[part].tobytes() for part in parts]
             return pa.table({"asker": [group[0].as_py()] * len(parts), "shard": numbers, "keys": asked})
 
         def finish(parcel: pa.Table, answers: pa.Table) -> pa.Table:
-            known, counts = pd.Index(_joined(answers["keys"], np.uint64)), _joined(answers["counts"], np.float64)
-            runs = runs_of(parcel["text"])
+            # Shards are ranges of keys, so their answers line up with the parcel's keys, which need not travel back.
+            runs, asked = read(parcel)
+            known, counts = pd.Index(asked), _joined(answers.sort_by("shard")["counts"], np.float64)
             scores = [smoothing.scores(run, lambda keys: counts[known.get_indexer(keys)]) for run in runs]
             return pa.table({"key": parcel["key"], output: pa.chunked_array(scores)})
 
         questions = parcels.groupBy("parcel").applyInArrow(ask, "asker long, shard long, keys binary")
         by_shard = questions.groupBy("shard").cogroup(self.table.groupBy("shard"))
-        answers = by_shard.applyInArrow(_answer, "asker long, keys binary, counts binary")
+        answers = by_shard.applyInArrow(_answer, "asker long, shard long, counts binary")
         by_parcel = parcels.groupBy("parcel").cogroup(answers.groupBy("asker"))
-        scores = by_parcel.applyInArrow(finish, f"key binary, `{output}` {_score_type()}")
+        scores = by_parcel.applyInArrow(finish, f"key binary, `{output}` {_score_type()}").dropDuplicates(["key"])
         return with_lookup(documents, digest, scores, spread_by=F.spark_partition_id())
 
 
@@ -242,7 +245,7 @@ def _answer(questions: pa.Table, shard: pa.Table) -> pa.Table:
     counts = counts_of(_joined(questions["keys"], np.uint64))
     ends = np.cumsum([0, *(len(keys) // 8 for keys in questions["keys"].to_pylist())])
     packed = pa.array([counts[start:end].tobytes() for start, end in pairwise(ends)], pa.binary())
-    return questions.select(["asker", "keys"]).append_column("counts", packed)
+    return questions.select(["asker", "shard"]).append_column("counts", packed)
 
 
 def _score_type() -> str:
