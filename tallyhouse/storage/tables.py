@@ -110,6 +110,7 @@ class AppendTable(Table):
         folder = root / self.name
         if not folder.exists():
             return self.empty(root)
+        # Listed before the test, so that an exchange of files that begins during the listing is noticed.
         rows = self._scan(folder)
         if not (folder / REWRITTEN).exists():
             return rows
