@@ -26,8 +26,6 @@ from tallyhouse.llm.training import (
 from tallyhouse.storage.scratch import staged
 
 SAMPLE_BOUND = SampleBound(rows=10_000, text_bytes=32 << 20)
-# In a large corpus nearly every common n-gram is significant by some tiny margin, so the model takes the best.
-FEATURES = 1 << 14
 
 _WIDTHS = range(3, 7)
 # N-grams are hashed to this many slots, which bounds every table and model below whatever the corpus.
@@ -44,7 +42,8 @@ _ADDED_COUNT = 2.0
 _TYPICAL_GRAMS = 4000
 _PENALTY = 5.0
 _STEPS = 200
-_TEXTS_AT_ONCE = 512
+# Few enough for the working arrays of a slice to stay in the processor's cache. The fit does not depend on it.
+_TEXTS_AT_ONCE = 32
 _LEARNING_RATE = 0.1
 
 
@@ -93,17 +92,16 @@ class ToxicityModel:
         return lambda texts: sigmoid([self.bias + values @ self.weights[at] for at, values in map(features, texts)])
 
 
-def train_toxicity_model(
-    documents: DataFrame, labels: DataFrame, bound: SampleBound = SAMPLE_BOUND, features: int = FEATURES
-) -> ToxicityModel:
+def train_toxicity_model(documents: DataFrame, labels: DataFrame, bound: SampleBound = SAMPLE_BOUND) -> ToxicityModel:
     """Learn from the `documents` (`doc_id`, `text`) that have a `label`: ratios from all, weights within `bound`.
 
-    Unusable labels are ignored (see `usable_labels`), null texts are empty and other columns are not read. Repeated
-    documents count each time in the ratios. Without examples of both labels, every text gets the smoothed share of
-    label 1, which is 0.5 for empty tables.
+    Unusable labels are ignored (see `usable_labels`), null texts are empty and other columns are not read. Copies
+    with the same label are one text and share its limit per n-gram, or its ordinary n-grams would look like signs.
+    Without examples of both labels, every text gets the smoothed share of label 1, which is 0.5 for empty tables.
     """
     labels = staged(usable_labels(labels), "labels")
-    informative = log_count_ratios(labelled_texts(documents, labels), features).toArrow().sort_by("slot")
+    examples = labelled_texts(documents, labels).groupBy("text", "label").count()
+    informative = log_count_ratios(examples, copies="count").toArrow().sort_by("slot")
     slots, ratios = informative["slot"].to_numpy(), informative["ratio"].to_numpy()
     texts, marks = labelled_sample(documents, labels, bound)
     if len(set(marks)) < 2:
@@ -111,9 +109,13 @@ def train_toxicity_model(
     return ToxicityModel(slots, ratios, *_fit_logistic(_Features(slots, ratios), texts, marks))
 
 
-def log_count_ratios(examples: DataFrame, features: int = FEATURES) -> DataFrame:
-    """For the `features` slots most surely more frequent in toxic texts, the log `ratio` of their counts per text."""
+def log_count_ratios(examples: DataFrame, copies: str | None = None) -> DataFrame:
+    """For every slot that is significantly more frequent in toxic texts, the log `ratio` of its counts per text.
+
+    Each row is taken for a text of its own. The column `copies`, if named, tells how often that text occurs.
+    """
     keep_batches_small(examples.sparkSession)
+    examples = examples.select("text", "label", (F.col(copies) if copies else F.lit(1)).alias("copies"))
     partial = examples.mapInArrow(_count_slots, "slot long, clean long, toxic long, texts long")
     counts = staged(partial.groupBy("slot").agg(*(F.sum(name).alias(name) for name in partial.columns[1:])), "grams")
     totals = counts.where(F.col("slot") == _EVERY_TEXT).first()
@@ -126,7 +128,7 @@ def log_count_ratios(examples: DataFrame, features: int = FEATURES) -> DataFrame
     toxic, clean = (F.log(F.col(name) / share + _ADDED_COUNT) for name, share in shares.items())
     rated = counts.withColumns({"evidence": 2 * sum(surprise), "ratio": toxic - clean})
     signs = rated.where(f"ratio > 0 AND evidence > {_SIGNIFICANT} AND texts >= {_LEAST_TEXTS}")
-    return signs.orderBy(F.desc("evidence"), "slot").limit(features).select("slot", "ratio")
+    return signs.select("slot", "ratio")
 
 
 def _count_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,10 +136,10 @@ def _count_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros((3, _SLOTS + 1), np.int32)
     for batch in batches:
         texts = (text for run in runs_of(batch["text"]) for text in run)
-        for text, label in zip(texts, batch["label"].to_pylist()):
+        for text, label, copies in zip(texts, batch["label"].to_pylist(), batch["copies"].to_pylist()):
             slots = np.append(np.sort(gram_slots(text)), _EVERY_TEXT)
             starts = run_starts(slots)
-            counts[label][slots[starts]] += np.minimum(np.diff(starts, append=len(slots)), _MOST_PER_TEXT)
+            counts[label][slots[starts]] += np.minimum(copies * np.diff(starts, append=len(slots)), _MOST_PER_TEXT)
             counts[2][slots[starts]] += 1
     seen = np.flatnonzero(counts[2])
     yield pa.record_batch([seen, *counts[:, seen].astype(np.int64)], ["slot", "clean", "toxic", "texts"])
@@ -152,17 +154,24 @@ def _fit_logistic(features: _Features, texts: list[bytes], labels: np.ndarray) -
     optimiser = Adam([weights, bias])
     for step in range(_STEPS):
         slopes, bias_slope = _PENALTY * weights, 0.0
-        for part, (rows, positions, values) in zip(parts, matrices):
-            logits = np.bincount(rows, values * weights[positions], len(labels[part])) + bias
+        for part, (lengths, positions, values) in zip(parts, matrices):
+            logits = _row_sums(values * weights.take(positions), lengths) + bias
             errors = emphasis[part] * (sigmoid(logits) - labels[part])
-            slopes += np.bincount(positions, values * errors[rows], features.width)
+            np.add.at(slopes, positions, values * errors.repeat(lengths))
             bias_slope += errors.sum()
         optimiser.step([slopes, bias_slope], _LEARNING_RATE * (1 - step / _STEPS))
     return weights, float(bias[0])
 
 
 def _sparse_rows(features: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The row, position and value of each feature of a few texts, in ten bytes."""
-    rows = np.repeat(np.arange(len(features), dtype=np.uint16), [len(positions) for positions, _ in features])
+    """How many features each of a few texts has, and the position and value of each feature, in eight bytes."""
     positions, values = zip(*features)
-    return rows, np.concatenate(positions, dtype=np.int32), np.concatenate(values, dtype=np.float32)
+    lengths = np.array(list(map(len, positions)))
+    return lengths, np.concatenate(positions, dtype=np.int32), np.concatenate(values, dtype=np.float32)
+
+
+def _row_sums(terms: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The sums of consecutive runs of `terms` with the given `lengths`, which may be 0."""
+    sums, filled = np.zeros(len(lengths)), lengths > 0
+    sums[filled] = np.add.reduceat(terms, (lengths.cumsum() - lengths)[filled])
+    return sums
