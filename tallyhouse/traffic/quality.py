@@ -8,7 +8,7 @@ from tallyhouse.functions.local_time import day_of_millis
 from tallyhouse.operators.ordering import with_running_max
 from tallyhouse.session import cached
 from tallyhouse.sources.app_log import ALLOWED_DISORDER_MS, MEMBERS, classify_log, is_late, read_log, record_schema
-from tallyhouse.sources.messages import APP_LOG
+from tallyhouse.sources.messages import APP_LOG, in_portions
 from tallyhouse.storage.scratch import staged
 from tallyhouse.storage.tables import AppendTable
 from tallyhouse.streaming.job import JobContext, MicroBatch, job
@@ -23,11 +23,12 @@ def log_validation_job(context: JobContext) -> DataStreamWriter:
     """Store the log's valid records parsed, and every other message untouched with the reason."""
 
     def step(batch: MicroBatch) -> None:
-        with cached(batch.rows.withColumn("payload", F.expr("if(reason IS NULL, NULL, payload)"))) as messages:
+        classified = classify_log(in_portions(batch.rows))
+        with cached(classified.withColumn("payload", F.expr("if(reason IS NULL, NULL, payload)"))) as messages:
             batch.append(VALID_RECORDS, messages.where("reason IS NULL"))
             batch.append(LOG_QUARANTINE, messages.where("reason IS NOT NULL"))
 
-    return context.each_batch(classify_log(context.messages(APP_LOG)), step)
+    return context.each_batch(context.messages(APP_LOG), step)
 
 
 def log_validation(spark: SparkSession, data_dir: str) -> DataFrame:
