@@ -8,7 +8,7 @@ from tallyhouse.functions.json_text import FIELDS
 from tallyhouse.operators.keyed import keep_latest, payload_digest, union_all
 from tallyhouse.session import cached
 from tallyhouse.sources.changes import VERSION_ORDER, classify_changes, parse_changes, source_folder, versions
-from tallyhouse.sources.messages import CHANGE_CAPTURE
+from tallyhouse.sources.messages import CHANGE_CAPTURE, in_portions
 from tallyhouse.storage.tables import AppendTable
 from tallyhouse.storage.upserts import UpsertTable
 from tallyhouse.streaming.history import first_arrivals
@@ -37,13 +37,14 @@ def demultiplex_job(context: JobContext) -> DataStreamWriter:
     """Land each source table's changes in a folder of its own, and all other messages in a quarantine."""
 
     def step(batch: MicroBatch) -> None:
-        with cached(batch.rows.withColumn("payload", F.expr("if(outcome = 'ok', NULL, payload)"))) as messages:
+        classified = classify_changes(in_portions(batch.rows), context.warehouse.database)
+        with cached(classified.withColumn("payload", F.expr("if(outcome = 'ok', NULL, payload)"))) as messages:
             changes = messages.where("outcome = 'ok'").withColumn("source", source_folder())
             # These are the raw messages, sorted, and so are not published again.
             TABLE_LOGS.append(batch.output, changes, batch.id)
             CHANGE_QUARANTINE.append(batch.output, messages.where("outcome != 'ok'"), batch.id)
 
-    return context.each_batch(classify_changes(context.messages(CHANGE_CAPTURE), context.warehouse.database), step)
+    return context.each_batch(context.messages(CHANGE_CAPTURE), step)
 
 
 def cdc_demultiplex(spark: SparkSession, data_dir: str) -> DataFrame:
