@@ -67,11 +67,11 @@ class Removal:
     def _publish_replacements(self, table: AppendTable, files: Sequence[str], kept: DataFrame) -> None:
         home = self.root / table.name
         columns = [name for name in table.columns if name not in table.partition_by]
-        by_file = kept.select(*columns, "_file").repartition(len(files), "_file")
+        by_file = kept.select(*columns, "_file")
+        # Where the owners are broadcast, the rows have not left the task that read them, and need no shuffle.
+        by_file = by_file if self._owners_are_few else by_file.repartition(len(files), "_file")
         with home.temporary() as written, home.publishing(REWRITTEN) as draft:
-            by_file.write.option("maxRecordsPerFile", 0).parquet(written.path, partitionBy="_file")
-            for name in written.children():
-                _only_file(written / name).move_to(draft / unquote(name.removeprefix("_file=")))
+            _write_files(by_file, written, draft)
             # A follower may have noted a file without reading it yet, so one that loses all its rows stays, empty.
             if emptied := [file for file in files if not (draft / file).exists()]:
                 table.empty(self.root).select(columns).write.parquet((written / "empty").path)
@@ -102,6 +102,21 @@ class Removal:
         return has_at_most(self.owners, self.broadcast_limit)
 
 
+def _write_files(rows: DataFrame, scratch: Folder, target: Folder) -> None:
+    """Write each row to its `_file` under `target`. Only files that several tasks wrote pieces of are shuffled."""
+    rows.write.option("maxRecordsPerFile", 0).parquet(scratch.path, partitionBy="_file")
+    in_pieces = []
+    for name in scratch.children():
+        piece, *more = (scratch / name).children()
+        if more:
+            in_pieces.append((scratch / name).path)
+        else:
+            (scratch / name / piece).move_to(target / unquote(name.removeprefix("_file=")))
+    if in_pieces:
+        pieces = rows.sparkSession.read.schema(rows.schema).option("basePath", scratch.path).parquet(*in_pieces)
+        _write_files(pieces.repartition(len(in_pieces), "_file"), scratch / "joined", target)
+
+
 def _only_file(folder: Folder) -> Folder:
     [name] = folder.children()
     return folder / name
