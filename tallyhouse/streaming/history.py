@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.local_time import DAY_SECONDS
-from tallyhouse.operators.joins import semi_join
+from tallyhouse.operators.joins import broadcast_if_small, semi_join
 from tallyhouse.operators.keyed import first_by_key
 from tallyhouse.session import cached, meanwhile
 from tallyhouse.storage.folder import Folder
@@ -160,12 +160,15 @@ def first_arrivals(batch: MicroBatch, keys: Sequence[str], time: str) -> Iterato
     """Yield the lowest-`msg_id` row of each combination of `keys` and `time` that no earlier batch had."""
     history = History(batch.state, batch.id, time)
     identity = [*keys, time]
-    with cached(first_by_key(batch.rows, identity, ["msg_id"])) as firsts:
-        seen = history.recall(firsts.select(identity), reach=0) if batch.id else None
-        unseen = firsts if seen is None else firsts.join(semi_join(seen, firsts.select(identity)), identity, "anti")
-        with cached(unseen, worthwhile=seen is not None):
-            history.record(unseen.select(identity))
-            yield unseen
+    with cached(first_by_key(batch.rows, identity, ["msg_id"])) as firsts, ExitStack() as caches:
+        unseen, arrived = firsts, firsts.select(identity)
+        seen = history.recall(arrived, reach=0) if batch.id else None
+        if seen is not None:
+            # Repeats are found among the keys alone. While they are few, whole rows are not moved or cached again.
+            repeats = caches.enter_context(cached(seen.join(broadcast_if_small(arrived), identity, "semi")))
+            unseen = firsts.join(broadcast_if_small(repeats), identity, "anti")
+        history.record(unseen.select(identity))
+        yield unseen
 
 
 def _within(ordered: list[int], first: int, last: int) -> list[int]:

@@ -79,6 +79,15 @@ def test_a_hot_key_is_reduced_before_the_shuffle(views, capsys):
     assert "partial_max_by" in plan_of(latest_by_key(views, ["mid"], ["msg_id"]), capsys)
 
 
+def test_the_latest_rows_are_counted_without_reading_their_maps(cluster, tmp_path, capsys):
+    versions = cluster.range(600).selectExpr("id % 7 AS key", "id % 2 AS ts", "id", "map('id', id) AS fields")
+    versions.write.parquet(str(tmp_path / "versions"))
+    latest = latest_by_key(cluster.read.parquet(str(tmp_path / "versions")), ["key"], ["ts"])
+    assert "fields" not in plan_of(latest.selectExpr("count(*)", "sum(id)"), capsys)
+    # Many versions tie in time, and still each row is one of them, whole.
+    assert latest.where("ts = 1 AND fields['id'] = id").count() == 7
+
+
 def test_a_ranking_is_cut_before_the_shuffle(cluster, sample_dir, capsys):
     assert "3, Partial" in plan_of(best_skus_per_category(cluster, sample_dir), capsys)
 
