@@ -152,7 +152,8 @@ def log_split_job(tables: Sequence[AppendTable] = tuple(BRANCHES), backdate_retu
         may_be_written = may_mention("payload", [BRANCHES[table].marker for table in tables])
         messages = in_portions(batch.rows)
         parsed = with_claims(parse_log(messages.where(may_be_written) if is_selective else messages, members))
-        with cached(parsed if batch.warehouse.publishing else parsed.drop("payload")) as records:
+        parsed = parsed if batch.warehouse.publishing else parsed.drop("payload")
+        with batch.sized_shuffles(), cached(parsed) as records:
             witnesses = with_claims(parse_log(messages, ["common.is_new"])) if is_selective else records
             witnesses = witnesses if backdate_returning else witnesses.where("claims_new")
             with _first_days_of(batch, device_sightings(witnesses)) as first_days:
