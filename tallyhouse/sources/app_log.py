@@ -21,6 +21,7 @@ from tallyhouse.sources.messages import APP_LOG, Landing, spread
 # Sent by every phone that withholds its real device id.
 PLACEHOLDER_DEVICE = "0000000000"
 ALLOWED_DISORDER_MS = 5000
+IS_PAGE_VIEW = "page IS NOT NULL AND NOT is_start"
 
 MEMBERS = ("common", "start", "page", "err", "displays", "actions")
 _ARRAY_MEMBERS = ("displays", "actions")
@@ -91,7 +92,7 @@ def read_product_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def is_page_view() -> Column:
-    return F.expr("page IS NOT NULL AND NOT is_start")
+    return F.expr(IS_PAGE_VIEW)
 
 
 def is_entry() -> Column:

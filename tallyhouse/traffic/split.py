@@ -18,7 +18,7 @@ from tallyhouse.functions.values import as_integer
 from tallyhouse.operators.joins import salted_join
 from tallyhouse.operators.keyed import Merge, union_all
 from tallyhouse.session import cached, concurrently
-from tallyhouse.sources.app_log import MEMBERS, is_page_view, parse_log, parse_page_views, record_schema
+from tallyhouse.sources.app_log import IS_PAGE_VIEW, MEMBERS, is_page_view, parse_log, parse_page_views, record_schema
 from tallyhouse.sources.messages import APP_LOG, in_portions
 from tallyhouse.storage.tables import AppendTable, Transform
 from tallyhouse.storage.upserts import UpsertTable
@@ -27,6 +27,7 @@ from tallyhouse.streaming.runner import process_all, result_of
 from tallyhouse.traffic.record_messages import element_messages, record_message, with_typed_record
 
 CLAIMS_NEW = "common['is_new'] <=> '1'"
+_IS_ERROR = "has_err AND NOT is_start"
 
 # The row as JSON in the record's own shape; null unless the warehouse publishes messages.
 _MESSAGE = "message string"
@@ -83,7 +84,7 @@ def page_views(records: DataFrame) -> DataFrame:
 
 
 def app_errors(records: DataFrame) -> DataFrame:
-    return _without_members(records.where("has_err AND NOT is_start"), "displays", "actions")
+    return _without_members(records.where(_IS_ERROR), "displays", "actions")
 
 
 def displayed_items(records: DataFrame) -> DataFrame:
@@ -96,6 +97,10 @@ def user_actions(records: DataFrame) -> DataFrame:
     return _elements_in_context(records, "actions", ts=as_integer("element.ts"))
 
 
+def _lists(member: str) -> str:
+    return f"NOT is_start AND size({member}) > 0"
+
+
 def _without_members(records: DataFrame, *members: str) -> DataFrame:
     other = F.expr(f"map_filter(other, (key, _) -> key NOT IN {members})")
     return records.drop(*members).withColumns({"other": other, "message": _message(records, *members)})
@@ -105,7 +110,7 @@ def _elements_in_context(records: DataFrame, member: str, ts: Column) -> DataFra
     """Each element of the array `member`, its fields overlaid by the device's and then by the page's."""
     messages = element_messages(member, with_record_time=member == "displays")
     messages = messages if "record" in records.columns else F.array().cast("array<string>")
-    with_context = records.where(f"NOT is_start AND size({member}) > 0").select(
+    with_context = records.where(_lists(member)).select(
         *("msg_id", "mid", "common.is_new", "ts", "arrived_at"),
         overlay("common", "page").alias("context"),
         F.arrays_zip(F.col(member).alias("element"), messages.alias("message")).alias("elements"),
@@ -120,20 +125,24 @@ def _message(records: DataFrame, *left_out: str) -> Column:
 
 
 class Branch(NamedTuple):
-    """One output of the split: its label, the member that its records have, all that it reads, and its rows."""
+    """One output of the split: its label, the member that its records have, all that it reads, and its rows.
+
+    `takes` is SQL that holds for the records that give rows.
+    """
 
     label: str
     marker: str
     members: Sequence[str]
     rows: Transform
+    takes: str
 
 
 BRANCHES = {
-    STARTS: Branch("start", "start", MEMBERS, app_starts),
-    PAGES: Branch("page", "page", ("common", "page"), page_views),
-    DISPLAYS: Branch("display", "displays", ("common", "page", "displays"), displayed_items),
-    ACTIONS: Branch("action", "actions", ("common", "page", "actions"), user_actions),
-    ERRORS: Branch("err", "err", ("common", "page", "err"), app_errors),
+    STARTS: Branch("start", "start", MEMBERS, app_starts, "is_start"),
+    PAGES: Branch("page", "page", ("common", "page"), page_views, IS_PAGE_VIEW),
+    DISPLAYS: Branch("display", "displays", ("common", "page", "displays"), displayed_items, _lists("displays")),
+    ACTIONS: Branch("action", "actions", ("common", "page", "actions"), user_actions, _lists("actions")),
+    ERRORS: Branch("err", "err", ("common", "page", "err"), app_errors, _IS_ERROR),
 }
 
 
@@ -147,11 +156,13 @@ def log_split_job(tables: Sequence[AppendTable] = tuple(BRANCHES), backdate_retu
     members = [member for table in tables for member in BRANCHES[table].members]
     # Without the page stream, most records matter only for their device's first day and get a cheaper parse.
     is_selective = PAGES not in tables
+    is_written = " OR ".join(f"({BRANCHES[table].takes})" for table in tables)
 
     def step(batch: MicroBatch) -> None:
         may_be_written = may_mention("payload", [BRANCHES[table].marker for table in tables])
         messages = in_portions(batch.rows)
         parsed = with_claims(parse_log(messages.where(may_be_written) if is_selective else messages, members))
+        parsed = _emptied_unless(parsed, is_written)
         parsed = parsed if batch.warehouse.publishing else parsed.drop("payload")
         with batch.sized_shuffles(), cached(parsed) as records:
             witnesses = with_claims(parse_log(messages, ["common.is_new"])) if is_selective else records
@@ -165,6 +176,12 @@ def log_split_job(tables: Sequence[AppendTable] = tuple(BRANCHES), backdate_retu
     return Job("base_log_split", summary(log_split_job), define, writes=tables, reads=[APP_LOG])
 
 
+def _emptied_unless(records: DataFrame, is_written: str) -> DataFrame:
+    """A record that is not written counts only for its device's first day, and needs no content for that."""
+    content = (name for name in (*MEMBERS, "other", "payload") if name in records.columns)
+    return records.withColumns({name: F.expr(f"if({is_written}, {name}, NULL)") for name in content})
+
+
 @contextmanager
 def _first_days_of(batch: MicroBatch, sightings: DataFrame) -> Iterator[DataFrame]:
     """Yield the first days of the devices sighted. The file is searched once, and only unseen devices are added."""
