@@ -19,7 +19,7 @@ from tallyhouse.operators.joins import salted_join
 from tallyhouse.operators.keyed import Merge, union_all
 from tallyhouse.session import cached, concurrently
 from tallyhouse.sources.app_log import IS_PAGE_VIEW, MEMBERS, is_page_view, parse_log, parse_page_views, record_schema
-from tallyhouse.sources.messages import APP_LOG, in_portions
+from tallyhouse.sources.messages import APP_LOG, in_portions, spread
 from tallyhouse.storage.tables import AppendTable, Transform
 from tallyhouse.storage.upserts import UpsertTable
 from tallyhouse.streaming.job import Job, JobContext, MicroBatch, summary
@@ -160,12 +160,12 @@ def log_split_job(tables: Sequence[AppendTable] = tuple(BRANCHES), backdate_retu
 
     def step(batch: MicroBatch) -> None:
         may_be_written = may_mention("payload", [BRANCHES[table].marker for table in tables])
-        messages = in_portions(batch.rows)
-        parsed = with_claims(parse_log(messages.where(may_be_written) if is_selective else messages, members))
-        parsed = _emptied_unless(parsed, is_written)
+        messages = in_portions(batch.rows.where(may_be_written) if is_selective else batch.rows)
+        parsed = with_claims(parse_log(messages, members))
+        parsed = parsed.where(is_written) if is_selective else _emptied_unless(parsed, is_written)
         parsed = parsed if batch.warehouse.publishing else parsed.drop("payload")
         with batch.sized_shuffles(), cached(parsed) as records:
-            witnesses = with_claims(parse_log(messages, ["common.is_new"])) if is_selective else records
+            witnesses = with_claims(parse_log(spread(batch.rows), ["common.is_new"])) if is_selective else records
             witnesses = witnesses if backdate_returning else witnesses.where("claims_new")
             with _first_days_of(batch, device_sightings(witnesses)) as first_days:
                 _write_corrected(batch, records, first_days, tables)
